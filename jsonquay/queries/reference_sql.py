@@ -1,0 +1,83 @@
+"""Pieces of DuckDB SQL that the queries' reference SQL shares.
+
+DuckDB's JSON parser differs from this library's in corners: it takes trailing commas and NaN,
+keeps the first of a repeated member, and rounds long fractions. The SQL is right for input
+without those.
+"""
+
+VISIBLE = "NOT regexp_matches(file_path, '(^|/)[_.]')"
+
+
+def is_blank(text: str) -> str:
+    """Whether a text holds only JSON white space."""
+    return rf"regexp_full_match({text}, '[ \t\r\n]*')"
+
+
+def member(name: str, of: str = "record") -> str:
+    """A member of a JSON object, or SQL NULL."""
+    return f"""json_extract({of}, '$."{name}"')"""
+
+
+def text(value: str) -> str:
+    """A JSON value as text: strings decoded, and no fraction on whole numbers."""
+    compact = rf"""regexp_replace(json_normalize({value}), '("(?:[^"\\]|\\.)*")|\.0\b', '\1', 'g')"""
+    return f"""
+        CASE json_type({value}) WHEN 'NULL' THEN NULL
+            WHEN 'VARCHAR' THEN json_extract_string({value}, '$') ELSE {compact} END"""
+
+
+def json_type(value: str) -> str:
+    """The JSON type of a value as a lower-case word."""
+    return f"""
+        CASE WHEN json_type({value}) IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number'
+            ELSE coalesce(replace(lower(json_type({value})), 'varchar', 'string'), 'absent') END"""
+
+
+def typed(value: str, word: str, sql_type: str) -> str:
+    """The value as ``sql_type`` if its JSON type is ``word``."""
+    return f"CASE WHEN {json_type(value)} = '{word}' THEN try_cast({value} AS {sql_type}) END"
+
+
+def utc_time(value: str) -> str:
+    """The time of a string like 2025-03-04T05:06:07Z."""
+    shape = r"^\d{4}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\d(\.\d{1,6})?Z$"
+    return f"try_cast(regexp_extract(json_extract_string({value}, '$'), '{shape}') AS TIMESTAMP)"
+
+
+def records_of(body: str) -> str:
+    """The list of a document's records, or NULL if the body is not one document."""
+    document = f"try_cast({body} AS JSON)"
+    return f"""
+        CASE WHEN json_type({document}) = 'OBJECT' THEN [{document}]
+            WHEN json_type({document}) = 'ARRAY'
+                AND list_has_all(['OBJECT'], json_type({document}, '$[*]'))
+            THEN json_extract({document}, '$[*]') END"""
+
+
+ID_AND_NAME = f"{text(member('id'))} AS id, {text(member('name'))} AS name"
+
+FILES = f"(SELECT * FROM raw_files WHERE {VISIBLE})"
+
+DISTINCT_LINES = "(SELECT DISTINCT * FROM raw_lines)"
+
+
+def file_records(files: str = FILES) -> str:
+    """The files' columns with each ``record``, its ``record_no``, ``id`` and ``name``."""
+    return f"""(
+        SELECT *, {ID_AND_NAME} FROM (
+            SELECT *, unnest(records) AS record, generate_subscripts(records, 1) AS record_no
+            FROM (SELECT * EXCLUDE (body), {records_of("body")} AS records FROM {files})))"""
+
+
+def line_records(lines: str = "raw_lines") -> str:
+    """The lines that are records, with ``record``, ``id`` and ``name``."""
+    return f"""(
+        SELECT *, {ID_AND_NAME}
+        FROM (SELECT *, try_cast(line_text AS JSON) AS record FROM {lines})
+        WHERE json_type(record) = 'OBJECT')"""
+
+
+LINE_MEMBERS = f"""(
+    SELECT batch_id, line_no, feed, landed_at, key AS member_name,
+        {json_type("coalesce(value, 'null')")} AS json_type
+    FROM {line_records()}, json_each(record))"""
