@@ -102,13 +102,13 @@ def _mend_value(text: str, start: int, repairs: set[str]) -> tuple[str, int, boo
                 repairs.add("trailing_commas")
         tokens.append(token)
         if not closers:
-            return "".join(tokens), match.end(), False
+            return " ".join(tokens), match.end(), False
         # A number may have lost digits, so only a comma shows that it is complete.
         finished = token[0] == '"' or token in ("true", "false", "null")
         if len(closers) <= record_depth and (token in "[]{}" or finished and tokens[-2] == ":"):
             sound, owed = len(tokens), "".join(reversed(closers))
     repairs.add("unfinished")
-    return "".join(tokens[:sound]) + owed, len(text), owed.startswith("}")
+    return " ".join(tokens[:sound]) + owed, len(text), owed.startswith("}")
 
 
 def _strict_token(match: re.Match[str], repairs: set[str]) -> str:

@@ -54,7 +54,8 @@ def frequent_ids(lines: DataFrame, one_in: int = 500) -> DataFrame:
         .groupBy("part")
         .agg(*named(sketch=f"approx_top_k_accumulate(id, {tracked})", records="count(*)"))
     )
-    whole = parts.agg(
+    # Without a group Spark would also try to combine no sketches at all, and fail.
+    whole = parts.groupBy(*named(everything="true")).agg(
         *named(sketch=f"approx_top_k_combine(sketch, {tracked})", total_records="sum(records)")
     )
     return whole.selectExpr(

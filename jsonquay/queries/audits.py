@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from jsonquay.functions.sql import ascii_lower
 from jsonquay.operators import validation
 from jsonquay.operators.history import name_periods
 from jsonquay.operators.profiling import duplicate_ids, profile_text_columns, reconcile
@@ -53,8 +54,8 @@ VALIDATE_SCHEMA_SQL = f"""
             'string' AS expected_type
         FROM data_files
     ) FULL JOIN (
-        SELECT DISTINCT ON (1, 2) data_file_id, lower(entry.column_name) AS column_name,
-            lower(entry.column_type) AS actual_type, place
+        SELECT DISTINCT ON (1, 2) data_file_id, {ascii_lower("entry.column_name")} AS column_name,
+            {ascii_lower("entry.column_type")} AS actual_type, place
         FROM (
             SELECT data_file_id, unnest(stored_columns) AS entry,
                 generate_subscripts(stored_columns, 1) AS place

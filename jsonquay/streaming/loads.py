@@ -19,6 +19,7 @@ from jsonquay.operators.records import (
     select_fields,
 )
 from jsonquay.scratch import cached
+from jsonquay.session import many_small_files
 from jsonquay.sinks.exactly_once import Ledger, append_once
 from jsonquay.sinks.table import Table
 from jsonquay.sources.landing import stream_documents
@@ -41,12 +42,15 @@ def load_new_documents(
     ``keep`` adds SQL expressions as columns, such as ``file_path`` or the number of the run.
     """
     ledger = _ledger(table.spark, bookmark)
-    documents = stream_documents(table.spark, source, bytes_per_batch)
 
     def write_batch(rows: DataFrame, batch_no: int) -> None:
         append_once(rows, table, ledger, f"batch-{batch_no}")
 
-    start(select_fields(documents, DOCUMENTS, fields, keep), write_batch, bookmark).awaitTermination()
+    # The file source lists with this session's settings, not with the stream's own copy of them.
+    with many_small_files(table.spark):
+        documents = stream_documents(table.spark, source, bytes_per_batch)
+        rows = select_fields(documents, DOCUMENTS, fields, keep)
+        start(rows, write_batch, bookmark).awaitTermination()
     table.refresh()
 
 

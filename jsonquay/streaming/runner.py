@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from jsonquay.session import defaults, many_small_files
+from jsonquay.session import defaults
 
 # State that never expires has to live on disk, and be saved as changes rather than whole.
 LARGE_STATE = {
@@ -33,5 +33,5 @@ def start(
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(write_batch).outputMode(output_mode).trigger(**trigger)
     # A stream keeps the settings that it was started with.
-    with many_small_files(spark), defaults(spark, LARGE_STATE if large_state else {}):
+    with defaults(spark, LARGE_STATE if large_state else {}):
         return writer.start(checkpointLocation=checkpoint)
