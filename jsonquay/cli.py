@@ -8,9 +8,10 @@ from collections.abc import Sequence
 from dataclasses import asdict, fields, replace
 from typing import Any
 
-from jsonquay.operators.records import DOCUMENTS, ID_AND_NAME, MIXED, Field, declared_columns
+from jsonquay.operators.records import DOCUMENTS, ID_AND_NAME, LINES, MIXED, Field, declared_columns
 from jsonquay.operators.validation import validate_schemas
 from jsonquay.plans.configured import ENVIRONMENTS, JobDefinition, read_definitions, run_jobs
+from jsonquay.plans.incremental import load_new_documents
 from jsonquay.plans.load import load_documents, load_lines
 from jsonquay.session import build_session
 from jsonquay.sinks.exactly_once import Ledger
@@ -18,11 +19,13 @@ from jsonquay.sinks.files import CODECS
 from jsonquay.sinks.partitions import repair_partitions
 from jsonquay.sinks.table import Table
 from jsonquay.sources.footers import describe_data_files
-from jsonquay.sources.landing import read_documents
-from jsonquay.streaming.loads import load_new_documents
+from jsonquay.sources.landing import read_documents, stream_lines
+from jsonquay.streaming.loads import rejected_lines, stream_to_tables
 
 EXIT_OK, EXIT_FAILED, EXIT_REFUSED = 0, 1, 2
 
+_LAYOUTS = {"documents": DOCUMENTS, "lines": LINES, "mixed": MIXED}
+
 _Outcome = tuple[int, dict[str, Any]]
 
 
@@ -40,29 +43,44 @@ def _load(arguments: argparse.Namespace) -> _Outcome:
     job = JobDefinition(*(getattr(arguments, field.name, 0) for field in fields(JobDefinition)))
     if job.problem:
         return EXIT_REFUSED, {"status": job.problem}
-    if arguments.bookmark and (arguments.layout != "documents" or arguments.decompress):
-        return EXIT_REFUSED, {"status": "a bookmark needs uncompressed documents"}
+    if arguments.bookmark and arguments.decompress:
+        return EXIT_REFUSED, {"status": "a bookmark cannot be combined with --decompress"}
+
+    table = Table(build_session(job.job_name), job.database_name, job.table_name)
+    run = uuid.uuid4().hex
+    figures = _load_new(arguments, table) if arguments.bookmark else _load_all(arguments, table, run)
+    report = {"status": "loaded", "job_name": job.job_name, **figures}
+    Ledger(table.spark, job.results_path).write(run, **report)
+    return EXIT_OK, report
 
-    spark, run = build_session(job.job_name), uuid.uuid4().hex
+
+def _load_all(arguments: argparse.Namespace, table: Table, run: str) -> dict[str, Any]:
+    places = (table.spark, arguments.source_path, arguments.target_path, table.database, table.name)
+    options = {
+        "fields": arguments.field or ID_AND_NAME,
+        "codec": arguments.codec,
+        "describe": arguments.describe,
+    }
+    if arguments.layout == "lines":
+        return asdict(load_lines(*places, **options))
+    options |= {
+        "layout": _LAYOUTS[arguments.layout],
+        "decompress": arguments.decompress,
+        "rejects": f"{arguments.results_path.removesuffix('/')}/{run}-rejected",
+    }
+    return asdict(load_documents(*places, **options))
+
+
+def _load_new(arguments: argparse.Namespace, table: Table) -> dict[str, Any]:
+    source, bookmark = arguments.source_path, arguments.bookmark
     wanted = arguments.field or ID_AND_NAME
-    place = (spark, job.source_path, job.target_path, job.database_name, job.table_name)
-    options = {"fields": wanted, "codec": arguments.codec, "describe": arguments.describe}
-    report = {"status": "loaded", "job_name": job.job_name, "environment": job.environment}
-    if arguments.bookmark:
-        table = Table(spark, job.database_name, job.table_name)
-        table.declare(job.target_path, declared_columns(wanted), codec=arguments.codec)
-        load_new_documents(job.source_path, table, arguments.bookmark, wanted)
-    elif arguments.layout == "lines":
-        report |= asdict(load_lines(*place, **options))
-    else:
-        options |= {
-            "layout": MIXED if arguments.layout == "mixed" else DOCUMENTS,
-            "decompress": arguments.decompress,
-            "rejects": f"{job.results_path.removesuffix('/')}/{run}-rejected",
-        }
-        report |= asdict(load_documents(*place, **options))
-    Ledger(spark, job.results_path).write(run, **report)
-    return EXIT_OK, report
+    table.declare(arguments.target_path, declared_columns(wanted), codec=arguments.codec)
+    if arguments.layout == "lines":
+        lines = stream_lines(table.spark, source)
+        stream_to_tables(lines, [table], bookmark, fields=wanted).awaitTermination()
+        return {"rejected_in_all_runs": rejected_lines(table.spark, bookmark)}
+    layout = _LAYOUTS[arguments.layout]
+    return {"new_files": load_new_documents(source, table, bookmark, wanted, layout)}
 
 
 def _run_jobs(arguments: argparse.Namespace) -> _Outcome:
@@ -132,7 +150,7 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--source-path", required=True, help="a file, or a folder of any depth")
     load.add_argument("--target-path", required=True, help="where a new table is created")
     load.add_argument("--results-path", required=True, help="a folder for the run's report")
-    load.add_argument("--layout", choices=["documents", "lines", "mixed"], default="documents")
+    load.add_argument("--layout", choices=list(_LAYOUTS), default="documents")
     load.add_argument("--codec", choices=CODECS, default="snappy", help="of a new table")
     load.add_argument("--bookmark", help="a folder that remembers which files are loaded")
     load.add_argument("--decompress", action="store_true", help="unpack .gz and similar documents")

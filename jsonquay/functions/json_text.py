@@ -9,20 +9,24 @@ Spark's parser needs help in two places, and :data:`MARK` gives it in both.
   :func:`protect_wide_numbers` turns them into marked strings, which ``json_values`` reads back
   as numbers.
 
-A *layout* is a function here from text to ``ARRAY<VARIANT>``: the records in the text, or NULL
-if the text is not of that layout.
+A *layout* is a function here from a text to the array of its records, or to NULL if the text is
+not of that layout. A record is read whole, or as :func:`some_members`.
 """
 
 import secrets
+from collections.abc import Iterable
 
-from jsonquay.functions.sql import let, matches, substitute
+from jsonquay.functions.sql import identifier, let, literal, matches, substitute
 
 # Drawn anew in each process, so that no input can contain it. It never reaches stored data.
 MARK = f"<{secrets.token_hex(8)}>"
 
+WHOLE_RECORD = "VARIANT"
+
 _STRICT = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',"
-    " 'maxNumLen', '2147483647', 'maxStringLen', '2147483647')"
+    " 'maxNumLen', '2147483647', 'maxStringLen', '2147483647',"
+    " 'columnNameOfCorruptRecord', 'fault')"
 )
 
 # The quantifiers are possessive: they keep Java's matcher linear and off the call stack.
@@ -60,7 +64,7 @@ def protect_wide_numbers(text: str) -> str:
 
 def single_value(text: str) -> str:
     """The variant of a text that is exactly one JSON value, else NULL."""
-    return _parse_whole(text, "VARIANT")
+    return _parse_all(text, "VARIANT")
 
 
 def container_sequence(text: str) -> str:
@@ -82,43 +86,50 @@ def container_sequence(text: str) -> str:
     return f"IF({opens_with(text, '{')} OR {opens_with(text, '[')}, {sequence}, NULL)"
 
 
-def line_layout(text: str) -> str:
+def some_members(names: Iterable[str]) -> str:
+    """A record type with only these members. The parser checks the others but builds nothing."""
+    return "STRUCT<{}>".format(", ".join(f"{identifier(name)}: VARIANT" for name in names))
+
+
+def line_layout(text: str, record_type: str = WHOLE_RECORD) -> str:
     """The layout of one line of JSON Lines: exactly one object."""
-    return f"IF({opens_with(text, '{')}, {_parse_whole(text, 'VARIANT', 'array({})')}, NULL)"
+    return f"IF({opens_with(text, '{')}, {_parse_all(text, record_type, 'array({})')}, NULL)"
 
 
-def array_layout(text: str) -> str:
-    """Exactly one array, whatever its elements are."""
-    # Each element becomes a variant of its own, so the size limit on variants applies per record.
-    return _parse_whole(text, "ARRAY<VARIANT>")
+def array_layout(text: str, record_type: str = WHOLE_RECORD) -> str:
+    """Exactly one array. As whole records, its elements may be of any type."""
+    # Each element is parsed on its own, so the size limit on variants applies per record.
+    return _parse_all(text, f"ARRAY<{record_type}>")
 
 
-def document_layout(text: str) -> str:
+def document_layout(text: str, record_type: str = WHOLE_RECORD) -> str:
     """The layout of a multi-line document: exactly one object, or one array of only objects."""
-    elements = _if_only_objects(array_layout(text))
-    return f"IF({opens_with(text, '[')}, {elements}, {line_layout(text)})"
+    elements = _if_only_objects(array_layout(text, record_type), record_type)
+    return f"IF({opens_with(text, '[')}, {elements}, {line_layout(text, record_type)})"
 
 
-def mixed_layout(text: str) -> str:
+def mixed_layout(text: str, record_type: str = WHOLE_RECORD) -> str:
     """Any number of documents in a row, which covers JSON Lines and concatenated objects."""
     elements = (
-        f"flatten(transform({container_sequence(text)},"
-        " part -> coalesce(try_cast(part AS ARRAY<VARIANT>), array(part))))"
+        f"flatten(transform({container_sequence(text)}, part -> coalesce("
+        f"try_cast(part AS ARRAY<{record_type}>), array(try_cast(part AS {record_type})))))"
     )
-    return f"coalesce({document_layout(text)}, {_if_only_objects(elements)})"
+    single = document_layout(text, record_type)
+    return f"coalesce({single}, {_if_only_objects(elements, record_type)})"
 
 
-def _parse_whole(text: str, value_type: str, result: str = "{}") -> str:
+def _parse_all(text: str, value_type: str, result: str = "{}") -> str:
     """The SQL template ``result`` filled with the text's only value, or else NULL."""
-    wrapped = f"""concat('{{"{MARK}":', {text}, ',"{MARK}end":null}}')"""
-    whole = f"map_keys(wrapper) = array('{MARK}', '{MARK}end')"
+    wrapped = f"""concat('{{"parts":{{"{MARK}":', {text}, ',"{MARK}end":null}}}}')"""
+    schema = literal(f"parts MAP<STRING, {value_type}>, fault STRING")
+    sound = f"parsed.fault IS NULL AND map_keys(parsed.parts) = array('{MARK}', '{MARK}end')"
     return let(
-        "wrapper",
-        f"from_json({wrapped}, 'MAP<STRING, {value_type}>', {_STRICT})",
-        f"IF({whole}, {result.format('map_values(wrapper)[0]')}, NULL)",
+        "parsed",
+        f"from_json({wrapped}, {schema}, {_STRICT})",
+        f"IF({sound}, {result.format('map_values(parsed.parts)[0]')}, NULL)",
     )
 
 
-def _if_only_objects(values: str) -> str:
-    only_objects = f"forall(elements, element -> {is_object('element')})"
-    return let("elements", values, f"IF({only_objects}, elements, NULL)")
+def _if_only_objects(records: str, record_type: str) -> str:
+    test = is_object("element") if record_type == WHOLE_RECORD else "element IS NOT NULL"
+    return let("elements", records, f"IF(forall(elements, element -> {test}), elements, NULL)")

@@ -17,15 +17,15 @@ _QUOTED_INTEGER = r"\A-?\d++\z"
 _QUOTED_DECIMAL = r"\A-?\d++(?:\.\d++)?\z"
 
 
-def member(value: str, *path: str, cast_to: str = "VARIANT") -> str:
+def member(value: str, *path: str) -> str:
     """The member reached by following ``path``. Names match exactly and may hold any character."""
-    *parents, name = path
-    if parents:
-        value = member(value, *parents)
-    if re.fullmatch(r"[\w ./-]+", name):
-        step = literal(f'$["{name}"]')
-        return f"try_variant_get({value}, {step}, '{cast_to}')"
-    return f"CAST(try_element_at({members(value)}, {literal(name)}) AS {cast_to})"
+    for name in path:
+        if re.fullmatch(r"[\w ./-]+", name):
+            step = literal(f'$["{name}"]')
+            value = f"try_variant_get({value}, {step})"
+        else:
+            value = f"try_element_at({members(value)}, {literal(name)})"
+    return value
 
 
 def members(value: str) -> str:

@@ -1,11 +1,11 @@
 """Expressions over relative paths whose segments are separated by slashes."""
 
-from jsonquay.functions.sql import let, literal, matches, substitute
+from jsonquay.functions.sql import let, literal, substitute
 
 
 def is_hidden(path: str) -> str:
     """Whether a segment starts with ``_`` or ``.``, as markers and unfinished output do."""
-    return matches(path, r"(?:\A|/)[_.]")
+    return f"contains(replace(concat('/', {path}), '/.', '/_'), '/_')"
 
 
 def depth(path: str) -> str:

@@ -8,7 +8,6 @@ from jsonquay.functions.json_values import (
     coerce_double,
     coerce_long,
     json_type,
-    member,
     type_bit,
     type_list,
 )
@@ -24,7 +23,8 @@ def resolve_to_text(
     """Each named member as exact text, and as ``<name>_type`` the JSON type that it had."""
     records = parse_records(texts, layout, [Field(name) for name in names])
     types = [
-        f"{json_type(member('record', name))} AS {identifier(f'{name}_type')}" for name in names
+        f"{json_type(f'record.{identifier(name)}')} AS {identifier(f'{name}_type')}"
+        for name in names
     ]
     return records.selectExpr(*keep, "fields.*", *types)
 
@@ -36,33 +36,23 @@ def resolve_to_numbers(
 
     The status is ``ok``, ``missing`` for a null or absent member, or ``failed``.
     """
-    integers = [Field(field.name, path=field.path) for field in fields if field.type == "bigint"]
-    values = parse_records(texts, layout, integers).selectExpr(
-        *keep,
-        *(
-            f"{member('record', *(field.path or [field.name]))} AS value_{i}"
-            for i, field in enumerate(fields)
-        ),
-    )
-    converted = values.selectExpr(
-        "*",
-        *(f"{_COERCIONS[field.type](f'value_{i}')} AS number_{i}" for i, field in enumerate(fields)),
-    )
-    results = []
-    for i, field in enumerate(fields):
+    numbers, results = [], []
+    for field in fields:
+        name = identifier(field.name)
         status = f"""
-            CASE WHEN number_{i} IS NOT NULL THEN 'ok'
-                 WHEN value_{i} IS NULL OR is_variant_null(value_{i}) THEN 'missing'
+            CASE WHEN {name} IS NOT NULL THEN 'ok'
+                 WHEN record.{name} IS NULL OR is_variant_null(record.{name}) THEN 'missing'
                  ELSE 'failed' END"""
-        results.append(f"number_{i} AS {identifier(field.name)}")
-        results.append(f"{status} AS {identifier(f'{field.name}_status')}")
-    return converted.selectExpr(*keep, *results)
+        numbers.append(f"{_COERCIONS[field.type](f'record.{name}')} AS {name}")
+        results += [name, f"{status} AS {identifier(f'{field.name}_status')}"]
+    records = parse_records(texts, layout, fields)
+    return records.selectExpr(*keep, "record", *numbers).selectExpr(*keep, *results)
 
 
 def id_collisions(lines: DataFrame) -> DataFrame:
     """The id texts that come from several JSON types, as 7 does from ``7`` and ``"7"``."""
     ids = parse_records(lines, LINES, [ID]).where("fields.id IS NOT NULL")
-    typed = ids.selectExpr("fields.id", "feed", f"{json_type(member('record', 'id'))} AS json_type")
+    typed = ids.selectExpr("fields.id", "feed", f"{json_type('record.id')} AS json_type")
     per_feed = typed.groupBy("id", "feed").agg(
         *named(types=f"bit_or({type_bit('json_type')})", records="count(*)")
     )

@@ -39,7 +39,7 @@ def _usual_members(lines: DataFrame) -> DataFrame:
 
     A feed has at most twice as many usual members as its average record has members.
     """
-    records = parse_records(lines.where("feed IS NOT NULL"), LINES)
+    records = parse_records(lines.where("feed IS NOT NULL"), LINES, whole=True)
     # The NULL name counts the records themselves.
     names = f"array_append(map_keys({members('record')}), NULL)"
     counts = materialize(

@@ -13,7 +13,7 @@ from jsonquay.scratch import cached, materialize
 
 def member_types(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """``member_name`` and ``json_type`` per member of each record; a NULL name if it has none."""
-    listed = parse_records(lines, LINES).selectExpr(
+    listed = parse_records(lines, LINES, whole=True).selectExpr(
         *keep, f"explode_outer({members('record')}) AS (member_name, member_value)"
     )
     return listed.selectExpr(
@@ -72,7 +72,7 @@ def first_of_each_shape(lines: DataFrame, picks: int = 3) -> DataFrame:
     Only a digest of the shape is shuffled. The few chosen lines fetch their text afterwards.
     """
     shape = f"transform_values({members('record')}, (key, value) -> {json_type('value')})"
-    shapes = parse_records(lines, LINES).selectExpr(
+    shapes = parse_records(lines, LINES, whole=True).selectExpr(
         "batch_id", "line_no", "landed_at", f"unhex(sha2(to_json({shape}), 256)) AS shape"
     )
     # Spark applies the limit on this rank in each task before the shuffle, so no shape is hot.

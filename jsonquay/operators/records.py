@@ -1,11 +1,12 @@
 """From texts to records, and from records to typed columns. Neither step shuffles."""
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from jsonquay.functions import json_text, json_values
+from jsonquay.functions.json_text import MARK, WHOLE_RECORD, protect_wide_numbers, some_members
 from jsonquay.functions.json_values import member
 from jsonquay.functions.sql import identifier, let, literal, matches
 from jsonquay.session import allow_repeated_members
@@ -37,11 +38,13 @@ class Field:
         if self.type not in _CONVERSIONS:
             raise ValueError(f"{self.name}: type must be one of {', '.join(_CONVERSIONS)}")
 
-    def read_from(self, record: str) -> str:
-        """SQL for the field's typed value in the variant ``record``."""
-        # Asking for a string right away spares a copy of the member.
-        cast_to = "STRING" if self.type == "string" else "VARIANT"
-        value = member(record, *(self.path or (self.name,)), cast_to=cast_to)
+    @property
+    def steps(self) -> tuple[str, ...]:
+        """The member names that lead from the record to the value."""
+        return self.path or (self.name,)
+
+    def convert(self, value: str) -> str:
+        """SQL for a JSON value as the field's type."""
         return _CONVERSIONS[self.type](value)
 
 
@@ -50,7 +53,7 @@ class Layout:
     """Which column holds the JSON text, and how the records are laid out in it."""
 
     text_column: str
-    parse: Callable[[str], str]
+    parse: Callable[[str, str], str]
 
 
 LINES = Layout("line_text", json_text.line_layout)
@@ -82,58 +85,80 @@ def parse_records(
     layout: Layout,
     fields: Sequence[Field] = (),
     *,
+    whole: bool = False,
     all_exact: bool = False,
     keep_rejected: bool = False,
 ) -> DataFrame:
     """One row per record: the text's columns, ``record_no``, ``record`` and ``fields``.
 
-    ``record_no`` counts from 1 in each text, ``record`` is a variant and ``fields`` a struct of
-    the given fields. Numbers in the fields are always exact. Those elsewhere in ``record`` may be
-    rounded to a double unless ``all_exact`` is set, which costs another pass over the text.
+    ``record_no`` counts from 1 in each text, and ``fields`` is a struct of the typed fields.
+    ``record`` is a struct of their JSON values or, with ``whole``, one variant of everything.
+    Numbers in the fields are always exact. Those elsewhere in a whole record may be rounded to a
+    double unless ``all_exact`` is set, which costs another pass over the text.
     With ``keep_rejected``, a text that is not of the layout gives one row with a NULL record.
     """
     allow_repeated_members(texts.sparkSession)
-    rows = _rows(layout, fields, all_exact)
+    text = layout.text_column
+    quick = _rows(text, layout, fields, whole)
+    careful = let("guarded", protect_wide_numbers(text), _rows("guarded", layout, fields, whole))
+    if all_exact:
+        rows = careful
+    elif doubt := _may_be_rounded(fields, whole):
+        rows = let("quick", quick, f"IF(exists(quick, found -> {doubt}), {careful}, quick)")
+    else:
+        rows = quick
     if keep_rejected:
         rows = f"coalesce({rows}, array(NULL))"
     # Parsing inside the generator keeps Spark from repeating it in every pushed-down filter.
-    exploded = texts.selectExpr("*", f"posexplode({rows}) AS (parsed_index, parsed)")
+    exploded = texts.selectExpr("*", f"posexplode({rows}) AS (found_index, found)")
     return exploded.selectExpr(
-        "* EXCEPT (parsed_index, parsed)", "parsed_index + 1L AS record_no", "parsed.*"
+        "* EXCEPT (found_index, found)", "found_index + 1L AS record_no", "found.*"
     )
 
 
 def with_record_count(texts: DataFrame, layout: Layout) -> DataFrame:
     """Add ``record_count``, which is NULL for a text that is not of the layout."""
     allow_repeated_members(texts.sparkSession)
-    count = f"bigint(array_size({layout.parse(layout.text_column)}))"
-    return texts.selectExpr("*", f"explode(array({count})) AS record_count")
-
-
-def _rows(layout: Layout, fields: Sequence[Field], all_exact: bool) -> str:
-    """SQL for a text's records. Wide numbers are protected only where a plain parse shows need."""
-    values = ", ".join(f"{literal(field.name)}, {field.read_from('entry')}" for field in fields)
-    row = f"'record', entry, 'fields', named_struct({values})" if fields else "'record', entry"
-
-    def rows_of(text: str) -> str:
-        return f"transform({layout.parse(text)}, entry -> named_struct({row}))"
-
-    text = layout.text_column
-    careful = let("protected", json_text.protect_wide_numbers(text), rows_of("protected"))
-    if all_exact:
-        return careful
-    spellings = [spelling for field in fields if (spelling := _spelling(field))]
+    records = layout.parse(layout.text_column, some_members([MARK]))
+    return texts.selectExpr("*", f"explode(array(bigint(array_size({records})))) AS record_count")
+
+
+def _rows(text: str, layout: Layout, fields: Sequence[Field], whole: bool) -> str:
+    """SQL for the array of ``record`` and ``fields`` of each record in the text."""
+    names = sorted({field.steps[0] for field in fields})
+    # Spark cannot tell apart struct fields that differ only in case, and expands ${...} in them.
+    if whole or len(set(map(str.lower, names))) < len(names) or "${" in "".join(names):
+        records = layout.parse(text, WHOLE_RECORD)
+        values = {field: member("entry", *field.steps) for field in fields}
+    else:
+        records = layout.parse(text, some_members(names))
+        values = {
+            field: member(f"entry.{identifier(field.steps[0])}", *field.steps[1:])
+            for field in fields
+        }
+    row = {"record": "entry" if whole else _struct({field.name: values[field] for field in fields})}
+    if fields:
+        row["fields"] = _struct({field.name: field.convert(values[field]) for field in fields})
+    return f"transform({records}, entry -> {_struct(row)})"
+
+
+def _struct(values: Mapping[str, str]) -> str:
+    return "named_struct({})".format(", ".join(f"{literal(k)}, {v}" for k, v in values.items()))
+
+
+def _may_be_rounded(fields: Sequence[Field], whole: bool) -> str | None:
+    """SQL for whether a field of the row ``found`` may have lost digits, or None if none can."""
+    spellings = []
+    for field in fields:
+        name = identifier(field.name)
+        if field.type in ("string", "array<string>"):
+            spellings.append(f"found.fields.{name}")
+        elif field.type == "bigint":
+            value = member("found.record", *field.steps) if whole else f"found.record.{name}"
+            spellings.append(f"CAST({value} AS STRING)")
     if not spellings:
-        return rows_of(text)
+        return None
     # A rounded number prints as a double does: with a fraction, or as an infinity.
-    rounded = matches(f"concat_ws(' ', {', '.join(spellings)})", r"\.\d|Infinity")
-    return let("quick", rows_of(text), f"IF(exists(quick, found -> {rounded}), {careful}, quick)")
-
-
-def _spelling(field: Field) -> str | None:
-    """SQL for the text of a field in the row ``found``, or None if rounding cannot harm it."""
-    if field.type in ("string", "array<string>"):
-        return f"found.fields.{identifier(field.name)}"
-    if field.type == "bigint":
-        return replace(field, type="string").read_from("found.record")
-    return None
+    spelled = f"concat_ws(' ', {', '.join(spellings)})"
+    has_fraction = f"contains({spelled}, '.') AND " + matches(spelled, r"\d\.\d")
+    return f"{has_fraction} OR contains({spelled}, 'Infinity')"

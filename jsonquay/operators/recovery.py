@@ -54,7 +54,7 @@ def salvage_truncated(files: DataFrame, fields: Sequence[Field] = ID_AND_NAME) -
     unreadable = files.where(f"{opens_with('body', '[')} AND json_array_length(body) IS NULL")
     cut = unreadable.withColumn("sound_length", F.arrow_udf(_sound_lengths, "int")("body"))
     closed = cut.selectExpr("file_id", "concat(substr(body, 1, sound_length), ']') AS body")
-    elements = parse_records(closed, Layout("body", array_layout), fields)
+    elements = parse_records(closed, Layout("body", array_layout), fields, whole=True)
     return elements.where(is_object("record")).select("file_id", "record_no", "fields.*")
 
 

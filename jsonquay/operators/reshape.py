@@ -11,7 +11,7 @@ from jsonquay.operators.records import ID_AND_NAME, Field, Layout, parse_records
 
 def to_json_lines(texts: DataFrame, layout: Layout, keep: Sequence[str] = ()) -> DataFrame:
     """Each whole record as one ``line_text``, with its ``record_no`` and ``member_count``."""
-    return parse_records(texts, layout, all_exact=True).selectExpr(
+    return parse_records(texts, layout, whole=True, all_exact=True).selectExpr(
         *keep,
         "record_no",
         f"cardinality({members('record')}) AS member_count",
@@ -28,7 +28,7 @@ def select_with_extras(
     """The fields, and all other top-level members as ``extra_names`` and the JSON ``extras``."""
     taken = ", ".join(literal(field.name) for field in fields if not field.path)
     others = f"map_filter({members('record')}, (key, value) -> NOT array_contains(array({taken}), key))"
-    records = parse_records(texts, layout, fields, all_exact=True)
+    records = parse_records(texts, layout, fields, whole=True, all_exact=True)
     return records.selectExpr(*keep, "fields", f"{others} AS others").selectExpr(
         *keep,
         "fields.*",
@@ -55,7 +55,7 @@ def select_ignoring_case(texts: DataFrame, layout: Layout, names: Sequence[str])
             f"IF({spelling} = {literal(name)}, fields.{identifier(name)}, {other})"
             f" AS {identifier(name)}"
         )
-    records = parse_records(texts, layout, [Field(name) for name in names], all_exact=True)
+    records = parse_records(texts, layout, [Field(name) for name in names], whole=True, all_exact=True)
     return records.selectExpr("record", "fields", *spellings).selectExpr(
         *values, "* EXCEPT (record, fields)"
     )
@@ -70,7 +70,7 @@ def child_rows(
     keep: Sequence[str] = (),
 ) -> DataFrame:
     """One row per element of a top-level array, with its ``element_no`` from 1."""
-    records = parse_records(texts, layout, parent_fields, all_exact=True)
+    records = parse_records(texts, layout, parent_fields, whole=True, all_exact=True)
     children = records.selectExpr(
         *keep, "fields", f"posexplode({elements(member('record', array_name))}) AS (place, child)"
     )
@@ -78,5 +78,5 @@ def child_rows(
         *keep,
         "place + 1 AS element_no",
         "fields.*",
-        *(f"{field.read_from('child')} AS {identifier(field.name)}" for field in child_fields),
+        *(f"{field.convert(member('child', *field.steps))} AS {identifier(field.name)}" for field in child_fields),
     )

@@ -21,7 +21,7 @@ from jsonquay.functions.paths import folder_of
 from jsonquay.functions.sql import literal, named
 from jsonquay.operators.validation import compare_columns
 from jsonquay.scratch import materialize, materialize_and_measure
-from jsonquay.session import in_parallel, run_tasks
+from jsonquay.session import in_parallel, run_tasks, shared_out
 from jsonquay.sinks.files import CODECS, write_parquet
 from jsonquay.sinks.table import Table
 from jsonquay.sources.footers import describe_data_files
@@ -85,12 +85,11 @@ def rewrite_drifted(table: Table) -> DataFrame:
     """
     spark, storage = table.spark, table.storage()
     root = Folder(spark, storage.location)
-    declared = {field.name: field.dataType.simpleString() for field in table.read().schema}
-    findings = compare_columns(describe_data_files(spark, root.location), declared)
+    findings = compare_columns(describe_data_files(spark, root.location), storage.column_types)
     drifted = materialize(findings.where("status = 'type_mismatch'").select("file_path").distinct())
     backup = f"_originals/{uuid.uuid4().hex}"
     run_tasks(
-        drifted.repartition(spark.sparkContext.defaultParallelism, "file_path"),
+        shared_out(drifted, "file_path"),
         partial(_retype_files, root.location, backup, _arrow_columns(table), storage.codec),
     )
     table.refresh()
@@ -137,9 +136,7 @@ def _merge_plan(files: DataFrame, file_bytes: int, least_file_rows: int) -> Data
     plan = filled.join(materialize(parts), ["folder", "columns"]).selectExpr(
         "file_path", f"concat_ws('/', nullif(folder, ''), {name}) AS destination"
     )
-    # The rows are tiny and their work is not, so Spark must not size this shuffle by its bytes.
-    tasks = files.sparkSession.sparkContext.defaultParallelism
-    return plan.repartition(tasks, "destination").sortWithinPartitions("destination", "file_path")
+    return shared_out(plan, "destination").sortWithinPartitions("destination", "file_path")
 
 
 def _merge_files(

@@ -102,7 +102,7 @@ def append_records(
     ``describe`` also merges the schema of all source records. With ``rejects``, the
     ``file_path`` of each rejected text is written there.
     """
-    records = parse_records(texts, layout, fields, keep_rejected=True)
+    records = parse_records(texts, layout, fields, whole=describe, keep_rejected=True)
     if describe:
         records, described = observed(records, schema="schema_of_variant_agg(record)")
     names = ["IF(record IS NULL, file_path, NULL) AS file_path"] if rejects else []

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from jsonquay.operators.records import DOCUMENTS, ID_AND_NAME, LINES, MIXED, Field, select_fields
 from jsonquay.operators.reshape import select_ignoring_case
 from jsonquay.plans.configured import JobDefinition, read_definitions, run_jobs
+from jsonquay.plans.incremental import load_new_documents
 from jsonquay.plans.load import (
     append_records,
     load_by_landing_date,
@@ -25,7 +26,6 @@ from jsonquay.sinks.table import publish
 from jsonquay.sources.landing import read_documents
 from jsonquay.sources.replay import one_line, original_path, restore_documents, with_stored_paths
 from jsonquay.sources.snapshot import Snapshot
-from jsonquay.streaming.loads import load_new_documents
 
 # The first of the bookmarked runs starts at this time.
 FIRST_RUN_AT = "2025-03-15 02:00:00"
@@ -96,12 +96,10 @@ def incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     table = work.empty_table("records", "run_no int, id string, name string")
     files = with_stored_paths(Snapshot(spark, data_dir).table("raw_files"))
     early = f"landed_at < TIMESTAMP_NTZ '{FIRST_RUN_AT}'"
-    for run_no, arrivals in enumerate([early, f"NOT {early}", None], start=1):
+    for arrivals in (early, f"NOT {early}", None):
         if arrivals:
             restore_documents(files.where(arrivals), work.path("landing"))
-        load_new_documents(
-            work.path("landing"), table, work.path("bookmark"), keep=[f"{run_no} AS run_no"]
-        )
+        load_new_documents(work.path("landing"), table, work.path("bookmark"))
     return table.read()
 
 

@@ -6,6 +6,7 @@ from jsonquay.functions.paths import folder_of
 from jsonquay.functions.sql import named, substitute
 from jsonquay.plans.data_files import compact, compare_codecs
 from jsonquay.queries.workspace import Workspace
+from jsonquay.session import many_small_files
 from jsonquay.sinks import files, partitions
 from jsonquay.sources.landing import relative_path
 from jsonquay.sources.replay import original_path, restore_data_files, stored_path
@@ -80,12 +81,13 @@ def compact_small_files(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace(spark)
     restore_data_files(_in_folders(Snapshot(spark, data_dir), "data_file_id"), work.path("records"))
     table = work.table("records")
-    table.declare(work.path("records"), COLUMNS, options={"recursiveFileLookup": "true"})
-
-    folders = compact(table)
+    with many_small_files(spark):
+        table.declare(work.path("records"), COLUMNS, options={"recursiveFileLookup": "true"})
+        folders = compact(table)
+        rows = table.read()
 
     folder = folder_of(relative_path(spark, table.storage().location))
-    content = table.read().selectExpr(f"{folder} AS folder", "id").groupBy("folder")
+    content = rows.selectExpr(f"{folder} AS folder", "id").groupBy("folder")
     measured = content.agg(*named(row_count="count(*)", distinct_ids="count(DISTINCT id)"))
     return folders.join(measured, "folder").selectExpr(
         f"{original_path('folder')} AS folder", "* EXCEPT (folder)"

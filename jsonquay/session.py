@@ -65,6 +65,11 @@ def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
         return [future.result() for future in futures]
 
 
+def shared_out(frame: DataFrame, key: str) -> DataFrame:
+    """Partition by ``key`` over all cores, for rows whose size says nothing about their work."""
+    return frame.repartition(frame.sparkSession.sparkContext.defaultParallelism, key)
+
+
 def run_tasks(frame: DataFrame, task: Callable[[Iterator[pa.RecordBatch]], None]) -> None:
     """Call ``task`` on each partition's Arrow batches. It must be safe to call again."""
 

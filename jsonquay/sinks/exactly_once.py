@@ -62,7 +62,7 @@ def append_once(rows: DataFrame, table: Table, ledger: Ledger, load_id: str) ->
         staging = written["staging"]
     else:
         staging = f"{storage.location}/_staging/{uuid.uuid4().hex}"
-        write_parquet(rows, staging, storage.codec)
+        write_parquet(storage.fitted(rows), staging, storage.codec)
         ledger.write(f"{load_id}.written", staging=staging)
 
     _move_files(Folder(table.spark, staging), storage.location)

@@ -45,7 +45,7 @@ class KeyedTable:
         spark, stored = self.view.spark, self.stored
         storage = stored.storage()
         folder = Folder(spark, storage.location)
-        write_parquet(rows, folder.location, storage.codec)
+        write_parquet(storage.fitted(rows), folder.location, storage.codec)
         stored.refresh()
         if not folder.exists(_MERGED_SIZE):
             _note_size(folder)

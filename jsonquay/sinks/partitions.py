@@ -38,7 +38,7 @@ def replace_partitions(table: Table, rows: DataFrame, dates: Collection[date]) -
     storage = table.storage()
     (column,) = storage.partition_types
     generation = Folder(table.spark, storage.new_generation())
-    write_parquet(rows, generation.location, storage.codec, partition_by=[column])
+    write_parquet(storage.fitted(rows), generation.location, storage.codec, partition_by=[column])
     table.add_partitions({column: day} for day in dates)
     for day in dates:
         generation.create(f"{column}={day}")

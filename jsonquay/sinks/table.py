@@ -34,8 +34,17 @@ class Storage:
     location: str
     provider: str
     codec: str
+    column_types: Mapping[str, str]
     partition_types: Mapping[str, str]
 
+    def fitted(self, rows: DataFrame) -> DataFrame:
+        """The declared columns of the rows. Files of other types would make the table unreadable."""
+        rows = rows.selectExpr(*map(identifier, self.column_types))
+        for (name, found), declared in zip(rows.dtypes, self.column_types.values()):
+            if found != declared:
+                raise TypeError(f"column {name} is {found}, but the table declares {declared}")
+        return rows
+
     def new_generation(self) -> str:
         """An unused location beside the current one."""
         return f"{_GENERATION_SUFFIX.sub('', self.location)}.gen-{uuid.uuid4().hex[:12]}"
@@ -92,7 +101,7 @@ class Table:
         """Ask the catalog how the table is stored now."""
         rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.sql_name}").collect()
         sections: dict[str, dict[str, str]] = {}
-        section = {}
+        section = columns = {}
         for name, value, _ in rows:
             if name.startswith("# ") and not value:
                 section = sections.setdefault(name, {})
@@ -104,6 +113,7 @@ class Table:
             location=details["Location"].removesuffix("/"),
             provider=details["Provider"].lower(),
             codec=codec[1].lower() if codec else "snappy",
+            column_types=columns,
             partition_types=sections.get("# Partition Information", {}),
         )
 
@@ -115,7 +125,7 @@ class Table:
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows``, which may be computed from the table itself, its whole content."""
         storage = self.storage()
-        rows = rows.selectExpr(*map(identifier, self.read().columns))
+        rows = storage.fitted(rows)
         if storage.provider not in ("parquet", "orc"):
             # Table formats with snapshots of their own overwrite atomically.
             rows.writeTo(self.sql_name).overwrite(F.lit(True))

@@ -9,6 +9,7 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
+from jsonquay.session import shared_out
 from jsonquay.sources.listing import list_files
 from jsonquay.storage import task_filesystem
 
@@ -31,9 +32,8 @@ def describe_data_files(spark: SparkSession, *locations: str) -> DataFrame:
     Spark's reader settles on one schema for a folder, which hides the files that differ. For a
     file that is not Parquet, the three added columns are NULL.
     """
-    listing = list_files(spark, *locations)
-    shared_out = listing.repartition(spark.sparkContext.defaultParallelism, "file_path")
-    return shared_out.mapInArrow(_describe, from_arrow_schema(_DESCRIPTION))
+    listing = shared_out(list_files(spark, *locations), "file_path")
+    return listing.mapInArrow(_describe, from_arrow_schema(_DESCRIPTION))
 
 
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

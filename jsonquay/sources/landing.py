@@ -7,13 +7,11 @@ add no column. ``file_path`` is relative to the source. Text that is not UTF-8 r
 from pyspark.sql import DataFrame, SparkSession
 
 from jsonquay.functions.paths import is_hidden
-from jsonquay.functions.sql import substitute
+from jsonquay.functions.sql import literal
 from jsonquay.session import in_parallel
 from jsonquay.sources.listing import list_files
 from jsonquay.storage import Folder, without_wildcards
 
-_BINARY_FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
-
 # A stream ignores files much older than the newest it has seen. This age means "never".
 _ANY_FILE_AGE = "3650000d"
 
@@ -27,7 +25,8 @@ def read_documents(spark: SparkSession, source: str, decompress: bool = False) -
     if decompress:
         scan = reader.text(without_wildcards(source), wholetext=True)
         return _visible(scan, source, "try_validate_utf8(value) AS body")
-    return _documents(reader.format("binaryFile").load(without_wildcards(source)), source)
+    scan = reader.format("binaryFile").load(without_wildcards(source))
+    return _visible(scan, source, "try_validate_utf8(CAST(content AS STRING)) AS body")
 
 
 def read_all_documents(spark: SparkSession, source: str, decompress: bool = False) -> DataFrame:
@@ -38,17 +37,6 @@ def read_all_documents(spark: SparkSession, source: str, decompress: bool = Fals
     return filled.union(listing.where("size_bytes = 0").selectExpr("file_path", "'' AS body"))
 
 
-def stream_documents(
-    spark: SparkSession, source: str, bytes_per_batch: int | None = None
-) -> DataFrame:
-    """Like :func:`read_documents`, but each path comes once, however old the file is."""
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_COLUMNS)
-    reader = reader.options(recursiveFileLookup=True, maxFileAge=_ANY_FILE_AGE)
-    if bytes_per_batch:
-        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
-    return _documents(reader.load(source), source)
-
-
 def read_lines(spark: SparkSession, source: str) -> DataFrame:
     """``file_path`` and ``line_text`` of each line. Large files are split between tasks."""
     reader = spark.read.option("recursiveFileLookup", True)
@@ -56,17 +44,23 @@ def read_lines(spark: SparkSession, source: str) -> DataFrame:
     return _visible(scan, source, "try_validate_utf8(value) AS line_text")
 
 
-def relative_path(spark: SparkSession, source: str) -> str:
-    """SQL for the path below ``source`` of the file that a scanned row came from."""
-    root = Folder(spark, source).location
-    escaped = "replace(_metadata.file_path, '+', '%2B')"
-    location = substitute(f"url_decode({escaped})", r"\A(\w+:)///", "$1/")
-    below = f"substr({location}, {len(root) + 2})"
-    return f"coalesce(nullif({below}, ''), substring_index({location}, '/', -1))"
+def stream_lines(spark: SparkSession, source: str, bytes_per_batch: int | None = None) -> DataFrame:
+    """:func:`read_lines` as a stream in which each path comes once, however old the file is."""
+    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge=_ANY_FILE_AGE)
+    if bytes_per_batch:
+        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
+    scan = reader.text(without_wildcards(source), lineSep="\n")
+    return _visible(scan, source, "try_validate_utf8(value) AS line_text")
 
 
-def _documents(scan: DataFrame, source: str) -> DataFrame:
-    return _visible(scan, source, "try_validate_utf8(CAST(content AS STRING)) AS body")
+def relative_path(spark: SparkSession, source: str) -> str:
+    """SQL for the path below ``source`` of the file that a scanned row came from."""
+    root = Folder(spark, source)
+    if root.is_file():
+        return literal(root.location.rpartition("/")[2])
+    # This runs for every line of a file, so it does without regular expressions.
+    uri = "replace(replace(_metadata.file_path, ':///', ':/'), '+', '%2B')"
+    return f"substr(url_decode({uri}), {len(root.location) + 2})"
 
 
 def _visible(scan: DataFrame, source: str, text: str) -> DataFrame:

@@ -1,14 +1,14 @@
-"""List folder trees on the executors, so that no one machine has to hold the listing."""
+"""List folder trees and fetch files on the executors, so that no one machine holds the listing."""
 
 import posixpath
 import time
 from collections import deque
 from collections.abc import Iterator
-from functools import partial, reduce
+from functools import cache, partial, reduce
 from itertools import islice
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileType
+from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType
 from pyspark.sql import DataFrame, SparkSession
 
 from jsonquay.functions.sql import literal
@@ -16,10 +16,15 @@ from jsonquay.scratch import materialize_and_measure
 from jsonquay.storage import Folder, task_filesystem
 
 # A row without a size is a folder that has not been listed yet.
-_COLUMNS = "root string, file_path string, size_bytes bigint"
+LISTING_COLUMNS = "root string, file_path string, size_bytes bigint"
 _ROW_TYPE = pa.struct({"root": pa.string(), "file_path": pa.string(), "size_bytes": pa.int64()})
 _ROWS_PER_BATCH = 10_000
 
+# Fetching is shared out by size, with a surcharge for opening each file.
+_TASK_BYTES = 128 << 20
+_OPEN_COST_BYTES = 64 << 10
+_BATCH_BYTES = 4 << 20
+
 
 def list_files(spark: SparkSession, *roots: str, seconds_per_task: float = 2.0) -> DataFrame:
     """``root``, relative ``file_path`` and ``size_bytes`` of every file that is not hidden.
@@ -33,7 +38,7 @@ def list_files(spark: SparkSession, *roots: str, seconds_per_task: float = 2.0)
     )
     found = []
     while True:
-        walked = folders.mapInArrow(partial(_walk, seconds_per_task), _COLUMNS)
+        walked = folders.mapInArrow(partial(_walk, seconds_per_task), LISTING_COLUMNS)
         entries, left = materialize_and_measure(walked, folders="count_if(size_bytes IS NULL)")
         found.append(entries.where("size_bytes IS NOT NULL"))
         if not left["folders"]:
@@ -43,22 +48,58 @@ def list_files(spark: SparkSession, *roots: str, seconds_per_task: float = 2.0)
         seconds_per_task *= 4
 
 
+def fetch_documents(listing: DataFrame, files: int, size_bytes: int) -> DataFrame:
+    """``file_path`` and ``body`` of just the listed files, whose number and total size are given."""
+    work = size_bytes + files * _OPEN_COST_BYTES
+    cores = listing.sparkSession.sparkContext.defaultParallelism
+    tasks = max(1, work // _TASK_BYTES, min(cores, work // _BATCH_BYTES))
+    shared = listing.select("root", "file_path").repartition(tasks, "file_path")
+    return shared.mapInArrow(_fetch, "file_path string, content binary").selectExpr(
+        "file_path", "try_validate_utf8(CAST(content AS STRING)) AS body"
+    )
+
+
+def _fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    open_root = cache(_open_root)
+    held, held_bytes = [], 0
+    for file in (file for batch in batches for file in batch.to_pylist()):
+        filesystem, folder, _ = open_root(file.pop("root"))
+        path = posixpath.join(folder, file["file_path"])
+        with filesystem.open_input_stream(path, compression=None) as stream:
+            held.append({**file, "content": stream.read()})
+        held_bytes += len(held[-1]["content"]) + len(path)
+        if held_bytes >= _BATCH_BYTES:
+            yield pa.RecordBatch.from_pylist(held)
+            held, held_bytes = [], 0
+    if held:
+        yield pa.RecordBatch.from_pylist(held)
+
+
+def _open_root(root: str) -> tuple[FileSystem, str, FileInfo | None]:
+    """The file system, the folder that paths start from, and the root itself if it is a file."""
+    filesystem, base = task_filesystem(root)
+    info = filesystem.get_file_info(base)
+    return (filesystem, posixpath.dirname(base), info) if info.is_file else (filesystem, base, None)
+
+
 def _walk(seconds: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     deadline = time.monotonic() + seconds
+    open_root = cache(_open_root)
     rows = (
         (folder["root"], path, size)
         for batch in batches
         for folder in batch.to_pylist()
-        for path, size in _walk_down(folder["root"], folder["file_path"], deadline)
+        for path, size in _walk_down(*open_root(folder["root"]), folder["file_path"], deadline)
     )
     while chunk := list(islice(rows, _ROWS_PER_BATCH)):
         yield pa.RecordBatch.from_struct_array(pa.array(chunk, _ROW_TYPE))
 
 
-def _walk_down(root: str, start: str, deadline: float) -> Iterator[tuple[str, int | None]]:
-    filesystem, base = task_filesystem(root)
-    if not start and (info := filesystem.get_file_info(base)).is_file:
-        yield info.base_name, info.size
+def _walk_down(
+    filesystem: FileSystem, base: str, only_file: FileInfo | None, start: str, deadline: float
+) -> Iterator[tuple[str, int | None]]:
+    if only_file:
+        yield only_file.base_name, only_file.size
         return
     waiting = deque([start])
     while waiting:

@@ -6,7 +6,7 @@ The executors write the files. A repeated task writes the same content to the sa
 import os
 import posixpath
 from collections.abc import Callable, Iterator
-from functools import partial
+from functools import lru_cache, partial
 from itertools import groupby
 from operator import itemgetter
 
@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from jsonquay.functions.paths import self_and_ancestors
 from jsonquay.functions.sql import literal, named, substitute
 from jsonquay.scratch import materialize
-from jsonquay.session import run_tasks
+from jsonquay.session import run_tasks, shared_out
 from jsonquay.storage import Folder, task_filesystem
 
 # A larger batch is restored as several files, so that no task has to write all of it.
@@ -59,9 +59,11 @@ def with_stored_paths(files: DataFrame) -> DataFrame:
         .agg(*named(clashes="count(*) > 1 AND bool_or(owner = file_path)"))
         .where("clashes")
     )
-    destination = f"concat({stored_path('file_path')}, IF(clashes, concat('~', file_id), ''))"
-    marked = files.join(materialize(clashes), "file_path", "left")
-    return marked.selectExpr("* EXCEPT (clashes)", f"{destination} AS destination")
+    destination = stored_path("file_path")
+    if not clashes.isEmpty():
+        files = files.join(materialize(clashes), "file_path", "left")
+        destination = f"concat({destination}, IF(clashes, concat('~', file_id), ''))"
+    return files.selectExpr("*", f"{destination} AS destination")
 
 
 def restore_documents(files: DataFrame, location: str) -> None:
@@ -90,7 +92,7 @@ def restore_batches(lines: DataFrame, location: str) -> None:
         f"CAST(concat({one_line('line_text')}, '\\n') AS BINARY) AS content",
         "line_no",
     )
-    ordered = pieces.repartition("destination").sortWithinPartitions("destination", "line_no")
+    ordered = shared_out(pieces, "destination").sortWithinPartitions("destination", "line_no")
     _write_files(ordered, location, _write_text)
 
 
@@ -101,7 +103,7 @@ def batch_of(path: str) -> str:
 
 def restore_data_files(rows: DataFrame, location: str) -> None:
     """Write the rows of each ``destination`` as one Parquet file, without that column."""
-    grouped = rows.repartition("destination").sortWithinPartitions("destination")
+    grouped = shared_out(rows, "destination").sortWithinPartitions("destination")
     _write_files(grouped, location, _write_parquet)
 
 
@@ -127,9 +129,10 @@ def _write_files(pieces: DataFrame, location: str, write: _FileWriter) -> None:
 
 def _write_runs(location: str, write: _FileWriter, batches: Iterator[pa.RecordBatch]) -> None:
     filesystem, base = task_filesystem(location)
+    create_folder = lru_cache(1024)(filesystem.create_dir)
     for destination, runs in groupby(_runs(batches), key=itemgetter(0)):
         path = f"{base}/{destination}"
-        filesystem.create_dir(posixpath.dirname(path))
+        create_folder(posixpath.dirname(path))
         write(filesystem, path, (rows for _, rows in runs))
 
 

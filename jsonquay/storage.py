@@ -38,6 +38,10 @@ class Folder:
         """Whether the folder, or the named thing in it, exists."""
         return self._filesystem.exists(self._at(name))
 
+    def is_file(self) -> bool:
+        """Whether the location is in fact a single file."""
+        return self._filesystem.isFile(self._at(""))
+
     def create(self, name: str = "") -> None:
         """Create the folder, or the named folder in it."""
         self._filesystem.mkdirs(self._at(name))

@@ -8,11 +8,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from jsonquay.functions.json_values import member
 from jsonquay.functions.sql import named
 from jsonquay.operators.latest import latest_per_key
 from jsonquay.operators.members import member_types
-from jsonquay.operators.records import ID_AND_NAME, LINES, Field, parse_records, select_fields
+from jsonquay.operators.records import ID, ID_AND_NAME, LINES, Field, parse_records, select_fields
 from jsonquay.sinks.keyed import KeyedTable
 from jsonquay.sinks.table import Table
 from jsonquay.streaming.runner import start
@@ -23,15 +22,14 @@ def count_by_hour(
 ) -> StreamingQuery:
     """Count all lines, the records and the records without an id, per feed and hour of landing."""
     hour = "make_timestamp_ntz(year(landed_at), month(landed_at), day(landed_at), hour(landed_at), 0, 0)"
-    id_value = member("record", "id")
     counts = (
-        parse_records(lines, LINES, keep_rejected=True)
+        parse_records(lines, LINES, [ID], keep_rejected=True)
         .groupBy("feed", *named(hour_start=hour))
         .agg(
             *named(
                 line_count="count(*)",
                 record_count="count(record)",
-                missing_ids=f"count_if(record IS NOT NULL AND ({id_value} IS NULL OR is_variant_null({id_value})))",
+                missing_ids="count(record) - count(fields.id)",
             )
         )
     )

@@ -42,9 +42,10 @@ def test_load_takes_fields_and_stores_its_report(run, job, work, layout, rejecte
     assert json.loads(stored.read_text()) == report
 
 
-def test_a_bookmark_makes_a_load_repeatable(run, job, work, tmp_path):
+@pytest.mark.parametrize("layout", ["documents", "lines"])
+def test_a_bookmark_makes_a_load_repeatable(run, job, work, tmp_path, layout):
     for _ in range(2):
-        assert run("load", bookmark=tmp_path / "bookmark", **job)[0] == 0
+        assert run("load", layout=layout, bookmark=tmp_path / "bookmark", **job)[0] == 0
     assert bag(work.table("t").read()) == bag([("1", "a")])
 
 

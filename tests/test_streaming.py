@@ -5,9 +5,10 @@ from datetime import datetime
 
 from jsonquay.session import local_frame
 from jsonquay.sinks.files import write_parquet
+from jsonquay.sources.landing import stream_lines
 from jsonquay.sources.snapshot import SCHEMAS
 from jsonquay.streaming import loads, registers
-from tests.helpers import bag, codecs_in, data_files, local, pairs_frame, write_tree
+from tests.helpers import bag, local, write_tree
 
 
 def deliver(work, *lines):
@@ -25,36 +26,21 @@ def forget_last_commit(checkpoint):
     (commits / f".{last}.crc").unlink(missing_ok=True)
 
 
-def test_a_bookmark_loads_each_path_once_however_old_the_file(spark, work, tmp_path):
-    table, source = work.empty_table("t"), tmp_path / "in put"
+def test_a_backlog_of_files_is_loaded_in_batches_and_a_late_file_after_it(spark, work, tmp_path):
+    table, checkpoint = work.empty_table("t"), work.path("checkpoint")
+    source = write_tree(tmp_path / "in [1]", {f"{n}/a.jsonl": f'{{"id": {n}}}' for n in range(3)})
 
     def run():
-        loads.load_new_documents(str(source), table, work.path("bookmark"))
+        lines = stream_lines(spark, source, bytes_per_batch=10)
+        loads.stream_to_tables(lines, [table], checkpoint).awaitTermination()
         return sorted(row.id for row in table.read().collect())
 
-    write_tree(source, {})
-    assert run() == []
-    write_tree(source, {"a.json": '{"id": 1}', "_tmp/b.json": '{"id": 9}'})
-    assert run() == ["1"]
-    first_files = data_files(work.path("t"))
-
-    table.append(pairs_frame(spark, [("batch", None)]))
-    write_tree(source, {"a.json": '{"id": "rewritten"}', "dt=1/late.json": '{"id": 2}'})
-    os.utime(source / "dt=1/late.json", (0, 0))
-    assert run() == ["1", "2", "batch"]
-
-    forget_last_commit(work.path("bookmark"))
-    assert run() == run() == ["1", "2", "batch"]
-    assert first_files.items() <= data_files(work.path("t")).items()
-    assert codecs_in(work.path("t")) == {"SNAPPY"}
-
-
-def test_a_large_backlog_is_loaded_in_several_batches(work, tmp_path):
-    table = work.empty_table("t")
-    source = write_tree(tmp_path, {f"{n}.json": f'{{"id": {n}}}' for n in range(3)})
-    loads.load_new_documents(source, table, work.path("bookmark"), bytes_per_batch=10)
-    assert table.read().count() == 3
-    assert (local(work.path("bookmark")) / "commits" / "2").exists()
+    assert run() == ["0", "1", "2"]
+    assert (local(checkpoint) / "commits" / "2").exists()
+    forget_last_commit(checkpoint)
+    write_tree(local(source), {"late": '{"id": 3}', "_tmp=1/x": '{"id": 4}'})
+    os.utime(local(source) / "late", (0, 0))
+    assert run() == ["0", "1", "2", "3"]
 
 
 def test_repeats_are_recognised_after_a_batch_was_replayed(work):
