@@ -8,11 +8,17 @@ from collections.abc import Sequence
 from dataclasses import asdict, fields, replace
 from typing import Any
 
-from jsonquay.operators.records import DOCUMENTS, ID_AND_NAME, LINES, MIXED, Field, declared_columns
+from jsonquay.operators.records import DOCUMENTS, ID_AND_NAME, LINES, MIXED, Field
 from jsonquay.operators.validation import validate_schemas
-from jsonquay.plans.configured import ENVIRONMENTS, JobDefinition, read_definitions, run_jobs
+from jsonquay.plans.configured import (
+    ENVIRONMENTS,
+    JobDefinition,
+    read_by_any,
+    read_definitions,
+    run_jobs,
+)
 from jsonquay.plans.incremental import load_new_documents
-from jsonquay.plans.load import load_documents, load_lines
+from jsonquay.plans.load import declare_target, load_documents, load_lines
 from jsonquay.session import build_session
 from jsonquay.sinks.exactly_once import Ledger
 from jsonquay.sinks.files import CODECS
@@ -74,7 +80,7 @@ def _load_all(arguments: argparse.Namespace, table: Table, run: str) -> dict[str
 def _load_new(arguments: argparse.Namespace, table: Table) -> dict[str, Any]:
     source, bookmark = arguments.source_path, arguments.bookmark
     wanted = arguments.field or ID_AND_NAME
-    table.declare(arguments.target_path, declared_columns(wanted), codec=arguments.codec)
+    declare_target(table, arguments.target_path, wanted, arguments.codec)
     if arguments.layout == "lines":
         lines = stream_lines(table.spark, source)
         stream_to_tables(lines, [table], bookmark, fields=wanted).awaitTermination()
@@ -95,7 +101,7 @@ def _run_jobs(arguments: argparse.Namespace) -> _Outcome:
         )
 
     jobs = [job if job.problem else below_output(job) for job in read_definitions(definitions)]
-    outcomes = run_jobs(jobs, read_documents(spark, arguments.landing))
+    outcomes = run_jobs(jobs, read_documents(spark, arguments.landing, where=read_by_any(jobs)))
     status = EXIT_REFUSED if any(job.problem for job in jobs) else EXIT_OK
     return status, {"jobs": [outcome._asdict() for outcome in outcomes]}
 

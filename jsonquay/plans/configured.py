@@ -66,11 +66,17 @@ def read_definitions(load_jobs: DataFrame) -> list[JobDefinition]:
     return sorted((JobDefinition(*row) for row in rows), key=lambda job: job.job_id)
 
 
+def read_by_any(jobs: Sequence[JobDefinition]) -> str:
+    """SQL for whether one of the sound jobs reads the file at ``file_path``."""
+    sources = sorted({job.source_path for job in jobs if not job.problem})
+    return " OR ".join(lies_in("file_path", source) for source in sources) or "false"
+
+
 def run_jobs(jobs: Sequence[JobDefinition], files: DataFrame) -> list[JobOutcome]:
     """Append to each sound job's table the records of the ``files`` in its source file or folder.
 
-    A file is parsed once however many jobs read it, and one that no job reads is not opened.
-    Each job leaves a note of its outcome in its results folder.
+    A file is parsed once however many jobs read it. Each job leaves a note of its outcome in its
+    results folder.
     """
     spark = files.sparkSession
     outcomes = [JobOutcome(job.job_id, job.problem) for job in jobs if job.problem]
@@ -80,7 +86,7 @@ def run_jobs(jobs: Sequence[JobDefinition], files: DataFrame) -> list[JobOutcome
     if not sound:
         return outcomes
 
-    wanted = files.where(" OR ".join(lies_in("file_path", job.source_path) for job in sound))
+    wanted = files.where(read_by_any(jobs))
     with (
         many_small_files(spark),
         cached(select_fields(wanted, DOCUMENTS, keep=["file_path"])) as records,

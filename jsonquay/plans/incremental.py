@@ -15,7 +15,13 @@ from jsonquay.operators.records import DOCUMENTS, ID_AND_NAME, Field, Layout, se
 from jsonquay.scratch import observed
 from jsonquay.sinks.exactly_once import Ledger, append_once
 from jsonquay.sinks.table import Table
-from jsonquay.sources.listing import LISTING_COLUMNS, fetch_documents, list_files
+from jsonquay.sources.listing import (
+    LISTING_COLUMNS,
+    LISTING_TOTALS,
+    Listing,
+    fetch_documents,
+    list_files,
+)
 from jsonquay.storage import Folder, without_wildcards
 
 log = logging.getLogger(__name__)
@@ -42,7 +48,7 @@ def load_new_documents(
 
     def complete(run: dict[str, Any]) -> None:
         if run["files"]:
-            files = fetch_documents(_files_of(spark, [run]), run["files"], run["size_bytes"])
+            files = fetch_documents(Listing(_files_of(spark, [run]), run["files"], run["size_bytes"]))
             rows = select_fields(files, layout, fields, [f"{run['run_no']} AS run_no", "file_path"])
             append_once(rows, table, ledger, f"run-{run['run_no']}")
 
@@ -60,10 +66,10 @@ def load_new_documents(
 def _plan_run(
     spark: SparkSession, source: str, bookmark: str, earlier: Sequence[dict[str, Any]]
 ) -> dict[str, Any]:
-    new = list_files(spark, source)
+    new = list_files(spark, source).entries
     if any(run["files"] for run in earlier):
         new = new.join(_files_of(spark, earlier), "file_path", "anti")
-    new, totals = observed(new, files="count(*)", size_bytes="coalesce(sum(size_bytes), 0)")
+    new, totals = observed(new, **LISTING_TOTALS)
     location = Folder(spark, bookmark).child(f"files-{uuid.uuid4().hex}")
     new.write.parquet(location)
     return {"run_no": len(earlier) + 1, "location": location, **totals.get}

@@ -27,7 +27,8 @@ from jsonquay.session import many_small_files
 from jsonquay.sinks.files import write_parquet
 from jsonquay.sinks.partitions import repair_partitions
 from jsonquay.sinks.table import Table
-from jsonquay.sources.landing import read_all_documents, read_lines
+from jsonquay.sources.landing import read_documents, read_lines
+from jsonquay.storage import Folder
 
 log = logging.getLogger(__name__)
 
@@ -65,8 +66,8 @@ def load_documents(
     """
     rejects = rejects or f"{target.removesuffix('/')}/_rejected/{uuid.uuid4().hex}"
     with many_small_files(spark):
-        files = read_all_documents(spark, source, decompress)
-        into = Table(spark, database, table).declare(target, declared_columns(fields), codec=codec)
+        files = read_documents(spark, source, decompress=decompress)
+        into = declare_target(Table(spark, database, table), target, fields, codec)
         return append_records(files, layout, into, fields, describe=describe, rejects=rejects)
 
 
@@ -84,10 +85,18 @@ def load_lines(
     """Like :func:`load_documents` for JSON Lines. A line that is not one object is only counted."""
     with many_small_files(spark):
         lines = read_lines(spark, source)
-        into = Table(spark, database, table).declare(target, declared_columns(fields), codec=codec)
+        into = declare_target(Table(spark, database, table), target, fields, codec)
         return append_records(lines, LINES, into, fields, describe=describe)
 
 
+def declare_target(table: Table, target: str, fields: Sequence[Field], codec: str) -> Table:
+    """Create the table at ``target`` if it is missing, and refuse one that lies elsewhere."""
+    storage = table.declare(target, declared_columns(fields), codec=codec).storage()
+    if Folder(table.spark, target).location not in (storage.home, storage.location):
+        raise ValueError(f"{table.sql_name} is stored at {storage.location}, not at {target}")
+    return table
+
+
 def append_records(
     texts: DataFrame,
     layout: Layout,

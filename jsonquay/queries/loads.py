@@ -34,7 +34,7 @@ FIRST_RUN_AT = "2025-03-15 02:00:00"
 def json_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load a folder tree of JSON documents into an external Parquet table of id and name."""
     work = Workspace(spark)
-    source = work.landing_folder(Snapshot(spark, data_dir).table("raw_files"))
+    source = work.landing_folder(Snapshot(spark, data_dir).files(hidden_too=True))
     load_documents(spark, source, work.path("records"), work.database, "records")
     return work.table("records").read()
 
@@ -68,7 +68,7 @@ def run_configured_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
         )
 
     definitions = read_definitions(snapshot.table("load_jobs"))
-    documents = read_documents(spark, work.landing_folder(snapshot.table("raw_files")))
+    documents = read_documents(spark, work.landing_folder(snapshot.files(hidden_too=True)))
     outcomes = run_jobs(
         [job if job.problem else confined(job) for job in definitions],
         documents.selectExpr(f"{original_path('file_path')} AS file_path", "body"),
@@ -94,7 +94,7 @@ def incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the bookmarked load mid-month, after all files have landed, and with nothing new."""
     work = Workspace(spark)
     table = work.empty_table("records", "run_no int, id string, name string")
-    files = with_stored_paths(Snapshot(spark, data_dir).table("raw_files"))
+    files = with_stored_paths(Snapshot(spark, data_dir).files(hidden_too=True))
     early = f"landed_at < TIMESTAMP_NTZ '{FIRST_RUN_AT}'"
     for arrivals in (early, f"NOT {early}", None):
         if arrivals:
@@ -125,7 +125,7 @@ def load_and_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     snapshot, work = Snapshot(spark, data_dir), Workspace(spark)
     source, *tables = in_parallel(
         spark,
-        partial(work.landing_folder, snapshot.table("raw_files")),
+        partial(work.landing_folder, snapshot.files(hidden_too=True)),
         partial(work.table_of, "stored_rows", snapshot.pairs("stored_rows")),
         partial(work.table_of, "mirror_rows", snapshot.pairs("mirror_rows")),
     )

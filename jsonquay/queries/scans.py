@@ -18,7 +18,7 @@ from jsonquay.queries import reference_sql as ref
 from jsonquay.queries.workspace import Workspace
 from jsonquay.scratch import materialize
 from jsonquay.sinks.files import write_json_lines
-from jsonquay.sources.landing import read_all_documents, read_documents, read_lines
+from jsonquay.sources.landing import read_documents, read_lines
 from jsonquay.sources.replay import batch_of, original_path, restore_batches
 from jsonquay.sources.snapshot import Snapshot
 
@@ -33,7 +33,7 @@ _AMOUNT_AND_ACTIVE_SQL = f"""
 
 def scan_json_multiline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read document files under a declared schema, with the file that each record came from."""
-    source = Workspace(spark).landing_folder(Snapshot(spark, data_dir).table("raw_files"))
+    source = Workspace(spark).landing_folder(Snapshot(spark, data_dir).files(hidden_too=True))
     schema = [*ID_AND_NAME, Field("kind"), AMOUNT, ACTIVE, Field("tags", "array<string>")]
     origin = f"{original_path('file_path')} AS file_path"
     files = read_documents(spark, source).selectExpr(origin, "body")
@@ -49,9 +49,9 @@ SCAN_JSON_MULTILINE_SQL = f"""
 
 def scan_json_recursive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find every file below the top of the tree, with the number of records that it gives."""
-    source = Workspace(spark).landing_folder(Snapshot(spark, data_dir).table("raw_files"))
+    source = Workspace(spark).landing_folder(Snapshot(spark, data_dir).files(hidden_too=True))
     origin = f"{original_path('file_path')} AS file_path"
-    files = read_all_documents(spark, source).selectExpr(origin, "body")
+    files = read_documents(spark, source).selectExpr(origin, "body")
     return with_record_count(files, DOCUMENTS).selectExpr(
         "file_path",
         f"{depth('file_path')} AS depth",

@@ -45,9 +45,14 @@ class Storage:
                 raise TypeError(f"column {name} is {found}, but the table declares {declared}")
         return rows
 
+    @property
+    def home(self) -> str:
+        """The location at which the table was declared, before any rewrite."""
+        return _GENERATION_SUFFIX.sub("", self.location)
+
     def new_generation(self) -> str:
         """An unused location beside the current one."""
-        return f"{_GENERATION_SUFFIX.sub('', self.location)}.gen-{uuid.uuid4().hex[:12]}"
+        return f"{self.home}.gen-{uuid.uuid4().hex[:12]}"
 
 
 @dataclass(frozen=True)

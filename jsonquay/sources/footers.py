@@ -32,7 +32,7 @@ def describe_data_files(spark: SparkSession, *locations: str) -> DataFrame:
     Spark's reader settles on one schema for a folder, which hides the files that differ. For a
     file that is not Parquet, the three added columns are NULL.
     """
-    listing = shared_out(list_files(spark, *locations), "file_path")
+    listing = shared_out(list_files(spark, *locations).entries, "file_path")
     return listing.mapInArrow(_describe, from_arrow_schema(_DESCRIPTION))
 
 

@@ -4,37 +4,44 @@ Hidden files and folders are skipped, extensions do not matter, and folders name
 add no column. ``file_path`` is relative to the source. Text that is not UTF-8 reads as NULL.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from jsonquay.functions.paths import is_hidden
 from jsonquay.functions.sql import literal
-from jsonquay.session import in_parallel
-from jsonquay.sources.listing import list_files
+from jsonquay.sources.listing import BODY_OF_CONTENT, fetch_documents, list_files
 from jsonquay.storage import Folder, without_wildcards
 
+# Spark's file source keeps its listing in one process and is slow to open a file. Beyond this
+# many files, the executors fetch them from the listing that they made themselves.
+_MOST_FILES_FOR_SPARK = 20_000
+
 # A stream ignores files much older than the newest it has seen. This age means "never".
 _ANY_FILE_AGE = "3650000d"
 
 
-def read_documents(spark: SparkSession, source: str, decompress: bool = False) -> DataFrame:
-    """``file_path`` and ``body`` of each file that is not empty.
+def read_documents(
+    spark: SparkSession, source: str, *, where: str = "true", decompress: bool = False
+) -> DataFrame:
+    """``file_path`` and ``body`` of each file, empty ones included.
 
-    With ``decompress``, files with an extension such as ``.gz`` or ``.bz2`` are unpacked.
+    Only files whose ``file_path`` meets the SQL condition ``where`` are opened. With
+    ``decompress``, those with an extension such as ``.gz`` or ``.bz2`` are unpacked.
     """
+    listing = list_files(spark, source)
+    wanted = listing.entries.where(where)
+    if listing.files > _MOST_FILES_FOR_SPARK:
+        return fetch_documents(replace(listing, entries=wanted), decompress)
+
     reader = spark.read.option("recursiveFileLookup", True)
     if decompress:
-        scan = reader.text(without_wildcards(source), wholetext=True)
-        return _visible(scan, source, "try_validate_utf8(value) AS body")
-    scan = reader.format("binaryFile").load(without_wildcards(source))
-    return _visible(scan, source, "try_validate_utf8(CAST(content AS STRING)) AS body")
-
-
-def read_all_documents(spark: SparkSession, source: str, decompress: bool = False) -> DataFrame:
-    """:func:`read_documents` and the files of zero bytes, which Spark's readers pass over."""
-    filled, listing = in_parallel(
-        spark, lambda: read_documents(spark, source, decompress), lambda: list_files(spark, source)
-    )
-    return filled.union(listing.where("size_bytes = 0").selectExpr("file_path", "'' AS body"))
+        scan = reader.text(without_wildcards(source), wholetext=True).toDF("content")
+    else:
+        scan = reader.format("binaryFile").load(without_wildcards(source))
+    # Spark's readers pass over files of zero bytes.
+    empty = wanted.where("size_bytes = 0").selectExpr("file_path", "'' AS body")
+    return _visible(scan, source, BODY_OF_CONTENT).where(where).union(empty)
 
 
 def read_lines(spark: SparkSession, source: str) -> DataFrame:

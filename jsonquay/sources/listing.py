@@ -4,6 +4,7 @@ import posixpath
 import time
 from collections import deque
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import cache, partial, reduce
 from itertools import islice
 
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from jsonquay.functions.sql import literal
 from jsonquay.scratch import materialize_and_measure
+from jsonquay.session import shared_out
 from jsonquay.storage import Folder, task_filesystem
 
 # A row without a size is a folder that has not been listed yet.
@@ -20,14 +22,26 @@ LISTING_COLUMNS = "root string, file_path string, size_bytes bigint"
 _ROW_TYPE = pa.struct({"root": pa.string(), "file_path": pa.string(), "size_bytes": pa.int64()})
 _ROWS_PER_BATCH = 10_000
 
+LISTING_TOTALS = {"files": "count(size_bytes)", "size_bytes": "coalesce(sum(size_bytes), 0)"}
+BODY_OF_CONTENT = "try_validate_utf8(CAST(content AS STRING)) AS body"
+
 # Fetching is shared out by size, with a surcharge for opening each file.
 _TASK_BYTES = 128 << 20
 _OPEN_COST_BYTES = 64 << 10
 _BATCH_BYTES = 4 << 20
 
 
-def list_files(spark: SparkSession, *roots: str, seconds_per_task: float = 2.0) -> DataFrame:
-    """``root``, relative ``file_path`` and ``size_bytes`` of every file that is not hidden.
+@dataclass(frozen=True)
+class Listing:
+    """``entries`` of ``root``, relative ``file_path`` and ``size_bytes``, with their totals."""
+
+    entries: DataFrame
+    files: int
+    size_bytes: int
+
+
+def list_files(spark: SparkSession, *roots: str, seconds_per_task: float = 2.0) -> Listing:
+    """Every file at or below the roots that is not hidden.
 
     A task walks down from its folders for a limited time and hands back those it did not reach.
     They are shared out again, so one large branch does not stay with one task.
@@ -36,36 +50,37 @@ def list_files(spark: SparkSession, *roots: str, seconds_per_task: float = 2.0)
     folders = spark.range(1, numPartitions=1).selectExpr(
         f"explode(array({locations})) AS root", "'' AS file_path"
     )
-    found = []
+    found, files, size_bytes = [], 0, 0
     while True:
         walked = folders.mapInArrow(partial(_walk, seconds_per_task), LISTING_COLUMNS)
-        entries, left = materialize_and_measure(walked, folders="count_if(size_bytes IS NULL)")
+        entries, totals = materialize_and_measure(
+            walked, folders="count_if(size_bytes IS NULL)", **LISTING_TOTALS
+        )
         found.append(entries.where("size_bytes IS NOT NULL"))
-        if not left["folders"]:
-            return reduce(DataFrame.union, found)
-        tasks = min(left["folders"], spark.sparkContext.defaultParallelism)
-        folders = entries.where("size_bytes IS NULL").repartition(tasks, "file_path")
+        files, size_bytes = files + totals["files"], size_bytes + totals["size_bytes"]
+        if not totals["folders"]:
+            return Listing(reduce(DataFrame.union, found), files, size_bytes)
+        folders = shared_out(entries.where("size_bytes IS NULL"), "file_path")
         seconds_per_task *= 4
 
 
-def fetch_documents(listing: DataFrame, files: int, size_bytes: int) -> DataFrame:
-    """``file_path`` and ``body`` of just the listed files, whose number and total size are given."""
-    work = size_bytes + files * _OPEN_COST_BYTES
-    cores = listing.sparkSession.sparkContext.defaultParallelism
+def fetch_documents(listing: Listing, decompress: bool = False) -> DataFrame:
+    """``file_path`` and ``body`` of just the listed files, read as bytes inside the tasks."""
+    work = listing.size_bytes + listing.files * _OPEN_COST_BYTES
+    cores = listing.entries.sparkSession.sparkContext.defaultParallelism
     tasks = max(1, work // _TASK_BYTES, min(cores, work // _BATCH_BYTES))
-    shared = listing.select("root", "file_path").repartition(tasks, "file_path")
-    return shared.mapInArrow(_fetch, "file_path string, content binary").selectExpr(
-        "file_path", "try_validate_utf8(CAST(content AS STRING)) AS body"
-    )
+    shared = listing.entries.select("root", "file_path").repartition(tasks, "file_path")
+    fetched = shared.mapInArrow(partial(_fetch, decompress), "file_path string, content binary")
+    return fetched.selectExpr("file_path", BODY_OF_CONTENT)
 
 
-def _fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _fetch(decompress: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     open_root = cache(_open_root)
     held, held_bytes = [], 0
     for file in (file for batch in batches for file in batch.to_pylist()):
         filesystem, folder, _ = open_root(file.pop("root"))
         path = posixpath.join(folder, file["file_path"])
-        with filesystem.open_input_stream(path, compression=None) as stream:
+        with filesystem.open_input_stream(path, compression="detect" if decompress else None) as stream:
             held.append({**file, "content": stream.read()})
         held_bytes += len(held[-1]["content"]) + len(path)
         if held_bytes >= _BATCH_BYTES:

@@ -59,10 +59,10 @@ class Snapshot:
         """The ``id`` and ``name`` of every row of ``stored_rows`` or ``mirror_rows``."""
         return self.table(name).select("id", "name")
 
-    def files(self) -> DataFrame:
-        """The delivered documents that are not hidden, ready for parsing."""
-        visible = self.table("raw_files").where(f"NOT {is_hidden('file_path')}")
-        return self._spread(visible, "file_id")
+    def files(self, hidden_too: bool = False) -> DataFrame:
+        """The delivered documents, by default without the hidden ones, ready for parsing."""
+        files = self.table("raw_files")
+        return self._spread(files.where(f"{hidden_too} OR NOT {is_hidden('file_path')}"), "file_id")
 
     def lines(self) -> DataFrame:
         """The delivered lines, ready for parsing."""

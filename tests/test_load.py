@@ -9,7 +9,8 @@ from jsonquay.plans.load import load_documents, load_lines, widen_and_load
 from jsonquay.plans.nightly import run_nightly
 from jsonquay.sinks.files import write_parquet
 from jsonquay.sinks.table import Table
-from jsonquay.sources.landing import read_all_documents
+from jsonquay.sources import landing
+from jsonquay.sources.landing import read_documents
 from jsonquay.sources.listing import list_files
 from tests.helpers import bag, codecs_in, data_files, lines_frame, pairs_frame, write_tree
 
@@ -29,12 +30,19 @@ TREE = {
 LOADED = [("1", "a"), ("2.5", None), ("007", "true")]
 
 
+@pytest.fixture(params=[20_000, 0], ids=["read by Spark", "fetched by tasks"])
+def either_reader(request, monkeypatch):
+    monkeypatch.setattr(landing, "_MOST_FILES_FOR_SPARK", request.param)
+
+
+@pytest.mark.usefixtures("either_reader")
 def test_a_load_reports_what_it_read_and_names_what_it_rejected(spark, tmp_path):
     source, target = write_tree(tmp_path / "in [1] a+b%20", TREE), str(tmp_path / "o'ut put%20")
+    table = Table(spark, "select", "order")
+    table.drop()
 
     report = load_documents(spark, source, target, "select", "order")
 
-    table = Table(spark, "select", "order")
     assert bag(table.read()) == bag(LOADED)
     assert spark.catalog.getTable(table.sql_name).tableType == "EXTERNAL"
     assert table.storage().location == f"file:{target}"
@@ -59,6 +67,7 @@ def test_a_second_load_adds_to_the_first(spark, work, tmp_path):
 
 
 @pytest.mark.parametrize(("codec", "stored"), [("gzip", "GZIP"), ("none", "UNCOMPRESSED")])
+@pytest.mark.usefixtures("either_reader")
 def test_one_compressed_file_loads_with_a_chosen_codec(spark, work, tmp_path, codec, stored):
     write_tree(tmp_path, {"a.json.gz": gzip.compress(TREE["a.json"].encode()), **TREE})
     source, target = str(tmp_path / "a.json.gz"), work.path("t")
@@ -77,6 +86,16 @@ def test_an_empty_folder_loads_no_rows_and_a_missing_one_fails(spark, work, tmp_
     assert work.table("t").read().dtypes == [("id", "string"), ("name", "string")]
 
 
+def test_a_table_that_lies_elsewhere_than_the_target_is_refused(spark, work, tmp_path):
+    table, source = work.empty_table("t"), write_tree(tmp_path, TREE)
+    with pytest.raises(ValueError, match="not at"):
+        load_documents(spark, source, work.path("other"), work.database, "t")
+
+    table.replace(pairs_frame(spark, [("0", "rewritten")]))
+    load_documents(spark, source, work.path("t"), work.database, "t")
+    assert bag(table.read()) == bag([("0", "rewritten"), *LOADED])
+
+
 def test_bad_lines_are_counted_and_never_stop_the_load(spark, work, tmp_path):
     bodies = {"a": '{"id": 1}\r\n\n[{"id": 2}]\n{"id"\n{}', "b/c.gz": gzip.compress(b'{"id": 3}')}
     report = load_lines(spark, write_tree(tmp_path, bodies), work.path("t"), work.database, "t")
@@ -89,17 +108,18 @@ def test_a_load_leaves_the_tuning_of_the_session_as_it_was(spark, work, tmp_path
     assert spark.conf.get("spark.sql.files.openCostInBytes", None) is None
 
 
+@pytest.mark.usefixtures("either_reader")
 def test_a_single_file_is_named_by_its_own_name(spark, tmp_path):
     write_tree(tmp_path, TREE)
     for name in ("a.json", "empty.json"):
-        assert bag(read_all_documents(spark, str(tmp_path / name))) == bag([(name, TREE[name])])
+        assert bag(read_documents(spark, str(tmp_path / name))) == bag([(name, TREE[name])])
 
 
 @pytest.mark.parametrize("seconds_per_task", [0, 5])
 def test_the_listing_is_whole_however_often_tasks_hand_back(spark, tmp_path, seconds_per_task):
     bodies = {f"{a}/{b}/{c}/f": "x" * c for a in "ab" for b in range(5) for c in range(3)}
     root = write_tree(tmp_path, bodies | {"top": "", "a/_x/f": "", "a/.f": ""})
-    listing = list_files(spark, root, seconds_per_task=seconds_per_task).drop("root")
+    listing = list_files(spark, root, seconds_per_task=seconds_per_task).entries.drop("root")
     assert bag(listing) == bag([("top", 0), *((path, len(body)) for path, body in bodies.items())])
 
 
