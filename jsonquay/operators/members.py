@@ -81,8 +81,7 @@ def first_of_each_shape(lines: DataFrame, picks: int = 3) -> DataFrame:
         ranked = records.withColumn("pick_no", F.row_number().over(by_arrival))
         sizes = records.groupBy("shape").agg(*named(shape_records="count(*)"))
         chosen = materialize(ranked.where(f"pick_no <= {picks}").join(sizes, "shape"))
-    return (
-        lines.join(chosen, ["batch_id", "line_no"])
-        .select("batch_id", "line_no", "line_text", "pick_no", "shape_records")
-        .distinct()
-    )
+    # As one struct the rows get a shuffle of their own, which frees Spark to split a skewed join.
+    picked = "struct(batch_id, line_no, line_text, pick_no, shape_records) AS picked"
+    with_copies = lines.join(chosen, ["batch_id", "line_no"]).selectExpr(picked)
+    return with_copies.distinct().select("picked.*")

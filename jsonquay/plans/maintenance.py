@@ -64,8 +64,8 @@ def backfill(second: Table, first: DataFrame, data_files: DataFrame, job_runs: D
     Returns the ``data_file_id`` of those runs' files.
     """
     present = rows_per_run({"held": second.read()}, data_files)
-    missing_runs = job_runs.where(SUCCEEDED).join(present, "run_id", "anti")
-    files = materialize(files_of_runs(data_files, missing_runs))
+    missing_runs = job_runs.where(SUCCEEDED).select("run_id").join(present, "run_id", "anti")
+    files = files_of_runs(data_files, materialize(missing_runs))
     second.append(first.join(files, "data_file_id", "semi"))
     second.refresh()
     return files

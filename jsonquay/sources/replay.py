@@ -23,7 +23,7 @@ from jsonquay.session import run_tasks, shared_out
 from jsonquay.storage import Folder, task_filesystem
 
 # A larger batch is restored as several files, so that no task has to write all of it.
-_LINES_PER_FILE = 500_000
+_LINES_PER_FILE = 20_000
 
 _FileWriter = Callable[[FileSystem, str, Iterator[pa.RecordBatch]], None]
 

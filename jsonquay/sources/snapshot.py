@@ -62,17 +62,17 @@ class Snapshot:
     def files(self, hidden_too: bool = False) -> DataFrame:
         """The delivered documents, by default without the hidden ones, ready for parsing."""
         files = self.table("raw_files")
-        return self._spread(files.where(f"{hidden_too} OR NOT {is_hidden('file_path')}"), "file_id")
+        return self._spread(files.where(f"{hidden_too} OR NOT {is_hidden('file_path')}"))
 
     def lines(self) -> DataFrame:
         """The delivered lines, ready for parsing."""
-        return self._spread(self.table("raw_lines"), "batch_id", "line_no")
+        return self._spread(self.table("raw_lines"))
 
-    def _spread(self, texts: DataFrame, *keys: str) -> DataFrame:
+    def _spread(self, texts: DataFrame) -> DataFrame:
         """Share out a table that is too small to be split. A larger one is never shuffled."""
         cores = self.spark.sparkContext.defaultParallelism
         size = int(texts._jdf.queryExecution().analyzed().stats().sizeInBytes())
         tasks = min(cores, size // _WORTH_A_TASK_BYTES)
         if tasks <= 2 or size >= cores * _SMALLEST_SCAN_BYTES:
             return texts
-        return texts.repartition(tasks, *keys)
+        return texts.repartition(tasks, "_metadata.row_index")

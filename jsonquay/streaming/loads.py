@@ -4,8 +4,11 @@ The tables stay plain folders of Parquet files, which batch jobs and other engin
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -71,9 +74,20 @@ def stream_distinct_lines(
             # The rows are in the table already, but their keys must still enter the state.
             rows.write.format("noop").mode("append").save()
 
-    fresh = select_fields(lines, LINES, fields, key).dropDuplicates(key)
+    records = select_fields(lines, LINES, fields, key)
+    fresh = records.mapInArrow(partial(_first_in_each_batch, key), records.schema).dropDuplicates(key)
     return start(fresh, write_batch, checkpoint, every, large_state=True)
 
 
+def _first_in_each_batch(
+    key: list[str], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Thin out copies before the shuffle, which on a stream Spark does not do by itself."""
+    for batch in batches:
+        places = pa.table(batch.select(key)).append_column("place", [np.arange(len(batch))])
+        firsts = places.group_by(key, use_threads=False).aggregate([("place", "min")])
+        yield batch.take(firsts["place_min"].combine_chunks())
+
+
 def _ledger(spark: SparkSession, checkpoint: str) -> Ledger:
     return Ledger(spark, f"{checkpoint}/ledger")
