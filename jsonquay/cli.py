@@ -1,4 +1,4 @@
-"""The command line. Each command prints its report as JSON, and exits with 0 only if all is well."""
+"""The command line. Each command prints a JSON report, and exits with 0 only if all is well."""
 
 import argparse
 import json
@@ -54,7 +54,10 @@ def _load(arguments: argparse.Namespace) -> _Outcome:
 
     table = Table(build_session(job.job_name), job.database_name, job.table_name)
     run = uuid.uuid4().hex
-    figures = _load_new(arguments, table) if arguments.bookmark else _load_all(arguments, table, run)
+    if arguments.bookmark:
+        figures = _load_new(arguments, table)
+    else:
+        figures = _load_all(arguments, table, run)
     report = {"status": "loaded", "job_name": job.job_name, **figures}
     Ledger(table.spark, job.results_path).write(run, **report)
     return EXIT_OK, report

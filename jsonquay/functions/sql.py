@@ -33,7 +33,7 @@ def substitute(text: str, pattern: str, replacement: str) -> str:
 
 
 def let(name: str, value: str, body: str) -> str:
-    """``body`` with ``name`` bound to ``value``, which is computed once however often it is used."""
+    """``body`` with ``name`` bound to ``value``, which is computed only once."""
     return f"transform(array({value}), {name} -> {body})[0]"
 
 

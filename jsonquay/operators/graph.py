@@ -45,7 +45,7 @@ def trace_roots(links: DataFrame) -> DataFrame:
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """The least node of the ``component`` of each ``node`` that an edge ``a``-``b`` links to another.
+    """Each ``node`` on an edge from ``a`` to another ``b``, with its ``component``'s least node.
 
     Each node joins the tree of its least neighbour, the trees become the nodes of a smaller
     graph, and so on. Every two passes at least halve the nodes that still have an edge.

@@ -35,7 +35,7 @@ def latest_names(lines: DataFrame) -> DataFrame:
 
 
 def current_bodies(files: DataFrame, versions: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """The ``keep`` columns and the latest ``body`` of each file, which is NULL once it is deleted."""
+    """The ``keep`` columns and the latest ``body`` of each file; NULL once it is deleted."""
     changes = versions.select("file_id", *VERSION_ORDER)
     latest = materialize(latest_per_key(changes, ["file_id"], VERSION_ORDER).drop("changed_at"))
     unchanged = files.join(latest, "file_id", "anti")
@@ -68,12 +68,12 @@ def version_changes(files: DataFrame, versions: DataFrame) -> DataFrame:
     )
     originals = files.select("file_id", "body").join(firsts, "file_id")
     later = versions.select("version_id", "body").join(chain, "version_id")
-    records = select_fields(originals.unionByName(later.drop("stretch_no")), DOCUMENTS, keep=firsts.columns)
-    signed = records.selectExpr(
-        "file_id", "id", "name", "stack(2, version_id, 1, next_version_id, -1) AS (version_id, sign)"
-    )
+    bodies = originals.unionByName(later.drop("stretch_no"))
+    signs = "stack(2, version_id, 1, next_version_id, -1) AS (version_id, sign)"
     return (
-        signed.where("version_id IS NOT NULL")
+        select_fields(bodies, DOCUMENTS, keep=firsts.columns)
+        .selectExpr("file_id", "id", "name", signs)
+        .where("version_id IS NOT NULL")
         .groupBy("version_id", "file_id", "id", "name")
         .agg(*named(row_change="sum(sign)"))
         .where("row_change != 0")

@@ -77,7 +77,9 @@ def merged_schema(files: DataFrame) -> DataFrame:
              ELSE 'string' END"""
     fields = materialize(
         found.selectExpr(
-            "field_path AS column_name", f"{data_type} AS data_type", "array_size(types) > 1 AS mixed"
+            "field_path AS column_name",
+            f"{data_type} AS data_type",
+            "array_size(types) > 1 AS mixed",
         )
     )
     below_mixed = (

@@ -75,7 +75,7 @@ def select_fields(
     fields: Sequence[Field] = ID_AND_NAME,
     keep: Sequence[str] = (),
 ) -> DataFrame:
-    """One row per record: the ``keep`` expressions, which may use ``record_no``, then the fields."""
+    """A row per record: the ``keep`` expressions, which may use ``record_no``, then the fields."""
     records = parse_records(texts, layout, fields)
     return records.selectExpr(*keep, "fields.*")
 

@@ -23,9 +23,8 @@ from jsonquay.operators.records import (
     with_record_count,
 )
 
-_REPAIRED = pa.list_(
-    pa.struct({"line_text": pa.string(), "repairs": pa.list_(pa.string()), "is_partial": pa.bool_()})
-)
+_RECORD = {"line_text": pa.string(), "repairs": pa.list_(pa.string()), "is_partial": pa.bool_()}
+_REPAIRED = pa.list_(pa.struct(_RECORD))
 
 
 def unwrap_encoded(lines: DataFrame, fields: Sequence[Field] = ID_AND_NAME) -> DataFrame:

@@ -27,7 +27,8 @@ def select_with_extras(
 ) -> DataFrame:
     """The fields, and all other top-level members as ``extra_names`` and the JSON ``extras``."""
     taken = ", ".join(literal(field.name) for field in fields if not field.path)
-    others = f"map_filter({members('record')}, (key, value) -> NOT array_contains(array({taken}), key))"
+    is_other = f"(key, value) -> NOT array_contains(array({taken}), key)"
+    others = f"map_filter({members('record')}, {is_other})"
     records = parse_records(texts, layout, fields, whole=True, all_exact=True)
     return records.selectExpr(*keep, "fields", f"{others} AS others").selectExpr(
         *keep,
@@ -46,16 +47,18 @@ def select_ignoring_case(texts: DataFrame, layout: Layout, names: Sequence[str])
     values = []
     for name in names:
         spelling = identifier(f"{name}_member")
-        alike = f"filter(map_keys({members('record')}), key -> {ascii_lower('key')} = {literal(name)})"
+        is_alike = f"key -> {ascii_lower('key')} = {literal(name)}"
+        greatest = f"array_max(filter(map_keys({members('record')}), {is_alike}))"
         spellings.append(
-            f"IF({member('record', name)} IS NULL, array_max({alike}), {literal(name)}) AS {spelling}"
+            f"IF({member('record', name)} IS NULL, {greatest}, {literal(name)}) AS {spelling}"
         )
         other = as_text(f"try_element_at({members('record')}, {spelling})")
         values.append(
             f"IF({spelling} = {literal(name)}, fields.{identifier(name)}, {other})"
             f" AS {identifier(name)}"
         )
-    records = parse_records(texts, layout, [Field(name) for name in names], whole=True, all_exact=True)
+    fields = [Field(name) for name in names]
+    records = parse_records(texts, layout, fields, whole=True, all_exact=True)
     return records.selectExpr("record", "fields", *spellings).selectExpr(
         *values, "* EXCEPT (record, fields)"
     )
@@ -74,9 +77,8 @@ def child_rows(
     children = records.selectExpr(
         *keep, "fields", f"posexplode({elements(member('record', array_name))}) AS (place, child)"
     )
-    return children.selectExpr(
-        *keep,
-        "place + 1 AS element_no",
-        "fields.*",
-        *(f"{field.convert(member('child', *field.steps))} AS {identifier(field.name)}" for field in child_fields),
-    )
+    values = [
+        f"{field.convert(member('child', *field.steps))} AS {identifier(field.name)}"
+        for field in child_fields
+    ]
+    return children.selectExpr(*keep, "place + 1 AS element_no", "fields.*", *values)

@@ -48,15 +48,14 @@ def timed_runs(job_runs: DataFrame) -> DataFrame:
 
 def fit_duration_model(runs: DataFrame) -> DurationModel:
     """Fit the model to :func:`timed_runs`, minimising relative rather than absolute errors."""
-    medians = {
+    measures = {
         "seconds": "actual_seconds",
         "workers": "IF(workers > 0, workers, NULL)",
         "files": "source_files",
         "file_bytes": "try_divide(source_bytes, source_files)",
     }
-    typical = runs.agg(
-        *named(**{name: f"double(greatest(approx_percentile({value}, 0.5), 1))" for name, value in medians.items()})
-    ).first().asDict()
+    medians = [f"double(greatest(approx_percentile({sql}, 0.5), 1))" for sql in measures.values()]
+    typical = dict(zip(measures, runs.selectExpr(*medians).first()))
     described = _with_terms(runs, typical)
     coefficients = _least_squares(
         described, weight=f"pow(greatest(actual_seconds, {typical['seconds'] / 2}D), -2)"

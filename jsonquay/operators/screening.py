@@ -1,4 +1,4 @@
-"""Judge delivered files and lines before they are loaded."""
+"""Screen delivered files and lines before they are loaded."""
 
 from collections.abc import Sequence
 
@@ -46,11 +46,11 @@ def check_lines(lines: DataFrame, required: Sequence[Field] = ID_AND_NAME) -> Da
              THEN IF({single_value("line_text")} IS NULL, 'malformed', 'not_object')
              {missing} END"""
     filled = lines.where(f"{is_blank('line_text')} IS NOT TRUE")
-    judged = parse_records(filled, LINES, required, keep_rejected=True).selectExpr(
+    checked = parse_records(filled, LINES, required, keep_rejected=True).selectExpr(
         "batch_id", "line_no", "fields", "line_text", f"{reason} AS reason"
     )
     # Dropping the sound lines' text first keeps it out of the shuffle.
-    return judged.selectExpr(
+    return checked.selectExpr(
         "batch_id",
         "line_no",
         "fields.*",

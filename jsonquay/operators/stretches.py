@@ -38,12 +38,16 @@ def _within_slices(
     different = rows.selectExpr(f"{key} AS key", f"{value} AS value", *order).distinct()
     sliced = different.repartitionByRange(*([slices] if slices else []), "key", *order)
     in_order = "OVER (PARTITION BY slice, key ORDER BY start)"
-    to_end = "OVER (PARTITION BY slice, key ORDER BY start ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
+    to_end = (
+        "OVER (PARTITION BY slice, key ORDER BY start"
+        " ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
+    )
+    opens = f"row_number() {in_order} = 1 OR NOT value <=> lag(value) {in_order}"
     return (
         sliced.selectExpr(
             "spark_partition_id() AS slice", "key", "value", f"struct({', '.join(order)}) AS start"
         )
-        .selectExpr("*", f"row_number() {in_order} = 1 OR NOT value <=> lag(value) {in_order} AS opens")
+        .selectExpr("*", f"{opens} AS opens")
         .where("opens")
         .selectExpr(
             "* EXCEPT (opens)",
@@ -65,7 +69,10 @@ def _across_slices(local: DataFrame) -> DataFrame:
         .selectExpr("slice", "inline(ends)")
     )
     forward = "OVER (PARTITION BY key ORDER BY slice)"
-    later = "OVER (PARTITION BY key ORDER BY slice DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    later = (
+        "OVER (PARTITION BY key ORDER BY slice DESC"
+        " ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    )
     return ends.selectExpr(
         "*", f"row_number() {forward} > 1 AND value <=> lag(last_value) {forward} AS continues"
     ).selectExpr(

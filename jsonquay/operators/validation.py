@@ -51,9 +51,11 @@ def validate_row_counts(
 
 def validate_schemas(data_files: DataFrame, declared: Mapping[str, str]) -> Validation:
     """:func:`compare_columns` for files that have a ``table_name``, with a verdict per table."""
-    findings = compare_columns(data_files, declared)
-    tables = findings.groupBy("table_name").agg(*named(failures="count_if(status != 'ok')"))
-    return _reported("schemas", Validation(findings, dict(tables.collect())))
+    # Few schemas are shared by many files, so the verdict compares each only once.
+    schemas = data_files.groupBy("table_name", "stored_columns").agg(*named(files="count(*)"))
+    tables = compare_columns(schemas, declared).groupBy("table_name")
+    failures = dict(tables.agg(*named(failures="sum(IF(status = 'ok', 0, files))")).collect())
+    return _reported("schemas", Validation(compare_columns(data_files, declared), failures))
 
 
 def compare_columns(data_files: DataFrame, declared: Mapping[str, str]) -> DataFrame:
@@ -87,8 +89,12 @@ def compare_columns(data_files: DataFrame, declared: Mapping[str, str]) -> DataF
 
 
 def _reported(subject: str, validation: Validation) -> Validation:
-    for table_name, failures in sorted(validation.failures.items()):
-        verdict = f"FAIL, {failures} findings" if failures else "PASS"
-        log.info("%s of %s: %s", subject, table_name, verdict)
-    log.info("%s overall: %s", subject, "PASS" if validation.passed else "FAIL")
+    verdicts = ", ".join(
+        f"{table_name} FAILED {failures} checks" if failures else f"{table_name} PASSED"
+        for table_name, failures in sorted(validation.failures.items())
+    )
+    if validation.passed:
+        log.info("validation of %s PASSED: %s", subject, verdicts)
+    else:
+        log.warning("validation of %s FAILED: %s", subject, verdicts)
     return validation

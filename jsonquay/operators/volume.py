@@ -58,14 +58,14 @@ def check_daily_volume(lines: DataFrame) -> DataFrame:
 def backtest_forecast(lines: DataFrame, weeks: int = 8) -> DataFrame:
     """Forecast each feed's last seven dates from the dates before, beside the actual counts."""
     tagged = daily_counts(lines.where("feed IS NOT NULL")).where("record_count > 0")
-    counts, span = materialize_and_measure(
-        tagged, first="min(landing_date)", last="max(landing_date)"
-    )
-    start = span["last"] and span["last"] - timedelta(days=6)
-    return forecast_week(_on_every_date(counts, span["first"], span["last"]), start, weeks)
+    counts, span = materialize_and_measure(tagged, last="max(landing_date)")
+    last = span["last"] or date.max
+    start = last - timedelta(days=6)
+    recent = _on_every_date(counts, start - timedelta(weeks=weeks), last)
+    return forecast_week(recent, start, weeks)
 
 
-def forecast_week(counts: DataFrame, start: date | None, weeks: int = 8) -> DataFrame:
+def forecast_week(counts: DataFrame, start: date, weeks: int = 8) -> DataFrame:
     """``predicted_rows`` and ``actual_rows`` for the week from ``start``, from gapless counts.
 
     Volume follows the weekday, so a date's forecast is the feed's median on that weekday in the
@@ -114,7 +114,7 @@ def _date(day: date | None) -> str:
 
 
 def _median(numbers: str) -> str:
-    lower, upper = (
-        f"get(sort_array({numbers}), int((array_size({numbers}) - {back}) DIV 2))" for back in (1, 0)
-    )
-    return f"({lower} + {upper}) / 2"
+    def middle(offset: int) -> str:
+        return f"get(sort_array({numbers}), (array_size({numbers}) - {offset}) >> 1)"
+
+    return f"({middle(1)} + {middle(0)}) / 2"

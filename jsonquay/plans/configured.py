@@ -61,7 +61,7 @@ class JobOutcome(NamedTuple):
 
 
 def read_definitions(load_jobs: DataFrame) -> list[JobDefinition]:
-    """The rows of a table of definitions, which is configuration and does not grow with the data."""
+    """Collect a table of definitions, which is configuration and does not grow with the data."""
     rows = load_jobs.select(*(field.name for field in fields(JobDefinition))).collect()
     return sorted((JobDefinition(*row) for row in rows), key=lambda job: job.job_id)
 

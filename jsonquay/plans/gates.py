@@ -12,6 +12,7 @@ from jsonquay.operators.records import (
     LINES,
     Field,
     parse_records,
+    select_fields,
 )
 from jsonquay.operators.screening import check_lines, rejected_files
 from jsonquay.scratch import cached, materialize
@@ -21,7 +22,7 @@ from jsonquay.sinks.table import Table
 
 
 def quarantine_files(files: DataFrame, quarantine: str) -> None:
-    """Write each file that is not one JSON document to ``quarantine``, whole and with the reason."""
+    """Write each file that is not one document to ``quarantine``, whole and with the reason."""
     write_parquet(rejected_files(files).hint("rebalance"), quarantine)
 
 
@@ -33,7 +34,7 @@ def load_checked_lines(
         failing = checked.where("reason IS NOT NULL")
         listed = failing.select("batch_id", "line_no", "reason", "line_text")
         write_parquet(listed.hint("rebalance"), quarantine)
-        table.append(checked.where("reason IS NULL"))
+        table.append(checked.where("reason IS NULL").drop(*listed.columns))
     table.refresh()
 
 
@@ -46,10 +47,10 @@ def load_sound_batches(
 ) -> DataFrame:
     """Append the records of batches with few bad lines; write the other batches to ``quarantine``.
 
-    Every batch is judged before a row is written. Returns the verdict on each. Blank lines count
+    Every batch is assessed before a row is written. Returns the verdict on each. Blank lines count
     as neither good nor bad, and a repeated line counts once.
     """
-    judged = materialize(
+    graded = materialize(
         parse_records(lines, LINES, fields, keep_rejected=True)
         .selectExpr(
             "batch_id",
@@ -62,7 +63,7 @@ def load_sound_batches(
     )
     admitted = f"100 * bad <= {max_bad_percent} * (good + bad)"
     verdicts = materialize(
-        judged.groupBy("batch_id")
+        graded.groupBy("batch_id")
         .agg(*named(good="count_if(is_good)", bad="count_if(is_bad)"))
         .selectExpr(
             "batch_id",
@@ -73,10 +74,11 @@ def load_sound_batches(
         )
     )
     refused = verdicts.where("NOT admitted").select("batch_id")
+    published = graded.where("is_good").join(refused, "batch_id", "anti")
     in_parallel(
         lines.sparkSession,
         lambda: write_parquet(lines.join(refused, "batch_id", "semi").distinct(), quarantine),
-        lambda: table.append(judged.where("is_good").join(refused, "batch_id", "anti")),
+        lambda: table.append(published.drop("batch_id", "line_no", "is_good", "is_bad")),
     )
     table.refresh()
     return verdicts
@@ -98,10 +100,10 @@ def load_first_deliveries(
             *named(first_file_id="min(struct(landed_at, file_id)).file_id")
         )
     )
-    records = parse_records(files, DOCUMENTS, fields).selectExpr("file_id AS first_file_id", "fields")
+    records = select_fields(files, DOCUMENTS, fields, ["file_id AS first_file_id"])
     # An inner join, because Spark would push a semi join below the parsing and shuffle the bodies.
     loaded = materialize(records.join(firsts.select("first_file_id"), "first_file_id"))
-    table.append(loaded.select("fields.*"))
+    table.append(loaded.drop("first_file_id"))
     table.refresh()
 
     counts = loaded.groupBy("first_file_id").count().toDF("file_id", "records")

@@ -48,8 +48,9 @@ def load_new_documents(
 
     def complete(run: dict[str, Any]) -> None:
         if run["files"]:
-            files = fetch_documents(Listing(_files_of(spark, [run]), run["files"], run["size_bytes"]))
-            rows = select_fields(files, layout, fields, [f"{run['run_no']} AS run_no", "file_path"])
+            listing = Listing(_files_of(spark, [run]), run["files"], run["size_bytes"])
+            origin = [f"{run['run_no']} AS run_no", "file_path"]
+            rows = select_fields(fetch_documents(listing), layout, fields, origin)
             append_once(rows, table, ledger, f"run-{run['run_no']}")
 
     if earlier:

@@ -58,7 +58,9 @@ def roll_back_failed_runs(table: Table, data_files: DataFrame, job_runs: DataFra
     return removed
 
 
-def backfill(second: Table, first: DataFrame, data_files: DataFrame, job_runs: DataFrame) -> DataFrame:
+def backfill(
+    second: Table, first: DataFrame, data_files: DataFrame, job_runs: DataFrame
+) -> DataFrame:
     """Append the first table's rows of successful runs that left none in the second.
 
     Returns the ``data_file_id`` of those runs' files.

@@ -1,5 +1,5 @@
-"""Every job, ready to run on a lake snapshot: functions of ``(spark, data_dir)``.
+"""Every job, ready to run on a lake snapshot: functions of ``(spark, sf_dir)``.
 
-A snapshot is never changed. Jobs that write work on their own copies in a fresh workspace.
+``sf_dir`` is the snapshot folder. It is never changed: jobs that write do so in a fresh workspace.
 Where SQL can state a result, a constant beside the function does so for DuckDB.
 """

@@ -9,7 +9,7 @@ from jsonquay.operators.profiling import duplicate_ids, profile_text_columns, re
 from jsonquay.operators.runs import orphan_files, trace_retries
 from jsonquay.operators.screening import missed_by_modification_time
 from jsonquay.operators.volume import check_daily_volume
-from jsonquay.queries import reference_sql as ref
+from jsonquay.queries import duckdb_sql as duck
 from jsonquay.sources.snapshot import Snapshot
 
 # The two tables, and the columns that both declare.
@@ -21,9 +21,9 @@ _BOTH_TABLES_SQL = """(
     UNION ALL SELECT 'mirror_rows', * FROM mirror_rows)"""
 
 
-def validate_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_row_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Compare the rows that each run left in each table with the count it should have left."""
-    snapshot = Snapshot(spark, data_dir)
+    snapshot = Snapshot(spark, sf_dir)
     tables = {name: snapshot.table(name) for name in TABLE_NAMES}
     runs, files = snapshot.table("job_runs"), snapshot.table("data_files")
     return validation.validate_row_counts(runs, files, tables).findings
@@ -38,9 +38,9 @@ VALIDATE_ROW_COUNTS_SQL = f"""
     ) USING (run_id, table_name)"""
 
 
-def validate_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_schema(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Compare the columns stored in every data file with the declared ones."""
-    files = Snapshot(spark, data_dir).table("data_files")
+    files = Snapshot(spark, sf_dir).table("data_files")
     findings = validation.validate_schemas(files, DECLARED_COLUMNS).findings
     return findings.select("data_file_id", "column_name", "expected_type", "actual_type", "status")
 
@@ -64,9 +64,9 @@ VALIDATE_SCHEMA_SQL = f"""
     ) USING (data_file_id, column_name)"""
 
 
-def reconcile_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+def reconcile_tables(spark: SparkSession, sf_dir: str) -> DataFrame:
     """List every pair on which the two tables disagree, which equal row counts would hide."""
-    snapshot = Snapshot(spark, data_dir)
+    snapshot = Snapshot(spark, sf_dir)
     return reconcile(snapshot.pairs("stored_rows"), snapshot.pairs("mirror_rows"))
 
 
@@ -78,9 +78,9 @@ RECONCILE_TABLES_SQL = f"""
     FROM {_BOTH_TABLES_SQL} GROUP BY id, name HAVING stored_copies != mirror_copies"""
 
 
-def duplicate_id_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def duplicate_id_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """List the ids held more than once, telling plain repeats from conflicting names."""
-    snapshot = Snapshot(spark, data_dir)
+    snapshot = Snapshot(spark, sf_dir)
     return duplicate_ids(snapshot.table("stored_rows"), snapshot.table("data_files"))
 
 
@@ -92,9 +92,9 @@ DUPLICATE_ID_REPORT_SQL = """
     WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1"""
 
 
-def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+def profile_columns(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Measure completeness, distinct values and lengths of both columns in both tables."""
-    snapshot = Snapshot(spark, data_dir)
+    snapshot = Snapshot(spark, sf_dir)
     tables = {name: snapshot.table(name) for name in TABLE_NAMES}
     return profile_text_columns(tables, list(DECLARED_COLUMNS))
 
@@ -112,37 +112,37 @@ PROFILE_COLUMNS_SQL = " UNION ALL ".join(
 )
 
 
-def name_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def name_history(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Build from all deliveries the periods during which each id carried each name."""
-    return name_periods(Snapshot(spark, data_dir).lines())
+    return name_periods(Snapshot(spark, sf_dir).lines())
 
 
 NAME_HISTORY_SQL = f"""
     SELECT id, row_number() OVER arrival AS version_no, name, landed_at AS valid_from,
         lead(landed_at) OVER arrival AS valid_to
     FROM (
-        SELECT * FROM {ref.line_records(ref.DISTINCT_LINES)} WHERE id IS NOT NULL
+        SELECT * FROM {duck.line_records(duck.DISTINCT_LINES)} WHERE id IS NOT NULL
         QUALIFY [name] IS DISTINCT FROM
             lag([name]) OVER (PARTITION BY id ORDER BY landed_at, batch_id, line_no))
     WINDOW arrival AS (PARTITION BY id ORDER BY landed_at, batch_id, line_no)"""
 
 
-def late_files_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def late_files_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Find the files that a daily bookmark going by modification time would never load."""
-    return missed_by_modification_time(Snapshot(spark, data_dir).files())
+    return missed_by_modification_time(Snapshot(spark, sf_dir).files())
 
 
 LATE_FILES_AUDIT_SQL = f"""
     SELECT file_id, file_path,
         landed_at::DATE + to_hours(IF(hour(landed_at) < 2, 2, 26)) AS run_at,
         (epoch_us(landed_at) - epoch_us(modified_at)) // 1000000 AS late_seconds,
-        coalesce(len({ref.records_of("body")}), 0) AS record_count
-    FROM {ref.FILES} WHERE modified_at < run_at - INTERVAL 24 HOURS"""
+        coalesce(len({duck.records_of("body")}), 0) AS record_count
+    FROM {duck.FILES} WHERE modified_at < run_at - INTERVAL 24 HOURS"""
 
 
-def daily_volume_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_volume_check(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Flag the days on which a feed delivered far fewer or more records than in the week before."""
-    return check_daily_volume(Snapshot(spark, data_dir).lines())
+    return check_daily_volume(Snapshot(spark, sf_dir).lines())
 
 
 DAILY_VOLUME_CHECK_SQL = f"""
@@ -157,15 +157,15 @@ DAILY_VOLUME_CHECK_SQL = f"""
         FROM (SELECT DISTINCT feed FROM raw_lines)
     ) LEFT JOIN (
         SELECT feed AS sender, landed_at::DATE AS day, count(*) AS records
-        FROM {ref.line_records(ref.DISTINCT_LINES)} GROUP BY ALL
+        FROM {duck.line_records(duck.DISTINCT_LINES)} GROUP BY ALL
     ) ON feed IS NOT DISTINCT FROM sender AND landing_date = day
     WINDOW week AS (
         PARTITION BY feed ORDER BY landing_date ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING)"""
 
 
-def find_orphan_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def find_orphan_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """List the data files that are leftovers, belong to no successful run or hold no rows."""
-    snapshot = Snapshot(spark, data_dir)
+    snapshot = Snapshot(spark, sf_dir)
     rows = snapshot.table("stored_rows").union(snapshot.table("mirror_rows"))
     return orphan_files(snapshot.table("data_files"), snapshot.table("job_runs"), rows)
 
@@ -183,9 +183,9 @@ FIND_ORPHAN_FILES_SQL = f"""
     WHERE run_state IS DISTINCT FROM 'RUNNING' AND reason IS NOT NULL"""
 
 
-def retry_chains(spark: SparkSession, data_dir: str) -> DataFrame:
+def retry_chains(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Trace every attempt back to the run that began its load, and total the chain's rows."""
-    snapshot = Snapshot(spark, data_dir)
+    snapshot = Snapshot(spark, sf_dir)
     return trace_retries(
         snapshot.table("job_runs"), snapshot.table("data_files"), snapshot.table("stored_rows")
     )

@@ -10,45 +10,47 @@ from jsonquay.plans.gates import (
     load_sound_batches,
     quarantine_files,
 )
-from jsonquay.queries import reference_sql as ref
+from jsonquay.queries import duckdb_sql as duck
 from jsonquay.queries.workspace import Workspace
 from jsonquay.sources.snapshot import Snapshot
 
 
-def quarantine_bad_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarantine_bad_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Set aside every file that is not one JSON document, with the reason."""
     work = Workspace(spark)
-    quarantine_files(Snapshot(spark, data_dir).files(), work.path("quarantine"))
-    return work.read("quarantine", "file_id bigint, file_path string, size_bytes bigint, reason string")
+    quarantine_files(Snapshot(spark, sf_dir).files(), work.path("quarantine"))
+    columns = "file_id bigint, file_path string, size_bytes bigint, reason string"
+    return work.read("quarantine", columns)
 
 
-def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the records that have an id and a name, and set the other lines aside with the reason."""
+def quarantine_bad_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Load the records with an id and a name, and set the other lines aside with the reason."""
     work = Workspace(spark)
-    lines = Snapshot(spark, data_dir).lines()
+    lines = Snapshot(spark, sf_dir).lines()
     load_checked_lines(lines, work.empty_table("records"), work.path("quarantine"))
-    return work.read("quarantine", "batch_id bigint, line_no bigint, reason string, line_text string")
+    columns = "batch_id bigint, line_no bigint, reason string, line_text string"
+    return work.read("quarantine", columns)
 
 
 QUARANTINE_BAD_LINES_SQL = f"""
     SELECT batch_id, line_no, CASE
             WHEN record IS NULL THEN 'malformed'
             WHEN json_type(record) != 'OBJECT' THEN 'not_object'
-            WHEN {ref.text(ref.member("id"))} IS NULL THEN 'missing_id'
-            WHEN {ref.text(ref.member("name"))} IS NULL THEN 'missing_name' END AS reason,
+            WHEN {duck.text(duck.member("id"))} IS NULL THEN 'missing_id'
+            WHEN {duck.text(duck.member("name"))} IS NULL THEN 'missing_name' END AS reason,
         line_text
-    FROM (SELECT *, try_cast(line_text AS JSON) AS record FROM {ref.DISTINCT_LINES})
-    WHERE NOT {ref.is_blank("line_text")} AND reason IS NOT NULL"""
+    FROM (SELECT *, try_cast(line_text AS JSON) AS record FROM {duck.DISTINCT_LINES})
+    WHERE NOT {duck.is_blank("line_text")} AND reason IS NOT NULL"""
 
 
-def salvage_truncated_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def salvage_truncated_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Recover the complete records from arrays whose upload was cut off."""
-    return salvage_truncated(Snapshot(spark, data_dir).files())
+    return salvage_truncated(Snapshot(spark, sf_dir).files())
 
 
-def repair_malformed_json(spark: SparkSession, data_dir: str) -> DataFrame:
+def repair_malformed_json(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Repair the rejected files and lines, and load the records with what was done to each."""
-    snapshot = Snapshot(spark, data_dir)
+    snapshot = Snapshot(spark, sf_dir)
     from_files = repair_rejected(snapshot.files(), DOCUMENTS, keep=["file_id"])
     from_lines = repair_rejected(snapshot.lines(), LINES, keep=["batch_id", "line_no"])
     rows = from_files.unionByName(from_lines, allowMissingColumns=True).selectExpr(
@@ -58,45 +60,45 @@ def repair_malformed_json(spark: SparkSession, data_dir: str) -> DataFrame:
     return Workspace(spark).table_of("repaired", rows).read()
 
 
-def unwrap_encoded_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def unwrap_encoded_records(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Recover the records that a producer wrapped in a JSON string once or several times."""
-    return unwrap_encoded(Snapshot(spark, data_dir).table("raw_lines")).distinct()
+    return unwrap_encoded(Snapshot(spark, sf_dir).table("raw_lines")).distinct()
 
 
 UNWRAP_ENCODED_RECORDS_SQL = f"""
     WITH RECURSIVE unwrapped AS (
-        SELECT batch_id, line_no, 0 AS layers, line_text FROM {ref.DISTINCT_LINES}
+        SELECT batch_id, line_no, 0 AS layers, line_text FROM {duck.DISTINCT_LINES}
         UNION ALL
         SELECT batch_id, line_no, layers + 1, json_extract_string(line_text, '$') FROM unwrapped
         WHERE json_type(try_cast(line_text AS JSON)) = 'VARCHAR')
-    SELECT batch_id, line_no, layers, id, name FROM {ref.line_records("unwrapped")}
+    SELECT batch_id, line_no, layers, id, name FROM {duck.line_records("unwrapped")}
     WHERE layers > 0"""
 
 
-def batch_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+def batch_quality_gate(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Publish each delivery with at most 5% bad lines, and hold the others back whole."""
     work = Workspace(spark)
-    lines = Snapshot(spark, data_dir).lines()
+    lines = Snapshot(spark, sf_dir).lines()
     return load_sound_batches(lines, work.empty_table("records"), work.path("quarantine"))
 
 
 BATCH_QUALITY_GATE_SQL = f"""
-    SELECT batch_id, count(*) FILTER (NOT {ref.is_blank("line_text")}) AS line_count,
+    SELECT batch_id, count(*) FILTER (NOT {duck.is_blank("line_text")}) AS line_count,
         line_count - count(*) FILTER (json_type(try_cast(line_text AS JSON)) = 'OBJECT')
             AS bad_lines,
         20 * bad_lines <= line_count AS admitted,
         IF(admitted, line_count - bad_lines, 0) AS published_rows
-    FROM {ref.DISTINCT_LINES} GROUP BY batch_id"""
+    FROM {duck.DISTINCT_LINES} GROUP BY batch_id"""
 
 
-def skip_redelivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def skip_redelivered_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load a file's content only once when it was delivered again under another path."""
     table = Workspace(spark).empty_table("records")
-    return load_first_deliveries(Snapshot(spark, data_dir).files(), table)
+    return load_first_deliveries(Snapshot(spark, sf_dir).files(), table)
 
 
 SKIP_REDELIVERED_FILES_SQL = f"""
     SELECT file_id, first(file_id) OVER (PARTITION BY body ORDER BY landed_at, file_id)
             AS first_file_id,
-        IF(file_id = first_file_id, coalesce(len({ref.records_of("body")}), 0), 0) AS loaded_rows
-    FROM {ref.FILES}"""
+        IF(file_id = first_file_id, coalesce(len({duck.records_of("body")}), 0), 0) AS loaded_rows
+    FROM {duck.FILES}"""

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from jsonquay.operators.profiling import count_copies
 from jsonquay.operators.records import DOCUMENTS, select_fields
 from jsonquay.plans.retry import load_with_retries
-from jsonquay.queries import reference_sql as ref
+from jsonquay.queries import duckdb_sql as duck
 from jsonquay.queries.streams import arriving_lines
 from jsonquay.queries.workspace import Workspace
 from jsonquay.sinks.table import RefreshError, Table
@@ -33,9 +33,9 @@ class _TableWithOutage(Table):
         super().refresh()
 
 
-def retry_failed_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def retry_failed_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stop a load while it writes, fail its refresh, let it finish, and count the table's rows."""
-    snapshot, work = Snapshot(spark, data_dir), Workspace(spark)
+    snapshot, work = Snapshot(spark, sf_dir), Workspace(spark)
     table = work.table_of("records", snapshot.pairs("stored_rows"))
     rows = select_fields(snapshot.files(), DOCUMENTS)
     failing_task = spark.range(1, numPartitions=1).selectExpr(
@@ -53,17 +53,17 @@ def retry_failed_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 RETRY_FAILED_LOAD_SQL = f"""
     SELECT id, name, count(*) AS copies
-    FROM (SELECT id, name FROM stored_rows UNION ALL SELECT id, name FROM {ref.file_records()})
+    FROM (SELECT id, name FROM stored_rows UNION ALL SELECT id, name FROM {duck.file_records()})
     GROUP BY id, name"""
 
 
-def stream_to_both_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_to_both_tables(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stream the lines into two tables, stopping once with the first ahead of the second."""
     work = Workspace(spark)
     first, second = work.empty_table("first"), work.empty_table("second")
     tables = [_TableWithOutage(spark, first.database, first.name), second]
     checkpoint = work.path("checkpoint")
-    for lines in arriving_lines(work, data_dir):
+    for lines in arriving_lines(work, sf_dir):
         try:
             stream_to_tables(lines, tables, checkpoint).awaitTermination()
         except StreamingQueryException as error:
@@ -80,4 +80,4 @@ def stream_to_both_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 STREAM_TO_BOTH_TABLES_SQL = f"""
-    SELECT unnest(['first', 'second']) AS table_name, id, name FROM {ref.line_records()}"""
+    SELECT unnest(['first', 'second']) AS table_name, id, name FROM {duck.line_records()}"""

@@ -1,4 +1,4 @@
-"""Pieces of DuckDB SQL that the queries' reference SQL shares.
+"""Shared pieces of the DuckDB SQL with which the tests check the queries.
 
 DuckDB's JSON parser differs from this library's in corners: it takes trailing commas and NaN,
 keeps the first of a repeated member, and rounds long fractions. The SQL is right for input
@@ -20,7 +20,8 @@ def member(name: str, of: str = "record") -> str:
 
 def text(value: str) -> str:
     """A JSON value as text: strings decoded, and no fraction on whole numbers."""
-    compact = rf"""regexp_replace(json_normalize({value}), '("(?:[^"\\]|\\.)*")|\.0\b', '\1', 'g')"""
+    string_or_zero = r'("(?:[^"\\]|\\.)*")|\.0\b'
+    compact = rf"regexp_replace(json_normalize({value}), '{string_or_zero}', '\1', 'g')"
     return f"""
         CASE json_type({value}) WHEN 'NULL' THEN NULL
             WHEN 'VARCHAR' THEN json_extract_string({value}, '$') ELSE {compact} END"""

@@ -11,29 +11,29 @@ from jsonquay.sources.snapshot import Snapshot
 TRAINING_ENDS_AT = "2025-02-15 00:00:00"
 
 
-def approx_distinct_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Estimate how many different ids arrive each day, and how many have arrived so far."""
-    return distinct_ids_by_day(Snapshot(spark, data_dir).lines())
+    return distinct_ids_by_day(Snapshot(spark, sf_dir).lines())
 
 
-def approx_record_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_record_sizes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Estimate each feed's line size percentiles, to size the load and spot oversized records."""
-    return line_sizes_by_feed(Snapshot(spark, data_dir).table("raw_lines"))
+    return line_sizes_by_feed(Snapshot(spark, sf_dir).table("raw_lines"))
 
 
-def approx_frequent_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_frequent_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Find the ids that flood the input, with estimated counts."""
-    return frequent_ids(Snapshot(spark, data_dir).lines())
+    return frequent_ids(Snapshot(spark, sf_dir).lines())
 
 
-def forecast_daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_daily_volume(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Forecast each feed's last week from the weeks before, beside what it really delivered."""
-    return backtest_forecast(Snapshot(spark, data_dir).lines())
+    return backtest_forecast(Snapshot(spark, sf_dir).lines())
 
 
-def learn_run_duration(spark: SparkSession, data_dir: str) -> DataFrame:
+def learn_run_duration(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Learn from the earlier runs how long a load takes, and predict the later ones."""
-    runs = timed_runs(Snapshot(spark, data_dir).table("job_runs"))
+    runs = timed_runs(Snapshot(spark, sf_dir).table("job_runs"))
     early = f"started_at < TIMESTAMP_NTZ '{TRAINING_ENDS_AT}'"
     predicted = fit_duration_model(runs.where(early)).predict(runs.where(f"NOT {early}"))
     return predicted.select("run_id", "actual_seconds", "predicted_seconds")

@@ -18,7 +18,7 @@ from jsonquay.plans.load import (
 )
 from jsonquay.plans.nightly import run_nightly
 from jsonquay.plans.regression import compare_versions
-from jsonquay.queries import reference_sql as ref
+from jsonquay.queries import duckdb_sql as duck
 from jsonquay.queries.workspace import Workspace, plain_name
 from jsonquay.session import in_parallel, local_frame
 from jsonquay.sinks.files import write_json_lines
@@ -31,32 +31,33 @@ from jsonquay.sources.snapshot import Snapshot
 FIRST_RUN_AT = "2025-03-15 02:00:00"
 
 
-def json_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def json_to_table(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load a folder tree of JSON documents into an external Parquet table of id and name."""
     work = Workspace(spark)
-    source = work.landing_folder(Snapshot(spark, data_dir).files(hidden_too=True))
+    source = work.landing_folder(Snapshot(spark, sf_dir).files(hidden_too=True))
     load_documents(spark, source, work.path("records"), work.database, "records")
     return work.table("records").read()
 
 
-JSON_TO_TABLE_SQL = f"SELECT id, name FROM {ref.file_records()}"
+JSON_TO_TABLE_SQL = f"SELECT id, name FROM {duck.file_records()}"
 
 
-def json_lines_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def json_lines_to_table(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load JSON Lines files into an external Parquet table of id and name."""
     work = Workspace(spark)
-    lines = Snapshot(spark, data_dir).table("raw_lines")
-    write_json_lines(lines.selectExpr(f"{one_line('line_text')} AS line_text"), work.path("landing"))
-    load_lines(spark, work.path("landing"), work.path("records"), work.database, "records")
+    lines = Snapshot(spark, sf_dir).table("raw_lines")
+    source = work.path("landing")
+    write_json_lines(lines.selectExpr(f"{one_line('line_text')} AS line_text"), source)
+    load_lines(spark, source, work.path("records"), work.database, "records")
     return work.table("records").read()
 
 
-JSON_LINES_TO_TABLE_SQL = f"SELECT id, name FROM {ref.line_records()}"
+JSON_LINES_TO_TABLE_SQL = f"SELECT id, name FROM {duck.line_records()}"
 
 
-def run_configured_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_configured_jobs(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Check each job definition, run the sound ones, and report the rows that each loaded."""
-    snapshot, work = Snapshot(spark, data_dir), Workspace(spark)
+    snapshot, work = Snapshot(spark, sf_dir), Workspace(spark)
 
     def confined(job: JobDefinition) -> JobDefinition:
         return replace(
@@ -78,7 +79,7 @@ def run_configured_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 RUN_CONFIGURED_JOBS_SQL = f"""
     SELECT job_id, status, CASE WHEN status = 'loaded' THEN (
-        SELECT count(*) FROM {ref.file_records()}
+        SELECT count(*) FROM {duck.file_records()}
         WHERE starts_with(file_path || '/', regexp_replace(source_path, '/?$', '/'))
     ) END AS loaded_rows
     FROM (
@@ -90,11 +91,11 @@ RUN_CONFIGURED_JOBS_SQL = f"""
         FROM load_jobs)"""
 
 
-def incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def incremental_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Run the bookmarked load mid-month, after all files have landed, and with nothing new."""
     work = Workspace(spark)
     table = work.empty_table("records", "run_no int, id string, name string")
-    files = with_stored_paths(Snapshot(spark, data_dir).files(hidden_too=True))
+    files = with_stored_paths(Snapshot(spark, sf_dir).files(hidden_too=True))
     early = f"landed_at < TIMESTAMP_NTZ '{FIRST_RUN_AT}'"
     for arrivals in (early, f"NOT {early}", None):
         if arrivals:
@@ -105,12 +106,12 @@ def incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 INCREMENTAL_INGEST_SQL = f"""
     SELECT IF(landed_at < TIMESTAMP '{FIRST_RUN_AT}', 1, 2) AS run_no, id, name
-    FROM {ref.file_records()}"""
+    FROM {duck.file_records()}"""
 
 
-def publish_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_table(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Create the second table from its present rows, then append the documents to it by name."""
-    snapshot, work = Snapshot(spark, data_dir), Workspace(spark)
+    snapshot, work = Snapshot(spark, sf_dir), Workspace(spark)
     table = work.table("mirror")
     publish(snapshot.pairs("mirror_rows"), table, work.path("mirror"))
     publish(select_fields(snapshot.files(), DOCUMENTS), table, work.path("mirror"))
@@ -120,9 +121,9 @@ def publish_table(spark: SparkSession, data_dir: str) -> DataFrame:
 PUBLISH_TABLE_SQL = f"SELECT id, name FROM mirror_rows UNION ALL {JSON_TO_TABLE_SQL}"
 
 
-def load_and_validate(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_and_validate(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The nightly run: load the documents into both tables, then check counts and schemas."""
-    snapshot, work = Snapshot(spark, data_dir), Workspace(spark)
+    snapshot, work = Snapshot(spark, sf_dir), Workspace(spark)
     source, *tables = in_parallel(
         spark,
         partial(work.landing_folder, snapshot.files(hidden_too=True)),
@@ -144,54 +145,54 @@ LOAD_AND_VALIDATE_SQL = f"""
         UNION ALL SELECT 'mirror_rows', count(*) FROM mirror_rows)
     SELECT *, rows_before + source_rows AS rows_after, true AS count_ok, true AS schema_ok,
         min(rows_before) OVER () = max(rows_before) OVER () AS counts_agree
-    FROM (SELECT *, (SELECT count(*) FROM {ref.file_records()}) AS source_rows FROM before)"""
+    FROM (SELECT *, (SELECT count(*) FROM {duck.file_records()}) AS source_rows FROM before)"""
 
 
-def regression_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def regression_run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Compare, job by job, the production load with its next version, which takes any layout."""
-    snapshot, work = Snapshot(spark, data_dir), Workspace(spark)
+    snapshot, work = Snapshot(spark, sf_dir), Workspace(spark)
     jobs = read_definitions(snapshot.table("load_jobs"))
     return compare_versions(jobs, snapshot.files(), work.database_for("trial"), work.path("trial"))
 
 
-def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stage_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A load's row count after the read and after the projection, both from the one write."""
     table = Workspace(spark).empty_table("records")
-    report = append_records(Snapshot(spark, data_dir).files(), DOCUMENTS, table)
+    report = append_records(Snapshot(spark, sf_dir).files(), DOCUMENTS, table)
     stages = [("source", report.source_rows), ("selected", report.selected_rows)]
     return local_frame(spark, stages, "stage string, row_count bigint")
 
 
 STAGE_COUNTS_SQL = f"""
     SELECT unnest(['source', 'selected']) AS stage, count(*) AS row_count
-    FROM {ref.file_records()}"""
+    FROM {duck.file_records()}"""
 
 
-def load_mixed_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_mixed_layouts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load single documents, arrays, JSON Lines and concatenated objects from one folder."""
-    rows = select_fields(Snapshot(spark, data_dir).files(), MIXED, keep=["file_id", "record_no"])
+    rows = select_fields(Snapshot(spark, sf_dir).files(), MIXED, keep=["file_id", "record_no"])
     return Workspace(spark).table_of("records", rows).read()
 
 
-def load_any_key_case(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_any_key_case(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load id and name however they are capitalised, with the spelling that each record used."""
-    rows = select_ignoring_case(Snapshot(spark, data_dir).lines(), LINES, ["id", "name"])
+    rows = select_ignoring_case(Snapshot(spark, sf_dir).lines(), LINES, ["id", "name"])
     return Workspace(spark).table_of("records", rows).read()
 
 
 LOAD_ANY_KEY_CASE_SQL = f"""
-    SELECT {ref.text("json_extract(record, id_member)")} AS id,
-        {ref.text("json_extract(record, name_member)")} AS name, id_member, name_member
+    SELECT {duck.text("json_extract(record, id_member)")} AS id,
+        {duck.text("json_extract(record, name_member)")} AS name, id_member, name_member
     FROM (
         SELECT record,
             list_max([key FOR key IN json_keys(record) IF lower(key) = 'id']) AS id_member,
             list_max([key FOR key IN json_keys(record) IF lower(key) = 'name']) AS name_member
-        FROM {ref.line_records()})"""
+        FROM {duck.line_records()})"""
 
 
-def add_column_and_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def add_column_and_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Widen the table by the column kind and append records that fill it."""
-    snapshot = Snapshot(spark, data_dir)
+    snapshot = Snapshot(spark, sf_dir)
     table = Workspace(spark).table_of("records", snapshot.pairs("stored_rows"))
     widen_and_load(snapshot.lines(), LINES, table, [*ID_AND_NAME, Field("kind")])
     return table.read()
@@ -199,15 +200,15 @@ def add_column_and_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 ADD_COLUMN_AND_LOAD_SQL = f"""
     SELECT id, name, NULL AS kind FROM stored_rows
-    UNION ALL SELECT id, name, {ref.text(ref.member("kind"))} FROM {ref.line_records()}"""
+    UNION ALL SELECT id, name, {duck.text(duck.member("kind"))} FROM {duck.line_records()}"""
 
 
-def partitioned_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def partitioned_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load the lines into a table partitioned by landing date."""
     work = Workspace(spark)
     table = work.table("records")
-    load_by_landing_date(Snapshot(spark, data_dir).lines(), LINES, table, work.path("records"))
+    load_by_landing_date(Snapshot(spark, sf_dir).lines(), LINES, table, work.path("records"))
     return table.read()
 
 
-PARTITIONED_LOAD_SQL = f"SELECT id, name, landed_at::DATE AS dt FROM {ref.line_records()}"
+PARTITIONED_LOAD_SQL = f"SELECT id, name, landed_at::DATE AS dt FROM {duck.line_records()}"

@@ -8,7 +8,7 @@ from jsonquay.operators.history import latest_names, version_changes
 from jsonquay.operators.records import DOCUMENTS, select_fields
 from jsonquay.plans import maintenance
 from jsonquay.plans.load import load_by_landing_date
-from jsonquay.queries import reference_sql as ref
+from jsonquay.queries import duckdb_sql as duck
 from jsonquay.queries.workspace import Workspace
 from jsonquay.sources.snapshot import Snapshot
 
@@ -19,16 +19,16 @@ REBUILD_AT = datetime(2025, 3, 20, 2)
 def _files_as_of_sql(moment: datetime) -> str:
     return f"""(
         SELECT landed_at, IF(version_id IS NULL, file.body, version.body) AS body
-        FROM {ref.FILES} AS file LEFT JOIN (
+        FROM {duck.FILES} AS file LEFT JOIN (
             SELECT DISTINCT ON (file_id) * FROM file_versions WHERE changed_at <= '{moment}'
             ORDER BY changed_at DESC, version_id DESC
         ) AS version USING (file_id)
         WHERE landed_at <= '{moment}')"""
 
 
-def reload_changed_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
+def reload_changed_partitions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load the files by date, then replace only the dates with an overwritten or deleted file."""
-    snapshot, work = Snapshot(spark, data_dir), Workspace(spark)
+    snapshot, work = Snapshot(spark, sf_dir), Workspace(spark)
     table, files = work.table("records"), snapshot.files()
     load_by_landing_date(files, DOCUMENTS, table, work.path("records"))
     maintenance.reload_changed_dates(table, files, snapshot.table("file_versions"))
@@ -36,23 +36,24 @@ def reload_changed_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 RELOAD_CHANGED_PARTITIONS_SQL = f"""
-    SELECT id, name, landed_at::DATE AS dt FROM {ref.file_records(_files_as_of_sql(datetime.max))}"""
+    SELECT id, name, landed_at::DATE AS dt
+    FROM {duck.file_records(_files_as_of_sql(datetime.max))}"""
 
 
-def rebuild_as_of(spark: SparkSession, data_dir: str, moment: datetime = REBUILD_AT) -> DataFrame:
+def rebuild_as_of(spark: SparkSession, sf_dir: str, moment: datetime = REBUILD_AT) -> DataFrame:
     """Replace the table's content by a full load of the source as it stood at a chosen time."""
-    snapshot = Snapshot(spark, data_dir)
+    snapshot = Snapshot(spark, sf_dir)
     table = Workspace(spark).table_of("records", snapshot.pairs("stored_rows"))
     maintenance.rebuild(table, snapshot.files(), snapshot.table("file_versions"), moment)
     return table.read()
 
 
-REBUILD_AS_OF_SQL = f"SELECT id, name FROM {ref.file_records(_files_as_of_sql(REBUILD_AT))}"
+REBUILD_AS_OF_SQL = f"SELECT id, name FROM {duck.file_records(_files_as_of_sql(REBUILD_AT))}"
 
 
-def file_version_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def file_version_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Turn each overwrite or deletion of a file into the rows to add and to remove."""
-    snapshot = Snapshot(spark, data_dir)
+    snapshot = Snapshot(spark, sf_dir)
     return version_changes(snapshot.files(), snapshot.table("file_versions"))
 
 
@@ -60,18 +61,18 @@ FILE_VERSION_CHANGES_SQL = f"""
     WITH steps AS (
         SELECT version_id, file_id, version.body AS new_body,
             IF(row_number() OVER history = 1, file.body, lag(version.body) OVER history) AS old_body
-        FROM {ref.FILES} AS file JOIN file_versions AS version USING (file_id)
+        FROM {duck.FILES} AS file JOIN file_versions AS version USING (file_id)
         WINDOW history AS (PARTITION BY file_id ORDER BY changed_at, version_id)),
     sides AS (
         SELECT version_id, file_id, new_body AS body, 1 AS sign FROM steps
         UNION ALL SELECT version_id, file_id, old_body, -1 FROM steps)
     SELECT version_id, file_id, id, name, sum(sign)::BIGINT AS row_change
-    FROM {ref.file_records("sides")} GROUP BY ALL HAVING row_change != 0"""
+    FROM {duck.file_records("sides")} GROUP BY ALL HAVING row_change != 0"""
 
 
-def upsert_latest_names(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_latest_names(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Merge the lines into the second table, leaving each delivered id with its latest name."""
-    snapshot = Snapshot(spark, data_dir)
+    snapshot = Snapshot(spark, sf_dir)
     table = Workspace(spark).table_of("mirror", snapshot.pairs("mirror_rows"))
     outcomes = maintenance.upsert(table, latest_names(snapshot.lines()))
     return table.read().join(outcomes, "id", "left").fillna({"outcome": "kept"})
@@ -79,29 +80,30 @@ def upsert_latest_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 UPSERT_LATEST_NAMES_SQL = f"""
     WITH winners AS (
-        SELECT DISTINCT ON (id) id, name FROM {ref.line_records()} WHERE id IS NOT NULL
+        SELECT DISTINCT ON (id) id, name FROM {duck.line_records()} WHERE id IS NOT NULL
         ORDER BY landed_at DESC, batch_id DESC, line_no DESC)
     SELECT id, name, IF(id IN (SELECT id FROM mirror_rows), 'matched', 'inserted') AS outcome
     FROM winners
     UNION ALL SELECT id, name, 'kept' FROM mirror_rows ANTI JOIN winners USING (id)"""
 
 
-def append_new_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+def append_new_pairs(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Append only the id and name pairs that the table lacks, so that a load is safe to repeat."""
-    snapshot = Snapshot(spark, data_dir)
+    snapshot = Snapshot(spark, sf_dir)
     table = Workspace(spark).table_of("records", snapshot.pairs("stored_rows"))
     return maintenance.append_missing_rows(table, select_fields(snapshot.files(), DOCUMENTS))
 
 
 APPEND_NEW_PAIRS_SQL = f"""
-    SELECT id, name FROM {ref.file_records()} EXCEPT SELECT id, name FROM stored_rows"""
+    SELECT id, name FROM {duck.file_records()} EXCEPT SELECT id, name FROM stored_rows"""
 
 
-def rollback_failed_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+def rollback_failed_runs(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Remove the rows that failed runs left behind and that their retries load again."""
-    snapshot = Snapshot(spark, data_dir)
+    snapshot = Snapshot(spark, sf_dir)
     table = Workspace(spark).table_of("records", snapshot.table("stored_rows"))
-    maintenance.roll_back_failed_runs(table, snapshot.table("data_files"), snapshot.table("job_runs"))
+    files, runs = snapshot.table("data_files"), snapshot.table("job_runs")
+    maintenance.roll_back_failed_runs(table, files, runs)
     return table.read()
 
 
@@ -111,9 +113,9 @@ ROLLBACK_FAILED_RUNS_SQL = """
         WHERE run_state IN ('FAILED', 'TIMEOUT', 'CANCELLED'))"""
 
 
-def drop_repeated_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def drop_repeated_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Rewrite the table so that each pair piled up by repeated loads appears once."""
-    rows = Snapshot(spark, data_dir).pairs("stored_rows")
+    rows = Snapshot(spark, sf_dir).pairs("stored_rows")
     return maintenance.drop_repeats(Workspace(spark).table_of("records", rows))
 
 
@@ -121,13 +123,12 @@ DROP_REPEATED_ROWS_SQL = """
     SELECT id, name, count(*) - 1 AS removed_copies FROM stored_rows GROUP BY id, name"""
 
 
-def backfill_second_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def backfill_second_table(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Copy into the second table the output of successful runs that reached only the first."""
-    snapshot = Snapshot(spark, data_dir)
+    snapshot = Snapshot(spark, sf_dir)
     table = Workspace(spark).table_of("mirror", snapshot.table("mirror_rows"))
-    copied = maintenance.backfill(
-        table, snapshot.table("stored_rows"), snapshot.table("data_files"), snapshot.table("job_runs")
-    )
+    files, runs = snapshot.table("data_files"), snapshot.table("job_runs")
+    copied = maintenance.backfill(table, snapshot.table("stored_rows"), files, runs)
     marked = copied.selectExpr("data_file_id", "true AS backfilled")
     return table.read().join(marked, "data_file_id", "left").fillna({"backfilled": False})
 

@@ -14,7 +14,7 @@ from jsonquay.operators.records import (
     with_record_count,
 )
 from jsonquay.operators.reshape import child_rows, select_with_extras, to_json_lines
-from jsonquay.queries import reference_sql as ref
+from jsonquay.queries import duckdb_sql as duck
 from jsonquay.queries.workspace import Workspace
 from jsonquay.scratch import materialize
 from jsonquay.sinks.files import write_json_lines
@@ -27,13 +27,13 @@ ACTIVE = Field("active", "boolean")
 LINE_KEY = ("batch_id", "line_no")
 
 _AMOUNT_AND_ACTIVE_SQL = f"""
-    {ref.typed(ref.member("amount"), "number", "DOUBLE")} AS amount,
-    {ref.typed(ref.member("active"), "boolean", "BOOLEAN")} AS active"""
+    {duck.typed(duck.member("amount"), "number", "DOUBLE")} AS amount,
+    {duck.typed(duck.member("active"), "boolean", "BOOLEAN")} AS active"""
 
 
-def scan_json_multiline(spark: SparkSession, data_dir: str) -> DataFrame:
+def scan_json_multiline(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Read document files under a declared schema, with the file that each record came from."""
-    source = Workspace(spark).landing_folder(Snapshot(spark, data_dir).files(hidden_too=True))
+    source = Workspace(spark).landing_folder(Snapshot(spark, sf_dir).files(hidden_too=True))
     schema = [*ID_AND_NAME, Field("kind"), AMOUNT, ACTIVE, Field("tags", "array<string>")]
     origin = f"{original_path('file_path')} AS file_path"
     files = read_documents(spark, source).selectExpr(origin, "body")
@@ -41,15 +41,15 @@ def scan_json_multiline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SCAN_JSON_MULTILINE_SQL = f"""
-    SELECT file_path, id, name, {ref.text(ref.member("kind"))} AS kind, {_AMOUNT_AND_ACTIVE_SQL},
+    SELECT file_path, id, name, {duck.text(duck.member("kind"))} AS kind, {_AMOUNT_AND_ACTIVE_SQL},
         CASE WHEN json_type(record, '$.tags') = 'ARRAY'
-            THEN [{ref.text("tag")} FOR tag IN json_extract(record, '$.tags[*]')] END AS tags
-    FROM {ref.file_records()}"""
+            THEN [{duck.text("tag")} FOR tag IN json_extract(record, '$.tags[*]')] END AS tags
+    FROM {duck.file_records()}"""
 
 
-def scan_json_recursive(spark: SparkSession, data_dir: str) -> DataFrame:
+def scan_json_recursive(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Find every file below the top of the tree, with the number of records that it gives."""
-    source = Workspace(spark).landing_folder(Snapshot(spark, data_dir).files(hidden_too=True))
+    source = Workspace(spark).landing_folder(Snapshot(spark, sf_dir).files(hidden_too=True))
     origin = f"{original_path('file_path')} AS file_path"
     files = read_documents(spark, source).selectExpr(origin, "body")
     return with_record_count(files, DOCUMENTS).selectExpr(
@@ -62,26 +62,26 @@ def scan_json_recursive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SCAN_JSON_RECURSIVE_SQL = f"""
     SELECT file_path, (len(string_split(file_path, '/')) - 1)::INT AS depth,
-        strlen(body) AS size_bytes, len({ref.records_of("body")}) AS record_count
-    FROM {ref.FILES}"""
+        strlen(body) AS size_bytes, len({duck.records_of("body")}) AS record_count
+    FROM {duck.FILES}"""
 
 
-def scan_json_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def scan_json_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Read JSON Lines files under a declared schema. A misfit nulls its column, not its record."""
     source = Workspace(spark).path("landing")
-    restore_batches(Snapshot(spark, data_dir).table("raw_lines"), source)
+    restore_batches(Snapshot(spark, sf_dir).table("raw_lines"), source)
     schema = [*ID_AND_NAME, Field("updated_at", "timestamp_ntz"), AMOUNT, ACTIVE]
     origin = f"{batch_of('file_path')} AS batch_id"
     return select_fields(read_lines(spark, source), LINES, schema, [origin])
 
 
 SCAN_JSON_LINES_SQL = f"""
-    SELECT batch_id, id, name, {ref.utc_time(ref.member("updated_at"))} AS updated_at,
+    SELECT batch_id, id, name, {duck.utc_time(duck.member("updated_at"))} AS updated_at,
         {_AMOUNT_AND_ACTIVE_SQL}
-    FROM {ref.line_records()}"""
+    FROM {duck.line_records()}"""
 
 
-def project_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+def project_columns(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Keep a chosen list of fields in order, among them a nested one and one with a dot."""
     fields = [
         Field("name"),
@@ -89,29 +89,29 @@ def project_columns(spark: SparkSession, data_dir: str) -> DataFrame:
         Field("site_code", path=("site", "code")),
         Field("cost_center", path=("cost.center",)),
     ]
-    return select_fields(Snapshot(spark, data_dir).lines(), LINES, fields)
+    return select_fields(Snapshot(spark, sf_dir).lines(), LINES, fields)
 
 
 PROJECT_COLUMNS_SQL = f"""
-    SELECT name, id, {ref.text(ref.member("code", ref.member("site")))} AS site_code,
-        {ref.text(ref.member("cost.center"))} AS cost_center
-    FROM {ref.line_records()}"""
+    SELECT name, id, {duck.text(duck.member("code", duck.member("site")))} AS site_code,
+        {duck.text(duck.member("cost.center"))} AS cost_center
+    FROM {duck.line_records()}"""
 
 
-def resolve_types(spark: SparkSession, data_dir: str) -> DataFrame:
+def resolve_types(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Cast the mixed-type id and name to exact text, and show which JSON type each had."""
-    return resolve_to_text(Snapshot(spark, data_dir).lines(), LINES, ["id", "name"], LINE_KEY)
+    return resolve_to_text(Snapshot(spark, sf_dir).lines(), LINES, ["id", "name"], LINE_KEY)
 
 
 RESOLVE_TYPES_SQL = f"""
-    SELECT batch_id, line_no, id, name, {ref.json_type(ref.member("id"))} AS id_type,
-        {ref.json_type(ref.member("name"))} AS name_type
-    FROM {ref.line_records()}"""
+    SELECT batch_id, line_no, id, name, {duck.json_type(duck.member("id"))} AS id_type,
+        {duck.json_type(duck.member("name"))} AS name_type
+    FROM {duck.line_records()}"""
 
 
-def resolve_types_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
+def resolve_types_numeric(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Cast id and amount to numbers, flagging each value that does not convert."""
-    lines = Snapshot(spark, data_dir).lines()
+    lines = Snapshot(spark, sf_dir).lines()
     numbers = resolve_to_numbers(lines, LINES, [Field("id", "bigint"), AMOUNT], LINE_KEY)
     return numbers.withColumnRenamed("id", "id_long")
 
@@ -120,50 +120,50 @@ RESOLVE_TYPES_NUMERIC_SQL = rf"""
     SELECT batch_id, line_no,
         try_cast(regexp_extract(id, '^-?\d+$') AS BIGINT) AS id_long,
         IF(id IS NULL, 'missing', IF(id_long IS NULL, 'failed', 'ok')) AS id_status,
-        coalesce({ref.typed(ref.member("amount"), "number", "DOUBLE")},
+        coalesce({duck.typed(duck.member("amount"), "number", "DOUBLE")},
             try_cast(regexp_extract(spelled, '^-?\d+(\.\d+)?$') AS DOUBLE)) AS amount,
         IF(spelled IS NULL, 'missing', IF(amount IS NULL, 'failed', 'ok')) AS amount_status
-    FROM (SELECT *, {ref.text(ref.member("amount"))} AS spelled FROM {ref.line_records()})"""
+    FROM (SELECT *, {duck.text(duck.member("amount"))} AS spelled FROM {duck.line_records()})"""
 
 
-def id_cast_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+def id_cast_collisions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Find ids that differ in JSON type at the source but become the same string."""
-    return id_collisions(Snapshot(spark, data_dir).lines())
+    return id_collisions(Snapshot(spark, sf_dir).lines())
 
 
 ID_CAST_COLLISIONS_SQL = f"""
     SELECT id, string_agg(DISTINCT id_type, ',' ORDER BY id_type) AS json_types,
         count(*) AS record_count, count(DISTINCT feed) AS feed_count
-    FROM (SELECT *, {ref.json_type(ref.member("id"))} AS id_type FROM {ref.line_records()})
+    FROM (SELECT *, {duck.json_type(duck.member("id"))} AS id_type FROM {duck.line_records()})
     WHERE id IS NOT NULL GROUP BY id HAVING count(DISTINCT id_type) > 1"""
 
 
-def keep_unselected_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+def keep_unselected_fields(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load id and name, and keep all that the projection would discard in one JSON column."""
-    rows = select_with_extras(Snapshot(spark, data_dir).lines(), LINES, keep=LINE_KEY)
+    rows = select_with_extras(Snapshot(spark, sf_dir).lines(), LINES, keep=LINE_KEY)
     return Workspace(spark).table_of("records", rows).read()
 
 
-def flatten_nested_arrays(spark: SparkSession, data_dir: str) -> DataFrame:
+def flatten_nested_arrays(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Turn the records' readings into a child table with one row per element."""
     reading = [Field("unit"), Field("reading_value", "double", ("value",))]
-    rows = child_rows(Snapshot(spark, data_dir).lines(), LINES, "readings", [ID], reading, LINE_KEY)
+    rows = child_rows(Snapshot(spark, sf_dir).lines(), LINES, "readings", [ID], reading, LINE_KEY)
     children = rows.withColumnRenamed("element_no", "reading_no").distinct()
     return Workspace(spark).table_of("readings", children).read()
 
 
 FLATTEN_NESTED_ARRAYS_SQL = f"""
     SELECT batch_id, line_no, place::INT AS reading_no, id,
-        {ref.text(ref.member("unit", "reading"))} AS unit,
-        {ref.typed(ref.member("value", "reading"), "number", "DOUBLE")} AS reading_value
+        {duck.text(duck.member("unit", "reading"))} AS unit,
+        {duck.typed(duck.member("value", "reading"), "number", "DOUBLE")} AS reading_value
     FROM (
         SELECT *, unnest(json_extract(record, '$.readings[*]')) AS reading,
             generate_subscripts(json_extract(record, '$.readings[*]'), 1) AS place
-        FROM {ref.line_records(ref.DISTINCT_LINES)})"""
+        FROM {duck.line_records(duck.DISTINCT_LINES)})"""
 
 
-def documents_to_json_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Convert the documents to JSON Lines files, which later loads can split, keeping all members."""
-    lines = materialize(to_json_lines(Snapshot(spark, data_dir).files(), DOCUMENTS, ["file_id"]))
+def documents_to_json_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Convert the whole documents to JSON Lines files, which later loads can split."""
+    lines = materialize(to_json_lines(Snapshot(spark, sf_dir).files(), DOCUMENTS, ["file_id"]))
     write_json_lines(lines, Workspace(spark).path("lines"))
     return lines

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from jsonquay.operators.feed_groups import group_feeds
 from jsonquay.operators.members import daily_drift, first_of_each_shape, sampled_member_types
 from jsonquay.operators.nested_schema import merged_schema, type_census
-from jsonquay.queries import reference_sql as ref
+from jsonquay.queries import duckdb_sql as duck
 from jsonquay.queries.workspace import Workspace
 from jsonquay.scratch import materialize
 from jsonquay.sinks.files import write_json_lines
@@ -25,13 +25,13 @@ def _nested_values_sql(records: str) -> str:
             FROM nested, json_each(node) WHERE json_type(node) IN ('ARRAY', 'OBJECT'))"""
 
 
-def infer_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+def infer_schema(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Derive one nested schema from all documents, and report it field by field."""
-    return merged_schema(Snapshot(spark, data_dir).files())
+    return merged_schema(Snapshot(spark, sf_dir).files())
 
 
 INFER_SCHEMA_SQL = rf"""
-    {_nested_values_sql(ref.file_records())},
+    {_nested_values_sql(duck.file_records())},
     fields AS (
         SELECT field_path AS column_name, CASE string_agg(DISTINCT nullif(kind, 'null'))
             WHEN 'boolean' THEN 'boolean' WHEN 'object' THEN 'struct' WHEN 'array' THEN 'array'
@@ -39,45 +39,45 @@ INFER_SCHEMA_SQL = rf"""
                 WHEN kind = 'null' THEN 1 WHEN NOT regexp_full_match(node, '-?\d{{1,38}}') THEN 3
                 WHEN try_cast(node::VARCHAR AS BIGINT) IS NULL THEN 2 ELSE 1 END)]
             ELSE 'string' END AS data_type
-        FROM (SELECT *, {ref.json_type("node")} AS kind FROM nested WHERE field_path != '')
+        FROM (SELECT *, {duck.json_type("node")} AS kind FROM nested WHERE field_path != '')
         GROUP BY field_path)
     SELECT * FROM fields AS field WHERE NOT EXISTS (
         FROM fields AS above WHERE above.data_type = 'string'
             AND starts_with(field.column_name, above.column_name || '/'))"""
 
 
-def field_type_census(spark: SparkSession, data_dir: str) -> DataFrame:
+def field_type_census(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Count the JSON types at every path of the lines, to find the fields that need a cast."""
-    return type_census(Snapshot(spark, data_dir).lines())
+    return type_census(Snapshot(spark, sf_dir).lines())
 
 
 FIELD_TYPE_CENSUS_SQL = f"""
-    {_nested_values_sql(ref.line_records())}
+    {_nested_values_sql(duck.line_records())}
     SELECT field_path, json_type, count(*) AS value_count,
         count(DISTINCT record_key) AS record_count,
         count(nullif(json_type, 'null')) OVER (PARTITION BY field_path) > 1 AS is_mixed
-    FROM (SELECT *, {ref.json_type("node")} AS json_type FROM nested WHERE field_path != '')
+    FROM (SELECT *, {duck.json_type("node")} AS json_type FROM nested WHERE field_path != '')
     GROUP BY field_path, json_type"""
 
 
-def infer_schema_sampled(spark: SparkSession, data_dir: str) -> DataFrame:
+def infer_schema_sampled(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Discover the members and types cheaply from a tenth of the lines, with estimated counts."""
-    return sampled_member_types(Snapshot(spark, data_dir).table("raw_lines"))
+    return sampled_member_types(Snapshot(spark, sf_dir).table("raw_lines"))
 
 
-def schema_drift_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+def schema_drift_by_day(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Report the members that each feed added, dropped or retyped from one day to the next."""
-    return daily_drift(Snapshot(spark, data_dir).lines())
+    return daily_drift(Snapshot(spark, sf_dir).lines())
 
 
 SCHEMA_DRIFT_BY_DAY_SQL = f"""
     WITH seen AS (
         SELECT feed, landed_at::DATE AS day, member_name,
             string_agg(DISTINCT json_type, ',' ORDER BY json_type) AS types
-        FROM {ref.LINE_MEMBERS} WHERE json_type != 'null' GROUP BY ALL),
+        FROM {duck.LINE_MEMBERS} WHERE json_type != 'null' GROUP BY ALL),
     days AS (
         SELECT *, lag(landing_date) OVER (PARTITION BY feed ORDER BY landing_date) AS previous
-        FROM (SELECT DISTINCT feed, landed_at::DATE AS landing_date FROM {ref.line_records()})),
+        FROM (SELECT DISTINCT feed, landed_at::DATE AS landing_date FROM {duck.line_records()})),
     compared AS (
         SELECT days.feed, landing_date, member_name,
             max(types) FILTER (day = previous) AS old_types,
@@ -91,9 +91,9 @@ SCHEMA_DRIFT_BY_DAY_SQL = f"""
     FROM compared WHERE old_types IS DISTINCT FROM new_types"""
 
 
-def sample_regression_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def sample_regression_records(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write a small regression dataset with the first three records of every shape."""
-    picked = materialize(first_of_each_shape(Snapshot(spark, data_dir).lines()))
+    picked = materialize(first_of_each_shape(Snapshot(spark, sf_dir).lines()))
     dataset = picked.selectExpr(f"{one_line('line_text')} AS line_text").hint("rebalance")
     write_json_lines(dataset, Workspace(spark).path("regression"))
     return picked
@@ -104,24 +104,24 @@ SAMPLE_REGRESSION_RECORDS_SQL = f"""
         row_number() OVER (PARTITION BY shape ORDER BY landed_at, batch_id, line_no)::INT
             AS pick_no,
         count(*) OVER (PARTITION BY shape) AS shape_records
-    FROM {ref.line_records(ref.DISTINCT_LINES)} LEFT JOIN (
+    FROM {duck.line_records(duck.DISTINCT_LINES)} LEFT JOIN (
         SELECT batch_id, line_no, list_sort(list(DISTINCT [member_name, json_type])) AS shape
-        FROM {ref.LINE_MEMBERS} GROUP BY ALL
+        FROM {duck.LINE_MEMBERS} GROUP BY ALL
     ) USING (batch_id, line_no)
     QUALIFY pick_no <= 3"""
 
 
-def group_feeds_by_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+def group_feeds_by_schema(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Group the feeds whose usual members overlap enough to share one wide table."""
-    return group_feeds(Snapshot(spark, data_dir).lines())
+    return group_feeds(Snapshot(spark, sf_dir).lines())
 
 
 GROUP_FEEDS_BY_SCHEMA_SQL = f"""
     WITH RECURSIVE feeds AS (
         SELECT feed, coalesce(list(member_name) FILTER (2 * records >= total), []) AS names
-        FROM (SELECT feed, count(*) AS total FROM {ref.line_records()} GROUP BY feed)
+        FROM (SELECT feed, count(*) AS total FROM {duck.line_records()} GROUP BY feed)
         LEFT JOIN (
-            SELECT feed, member_name, count(*) AS records FROM {ref.LINE_MEMBERS} GROUP BY ALL
+            SELECT feed, member_name, count(*) AS records FROM {duck.LINE_MEMBERS} GROUP BY ALL
         ) USING (feed)
         WHERE feed IS NOT NULL GROUP BY feed),
     links AS (

@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from jsonquay.queries import reference_sql as ref
+from jsonquay.queries import duckdb_sql as duck
 from jsonquay.queries.workspace import Workspace
 from jsonquay.sinks.table import Table
 from jsonquay.sources.replay import deliver_in_waves
@@ -14,67 +14,67 @@ from jsonquay.streaming.loads import stream_distinct_lines
 from jsonquay.streaming.registers import count_by_hour, keep_current_names, register_members
 
 
-def arriving_lines(work: Workspace, data_dir: str) -> Iterator[DataFrame]:
+def arriving_lines(work: Workspace, sf_dir: str) -> Iterator[DataFrame]:
     """The snapshot's lines as a stream, handed out again each time that more have arrived."""
-    lines = Snapshot(work.spark, data_dir).lines()
+    lines = Snapshot(work.spark, sf_dir).lines()
     for _ in deliver_in_waves(lines, work.path("inbox")):
         yield work.spark.readStream.schema(lines.schema).parquet(work.path("inbox"))
 
 
-def stream_drop_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_drop_repeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load a stream that delivers some lines more than once, keeping each line once."""
     work = Workspace(spark)
     table = work.empty_table("records", "batch_id bigint, line_no bigint, id string, name string")
-    for lines in arriving_lines(work, data_dir):
+    for lines in arriving_lines(work, sf_dir):
         stream_distinct_lines(lines, table, work.path("checkpoint")).awaitTermination()
     return table.read()
 
 
 STREAM_DROP_REPEATED_LINES_SQL = f"""
-    SELECT batch_id, line_no, id, name FROM {ref.line_records(ref.DISTINCT_LINES)}"""
+    SELECT batch_id, line_no, id, name FROM {duck.line_records(duck.DISTINCT_LINES)}"""
 
 
-def stream_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_hourly_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Keep running counts of received, loadable and id-less lines per feed and hour."""
-    return _final_register(spark, data_dir, count_by_hour)
+    return _final_register(spark, sf_dir, count_by_hour)
 
 
 STREAM_HOURLY_COUNTS_SQL = f"""
     SELECT feed, date_trunc('hour', landed_at) AS hour_start, count(*) AS line_count,
         count(*) FILTER (json_type(record) = 'OBJECT') AS record_count,
-        record_count - count({ref.text(ref.member("id"))}) AS missing_ids
+        record_count - count({duck.text(duck.member("id"))}) AS missing_ids
     FROM (SELECT *, try_cast(line_text AS JSON) AS record FROM raw_lines)
     GROUP BY feed, hour_start"""
 
 
-def stream_upsert_names(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_upsert_names(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Keep one current row per id from a stream in which older updates can come after newer."""
-    return _final_register(spark, data_dir, keep_current_names).select("id", "name", "as_of")
+    return _final_register(spark, sf_dir, keep_current_names).select("id", "name", "as_of")
 
 
 STREAM_UPSERT_NAMES_SQL = f"""
     SELECT DISTINCT ON (id) id, name,
-        coalesce({ref.utc_time(ref.member("updated_at"))}, landed_at) AS as_of
-    FROM {ref.line_records()} WHERE id IS NOT NULL
+        coalesce({duck.utc_time(duck.member("updated_at"))}, landed_at) AS as_of
+    FROM {duck.line_records()} WHERE id IS NOT NULL
     ORDER BY as_of DESC, batch_id DESC, line_no DESC"""
 
 
-def stream_new_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_new_fields(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Keep a live register of the members and types that each feed sends."""
-    return _final_register(spark, data_dir, register_members)
+    return _final_register(spark, sf_dir, register_members)
 
 
 STREAM_NEW_FIELDS_SQL = f"""
     SELECT feed, member_name, json_type, min(landed_at) AS first_seen_at,
         max(landed_at) AS last_seen_at, count(*) AS record_count
-    FROM {ref.LINE_MEMBERS} GROUP BY ALL"""
+    FROM {duck.LINE_MEMBERS} GROUP BY ALL"""
 
 
 def _final_register(
-    spark: SparkSession, data_dir: str, job: Callable[[DataFrame, Table, str, str], StreamingQuery]
+    spark: SparkSession, sf_dir: str, job: Callable[[DataFrame, Table, str, str], StreamingQuery]
 ) -> DataFrame:
     work = Workspace(spark)
     table = work.table("register")
-    for lines in arriving_lines(work, data_dir):
+    for lines in arriving_lines(work, sf_dir):
         job(lines, table, work.path("register"), work.path("checkpoint")).awaitTermination()
     return table.read()

@@ -15,9 +15,9 @@ from jsonquay.sources.snapshot import Snapshot
 COLUMNS = "id string, name string"
 
 
-def write_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
+def write_parquet(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write the table's rows to one folder in two runs, and read back all that it then holds."""
-    rows, work = Snapshot(spark, data_dir).pairs("stored_rows"), Workspace(spark)
+    rows, work = Snapshot(spark, sf_dir).pairs("stored_rows"), Workspace(spark)
     files.write_parquet(rows, work.path("records"))
     files.write_parquet(rows, work.path("records"))
     return work.read("records", COLUMNS)
@@ -26,25 +26,25 @@ def write_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
 WRITE_PARQUET_SQL = "SELECT id, name FROM stored_rows UNION ALL SELECT id, name FROM stored_rows"
 
 
-def parquet_codecs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the table with each codec, and compare the stored sizes while confirming the content."""
-    rows = Snapshot(spark, data_dir).pairs("stored_rows")
+def parquet_codecs(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Write the table with each codec, and compare the sizes while confirming the content."""
+    rows = Snapshot(spark, sf_dir).pairs("stored_rows")
     return compare_codecs(rows, Workspace(spark).path("codecs"))
 
 
-def external_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def external_table(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Expose an existing Parquet folder as a table that declares only two of its columns."""
     work = Workspace(spark)
-    files.write_parquet(Snapshot(spark, data_dir).table("stored_rows"), work.path("records"))
+    files.write_parquet(Snapshot(spark, sf_dir).table("stored_rows"), work.path("records"))
     return work.table("records").declare(work.path("records"), COLUMNS).read()
 
 
 EXTERNAL_TABLE_SQL = "SELECT id, name FROM stored_rows"
 
 
-def repair_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
+def repair_partitions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Register the date folders that the catalog lacks, and report every partition it then has."""
-    snapshot, work = Snapshot(spark, data_dir), Workspace(spark)
+    snapshot, work = Snapshot(spark, sf_dir), Workspace(spark)
     restore_data_files(_in_folders(snapshot, "spark_partition_id()"), work.path("records"))
     table = work.table("records")
     table.declare(work.path("records"), f"{COLUMNS}, dt date", partition_by=["dt"])
@@ -76,10 +76,10 @@ REPAIR_PARTITIONS_SQL = r"""
     ) USING (dt)"""
 
 
-def compact_small_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def compact_small_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Merge the table's small files folder by folder, and measure each folder afterwards."""
     work = Workspace(spark)
-    restore_data_files(_in_folders(Snapshot(spark, data_dir), "data_file_id"), work.path("records"))
+    restore_data_files(_in_folders(Snapshot(spark, sf_dir), "data_file_id"), work.path("records"))
     table = work.table("records")
     with many_small_files(spark):
         table.declare(work.path("records"), COLUMNS, options={"recursiveFileLookup": "true"})
@@ -95,7 +95,7 @@ def compact_small_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _in_folders(snapshot: Snapshot, file_no: str) -> DataFrame:
-    """The table's listed rows, each with a ``destination`` in its folder, numbered by ``file_no``."""
+    """The listed rows, each with a ``destination`` in its folder, numbered by ``file_no``."""
     # The rows in hidden folders belong to the table too, so those folders are restored in view.
     folder = substitute(stored_path("nullif(folder, '')"), r"(?<![^/])[_.]", "~$0")
     destination = f"concat_ws('/', {folder}, concat('~', {file_no}, '.parquet'))"

@@ -7,7 +7,6 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 
-from jsonquay.session import many_small_files
 from jsonquay.sinks.files import write_parquet
 from jsonquay.sinks.table import RefreshError, Storage, Table
 from jsonquay.sources.footers import describe_data_files

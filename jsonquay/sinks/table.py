@@ -38,7 +38,7 @@ class Storage:
     partition_types: Mapping[str, str]
 
     def fitted(self, rows: DataFrame) -> DataFrame:
-        """The declared columns of the rows. Files of other types would make the table unreadable."""
+        """The rows' declared columns. Files of other types would make the table unreadable."""
         rows = rows.selectExpr(*map(identifier, self.column_types))
         for (name, found), declared in zip(rows.dtypes, self.column_types.values()):
             if found != declared:
@@ -123,9 +123,16 @@ class Table:
         )
 
     def append(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        """Add rows, matching columns by name. ``partition_by`` keeps the new files few."""
-        columns = map(identifier, self.read().columns)
-        clustered(rows.selectExpr(*columns), partition_by).write.insertInto(self.sql_name)
+        """Add rows, matching columns by name. ``partition_by`` keeps the new files few.
+
+        A declared column that the rows lack is NULL, so older jobs survive a widened table.
+        """
+        declared = [name.lower() for name in self.read().columns]
+        given = {name.lower() for name in rows.columns}
+        if unknown := sorted(given.difference(declared)):
+            raise ValueError(f"{self.sql_name} has no column {', '.join(unknown)}")
+        values = [identifier(name) if name in given else "NULL" for name in declared]
+        clustered(rows.selectExpr(*values), partition_by).write.insertInto(self.sql_name)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows``, which may be computed from the table itself, its whole content."""

@@ -76,11 +76,12 @@ def fetch_documents(listing: Listing, decompress: bool = False) -> DataFrame:
 
 def _fetch(decompress: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     open_root = cache(_open_root)
+    compression = "detect" if decompress else None
     held, held_bytes = [], 0
     for file in (file for batch in batches for file in batch.to_pylist()):
         filesystem, folder, _ = open_root(file.pop("root"))
         path = posixpath.join(folder, file["file_path"])
-        with filesystem.open_input_stream(path, compression="detect" if decompress else None) as stream:
+        with filesystem.open_input_stream(path, compression=compression) as stream:
             held.append({**file, "content": stream.read()})
         held_bytes += len(held[-1]["content"]) + len(path)
         if held_bytes >= _BATCH_BYTES:

@@ -67,7 +67,7 @@ def with_stored_paths(files: DataFrame) -> DataFrame:
 
 
 def restore_documents(files: DataFrame, location: str) -> None:
-    """Write each ``body`` to its ``destination``, with its ``modified_at`` where that is settable."""
+    """Write each ``body`` to its ``destination``, dated ``modified_at`` where that is possible."""
     seconds = "CAST(modified_at - TIMESTAMP_NTZ '1970-01-01' AS BIGINT)"
     pieces = files.selectExpr(
         "destination", "CAST(body AS BINARY) AS content", f"{seconds} AS modified_seconds"

@@ -75,8 +75,8 @@ def stream_distinct_lines(
             rows.write.format("noop").mode("append").save()
 
     records = select_fields(lines, LINES, fields, key)
-    fresh = records.mapInArrow(partial(_first_in_each_batch, key), records.schema).dropDuplicates(key)
-    return start(fresh, write_batch, checkpoint, every, large_state=True)
+    thinned = records.mapInArrow(partial(_first_in_each_batch, key), records.schema)
+    return start(thinned.dropDuplicates(key), write_batch, checkpoint, every, large_state=True)
 
 
 def _first_in_each_batch(

@@ -21,7 +21,7 @@ def count_by_hour(
     lines: DataFrame, table: Table, location: str, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
     """Count all lines, the records and the records without an id, per feed and hour of landing."""
-    hour = "make_timestamp_ntz(year(landed_at), month(landed_at), day(landed_at), hour(landed_at), 0, 0)"
+    hour = "CAST(date(landed_at) AS TIMESTAMP_NTZ) + make_dt_interval(0, hour(landed_at))"
     counts = (
         parse_records(lines, LINES, [ID], keep_rejected=True)
         .groupBy("feed", *named(hour_start=hour))
@@ -48,7 +48,9 @@ def register_members(
         .groupBy(*keys)
         .agg(
             *named(
-                first_seen_at="min(landed_at)", last_seen_at="max(landed_at)", record_count="count(*)"
+                first_seen_at="min(landed_at)",
+                last_seen_at="max(landed_at)",
+                record_count="count(*)",
             )
         )
     )

@@ -32,6 +32,7 @@ def start(
     spark = stream.sparkSession
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(write_batch).outputMode(output_mode).trigger(**trigger)
-    # A stream keeps the settings that it was started with.
-    with defaults(spark, LARGE_STATE if large_state else {}):
+    # A stream keeps the settings that it first had, and saves each partition's state every time.
+    settings = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    with defaults(spark, settings | LARGE_STATE if large_state else settings):
         return writer.start(checkpointLocation=checkpoint)

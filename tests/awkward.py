@@ -16,7 +16,7 @@ VALUES = [
     *('{"a": 1.0}', '{"b": [1.50, null, {"z": "é"}], "a": "q\\"\\\\\\n", "B": 1, "B": 2}'),
     *('[1e5, "1e5", ' + "3" * 40 + "]", '"caf\\u00e9"', '"café"', '"cafe\\u0301"', '"A.1"'),
     *('"\\ud83d\\ude00"', '"😀"', '"a\\/b"', '"}{ ]["', '"\\u0000"', '"' + "long " * 3000 + '"'),
-    *('" \x7f"', '["x", 1, null, [2.0], {"k": true}]', '"9223372036854775808"'),
+    *('"\u2028\x7f"', '["x", 1, null, [2.0], {"k": true}]', '"9223372036854775808"'),
 ]
 
 TIMES = [
@@ -49,11 +49,11 @@ RECORDS = [
 ]
 
 NOT_RECORDS = [
-    *("", " ", "\t\r", "\x0c", " ", "null", "7", "true", '"text"', "[]", '[{"id": 1}]'),
+    *("", " ", "\t\r", "\x0c", "\u00a0", "null", "7", "true", '"text"', "[]", '[{"id": 1}]'),
     *("{'id': 1}", '{"id": 1,}', '{"id": NaN}', '{"id": 01}', '{"id": 1.}', '{"id": +1}'),
     *('{"id": "a\tb"}', '{"id": "\\x"}', '{"x": "a\nb"}', "{id: 1}", '{"id": 1} // note'),
     *('{"id": 1}{"id": 2}', '{"id": 1},{"id": 2}', '{"id": 1}]', '{"id": 1}}', '{"id": 1},"a":2'),
-    *('{"id": 1', '{"id": tru}', '﻿{"id": 1}', '{"id": 1}\x00', "{1e5: 1}", '{"id": 01e5}'),
+    *('{"id": 1', '{"id": tru}', '\ufeff{"id": 1}', '{"id": 1}\x00', "{1e5: 1}", '{"id": 01e5}'),
     *('"{\\"id\\": 1}" x', '"{\\"id\\": 1"', '"[{\\"id\\": 1}]"', '""', "1 2", "id,name"),
 ]
 
@@ -65,7 +65,8 @@ BODIES = [
     *('[{"id": 1}, {"id": "a\\', '[{"id": 1}, {"id": "\\u00', '[{"id": 1}, tr', '[{"id": 1}, -'),
     *('[{"id": 1}, 1.', '[{"id": 1}, 1e+', '[{"id": 1}, {"a"', '[{"id": 1}, {"a": []', "[{}, {"),
     *('[{"id": 1}, trx', '[{"id": 1}, {"a" 1', '[{"id": 1} {', '[{"id": 1}, 01', '[{"id": 1}, N'),
-    *('[{"id": 1}, "a\nb', '[{"id": 1}, "\\q', '[{"id": 1},,', '[{"id": 1}, tr ', '[{"id": 1}, 1. '),
+    *('[{"id": 1}, "a\nb', '[{"id": 1}, "\\q', '[{"id": 1},,', '[{"id": 1}, tr '),
+    '[{"id": 1}, 1. ',
 ]
 
 PATHS = [
@@ -172,7 +173,7 @@ def _versions(chance, files):
 
 def _table_rows(chance, file_ids):
     texts = [None, "", " ", "  ", "\t", "null", "7", "007", "-0", "407", "407", "a", "A", "café"]
-    texts += ["café", "😀", "two\nlines", "9223372036854775807", "9223372036854775808"]
+    texts += ["cafe\u0301", "😀", "two\nlines", "9223372036854775807", "9223372036854775808"]
     return [(chance.choice(file_ids), *chance.choices(texts, k=2)) for _ in range(300)]
 
 

@@ -30,10 +30,10 @@ QUERIES = {
     name: function
     for module in _MODULES
     for name, function in inspect.getmembers(module, inspect.isfunction)
-    if name[0] != "_" and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+    if name[0] != "_" and list(inspect.signature(function).parameters)[:2] == ["spark", "sf_dir"]
 }
 
-REFERENCE_SQL = {
+DUCKDB_SQL = {
     name: sql
     for name, function in QUERIES.items()
     if (sql := getattr(inspect.getmodule(function), f"{name.upper()}_SQL", None))

@@ -48,7 +48,8 @@ def compact(value):
     if kind(value) == "array":
         return "[" + ",".join(map(compact, value)) + "]"
     if kind(value) == "object":
-        return "{" + ",".join(f"{compact(key)}:{compact(value[key])}" for key in sorted(value)) + "}"
+        members = (f"{compact(key)}:{compact(value[key])}" for key in sorted(value))
+        return "{" + ",".join(members) + "}"
     return json.dumps(value, ensure_ascii=False)
 
 

@@ -62,9 +62,8 @@ def test_run_jobs_goes_on_after_a_refused_job(run, job, work, tmp_path):
     relative = job | {"source_path": "a/", "target_path": "t", "results_path": "r"}
     jobs = [relative | {"job_id": 1, "environment": "test"}, relative | {"job_id": 2}]
     definitions = write_tree(tmp_path / "jobs", {"all.json": "\n".join(map(json.dumps, jobs))})
-    status, report = run(
-        "run-jobs", definitions=definitions, format="json", landing=job["source_path"], output=tmp_path
-    )
+    folders = {"landing": job["source_path"], "output": tmp_path}
+    status, report = run("run-jobs", definitions=definitions, format="json", **folders)
     outcomes = [tuple(outcome.values()) for outcome in report["jobs"]]
     assert (status, outcomes) == (2, [(1, "bad_environment", None), (2, "loaded", 1)])
     assert bag(work.table("t").read()) == bag([("1", "a")])

@@ -26,10 +26,10 @@ def test_each_small_folder_becomes_one_file(spark, request, snapshot):
     for row in model.stored_rows:
         if row.data_file_id in folders:
             rows_in[folders[row.data_file_id]].append(row)
-    expected = [
-        (folder, len({r.data_file_id for r in rows}), 1, len(rows), len({r.id for r in rows} - {None}))
-        for folder, rows in rows_in.items()
-    ]
+    expected = []
+    for folder, rows in rows_in.items():
+        files, ids = {row.data_file_id for row in rows}, {row.id for row in rows} - {None}
+        expected.append((folder, len(files), 1, len(rows), len(ids)))
     assert bag(compact_small_files(spark, data_dir)) == bag(expected)
 
 
@@ -76,7 +76,8 @@ def test_a_file_that_is_not_parquet_is_described_and_stops_compaction(spark, wor
 def test_only_drifted_files_are_rewritten_and_their_originals_are_kept(spark, work):
     table = work.table_of("t", pairs_frame(spark, [("007", "sound")]))
     sound = data_files(work.path("t"))
-    write_parquet(spark.range(2**62, 2**62 + 4, 1, 2).selectExpr("id", "'x' AS name"), work.path("t"))
+    numbers = spark.range(2**62, 2**62 + 4, numPartitions=2)
+    write_parquet(numbers.selectExpr("id", "'x' AS name"), work.path("t"))
     drifted = dict(data_files(work.path("t")).items() - sound.items())
 
     assert {row.file_path for row in jobs.rewrite_drifted(table).collect()} == set(drifted)

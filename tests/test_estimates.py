@@ -64,7 +64,7 @@ def test_frequent_ids_are_found(spark, data_dir):
 
 def test_frequent_ids_are_found_among_more_ids_than_the_sketch_holds(spark, monkeypatch):
     monkeypatch.setattr(sketches, "_MERGE_FAN_IN", 2)
-    key = "CASE WHEN id % 500 = 1 THEN -2 WHEN id % 1001 = 2 THEN -3 WHEN id % 3 = 0 THEN -1 ELSE id END"
+    key = "IF(id % 500 = 1, -2, IF(id % 1001 = 2, -3, IF(id % 3 = 0, -1, id)))"
     keys = spark.range(300_000, numPartitions=6).selectExpr(f"string({key}) AS id")
     lines = keys.selectExpr("to_json(struct(id)) AS line_text")
     counts = Counter(keys.toArrow()["id"].to_pylist())
@@ -72,9 +72,8 @@ def test_frequent_ids_are_found_among_more_ids_than_the_sketch_holds(spark, monk
 
 
 def test_a_sample_finds_every_common_member(spark, data_dir):
-    exact = Counter(
-        (name, kind(value)) for line in Model(data_dir).records for name, value in line.value.items()
-    )
+    records = [line.value for line in Model(data_dir).records]
+    exact = Counter((name, kind(value)) for record in records for name, value in record.items())
     found = {tuple(row[:2]): row[2] for row in infer_schema_sampled(spark, data_dir).collect()}
     assert {key for key, count in exact.items() if count >= 200} <= set(found) <= set(exact)
     assert all(abs(found[key] - exact[key]) <= 20 * math.sqrt(exact[key]) for key in found)
@@ -129,7 +128,7 @@ def test_durations_cover_the_later_runs_and_beat_the_median(spark, data_dir):
 
 
 @pytest.mark.parametrize(("first_month", "expected"), [(1, pytest.approx(60)), (3, None)])
-def test_a_prediction_needs_one_training_run_and_no_features(spark, tmp_path, first_month, expected):
+def test_a_prediction_needs_only_one_training_run(spark, tmp_path, first_month, expected):
     starts = [datetime(2025, first_month, 1), datetime(2025, 4, 1)]
     runs = [
         (no, no, None, None, start, start + timedelta(minutes=1 + no), "SUCCEEDED")

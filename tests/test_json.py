@@ -105,7 +105,7 @@ def test_the_layout_does_not_change_the_rows(spark, records):
         assert bag(select_fields(files_frame(spark, [body]), MIXED)) == expected
 
 
-@pytest.mark.parametrize("name", ["a.b", "a b", "a/b", "größe", "a'b\"c`", "a\\b", "$[0]?", "${x}"])
+@pytest.mark.parametrize("name", ["a.b", "a /b", "größe", "a'b\"c`", "a\\b", "$[0]?", "${x}"])
 def test_any_member_name_can_be_a_field(spark, name):
     lines = lines_frame(spark, [json.dumps({name: {name: 1}, "a": {"b": 2}})])
     fields = [Field("outer", path=(name,)), Field("inner", "bigint", (name, name))]

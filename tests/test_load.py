@@ -5,7 +5,7 @@ import gzip
 import pytest
 
 from jsonquay.operators.records import ID_AND_NAME, LINES, MIXED, Field
-from jsonquay.plans.load import load_documents, load_lines, widen_and_load
+from jsonquay.plans.load import append_records, load_documents, load_lines, widen_and_load
 from jsonquay.plans.nightly import run_nightly
 from jsonquay.sinks.files import write_parquet
 from jsonquay.sinks.table import Table
@@ -133,6 +133,15 @@ def test_widening_leaves_the_old_files_untouched(spark, work):
     assert old_files.items() <= data_files(work.path("t")).items()
 
 
+def test_a_load_may_lack_a_declared_column_but_not_bring_another(spark, work):
+    table = work.empty_table("t", "kind string, id string, name string")
+    lines = lines_frame(spark, ['{"id": 1, "amount": 2}'])
+    append_records(lines, LINES, table)
+    with pytest.raises(ValueError, match="no column amount"):
+        append_records(lines, LINES, table, [*ID_AND_NAME, Field("amount")])
+    assert bag(table.read()) == bag([(None, "1", None)])
+
+
 def test_the_nightly_run_finds_a_file_that_a_count_would_pass(spark, work, tmp_path):
     sound, drifted = work.empty_table("sound"), work.empty_table("drifted")
     write_parquet(spark.range(2).selectExpr("id", "'a' AS name"), work.path("drifted"))

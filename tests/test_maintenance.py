@@ -131,7 +131,7 @@ def test_validation_gives_a_verdict_per_table(snapshot):
 
 def test_a_version_that_changes_rows_is_not_promoted(spark, work):
     bodies = [("a/1", '{"id": 1, "name": " padded "}'), ("b/1", '{"id": 2, "name": "plain"}')]
-    jobs = [JobDefinition(no, name, "prod", name, "t", "d", "t", "r") for no, name in enumerate("ab")]
+    jobs = [JobDefinition(ord(name), name, "prod", name, "t", "d", "t", "r") for name in "ab"]
 
     def trimming(files):
         return one_document_per_file(files).selectExpr("file_path", "id", "trim(name) AS name")

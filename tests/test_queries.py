@@ -1,14 +1,14 @@
-"""Every exact query against its reference SQL and against the brute-force model."""
+"""Every exact query against its DuckDB SQL and against the brute-force model."""
 
 from functools import cache
 
 import pytest
 
-from tests.helpers import QUERIES, REFERENCE_SQL, assert_matches_sql, bag
+from tests.helpers import QUERIES, DUCKDB_SQL, assert_matches_sql, bag
 from tests.model import Model, compact, parse
 
 MODELLED = sorted(name for name in QUERIES if hasattr(Model, name))
-EXACT = sorted({*MODELLED, *REFERENCE_SQL})
+EXACT = sorted({*MODELLED, *DUCKDB_SQL})
 
 # These end in a column of JSON whose spelling may vary.
 ENDS_IN_JSON = ("documents_to_json_lines", "keep_unselected_fields")
@@ -30,8 +30,8 @@ def assert_matches_model(result, name, data_dir):
 def test_ordinary_and_empty_input(spark, request, name, snapshot):
     data_dir = request.getfixturevalue(snapshot)
     result = QUERIES[name](spark, data_dir)
-    if name in REFERENCE_SQL:
-        assert_matches_sql(result, REFERENCE_SQL[name], data_dir)
+    if name in DUCKDB_SQL:
+        assert_matches_sql(result, DUCKDB_SQL[name], data_dir)
     if name in MODELLED:
         assert_matches_model(result, name, data_dir)
 
@@ -42,4 +42,4 @@ def test_awkward_input(spark, awkward_dir, name):
     if name in MODELLED:
         assert_matches_model(result, name, awkward_dir)
     else:
-        assert_matches_sql(result, REFERENCE_SQL[name], awkward_dir)
+        assert_matches_sql(result, DUCKDB_SQL[name], awkward_dir)

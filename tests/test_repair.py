@@ -21,7 +21,7 @@ TEXT = json.dumps(RECORD)
         ('{id: 1, /* } */ "a": 2 // x\n}', [{"id": 1, "a": 2}], ["bare_names", "comments"]),
         ('{"name": "a\tb\nc"}', [{"name": "a\tb\nc"}], ["control_characters"]),
         ('{"amount": NaN}', [{"amount": None}], ["foreign_words"]),
-        (f"﻿{TEXT}", [RECORD], ["stray_text"]),
+        (f"\ufeff{TEXT}", [RECORD], ["stray_text"]),
         (f"[INFO] sent {TEXT} it's done", [RECORD], ["stray_text"]),
         (f"{TEXT}\n{TEXT}", [RECORD, RECORD], ["several_values"]),
         (f"[null, {TEXT}, 3]", [RECORD], ["stray_elements"]),

@@ -32,17 +32,17 @@ def skewed_dir(spark, tmp_path_factory):
     """A snapshot in which one id, one file, one body and one run each have a third of the rows."""
     folder = tmp_path_factory.mktemp("skewed")
     rows = spark.range(30_000, numPartitions=6).selectExpr(
-        "id AS n", "IF(id % 3 = 0, 0, id) AS hot", "TIMESTAMP_NTZ '2025-03-01' AS at"
+        "id AS n", "IF(id % 3 = 0, 0, id) AS hot", "TIMESTAMP_NTZ '2025-03-01' AS landed_at"
     )
     body = "to_json(named_struct('id', hot))"
     name = "md5(string(n)) AS name"
     tables = {
-        "raw_files": ["n AS file_id", "string(n) AS file_path", "at AS landed_at", f"{body} AS body"],
-        "raw_lines": ["hot AS batch_id", "n AS line_no", "at AS landed_at", f"{body} AS line_text"],
+        "raw_files": ["n AS file_id", "string(n) AS file_path", "landed_at", f"{body} AS body"],
+        "raw_lines": ["hot AS batch_id", "n AS line_no", "landed_at", f"{body} AS line_text"],
         "stored_rows": ["hot AS data_file_id", "string(hot) AS id", name],
         "mirror_rows": ["hot AS data_file_id", "string(nullif(hot, 0)) AS id", name],
         "data_files": ["n AS data_file_id", "hot AS run_id", "'' AS folder"],
-        "job_runs": ["n AS run_id", "IF(n > hot, hot, NULL) AS previous_run_id", "'x' AS run_state"],
+        "job_runs": ["n AS run_id", "nullif(hot, n) AS previous_run_id", "'x' AS run_state"],
     }
     for table, columns in tables.items():
         rows.selectExpr(*columns).write.parquet(str(folder / f"{table}.parquet"))

@@ -24,7 +24,8 @@ def failing_midway(spark):
 
 
 def dated_table(work):
-    return work.table("t").declare(work.path("t"), "id string, name string, dt date", partition_by=["dt"])
+    columns = "id string, name string, dt date"
+    return work.table("t").declare(work.path("t"), columns, partition_by=["dt"])
 
 
 def test_dropping_a_table_keeps_its_files(spark, work):
