@@ -59,7 +59,12 @@ def is_object(value: str) -> str:
 
 def protect_wide_numbers(text: str) -> str:
     """The text with each wide number as a marked string; invalid JSON stays invalid."""
-    return substitute(text, _NEXT_WIDE_NUMBER, f'$1"{MARK}$2$3$4{MARK}"')
+    # A wide number has a digit before an e, or 19 digits in a row. Most texts have neither, and
+    # finding that out is several times faster than the regular expression.
+    zeroed = f"mask({text}, NULL, NULL, '0')"
+    suspect = f"contains(replace(replace({zeroed}, '0E', '0e'), '{'0' * 19}', '0e'), '0e')"
+    protected = substitute(text, _NEXT_WIDE_NUMBER, f'$1"{MARK}$2$3$4{MARK}"')
+    return f"IF({suspect}, {protected}, {text})"
 
 
 def single_value(text: str) -> str:

@@ -98,21 +98,17 @@ def parse_records(
     With ``keep_rejected``, a text that is not of the layout gives one row with a NULL record.
     """
     allow_repeated_members(texts.sparkSession)
-    text = layout.text_column
-    quick = _rows(text, layout, fields, whole)
-    careful = let("guarded", protect_wide_numbers(text), _rows("guarded", layout, fields, whole))
-    if all_exact:
-        rows = careful
-    elif doubt := _may_be_rounded(fields, whole):
-        rows = let("quick", quick, f"IF(exists(quick, found -> {doubt}), {careful}, quick)")
+    reading = _Reading(fields, whole)
+    if layout == LINES:
+        steps = _line_steps(reading, all_exact)
     else:
-        rows = quick
-    if keep_rejected:
-        rows = f"coalesce({rows}, array(NULL))"
-    # Parsing inside the generator keeps Spark from repeating it in every pushed-down filter.
-    exploded = texts.selectExpr("*", f"posexplode({rows}) AS (found_index, found)")
-    return exploded.selectExpr(
-        "* EXCEPT (found_index, found)", "found_index + 1L AS record_no", "found.*"
+        steps = {"found_rows": _document_rows(layout, reading, all_exact)}
+    rows = "coalesce(found_rows, array(NULL))" if keep_rejected else "coalesce(found_rows, array())"
+    # Filters cannot pass the generator, so Spark does not repeat the parsing in each of them.
+    return (
+        texts.selectExpr("*", *(f"{sql} AS {name}" for name, sql in steps.items()))
+        .selectExpr(f"* EXCEPT ({', '.join(steps)})", f"posexplode({rows}) AS (found_at, found)")
+        .selectExpr("* EXCEPT (found_at, found)", "found_at + 1L AS record_no", "found.*")
     )
 
 
@@ -123,42 +119,84 @@ def with_record_count(texts: DataFrame, layout: Layout) -> DataFrame:
     return texts.selectExpr("*", f"explode(array(bigint(array_size({records})))) AS record_count")
 
 
-def _rows(text: str, layout: Layout, fields: Sequence[Field], whole: bool) -> str:
-    """SQL for the array of ``record`` and ``fields`` of each record in the text."""
-    names = sorted({field.steps[0] for field in fields})
-    # Spark cannot tell apart struct fields that differ only in case, and expands ${...} in them.
-    if whole or len(set(map(str.lower, names))) < len(names) or "${" in "".join(names):
-        records = layout.parse(text, WHOLE_RECORD)
-        values = {field: member("entry", *field.steps) for field in fields}
-    else:
-        records = layout.parse(text, some_members(names))
-        values = {
-            field: member(f"entry.{identifier(field.steps[0])}", *field.steps[1:])
-            for field in fields
-        }
-    row = {"record": "entry" if whole else _struct({field.name: values[field] for field in fields})}
-    if fields:
-        row["fields"] = _struct({field.name: field.convert(values[field]) for field in fields})
-    return f"transform({records}, entry -> {_struct(row)})"
+@dataclass(frozen=True)
+class _Reading:
+    """What to take from each record, and the SQL that takes it."""
 
+    fields: Sequence[Field]
+    whole: bool
 
-def _struct(values: Mapping[str, str]) -> str:
-    return "named_struct({})".format(", ".join(f"{literal(k)}, {v}" for k, v in values.items()))
+    @property
+    def record_type(self) -> str:
+        """The least that the parser has to build of a record."""
+        names = sorted({field.steps[0] for field in self.fields})
+        # Spark confuses struct fields that differ only in case, and expands ${...} in their names.
+        awkward = len(set(map(str.lower, names))) < len(names) or "${" in "".join(names)
+        return WHOLE_RECORD if self.whole or awkward else some_members(names or [MARK])
+
+    def row(self, entry: str, entry_type: str) -> str:
+        """The struct of ``record`` and ``fields`` for a record that was parsed as that type."""
+        values, typed = {}, {}
+        for field in self.fields:
+            first, *rest = field.steps
+            if entry_type == WHOLE_RECORD:
+                values[field.name] = member(entry, first, *rest)
+            else:
+                values[field.name] = member(f"{entry}.{identifier(first)}", *rest)
+            typed[field.name] = field.convert(values[field.name])
+        record = entry if self.whole else _struct(values)
+        return _struct({"record": record, "fields": _struct(typed)})
+
+    def doubt(self, row: str) -> str | None:
+        """Whether a field of the row may have lost digits, or None if none can."""
+        spellings = []
+        for field in self.fields:
+            name = identifier(field.name)
+            if field.type in ("string", "array<string>"):
+                spellings.append(f"{row}.fields.{name}")
+            elif field.type == "bigint" and self.whole:
+                spellings.append(f"string({member(f'{row}.record', *field.steps)})")
+            elif field.type == "bigint":
+                spellings.append(f"string({row}.record.{name})")
+        if not spellings:
+            return None
+        # A rounded number prints as a double does: with a fraction, or as an infinity.
+        spelled = f"concat_ws(' ', {', '.join(spellings)})"
+        has_fraction = f"contains({spelled}, '.') AND " + matches(spelled, r"\d\.\d")
+        return f"{has_fraction} OR contains({spelled}, 'Infinity')"
+
+
+def _line_steps(reading: _Reading, all_exact: bool) -> dict[str, str]:
+    """Columns that build on each other and end in ``found_rows``.
+
+    A line has at most one record, so these need no loop over an array and Spark compiles them.
+    """
+    text = LINES.text_column
+    steps = {"json_source": protect_wide_numbers(text) if all_exact else text}
+    steps["quick_entry"] = f"get({LINES.parse('json_source', reading.record_type)}, 0)"
+    steps["quick_row"] = reading.row("quick_entry", reading.record_type)
+    row = "quick_row"
+    if not all_exact and (doubt := reading.doubt(row)):
+        steps["exact_entry"] = f"IF({doubt}, try_parse_json({protect_wide_numbers(text)}), NULL)"
+        row = f"IF(exact_entry IS NULL, quick_row, {reading.row('exact_entry', WHOLE_RECORD)})"
+    return steps | {"found_rows": f"IF(quick_entry IS NULL, NULL, array({row}))"}
+
+
+def _document_rows(layout: Layout, reading: _Reading, all_exact: bool) -> str:
+    """The rows of a text with any number of records, parsed again if one of them is in doubt."""
+
+    def rows_of(text: str) -> str:
+        entries = layout.parse(text, reading.record_type)
+        return f"transform({entries}, entry -> {reading.row('entry', reading.record_type)})"
+
+    quick = rows_of(layout.text_column)
+    exact = let("protected", protect_wide_numbers(layout.text_column), rows_of("protected"))
+    if all_exact:
+        return exact
+    if doubt := reading.doubt("found"):
+        return let("quick", quick, f"IF(exists(quick, found -> {doubt}), {exact}, quick)")
+    return quick
 
 
-def _may_be_rounded(fields: Sequence[Field], whole: bool) -> str | None:
-    """SQL for whether a field of the row ``found`` may have lost digits, or None if none can."""
-    spellings = []
-    for field in fields:
-        name = identifier(field.name)
-        if field.type in ("string", "array<string>"):
-            spellings.append(f"found.fields.{name}")
-        elif field.type == "bigint":
-            value = member("found.record", *field.steps) if whole else f"found.record.{name}"
-            spellings.append(f"CAST({value} AS STRING)")
-    if not spellings:
-        return None
-    # A rounded number prints as a double does: with a fraction, or as an infinity.
-    spelled = f"concat_ws(' ', {', '.join(spellings)})"
-    has_fraction = f"contains({spelled}, '.') AND " + matches(spelled, r"\d\.\d")
-    return f"{has_fraction} OR contains({spelled}, 'Infinity')"
+def _struct(values: Mapping[str, str]) -> str:
+    return "named_struct({})".format(", ".join(f"{literal(k)}, {v}" for k, v in values.items()))
