@@ -17,12 +17,13 @@ from jsonquay.plans.configured import (
     read_definitions,
     run_jobs,
 )
+from jsonquay.plans.data_files import compact, compact_dates
 from jsonquay.plans.incremental import load_new_documents
 from jsonquay.plans.load import declare_target, load_documents, load_lines
 from jsonquay.session import build_session
 from jsonquay.sinks.exactly_once import Ledger
 from jsonquay.sinks.files import CODECS
-from jsonquay.sinks.partitions import repair_partitions
+from jsonquay.sinks.partitions import repair_partitions, unused_folders
 from jsonquay.sinks.table import Table
 from jsonquay.sources.footers import describe_data_files
 from jsonquay.sources.landing import read_documents, stream_lines
@@ -119,8 +120,22 @@ def _validate(arguments: argparse.Namespace) -> _Outcome:
 
 
 def _repair(arguments: argparse.Namespace) -> _Outcome:
-    table = Table(build_session(), arguments.database_name, arguments.table_name)
-    return EXIT_OK, {"added": repair_partitions(table)}
+    return EXIT_OK, {"added": repair_partitions(_named_table(arguments))}
+
+
+def _compact(arguments: argparse.Namespace) -> _Outcome:
+    table = _named_table(arguments)
+    partitioned = table.storage().partition_types
+    folders = len(compact_dates(table)) if partitioned else compact(table).count()
+    return EXIT_OK, {"compacted_folders": folders}
+
+
+def _unused(arguments: argparse.Namespace) -> _Outcome:
+    return EXIT_OK, {"unused": unused_folders(_named_table(arguments))}
+
+
+def _named_table(arguments: argparse.Namespace) -> Table:
+    return Table(build_session(), arguments.database_name, arguments.table_name)
 
 
 def _field(text: str) -> Field:
@@ -182,6 +197,10 @@ def _parser() -> argparse.ArgumentParser:
     check.add_argument("--location", required=True)
     check.add_argument("--expected-rows", type=int)
 
-    repair = commands.add_parser("repair", parents=[table], help="register new partitions")
-    repair.set_defaults(command=_repair)
+    for name, command, purpose in (
+        ("repair", _repair, "register new partitions"),
+        ("compact", _compact, "merge small files"),
+        ("unused", _unused, "list the folders that rewrites have left behind"),
+    ):
+        commands.add_parser(name, parents=[table], help=purpose).set_defaults(command=command)
     return parser

@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from jsonquay.functions.sql import named
-from jsonquay.operators.runs import SUCCEEDED
+from jsonquay.operators.runs import RUN_SECONDS, SUCCEEDED
 
 _TERMS = ("start_up", "bytes_per_worker", "files_per_worker", "files")
 
@@ -40,10 +40,8 @@ class DurationModel:
 
 def timed_runs(job_runs: DataFrame) -> DataFrame:
     """The successful runs whose times make sense, with their ``actual_seconds``."""
-    seconds = "double(CAST(ended_at - started_at AS DECIMAL(20, 6)))"
-    return job_runs.where(f"{SUCCEEDED} AND ended_at >= started_at").selectExpr(
-        "*", f"{seconds} AS actual_seconds"
-    )
+    timed = job_runs.where(f"{SUCCEEDED} AND ended_at >= started_at")
+    return timed.selectExpr("*", f"double({RUN_SECONDS}) AS actual_seconds")
 
 
 def fit_duration_model(runs: DataFrame) -> DurationModel:

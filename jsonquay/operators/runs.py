@@ -6,12 +6,13 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 from jsonquay.functions.paths import is_hidden
-from jsonquay.functions.sql import identifier, literal, named
+from jsonquay.functions.sql import identifier, literal, named, substitute
 from jsonquay.operators.graph import trace_roots
 from jsonquay.scratch import materialize
 
 SUCCEEDED = "run_state = 'SUCCEEDED'"
 ENDED_BADLY = "run_state IN ('FAILED', 'TIMEOUT', 'CANCELLED')"
+RUN_SECONDS = "CAST(ended_at - started_at AS DECIMAL(20, 6))"
 
 
 def rows_per_file(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -64,16 +65,21 @@ def orphan_files(data_files: DataFrame, job_runs: DataFrame, rows: DataFrame) ->
     )
 
 
-def trace_retries(job_runs: DataFrame, data_files: DataFrame, rows: DataFrame) -> DataFrame:
-    """Each run's first attempt and its own number, and the outcome and rows of the whole chain.
+def number_attempts(job_runs: DataFrame) -> DataFrame:
+    """Each ``run_id`` with the ``first_run_id`` of its chain of retries and its ``attempt_no``.
 
     A chain begins at a run whose predecessor is not logged. Runs that lead to a cycle get NULLs.
     """
     logged = job_runs.selectExpr("run_id AS previous_run_id", "run_id AS parent")
     links = job_runs.join(logged, "previous_run_id", "left").selectExpr("run_id AS node", "parent")
-    attempts = trace_roots(links).selectExpr(
+    return trace_roots(links).selectExpr(
         "node AS run_id", "root AS first_run_id", "int(depth + 1) AS attempt_no"
     )
+
+
+def trace_retries(job_runs: DataFrame, data_files: DataFrame, rows: DataFrame) -> DataFrame:
+    """:func:`number_attempts`, with whether each run's chain succeeded and the rows it left."""
+    attempts = number_attempts(job_runs)
     chains = (
         attempts.where("first_run_id IS NOT NULL")
         .join(job_runs, "run_id")
@@ -84,3 +90,45 @@ def trace_retries(job_runs: DataFrame, data_files: DataFrame, rows: DataFrame) -
     return attempts.join(materialize(chains), "first_run_id", "left").select(
         *attempts.columns, "chain_succeeded", "chain_rows"
     )
+
+
+def failures_by_cause(job_runs: DataFrame, data_files: DataFrame, rows: DataFrame) -> DataFrame:
+    """Per job, state and cause: the runs that ended badly, what they cost and what they left.
+
+    The ``cause`` is the error text without its indented stack frames and with numbers masked.
+    """
+    message = substitute("error_text", r"\r?\n[ \t][^\n]*", "")
+    failed = job_runs.where(ENDED_BADLY).selectExpr(
+        "*", f"{substitute(message, '[0-9]+', '#')} AS cause"
+    )
+    return (
+        failed.join(rows_per_run({"held": rows}, data_files), "run_id", "left")
+        .groupBy("job_id", "run_state", "cause")
+        .agg(
+            *named(
+                run_count="count(*)",
+                last_started_at="max(started_at)",
+                worker_seconds=f"double(sum(greatest(workers * {RUN_SECONDS}, 0)))",
+                rows_left="coalesce(sum(held), 0)",
+            )
+        )
+    )
+
+
+def limit_breaches(job_runs: DataFrame, load_jobs: DataFrame) -> DataFrame:
+    """Each way in which a run broke its job's rules, with the ``allowed`` and ``actual`` figure.
+
+    The ``breach`` is ``too_many_retries``, ``over_time`` in whole seconds, or ``rows_changed``
+    where the projection, which must keep every row, logged another count than the read.
+    """
+    limits = load_jobs.select("job_id", "max_retries", "timeout_minutes")
+    runs = job_runs.join(number_attempts(job_runs), "run_id").join(limits, "job_id", "left")
+    figures = f"""
+        stack(3,
+            'too_many_retries', bigint(max_retries), attempt_no - 1L,
+            'over_time', 60L * timeout_minutes, bigint({RUN_SECONDS}),
+            'rows_changed', source_rows, selected_rows
+        ) AS (breach, allowed, actual)"""
+    return runs.selectExpr("run_id", "job_id", figures).where(
+        "actual > allowed OR breach = 'rows_changed' AND actual < allowed"
+    )

@@ -1,12 +1,13 @@
 """Jobs on a table's Parquet files themselves. None of them changes a row.
 
-Spark plans from the footers and shuffles only file names. Each task then streams its own files
-through Arrow, so the rows never cross the network and every file keeps its own columns.
+In :func:`compact` and :func:`rewrite_drifted`, Spark plans from the footers and shuffles only file
+names. Each task then streams its own files through Arrow, so every file keeps its own columns.
 """
 
 import posixpath
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
+from datetime import date
 from functools import partial, reduce
 from itertools import chain, groupby
 from operator import itemgetter
@@ -23,6 +24,7 @@ from jsonquay.operators.validation import compare_columns
 from jsonquay.scratch import materialize, materialize_and_measure
 from jsonquay.session import in_parallel, run_tasks, shared_out
 from jsonquay.sinks.files import CODECS, write_parquet
+from jsonquay.sinks.partitions import date_column, replace_partitions
 from jsonquay.sinks.table import Table
 from jsonquay.sources.footers import describe_data_files
 from jsonquay.storage import Folder, task_filesystem, without_wildcards
@@ -77,6 +79,25 @@ def compact(
     return folders.drop("rows_lost")
 
 
+def compact_dates(table: Table, least_file_bytes: int = 16 << 20) -> list[date]:
+    """Rewrite only the fragmented partitions of a table partitioned by date, and return them.
+
+    A partition is fragmented if it has more files than it needs at ``least_file_bytes`` each.
+    """
+    rows, column = table.read(), date_column(table.storage())
+    if not column:
+        raise ValueError(f"{table.sql_name} is not a Parquet table partitioned by one date")
+    files = rows.groupBy(column, "_metadata.file_path", "_metadata.file_size").count()
+    dates = files.groupBy(column).agg(
+        *named(rows="sum(count)", spare=f"count(*) - ceil(sum(file_size) / {least_file_bytes})")
+    )
+    fragmented = dict(dates.where("spare > 0").drop("spare").collect())
+    if fragmented:
+        chosen = rows.where(rows[column].isin(*fragmented))
+        replace_partitions(table, chosen, fragmented, expected_rows=sum(fragmented.values()))
+    return sorted(fragmented)
+
+
 def rewrite_drifted(table: Table) -> DataFrame:
     """Rewrite the files that store a declared column as another type; return their ``file_path``.
 

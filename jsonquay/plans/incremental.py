@@ -41,8 +41,6 @@ def load_new_documents(
     the table declares ``run_no`` or ``file_path``, they say where each row came from.
     """
     spark = table.spark
-    if not Folder(spark, source).exists():
-        raise FileNotFoundError(source)
     ledger = Ledger(spark, bookmark)
     earlier = list(ledger.series("run-{}.planned", first=1))
 

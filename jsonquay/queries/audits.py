@@ -6,7 +6,7 @@ from jsonquay.functions.sql import ascii_lower
 from jsonquay.operators import validation
 from jsonquay.operators.history import name_periods
 from jsonquay.operators.profiling import duplicate_ids, profile_text_columns, reconcile
-from jsonquay.operators.runs import orphan_files, trace_retries
+from jsonquay.operators.runs import failures_by_cause, limit_breaches, orphan_files, trace_retries
 from jsonquay.operators.screening import missed_by_modification_time
 from jsonquay.operators.volume import check_daily_volume
 from jsonquay.queries import duckdb_sql as duck
@@ -205,3 +205,43 @@ RETRY_CHAINS_SQL = """
         GROUP BY first_run_id)
     SELECT run_id, first_run_id, attempt_no, chain_succeeded, chain_rows
     FROM job_runs LEFT JOIN attempts USING (run_id) LEFT JOIN chains USING (first_run_id)"""
+
+
+def failure_causes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Group the runs that ended badly by cause, with the worker time lost and the rows left."""
+    snapshot = Snapshot(spark, sf_dir)
+    return failures_by_cause(
+        snapshot.table("job_runs"), snapshot.table("data_files"), snapshot.table("stored_rows")
+    )
+
+
+FAILURE_CAUSES_SQL = r"""
+    SELECT job_id, run_state,
+        regexp_replace(regexp_replace(error_text, '\r?\n[ \t].*', '', 'g'), '\d+', '#', 'g')
+            AS cause,
+        count(*) AS run_count, max(started_at) AS last_started_at,
+        sum(greatest(workers * epoch_us(ended_at - started_at), 0)) / 1e6 AS worker_seconds,
+        coalesce(sum(held), 0)::BIGINT AS rows_left
+    FROM job_runs LEFT JOIN (
+        SELECT run_id, count(*) AS held FROM stored_rows JOIN data_files USING (data_file_id)
+        GROUP BY run_id
+    ) USING (run_id)
+    WHERE run_state IN ('FAILED', 'TIMEOUT', 'CANCELLED') GROUP BY ALL"""
+
+
+def run_limit_breaches(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """List the runs that retried too often, ran too long, or lost rows in the projection."""
+    snapshot = Snapshot(spark, sf_dir)
+    return limit_breaches(snapshot.table("job_runs"), snapshot.table("load_jobs"))
+
+
+RUN_LIMIT_BREACHES_SQL = f"""
+    WITH runs AS (
+        SELECT *, epoch_us(ended_at - started_at) // 1000000 AS seconds
+        FROM job_runs JOIN ({RETRY_CHAINS_SQL}) USING (run_id) LEFT JOIN load_jobs USING (job_id))
+    SELECT run_id, job_id, 'rows_changed' AS breach, source_rows AS allowed, selected_rows AS actual
+    FROM runs WHERE selected_rows != source_rows
+    UNION ALL SELECT run_id, job_id, 'too_many_retries', max_retries, attempt_no - 1
+    FROM runs WHERE attempt_no - 1 > max_retries
+    UNION ALL SELECT run_id, job_id, 'over_time', 60 * timeout_minutes, seconds
+    FROM runs WHERE seconds > 60 * timeout_minutes"""

@@ -8,9 +8,9 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 
 from jsonquay.sinks.files import write_parquet
-from jsonquay.sinks.table import RefreshError, Storage, Table
+from jsonquay.sinks.table import RefreshError, Storage, Table, home_of
 from jsonquay.sources.footers import describe_data_files
-from jsonquay.storage import Folder
+from jsonquay.storage import Folder, without_wildcards
 
 
 def repair_partitions(table: Table) -> list[str]:
@@ -28,16 +28,26 @@ def repair_partitions(table: Table) -> list[str]:
     return added
 
 
-def replace_partitions(table: Table, rows: DataFrame, dates: Collection[date]) -> None:
+def replace_partitions(
+    table: Table, rows: DataFrame, dates: Collection[date], expected_rows: int | None = None
+) -> None:
     """Make ``rows`` the whole content of these dates, in a Parquet table partitioned by date.
 
-    Each partition switches atomically. One left without rows is pointed at an empty folder; if
-    it were dropped, the next repair would find its old folder and bring the rows back.
+    Each partition switches atomically, and none does unless the new files hold ``expected_rows``.
+    One left without rows is pointed at an empty folder; if it were dropped, the next repair
+    would find its old folder and bring the rows back.
     """
     storage = table.storage()
-    (column,) = storage.partition_types
+    column = date_column(storage)
+    if not column:
+        raise ValueError(f"{table.sql_name} is not a Parquet table partitioned by one date")
     generation = Folder(table.spark, storage.new_generation())
     write_parquet(storage.fitted(rows), generation.location, storage.codec, partition_by=[column])
+    if expected_rows is not None:
+        reader = table.spark.read.schema(rows.schema)
+        written = reader.parquet(without_wildcards(generation.location)).count()
+        if written != expected_rows:
+            raise RuntimeError(f"wrote {written} rows instead of {expected_rows}")
     table.add_partitions({column: day} for day in dates)
     for day in dates:
         generation.create(f"{column}={day}")
@@ -45,15 +55,45 @@ def replace_partitions(table: Table, rows: DataFrame, dates: Collection[date]) -
     table.refresh()
 
 
+def unused_folders(table: Table) -> list[str]:
+    """The folders that rewrites have left behind. Ask only while no job writes to the table."""
+    spark, storage = table.spark, table.storage()
+    parent = Folder(spark, storage.home.rpartition("/")[0] + "/")
+    siblings = (parent.child(entry.name) for entry in parent.entries())
+    generations = [path for path in siblings if home_of(path) == storage.home]
+    if not storage.partition_types:
+        return sorted(path for path in generations if path != storage.location)
+    if not (column := date_column(storage)):
+        return []
+    in_use = {
+        name: table.partition_location({column: day})
+        for name in _known_partitions(table)
+        if (day := _date_of(name, column))
+    }
+    # A folder of a date that is not registered is waiting for a repair, not left behind.
+    return sorted(
+        f"{generation}/{entry.name}"
+        for generation in generations
+        for entry in Folder(spark, generation).entries()
+        if in_use.get(entry.name) not in (None, f"{generation}/{entry.name}")
+    )
+
+
+def date_column(storage: Storage) -> str | None:
+    """The partition column of a Parquet table that is partitioned by just one date."""
+    if storage.provider == "parquet" and list(storage.partition_types.values()) == ["date"]:
+        return next(iter(storage.partition_types))
+    return None
+
+
 def _register_new_folders(table: Table, storage: Storage) -> list[str]:
     if not storage.partition_types:
         return []
     known = _known_partitions(table)
-    if storage.provider != "parquet" or list(storage.partition_types.values()) != ["date"]:
+    if not (column := date_column(storage)):
         table.spark.catalog.recoverPartitions(table.sql_name)
         return sorted(_known_partitions(table) - known)
 
-    (column,) = storage.partition_types
     root = Folder(table.spark, storage.location)
     candidates = {
         root.child(entry.name): day

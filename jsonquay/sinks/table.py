@@ -2,7 +2,7 @@
 
 Content is never changed in place. A rewrite goes to a new *generation*, a folder beside the
 table's own, and takes effect when the catalog is pointed at it. A job that stops before that has
-changed nothing, and earlier generations stay until a retention rule removes them.
+changed nothing. Earlier generations are never deleted; ``partitions.unused_folders`` lists them.
 """
 
 import re
@@ -48,7 +48,7 @@ class Storage:
     @property
     def home(self) -> str:
         """The location at which the table was declared, before any rewrite."""
-        return _GENERATION_SUFFIX.sub("", self.location)
+        return home_of(self.location)
 
     def new_generation(self) -> str:
         """An unused location beside the current one."""
@@ -84,6 +84,7 @@ class Table:
         listed = ", ".join(f"{literal(key)} = {literal(value)}" for key, value in settings.items())
         keys = ", ".join(map(identifier, partition_by))
         folder = Folder(self.spark, location)
+        folder.create()
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {identifier(self.database)}")
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.sql_name} ({columns})"
@@ -91,7 +92,6 @@ class Table:
             + (f" PARTITIONED BY ({keys})" if keys else "")
             + f" LOCATION {literal(folder.location)}"
         )
-        folder.create()
         return self
 
     def drop(self) -> None:
@@ -104,24 +104,22 @@ class Table:
 
     def storage(self) -> Storage:
         """Ask the catalog how the table is stored now."""
-        rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.sql_name}").collect()
-        sections: dict[str, dict[str, str]] = {}
-        section = columns = {}
-        for name, value, _ in rows:
-            if name.startswith("# ") and not value:
-                section = sections.setdefault(name, {})
-            elif name and name != "# col_name":
-                section[name] = value
+        sections = self._describe()
         details = sections["# Detailed Table Information"]
         codec = re.search(r"\bcompression=(\w+)", details.get("Storage Properties", ""))
         return Storage(
             location=details["Location"].removesuffix("/"),
             provider=details["Provider"].lower(),
             codec=codec[1].lower() if codec else "snappy",
-            column_types=columns,
+            column_types=sections["columns"],
             partition_types=sections.get("# Partition Information", {}),
         )
 
+    def partition_location(self, partition: Mapping[str, object]) -> str:
+        """Where the catalog says that a partition, given as its column values, is stored now."""
+        details = self._describe(_partition_clause(partition))["# Detailed Partition Information"]
+        return details["Location"].removesuffix("/")
+
     def append(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Add rows, matching columns by name. ``partition_by`` keeps the new files few.
 
@@ -181,6 +179,16 @@ class Table:
         except (PySparkException, Py4JJavaError) as error:
             raise RefreshError(f"could not refresh {self.sql_name}: {error}") from error
 
+    def _describe(self, partition_clause: str = "") -> dict[str, dict[str, str]]:
+        description = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.sql_name} {partition_clause}")
+        sections = {"columns": (section := {})}
+        for name, value, _ in description.collect():
+            if name.startswith("# ") and not value:
+                section = sections.setdefault(name, {})
+            elif name and name != "# col_name":
+                section[name] = value
+        return sections
+
 
 def publish(rows: DataFrame, table: Table, location: str, provider: str = "parquet") -> None:
     """Append the rows to the table by name, first creating it at ``location`` if missing."""
@@ -188,6 +196,11 @@ def publish(rows: DataFrame, table: Table, location: str, provider: str = "parqu
     table.refresh()
 
 
+def home_of(location: str) -> str:
+    """The location of which this one is a generation, or else the location itself."""
+    return _GENERATION_SUFFIX.sub("", location)
+
+
 def _partition_clause(partition: Mapping[str, object]) -> str:
     values = (f"{identifier(name)} = {literal(str(value))}" for name, value in partition.items())
     return f"PARTITION ({', '.join(values)})"

@@ -46,7 +46,10 @@ def list_files(spark: SparkSession, *roots: str, seconds_per_task: float = 2.0)
     A task walks down from its folders for a limited time and hands back those it did not reach.
     They are shared out again, so one large branch does not stay with one task.
     """
-    locations = ", ".join(literal(Folder(spark, root).location) for root in roots)
+    tops = [Folder(spark, root) for root in roots]
+    if missing := [top.location for top in tops if not top.exists()]:
+        raise FileNotFoundError(f"{', '.join(missing)} does not exist")
+    locations = ", ".join(literal(top.location) for top in tops)
     folders = spark.range(1, numPartitions=1).selectExpr(
         f"explode(array({locations})) AS root", "'' AS file_path"
     )

@@ -203,13 +203,14 @@ def _runs(chance):
         ended_at = chance.choice([None, *[started_at + timedelta(seconds=seconds)] * 5])
         sizes = [chance.choice([None, 0, 2, 8]) for _ in range(5)]
         state = chance.choice(STATES)
-        rows.append((run_id, run_id % 3, before, None, started_at, ended_at, state, *sizes, None))
+        error = chance.choice([None, "", f"lost task {run_id}\r\n\tat a\n  at b\ncaused by: disk"])
+        rows.append((run_id, run_id % 3, before, None, started_at, ended_at, state, *sizes, error))
     return rows
 
 
 def _jobs():
     return [
-        (1, "all", "prod", "raw/", "out/", "lake", "records", "results/"),
+        (1, "all", "prod", "raw/", "out/", "lake", "records", "results/", 1, 2),
         (2, "file and folder", "prod", "raw/a", "out", "lake", "records", "results/"),
         (3, "one file", "non-prod", "top.json", "out/top/", "select", "order", "results/"),
         (4, "nothing", "non-prod", "raw/none/", "../up", "lake-x", "a`b.c", "results/"),

@@ -75,6 +75,17 @@ def test_validate_fails_on_a_wrong_count_or_type(run, spark, tmp_path):
     assert run("validate", location=tmp_path, expected_rows=1)[0] == 0
     assert run("validate", location=tmp_path, expected_rows=2)[0] == 1
     assert run("validate", "--field=id:bigint", "--field=name", location=tmp_path)[0] == 1
+    with pytest.raises(FileNotFoundError):
+        run("validate", location=tmp_path / "missing")
+
+
+def test_compact_lists_the_folder_that_it_left_unused(run, spark, work):
+    table = work.table_of("t", pairs_frame(spark, [("1", "a"), ("2", "b")]))
+    before = table.storage().location
+    names = {"database_name": work.database, "table_name": "t"}
+    assert run("compact", **names) == (0, {"compacted_folders": 1})
+    assert run("unused", **names) == (0, {"unused": [before]})
+    assert len(table.read().inputFiles()) == 1
 
 
 def test_repair_names_the_partitions_that_it_added(run, spark, work):

@@ -1,12 +1,14 @@
 """Compaction, the repair of drifted files, and codecs."""
 
 from collections import defaultdict
+from datetime import date
 
 import pytest
 
 from jsonquay.plans import data_files as jobs
 from jsonquay.queries.tables import compact_small_files, parquet_codecs
 from jsonquay.sinks.files import write_parquet
+from jsonquay.sinks.partitions import unused_folders
 from jsonquay.sources.footers import describe_data_files
 from tests.helpers import bag, codecs_in, data_files, local, pairs_frame, write_tree
 from tests.model import Model
@@ -73,6 +75,21 @@ def test_a_file_that_is_not_parquet_is_described_and_stops_compaction(spark, wor
         jobs.compact(table)
 
 
+def test_only_fragmented_dates_are_compacted(spark, work):
+    for day, files in ((1, 1), (2, 5), (3, 2)):
+        write_parquet(numbered(spark, 50, files), work.path(f"t/dt=2025-01-0{day}"))
+    table = work.table("t")
+    table.declare(work.path("t"), "id string, name string, dt date", partition_by=["dt"])
+    table.add_partitions({"dt": date(2025, 1, day)} for day in (1, 2))
+    rows = bag(table.read())
+
+    assert jobs.compact_dates(table) == [date(2025, 1, 2)]
+
+    assert bag(table.read()) == rows and len(table.read().inputFiles()) == 2
+    assert unused_folders(table) == [f"{table.storage().location}/dt=2025-01-02"]
+    assert jobs.compact_dates(table) == []
+
+
 def test_only_drifted_files_are_rewritten_and_their_originals_are_kept(spark, work):
     table = work.table_of("t", pairs_frame(spark, [("007", "sound")]))
     sound = data_files(work.path("t"))

@@ -78,7 +78,7 @@ def test_one_compressed_file_loads_with_a_chosen_codec(spark, work, tmp_path, co
 
 @pytest.mark.parametrize("load", [load_documents, load_lines])
 def test_an_empty_folder_loads_no_rows_and_a_missing_one_fails(spark, work, tmp_path, load):
-    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+    with pytest.raises(Exception, match="does not exist"):
         load(spark, str(tmp_path / "missing"), work.path("t"), work.database, "t")
     assert not spark.catalog.tableExists(work.table("t").sql_name)
 

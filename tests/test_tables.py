@@ -105,6 +105,8 @@ def test_a_cleared_partition_stays_clear_and_takes_appends(spark, work):
         return local_frame(spark, values, "id string, name string, dt date")
 
     table.append(rows(("1", "old", days[0]), ("2", "old", days[1])))
+    with pytest.raises(RuntimeError, match="0 rows instead of 1"):
+        replace_partitions(table, rows(), days, expected_rows=1)
     replace_partitions(table, rows(("3", "new", days[2])), days[1:])
     repair_partitions(table)
     table.append(rows(("4", "later", days[1])))
