@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from jsonquay.functions.json_values import json_type, members, type_bit, type_list
 from jsonquay.functions.sql import named
 from jsonquay.operators.records import LINES, parse_records
-from jsonquay.scratch import cached, materialize
+from jsonquay.scratch import materialize
 
 
 def member_types(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -77,10 +77,10 @@ def first_of_each_shape(lines: DataFrame, picks: int = 3) -> DataFrame:
     )
     # Spark applies the limit on this rank in each task before the shuffle, so no shape is hot.
     by_arrival = Window.partitionBy("shape").orderBy("landed_at", "batch_id", "line_no")
-    with cached(shapes.distinct()) as records:
-        ranked = records.withColumn("pick_no", F.row_number().over(by_arrival))
-        sizes = records.groupBy("shape").agg(*named(shape_records="count(*)"))
-        chosen = materialize(ranked.where(f"pick_no <= {picks}").join(sizes, "shape"))
+    records = materialize(shapes.distinct())
+    ranked = records.withColumn("pick_no", F.row_number().over(by_arrival))
+    sizes = records.groupBy("shape").agg(*named(shape_records="count(*)"))
+    chosen = materialize(ranked.where(f"pick_no <= {picks}").join(sizes, "shape"))
     # As one struct the rows get a shuffle of their own, which frees Spark to split a skewed join.
     picked = "struct(batch_id, line_no, line_text, pick_no, shape_records) AS picked"
     with_copies = lines.join(chosen, ["batch_id", "line_no"]).selectExpr(picked)

@@ -99,17 +99,16 @@ def parse_records(
     """
     allow_repeated_members(texts.sparkSession)
     reading = _Reading(fields, whole)
+    own_columns = [identifier(name) for name in texts.columns]
     if layout == LINES:
-        steps = _line_steps(reading, all_exact)
+        texts, rows = _line_rows(texts, reading, all_exact)
     else:
-        steps = {"found_rows": _document_rows(layout, reading, all_exact)}
-    rows = "coalesce(found_rows, array(NULL))" if keep_rejected else "coalesce(found_rows, array())"
+        rows = _document_rows(layout, reading, all_exact)
+    if keep_rejected:
+        rows = f"coalesce({rows}, array(NULL))"
     # Filters cannot pass the generator, so Spark does not repeat the parsing in each of them.
-    return (
-        texts.selectExpr("*", *(f"{sql} AS {name}" for name, sql in steps.items()))
-        .selectExpr(f"* EXCEPT ({', '.join(steps)})", f"posexplode({rows}) AS (found_at, found)")
-        .selectExpr("* EXCEPT (found_at, found)", "found_at + 1L AS record_no", "found.*")
-    )
+    exploded = texts.selectExpr(*own_columns, f"posexplode({rows}) AS (found_at, found)")
+    return exploded.selectExpr(*own_columns, "found_at + 1L AS record_no", "found.*")
 
 
 def with_record_count(texts: DataFrame, layout: Layout) -> DataFrame:
@@ -166,20 +165,22 @@ class _Reading:
         return f"{has_fraction} OR contains({spelled}, 'Infinity')"
 
 
-def _line_steps(reading: _Reading, all_exact: bool) -> dict[str, str]:
-    """Columns that build on each other and end in ``found_rows``.
+def _line_rows(lines: DataFrame, reading: _Reading, all_exact: bool) -> tuple[DataFrame, str]:
+    """The lines with helper columns, and SQL over those for the array of each line's rows.
 
-    A line has at most one record, so these need no loop over an array and Spark compiles them.
+    A line has at most one record, so this needs no loop over an array and Spark can compile it.
     """
-    text = LINES.text_column
-    steps = {"json_source": protect_wide_numbers(text) if all_exact else text}
-    steps["quick_entry"] = f"get({LINES.parse('json_source', reading.record_type)}, 0)"
-    steps["quick_row"] = reading.row("quick_entry", reading.record_type)
+    protected = protect_wide_numbers(LINES.text_column)
+    steps = [
+        f"{protected if all_exact else LINES.text_column} AS json_source",
+        f"get({LINES.parse('json_source', reading.record_type)}, 0) AS quick_entry",
+        f"{reading.row('quick_entry', reading.record_type)} AS quick_row",
+    ]
     row = "quick_row"
     if not all_exact and (doubt := reading.doubt(row)):
-        steps["exact_entry"] = f"IF({doubt}, try_parse_json({protect_wide_numbers(text)}), NULL)"
+        steps.append(f"IF({doubt}, try_parse_json({protected}), NULL) AS exact_entry")
         row = f"IF(exact_entry IS NULL, quick_row, {reading.row('exact_entry', WHOLE_RECORD)})"
-    return steps | {"found_rows": f"IF(quick_entry IS NULL, NULL, array({row}))"}
+    return lines.selectExpr("*", *steps), f"IF(quick_entry IS NULL, NULL, array({row}))"
 
 
 def _document_rows(layout: Layout, reading: _Reading, all_exact: bool) -> str:

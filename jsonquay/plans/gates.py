@@ -15,7 +15,7 @@ from jsonquay.operators.records import (
     select_fields,
 )
 from jsonquay.operators.screening import check_lines, rejected_files
-from jsonquay.scratch import cached, materialize
+from jsonquay.scratch import materialize
 from jsonquay.session import in_parallel
 from jsonquay.sinks.files import write_parquet
 from jsonquay.sinks.table import Table
@@ -30,11 +30,14 @@ def load_checked_lines(
     lines: DataFrame, table: Table, quarantine: str, required: Sequence[Field] = ID_AND_NAME
 ) -> None:
     """Append the records that have every required field; write other lines to ``quarantine``."""
-    with cached(check_lines(lines, required)) as checked:
-        failing = checked.where("reason IS NOT NULL")
-        listed = failing.select("batch_id", "line_no", "reason", "line_text")
-        write_parquet(listed.hint("rebalance"), quarantine)
-        table.append(checked.where("reason IS NULL").drop(*listed.columns))
+    checked = materialize(check_lines(lines, required))
+    listed = ["batch_id", "line_no", "reason", "line_text"]
+    failing = checked.where("reason IS NOT NULL").select(*listed)
+    in_parallel(
+        lines.sparkSession,
+        lambda: write_parquet(failing.hint("rebalance"), quarantine),
+        lambda: table.append(checked.where("reason IS NULL").drop(*listed)),
+    )
     table.refresh()
 
 

@@ -111,7 +111,7 @@ class Table:
             location=details["Location"].removesuffix("/"),
             provider=details["Provider"].lower(),
             codec=codec[1].lower() if codec else "snappy",
-            column_types=sections["columns"],
+            column_types=dict(self.read().dtypes),
             partition_types=sections.get("# Partition Information", {}),
         )
 
@@ -181,7 +181,7 @@ class Table:
 
     def _describe(self, partition_clause: str = "") -> dict[str, dict[str, str]]:
         description = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.sql_name} {partition_clause}")
-        sections = {"columns": (section := {})}
+        sections, section = {}, {}
         for name, value, _ in description.collect():
             if name.startswith("# ") and not value:
                 section = sections.setdefault(name, {})

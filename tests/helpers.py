@@ -91,13 +91,13 @@ def _comparable(value):
     return float(f"{value:.14g}") if isinstance(value, float) else value
 
 
-def assert_matches_sql(result, sql, data_dir):
+def run_sql(sql, data_dir):
+    """The columns and the multiset of rows that DuckDB returns on a snapshot."""
     with duckdb.connect() as database:
         for name in SCHEMAS:
             database.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
-        expected = database.sql(sql)
-        assert result.columns == expected.columns
-        assert bag(result) == bag(expected.fetchall())
+        result = database.sql(sql)
+        return result.columns, bag(result.fetchall())
 
 
 def local(location):

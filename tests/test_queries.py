@@ -1,14 +1,14 @@
 """Every exact query against its DuckDB SQL and against the brute-force model."""
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import cache
 
 import pytest
 
-from tests.helpers import QUERIES, DUCKDB_SQL, assert_matches_sql, bag
+from tests.helpers import DUCKDB_SQL, QUERIES, bag, run_sql
 from tests.model import Model, compact, parse
 
-MODELLED = sorted(name for name in QUERIES if hasattr(Model, name))
-EXACT = sorted({*MODELLED, *DUCKDB_SQL})
+MODELLED = {name for name in QUERIES if hasattr(Model, name)}
 
 # These end in a column of JSON whose spelling may vary.
 ENDS_IN_JSON = ("documents_to_json_lines", "keep_unselected_fields")
@@ -16,30 +16,36 @@ ENDS_IN_JSON = ("documents_to_json_lines", "keep_unselected_fields")
 model_of = cache(Model)
 
 
-def assert_matches_model(result, name, data_dir):
-    rows = result.collect()
-    if name in ENDS_IN_JSON:
-        assert not any(set(row[-1]) & set("\r\n") for row in rows)
-        rows = [(*row[:-1], compact(parse(row[-1]))) for row in rows]
-    actual, expected = bag(rows), bag(getattr(model_of(data_dir), name)())
-    assert (actual - expected, expected - actual) == ({}, {})
+@pytest.fixture(scope="module")
+def results(spark, request):
+    """The columns and rows of each selected case. Several run at once, as jobs in a session may."""
 
+    def run(name, data_dir):
+        result = QUERIES[name](spark, data_dir)
+        return result.columns, result.collect()
 
-@pytest.mark.parametrize("snapshot", ["sample_dir", "empty_dir"])
-@pytest.mark.parametrize("name", EXACT)
-def test_ordinary_and_empty_input(spark, request, name, snapshot):
-    data_dir = request.getfixturevalue(snapshot)
-    result = QUERIES[name](spark, data_dir)
-    if name in DUCKDB_SQL:
-        assert_matches_sql(result, DUCKDB_SQL[name], data_dir)
-    if name in MODELLED:
-        assert_matches_model(result, name, data_dir)
+    selected = [item for item in request.session.items if item.module is request.module]
+    cases = [(item.callspec.params["name"], item.callspec.params["snapshot"]) for item in selected]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {
+        (name, snapshot): pool.submit(run, name, request.getfixturevalue(snapshot))
+        for name, snapshot in cases
+    }
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", EXACT)
-def test_awkward_input(spark, awkward_dir, name):
-    result = QUERIES[name](spark, awkward_dir)
+@pytest.mark.parametrize("snapshot", ["sample_dir", "awkward_dir", "empty_dir"])
+@pytest.mark.parametrize("name", sorted({*MODELLED, *DUCKDB_SQL}))
+def test_the_rows_are_exactly_right(results, request, name, snapshot):
+    data_dir = request.getfixturevalue(snapshot)
+    columns, rows = results[name, snapshot].result()
+
+    # DuckDB reads awkward JSON differently, so there the model alone decides.
+    if name in DUCKDB_SQL and not (snapshot == "awkward_dir" and name in MODELLED):
+        assert (columns, bag(rows)) == run_sql(DUCKDB_SQL[name], data_dir)
+    if name in ENDS_IN_JSON:
+        assert not any(set(row[-1]) & set("\r\n") for row in rows)
+        rows = [(*row[:-1], compact(parse(row[-1]))) for row in rows]
     if name in MODELLED:
-        assert_matches_model(result, name, awkward_dir)
-    else:
-        assert_matches_sql(result, DUCKDB_SQL[name], awkward_dir)
+        actual, expected = bag(rows), bag(getattr(model_of(data_dir), name)())
+        assert (actual - expected, expected - actual) == ({}, {})

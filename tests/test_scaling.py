@@ -89,7 +89,7 @@ def test_picks_are_limited_before_the_shuffle_by_shape(spark, skewed_dir, monkey
         "jsonquay.operators.members.materialize", lambda rows: plans.append(plan_of(rows)) or rows
     )
     first_of_each_shape(spark.read.parquet(f"{skewed_dir}/raw_lines.parquet"))
-    assert "row_number(), 3, Partial" in plans[0]
+    assert "row_number(), 3, Partial" in plans[-1]
 
 
 def test_scratch_tables_go_to_the_shared_folder(spark):
