@@ -40,3 +40,8 @@ def let(name: str, value: str, body: str) -> str:
 def ascii_lower(text: str) -> str:
     """``text`` with A-Z lowered. Unlike ``lower`` it leaves every other letter alone."""
     return f"translate({text}, '{ascii_uppercase}', '{ascii_lowercase}')"
+
+
+def utf8_text(content: str) -> str:
+    """Bytes as text, or NULL if they are not UTF-8."""
+    return f"try_validate_utf8(CAST({content} AS STRING))"

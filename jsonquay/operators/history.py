@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from jsonquay.functions.sql import named
 from jsonquay.operators.latest import latest_per_key
-from jsonquay.operators.records import DOCUMENTS, LINES, select_fields
+from jsonquay.operators.records import DOCUMENTS, LINES, Field, select_fields
 from jsonquay.operators.stretches import stretches
 from jsonquay.scratch import materialize
 
@@ -34,21 +34,30 @@ def latest_names(lines: DataFrame) -> DataFrame:
     return latest_per_key(records, ["id"], ARRIVAL).select("id", "name")
 
 
-def current_bodies(files: DataFrame, versions: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """The ``keep`` columns and the latest ``body`` of each file; NULL once it is deleted."""
+def current_rows(
+    files: DataFrame, versions: DataFrame, fields: Sequence[Field], keep: Sequence[str] = ()
+) -> DataFrame:
+    """The files' ``keep`` columns and the fields of each record in their latest bodies.
+
+    Bodies are parsed where they lie, so the joins move only the selected fields.
+    """
     changes = versions.select("file_id", *VERSION_ORDER)
     latest = materialize(latest_per_key(changes, ["file_id"], VERSION_ORDER).drop("changed_at"))
-    unchanged = files.join(latest, "file_id", "anti")
+    originals = select_fields(files, DOCUMENTS, fields, ["file_id", *keep])
+    # An outer join, because Spark would push an anti join below the parsing.
+    unchanged = originals.join(latest, "file_id", "left").where("version_id IS NULL")
     owners = files.select("file_id", *keep).join(latest, "file_id")
-    changed = versions.select("version_id", "body").join(owners, "version_id")
-    return unchanged.select(*keep, "body").union(changed.select(*keep, "body"))
+    changed = select_fields(versions, DOCUMENTS, fields, ["version_id"]).join(owners, "version_id")
+    return unchanged.unionByName(changed).drop("file_id", "version_id")
 
 
-def bodies_as_of(files: DataFrame, versions: DataFrame, moment: datetime) -> DataFrame:
-    """The ``body`` of each file as it stood at ``moment``, a UTC time without a zone."""
+def rows_as_of(
+    files: DataFrame, versions: DataFrame, fields: Sequence[Field], moment: datetime
+) -> DataFrame:
+    """The fields of each record as the files stood at ``moment``, a UTC time without a zone."""
     limit = f"TIMESTAMP_NTZ '{moment.isoformat()}'"
-    return current_bodies(
-        files.where(f"landed_at <= {limit}"), versions.where(f"changed_at <= {limit}")
+    return current_rows(
+        files.where(f"landed_at <= {limit}"), versions.where(f"changed_at <= {limit}"), fields
     )
 
 

@@ -15,11 +15,14 @@ from jsonquay.operators.records import (
     select_fields,
 )
 from jsonquay.operators.screening import check_lines, rejected_files
-from jsonquay.scratch import materialize
+from jsonquay.scratch import materialize, materialize_and_measure
 from jsonquay.session import in_parallel
 from jsonquay.sinks.files import write_parquet
 from jsonquay.sinks.table import Table
 
+# Up to this many 64-bit ids are sent to every executor; more are joined by a shuffle.
+_MOST_BROADCAST_IDS = 2_000_000
+
 
 def quarantine_files(files: DataFrame, quarantine: str) -> None:
     """Write each file that is not one document to ``quarantine``, whole and with the reason."""
@@ -65,7 +68,7 @@ def load_sound_batches(
         .distinct()
     )
     admitted = f"100 * bad <= {max_bad_percent} * (good + bad)"
-    verdicts = materialize(
+    verdicts, counts = materialize_and_measure(
         graded.groupBy("batch_id")
         .agg(*named(good="count_if(is_good)", bad="count_if(is_bad)"))
         .selectExpr(
@@ -74,9 +77,12 @@ def load_sound_batches(
             "bad AS bad_lines",
             f"{admitted} AS admitted",
             f"IF({admitted}, good, 0) AS published_rows",
-        )
+        ),
+        refused="count_if(NOT admitted)",
     )
     refused = verdicts.where("NOT admitted").select("batch_id")
+    if counts["refused"] <= _MOST_BROADCAST_IDS:
+        refused = refused.hint("broadcast")
     published = graded.where("is_good").join(refused, "batch_id", "anti")
     in_parallel(
         lines.sparkSession,

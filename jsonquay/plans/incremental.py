@@ -15,13 +15,8 @@ from jsonquay.operators.records import DOCUMENTS, ID_AND_NAME, Field, Layout, se
 from jsonquay.scratch import observed
 from jsonquay.sinks.exactly_once import Ledger, append_once
 from jsonquay.sinks.table import Table
-from jsonquay.sources.listing import (
-    LISTING_COLUMNS,
-    LISTING_TOTALS,
-    Listing,
-    fetch_documents,
-    list_files,
-)
+from jsonquay.sources.fetching import fetch_documents
+from jsonquay.sources.listing import LISTING_COLUMNS, LISTING_TOTALS, Listing, list_files
 from jsonquay.storage import Folder, without_wildcards
 
 log = logging.getLogger(__name__)

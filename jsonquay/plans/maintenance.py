@@ -6,9 +6,9 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 
-from jsonquay.operators.history import bodies_as_of, current_bodies
+from jsonquay.operators.history import current_rows, rows_as_of
 from jsonquay.operators.profiling import count_copies, count_copies_in_both
-from jsonquay.operators.records import DOCUMENTS, ID_AND_NAME, Field, select_fields
+from jsonquay.operators.records import ID_AND_NAME, Field
 from jsonquay.operators.runs import ENDED_BADLY, SUCCEEDED, files_of_runs, rows_per_run
 from jsonquay.scratch import materialize
 from jsonquay.sinks.partitions import replace_partitions
@@ -82,8 +82,7 @@ def reload_changed_dates(
     dates = sorted(row.dt for row in changed.select("dt").distinct().collect())
     if dates:
         affected = dated.where("dt IN ({})".format(", ".join(f"DATE '{day}'" for day in dates)))
-        bodies = current_bodies(affected, versions, keep=["dt"])
-        replace_partitions(table, select_fields(bodies, DOCUMENTS, fields, ["dt"]), dates)
+        replace_partitions(table, current_rows(affected, versions, fields, ["dt"]), dates)
     else:
         table.refresh()
     return dates
@@ -97,4 +96,4 @@ def rebuild(
     fields: Sequence[Field] = ID_AND_NAME,
 ) -> None:
     """Replace the table's content by a full load of the source as it stood at ``moment``."""
-    table.replace(select_fields(bodies_as_of(files, versions, moment), DOCUMENTS, fields))
+    table.replace(rows_as_of(files, versions, fields, moment))

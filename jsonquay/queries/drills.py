@@ -38,10 +38,8 @@ def retry_failed_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     snapshot, work = Snapshot(spark, sf_dir), Workspace(spark)
     table = work.table_of("records", snapshot.pairs("stored_rows"))
     rows = select_fields(snapshot.files(), DOCUMENTS)
-    failing_task = spark.range(1, numPartitions=1).selectExpr(
-        "string(raise_error('drill: the write was stopped'))", "NULL"
-    )
-    attempts = iter([rows.union(failing_task)])
+    after_first_row = "assert_true(monotonically_increasing_id() = 0, 'drill: the write stopped')"
+    attempts = iter([rows.where(f"{after_first_row} IS NULL")])
     load_with_retries(
         lambda: next(attempts, rows),
         _TableWithOutage(spark, table.database, table.name),

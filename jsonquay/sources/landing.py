@@ -9,8 +9,9 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from jsonquay.functions.paths import is_hidden
-from jsonquay.functions.sql import literal
-from jsonquay.sources.listing import BODY_OF_CONTENT, fetch_documents, list_files
+from jsonquay.functions.sql import literal, utf8_text
+from jsonquay.sources.fetching import TASK_BYTES, fetch_documents, fetch_lines
+from jsonquay.sources.listing import list_files
 from jsonquay.storage import Folder, without_wildcards
 
 # Spark's file source keeps its listing in one process and is slow to open a file. Beyond this
@@ -41,14 +42,21 @@ def read_documents(
         scan = reader.format("binaryFile").load(without_wildcards(source))
     # Spark's readers pass over files of zero bytes.
     empty = wanted.where("size_bytes = 0").selectExpr("file_path", "'' AS body")
-    return _visible(scan, source, BODY_OF_CONTENT).where(where).union(empty)
+    return _visible(scan, source, f"{utf8_text('content')} AS body").where(where).union(empty)
 
 
 def read_lines(spark: SparkSession, source: str) -> DataFrame:
-    """``file_path`` and ``line_text`` of each line. Large files are split between tasks."""
+    """``file_path`` and ``line_text`` of each line.
+
+    Compressed files are unpacked, and large plain ones are split between tasks.
+    """
+    listing = list_files(spark, source)
+    large = listing.entries.where(f"size_bytes > {TASK_BYTES}")
+    if listing.files > _MOST_FILES_FOR_SPARK and large.isEmpty():
+        return fetch_lines(listing)
     reader = spark.read.option("recursiveFileLookup", True)
     scan = reader.text(without_wildcards(source), lineSep="\n")
-    return _visible(scan, source, "try_validate_utf8(value) AS line_text")
+    return _visible(scan, source, f"{utf8_text('value')} AS line_text")
 
 
 def stream_lines(spark: SparkSession, source: str, bytes_per_batch: int | None = None) -> DataFrame:
@@ -57,7 +65,7 @@ def stream_lines(spark: SparkSession, source: str, bytes_per_batch: int | None =
     if bytes_per_batch:
         reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
     scan = reader.text(without_wildcards(source), lineSep="\n")
-    return _visible(scan, source, "try_validate_utf8(value) AS line_text")
+    return _visible(scan, source, f"{utf8_text('value')} AS line_text")
 
 
 def relative_path(spark: SparkSession, source: str) -> str:

@@ -1,4 +1,4 @@
-"""List folder trees and fetch files on the executors, so that no one machine holds the listing."""
+"""List folder trees on the executors, so that no one machine holds the listing."""
 
 import posixpath
 import time
@@ -23,12 +23,6 @@ _ROW_TYPE = pa.struct({"root": pa.string(), "file_path": pa.string(), "size_byte
 _ROWS_PER_BATCH = 10_000
 
 LISTING_TOTALS = {"files": "count(size_bytes)", "size_bytes": "coalesce(sum(size_bytes), 0)"}
-BODY_OF_CONTENT = "try_validate_utf8(CAST(content AS STRING)) AS body"
-
-# Fetching is shared out by size, with a surcharge for opening each file.
-_TASK_BYTES = 128 << 20
-_OPEN_COST_BYTES = 64 << 10
-_BATCH_BYTES = 4 << 20
 
 
 @dataclass(frozen=True)
@@ -67,34 +61,7 @@ def list_files(spark: SparkSession, *roots: str, seconds_per_task: float = 2.0)
         seconds_per_task *= 4
 
 
-def fetch_documents(listing: Listing, decompress: bool = False) -> DataFrame:
-    """``file_path`` and ``body`` of just the listed files, read as bytes inside the tasks."""
-    work = listing.size_bytes + listing.files * _OPEN_COST_BYTES
-    cores = listing.entries.sparkSession.sparkContext.defaultParallelism
-    tasks = max(1, work // _TASK_BYTES, min(cores, work // _BATCH_BYTES))
-    shared = listing.entries.select("root", "file_path").repartition(tasks, "file_path")
-    fetched = shared.mapInArrow(partial(_fetch, decompress), "file_path string, content binary")
-    return fetched.selectExpr("file_path", BODY_OF_CONTENT)
-
-
-def _fetch(decompress: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    open_root = cache(_open_root)
-    compression = "detect" if decompress else None
-    held, held_bytes = [], 0
-    for file in (file for batch in batches for file in batch.to_pylist()):
-        filesystem, folder, _ = open_root(file.pop("root"))
-        path = posixpath.join(folder, file["file_path"])
-        with filesystem.open_input_stream(path, compression=compression) as stream:
-            held.append({**file, "content": stream.read()})
-        held_bytes += len(held[-1]["content"]) + len(path)
-        if held_bytes >= _BATCH_BYTES:
-            yield pa.RecordBatch.from_pylist(held)
-            held, held_bytes = [], 0
-    if held:
-        yield pa.RecordBatch.from_pylist(held)
-
-
-def _open_root(root: str) -> tuple[FileSystem, str, FileInfo | None]:
+def open_root(root: str) -> tuple[FileSystem, str, FileInfo | None]:
     """The file system, the folder that paths start from, and the root itself if it is a file."""
     filesystem, base = task_filesystem(root)
     info = filesystem.get_file_info(base)
@@ -103,12 +70,12 @@ def _open_root(root: str) -> tuple[FileSystem, str, FileInfo | None]:
 
 def _walk(seconds: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     deadline = time.monotonic() + seconds
-    open_root = cache(_open_root)
+    opened = cache(open_root)
     rows = (
         (folder["root"], path, size)
         for batch in batches
         for folder in batch.to_pylist()
-        for path, size in _walk_down(*open_root(folder["root"]), folder["file_path"], deadline)
+        for path, size in _walk_down(*opened(folder["root"]), folder["file_path"], deadline)
     )
     while chunk := list(islice(rows, _ROWS_PER_BATCH)):
         yield pa.RecordBatch.from_struct_array(pa.array(chunk, _ROW_TYPE))

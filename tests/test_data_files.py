@@ -7,6 +7,7 @@ import pytest
 
 from jsonquay.plans import data_files as jobs
 from jsonquay.queries.tables import compact_small_files, parquet_codecs
+from jsonquay.session import run_tasks
 from jsonquay.sinks.files import write_parquet
 from jsonquay.sinks.partitions import unused_folders
 from jsonquay.sources.footers import describe_data_files
@@ -108,6 +109,24 @@ def test_only_drifted_files_are_rewritten_and_their_originals_are_kept(spark, wo
     assert data_files(work.path("t")) == repaired
 
 
+def test_tasks_that_write_files_are_safe_to_repeat(spark, work, monkeypatch):
+    def run_twice(frame, task):
+        run_tasks(frame, task)
+        run_tasks(frame, task)
+
+    monkeypatch.setattr(jobs, "run_tasks", run_twice)
+    table = work.empty_table("t")
+    write_parquet(spark.range(20, numPartitions=4).selectExpr("id", "'x' AS name"), work.path("t"))
+    originals = data_files(work.path("t"))
+
+    jobs.rewrite_drifted(table)
+    jobs.compact(table)
+
+    assert bag(table.read()) == bag(numbered(spark, 20, 1))
+    (backup,) = local(work.path("t/_originals")).iterdir()
+    assert data_files(backup) == originals
+
+
 def test_each_folder_really_uses_its_codec(spark, work):
     jobs.compare_codecs(numbered(spark, 100, 1), work.path("c"))
     used = [codecs_in(work.path(f"c/{codec}")) for codec in ("snappy", "gzip", "none")]

@@ -96,10 +96,15 @@ def test_a_table_that_lies_elsewhere_than_the_target_is_refused(spark, work, tmp
     assert bag(table.read()) == bag([("0", "rewritten"), *LOADED])
 
 
+@pytest.mark.usefixtures("either_reader")
 def test_bad_lines_are_counted_and_never_stop_the_load(spark, work, tmp_path):
-    bodies = {"a": '{"id": 1}\r\n\n[{"id": 2}]\n{"id"\n{}', "b/c.gz": gzip.compress(b'{"id": 3}')}
+    bodies = {
+        "a": '\ufeff{"id": 1}\r\n\n[{"id": 2}]\n{"id"\n\ufeff{}\n{}',
+        "b/c.gz": gzip.compress(b'{"id": "caf\xe9"}\n{"id": 3}\n'),
+        "empty": "",
+    }
     report = load_lines(spark, write_tree(tmp_path, bodies), work.path("t"), work.database, "t")
-    assert (report.source_rows, report.rejected) == (3, 3)
+    assert (report.source_rows, report.rejected) == (3, 5)
     assert bag(work.table("t").read()) == bag([("1", None), (None, None), ("3", None)])
 
 

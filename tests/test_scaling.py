@@ -1,12 +1,17 @@
 """What the physical plans must look like for the jobs to hold up on large, skewed input."""
 
+import re
+from itertools import pairwise
 from types import SimpleNamespace
 
 import pytest
 
+from jsonquay.operators.history import current_rows
 from jsonquay.operators.members import first_of_each_shape
+from jsonquay.operators.records import ID_AND_NAME
 from jsonquay.queries import audits, scans
 from jsonquay.scratch import materialize, scratch_location
+from jsonquay.sources.snapshot import Snapshot
 from tests.helpers import QUERIES, local, plan_of
 
 
@@ -78,6 +83,13 @@ def test_a_filter_on_a_field_does_not_parse_again(spark, sample_dir):
     assert "ReadSchema: struct<line_text:string>" in filtered
 
 
+def test_applying_file_versions_shuffles_no_body(cluster_like, sample_dir):
+    snapshot = Snapshot(cluster_like, sample_dir)
+    rows = current_rows(snapshot.files(), snapshot.table("file_versions"), ID_AND_NAME)
+    steps = re.findall("Generate|Exchange|FileScan", plan_of(rows))
+    assert [below for step, below in pairwise(steps) if step == "Generate"] == ["FileScan"] * 2
+
+
 def test_comparing_the_tables_takes_one_shuffle_of_partial_counts(spark, sample_dir):
     plan = plan_of(audits.reconcile_tables(spark, sample_dir))
     assert plan.count("Exchange") == 1 and "partial_count" in plan and "Join" not in plan

@@ -3,6 +3,7 @@
 import os
 from datetime import datetime
 
+from jsonquay.queries import drills
 from jsonquay.session import local_frame
 from jsonquay.sinks.files import write_parquet
 from jsonquay.sources.landing import stream_lines
@@ -76,3 +77,16 @@ def test_a_running_stream_fills_both_tables_and_counts_rejected_lines(spark, wor
         query.stop()
     assert [table.read().count() for table in tables] == [2, 2]
     assert loads.rejected_lines(spark, checkpoint) == 2
+
+
+def test_the_drills_really_fail_before_they_recover(spark, awkward_dir, caplog):
+    drills.retry_failed_load(spark, awkward_dir)
+    drills.stream_to_both_tables(spark, awkward_dir)
+    first, second, third = (
+        record.getMessage()
+        for record in caplog.records
+        if record.name.startswith("jsonquay") and record.levelname == "WARNING"
+    )
+    assert "attempt 1" in first and "the write stopped" in first
+    assert "attempt 2" in second and "RefreshError" in second
+    assert "one table ahead" in third
