@@ -23,10 +23,13 @@ MARK = f"<{secrets.token_hex(8)}>"
 
 WHOLE_RECORD = "VARIANT"
 
+# Spark's own limit of 1,000 lets through values that overflow the stack when they are printed.
+MAX_DEPTH = 640
+
 _STRICT = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',"
     " 'maxNumLen', '2147483647', 'maxStringLen', '2147483647',"
-    " 'columnNameOfCorruptRecord', 'fault')"
+    f" 'maxNestingDepth', '{MAX_DEPTH}', 'columnNameOfCorruptRecord', 'fault')"
 )
 
 # The quantifiers are possessive: they keep Java's matcher linear and off the call stack.

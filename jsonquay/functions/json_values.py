@@ -38,15 +38,34 @@ def elements(value: str) -> str:
     return f"try_cast({value} AS ARRAY<VARIANT>)"
 
 
-def json_type(value: str) -> str:
-    """One of :data:`VALUE_TYPES`, ``null`` or ``absent``."""
+def json_type(value: str, protected: bool = True) -> str:
+    """One of :data:`VALUE_TYPES`, ``null`` or ``absent``.
+
+    If wide numbers were not ``protected``, no string has to be checked for being one.
+    """
+    # The first letters of the names that Spark gives to the types of variants other than strings.
     words = (
         "map('', 'absent', 'VOI', 'null', 'BOO', 'boolean', 'ARR', 'array', 'OBJ', 'object',"
         " 'BIG', 'number', 'DEC', 'number', 'DOU', 'number')"
     )
-    string = f"IF(startswith(CAST({value} AS STRING), '{MARK}'), 'number', 'string')"
-    code = f"ifnull(substr(schema_of_variant({value}), 1, 3), '')"
-    return f"ifnull(try_element_at({words}, {code}), {string})"
+    code = f"coalesce(substr(schema_of_variant({value}), 1, 3), '')"
+    is_wide = f"{protected} AND startswith(CAST({value} AS STRING), '{MARK}')"
+    return f"coalesce(try_element_at({words}, {code}), IF({is_wide}, 'number', 'string'))"
+
+
+def merged_type(record: str, text_bytes: str) -> str:
+    """An aggregate: the type that holds all the records, each from a text of ``text_bytes``.
+
+    Spark cannot pass on a type that is hundreds of levels deep, so a record whose type is long
+    enough to be one adds only its top level.
+    """
+    huge = f"{text_bytes} > 1500 AND octet_length(schema_of_variant({record})) > 3500"
+    emptied = (
+        f"CASE {json_type('value', protected=False)} WHEN 'object' THEN parse_json('{{}}')"
+        " WHEN 'array' THEN parse_json('[]') ELSE value END"
+    )
+    top = f"to_variant_object(transform_values({members(record)}, (key, value) -> {emptied}))"
+    return f"schema_of_variant_agg(IF({huge}, {top}, {record}))"
 
 
 def type_bit(type_word: str) -> str:

@@ -17,7 +17,7 @@ def member_types(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         *keep, f"explode_outer({members('record')}) AS (member_name, member_value)"
     )
     return listed.selectExpr(
-        "* EXCEPT (member_value)", f"{json_type('member_value')} AS json_type"
+        "* EXCEPT (member_value)", f"{json_type('member_value', protected=False)} AS json_type"
     )
 
 
@@ -71,7 +71,8 @@ def first_of_each_shape(lines: DataFrame, picks: int = 3) -> DataFrame:
 
     Only a digest of the shape is shuffled. The few chosen lines fetch their text afterwards.
     """
-    shape = f"transform_values({members('record')}, (key, value) -> {json_type('value')})"
+    type_of_member = f"(key, value) -> {json_type('value', protected=False)}"
+    shape = f"transform_values({members('record')}, {type_of_member})"
     shapes = parse_records(lines, LINES, whole=True).selectExpr(
         "batch_id", "line_no", "landed_at", f"unhex(sha2(to_json({shape}), 256)) AS shape"
     )

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from jsonquay.functions.json_values import merged_type
 from jsonquay.operators.records import (
     DOCUMENTS,
     ID_AND_NAME,
@@ -111,9 +112,10 @@ def append_records(
     ``describe`` also merges the schema of all source records. With ``rejects``, the
     ``file_path`` of each rejected text is written there.
     """
-    records = parse_records(texts, layout, fields, whole=describe, keep_rejected=True)
+    sized = texts.selectExpr("*", f"octet_length({layout.text_column}) AS text_bytes")
+    records = parse_records(sized, layout, fields, whole=describe, keep_rejected=True)
     if describe:
-        records, described = observed(records, schema="schema_of_variant_agg(record)")
+        records, described = observed(records, schema=merged_type("record", "text_bytes"))
     names = ["IF(record IS NULL, file_path, NULL) AS file_path"] if rejects else []
     outcomes = records.selectExpr("record IS NOT NULL AS is_record", "fields", *names)
 

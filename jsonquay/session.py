@@ -42,13 +42,21 @@ def defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]
             spark.conf.unset(key)
 
 
+def parallelism(spark: SparkSession) -> int:
+    """How many tasks keep every core busy. A cluster may not have all its executors yet."""
+    cores = spark.sparkContext.defaultParallelism
+    if spark.sparkContext.master.startswith("local"):
+        return cores
+    return max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def many_small_files(spark: SparkSession) -> AbstractContextManager[None]:
     """Settings for reading a landing folder.
 
     Spark's own would start a task, and write an output file, for every 32 tiny input files, and
     start a listing task for every single path.
     """
-    listing_tasks = 2 * spark.sparkContext.defaultParallelism
+    listing_tasks = 2 * parallelism(spark)
     return defaults(
         spark,
         {
@@ -67,7 +75,7 @@ def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
 
 def shared_out(frame: DataFrame, key: str) -> DataFrame:
     """Partition by ``key`` over all cores, for rows whose size says nothing about their work."""
-    return frame.repartition(frame.sparkSession.sparkContext.defaultParallelism, key)
+    return frame.repartition(parallelism(frame.sparkSession), key)
 
 
 def run_tasks(frame: DataFrame, task: Callable[[Iterator[pa.RecordBatch]], None]) -> None:

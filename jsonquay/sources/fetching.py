@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from jsonquay.functions.sql import utf8_text
+from jsonquay.session import parallelism
 from jsonquay.sources.listing import Listing, open_root
 
 # Files are shared out by size, with a surcharge for opening each.
@@ -37,7 +38,7 @@ def fetch_lines(listing: Listing) -> DataFrame:
 
 def _fetch(listing: Listing, split: _Splitter, compression: str | None) -> DataFrame:
     work = listing.size_bytes + listing.files * _OPEN_COST_BYTES
-    cores = listing.entries.sparkSession.sparkContext.defaultParallelism
+    cores = parallelism(listing.entries.sparkSession)
     tasks = max(1, work // TASK_BYTES, min(cores, work // _BATCH_BYTES))
     shared = listing.entries.select("root", "file_path").repartition(tasks, "file_path")
     return shared.mapInArrow(partial(_read, split, compression), "file_path string, content binary")

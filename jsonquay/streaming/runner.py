@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from jsonquay.session import defaults
+from jsonquay.session import defaults, parallelism
 
 # State that never expires has to live on disk, and be saved as changes rather than whole.
 LARGE_STATE = {
@@ -33,6 +33,6 @@ def start(
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(write_batch).outputMode(output_mode).trigger(**trigger)
     # A stream keeps the settings that it first had, and saves each partition's state every time.
-    settings = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    settings = {"spark.sql.shuffle.partitions": str(parallelism(spark))}
     with defaults(spark, settings | LARGE_STATE if large_state else settings):
         return writer.start(checkpointLocation=checkpoint)

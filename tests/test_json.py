@@ -7,10 +7,12 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from jsonquay.functions.json_text import MAX_DEPTH
 from jsonquay.operators.nested_schema import type_census
 from jsonquay.operators.records import DOCUMENTS, LINES, MIXED, Field, select_fields
 from jsonquay.operators.recovery import salvage_truncated
 from jsonquay.operators.reshape import to_json_lines
+from jsonquay.operators.screening import rejected_files
 from jsonquay.session import local_frame
 from tests import awkward, model
 from tests.helpers import bag, lines_frame
@@ -138,10 +140,17 @@ def test_an_unknown_field_type_is_refused():
 
 
 def test_very_deep_and_very_long_records_are_read_whole(spark):
-    deep = '{"a":' * 900 + "1.5" + "}" * 900
+    deep = '{"a":' * 600 + "1.5" + "}" * 600
     long = '\\"x' * 1_000_000
     lines = lines_frame(spark, [f'{{"id": {deep}}}', f'{{"name": "{long}", "id": {"1" * 5000}}}'])
     lines = lines.repartition(2)
     expected = [(deep, None), ("1" * 5000, '"x' * 1_000_000)]
     assert bag(select_fields(lines, LINES)) == bag(expected)
-    assert type_census(lines).count() == 903
+    assert type_census(lines).count() == 603
+
+
+@pytest.mark.parametrize("depth", [MAX_DEPTH, 990, 100_000])
+def test_a_record_that_could_overflow_the_stack_is_rejected(spark, depth):
+    files = files_frame(spark, ['{"id":' * depth + "1" + "}" * depth])
+    assert to_json_lines(files, DOCUMENTS).count() == 0
+    assert rejected_files(files).first().reason == "malformed"

@@ -108,6 +108,14 @@ def test_bad_lines_are_counted_and_never_stop_the_load(spark, work, tmp_path):
     assert bag(work.table("t").read()) == bag([("1", None), (None, None), ("3", None)])
 
 
+def test_a_very_deep_record_is_loaded_and_described_by_its_top_level(spark, work):
+    deep = '{"id": 1, "trace": ' + '{"via":' * 600 + "1" + "}" * 601
+    lines = lines_frame(spark, [deep, '{"site": {"code": "a"}}']).repartition(2)
+    report = append_records(lines, LINES, work.empty_table("t"), describe=True)
+    assert report.selected_rows == 2
+    assert report.source_schema == "OBJECT<id: BIGINT, site: OBJECT<code: STRING>, trace: OBJECT<>>"
+
+
 def test_a_load_leaves_the_tuning_of_the_session_as_it_was(spark, work, tmp_path):
     load_documents(spark, write_tree(tmp_path, TREE), work.path("t"), work.database, "t")
     assert spark.conf.get("spark.sql.files.openCostInBytes", None) is None
