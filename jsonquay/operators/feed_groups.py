@@ -61,30 +61,26 @@ def _similar(schemas: DataFrame, percent: int) -> DataFrame:
     that name's bucket. There, each is first compared with the bucket's smallest schema. Those
     that match it are thereby connected, and only the others are compared any further.
     """
-
-    def alike(first: str, second: str) -> str:
-        shared = f"array_size(array_intersect({first}, {second}))"
-        return f"100 * {shared} >= {percent} * array_size(array_union({first}, {second}))"
-
     rarest = f"slice(names, 1, int(array_size(names) * {100 - percent} DIV 100) + 1)"
-    buckets = schemas.selectExpr("node", "names", f"explode({rarest}) AS bucket")
-    pivots = buckets.groupBy("bucket").agg(
-        *named(pivot="min(struct(array_size(names) AS width, node, names))")
-    )
-    entries = materialize(
-        buckets.join(pivots, "bucket").selectExpr(
-            "bucket",
-            "node",
-            "names",
-            "pivot.node AS pivot_node",
-            f"{alike('names', 'pivot.names')} AS settled",
-        )
+    buckets = schemas.selectExpr(
+        "node AS a", "array_size(names) AS width", f"explode({rarest}) AS bucket"
     )
-    others = entries.selectExpr("bucket", "node AS other_node", "names AS other_names")
-    compared = entries.where("NOT settled").join(others, "bucket")
+    pivots = buckets.groupBy("bucket").agg(*named(b="min(struct(width, a)).a"))
+    with_pivot = buckets.join(pivots, "bucket").where("a != b")
+    settled = materialize(_linked(with_pivot, schemas, percent))
+    unsettled = with_pivot.join(settled, ["a", "b"], "anti").drop("b")
+    candidates = unsettled.join(buckets.selectExpr("bucket", "a AS b"), "bucket").where("a != b")
+    return settled.union(_linked(candidates, schemas, percent))
+
+
+def _linked(candidates: DataFrame, schemas: DataFrame, percent: int) -> DataFrame:
+    """The different pairs of schemas ``a`` and ``b`` that share enough of their names."""
+    shared = "array_size(array_intersect(a_names, b_names))"
     return (
-        entries.where("settled")
-        .selectExpr("node AS a", "pivot_node AS b")
-        .union(compared.where(alike("names", "other_names")).select("node", "other_node"))
+        candidates.select("a", "b")
         .distinct()
+        .join(schemas.selectExpr("node AS a", "names AS a_names"), "a")
+        .join(schemas.selectExpr("node AS b", "names AS b_names"), "b")
+        .where(f"100 * {shared} >= {percent} * array_size(array_union(a_names, b_names))")
+        .select("a", "b")
     )

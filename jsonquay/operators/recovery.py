@@ -36,8 +36,9 @@ def unwrap_encoded(lines: DataFrame, fields: Sequence[Field] = ID_AND_NAME) -> D
         decoded,
         "IF(content IS NULL, state, named_struct('text', content, 'layers', state.layers + 1))",
     )
-    # Each layer lengthens every quote inside it, so n layers take over n * n characters.
-    steps = "sequence(1, int(sqrt(length(line_text))))"
+    # Each layer lengthens the quotes inside it, so n layers put n * n / 2 characters before the {.
+    lead_in = "coalesce(nullif(instr(line_text, '{'), 0), length(line_text))"
+    steps = f"sequence(1, int(sqrt(2L * {lead_in})))"
     start = "named_struct('text', line_text, 'layers', 0)"
     unwrapped = lines.where(opens_with("line_text", quote)).selectExpr(
         "batch_id",
