@@ -7,7 +7,7 @@ type asked for gives NULL, never an error.
 import re
 
 from jsonquay.functions.json_text import MARK
-from jsonquay.functions.sql import let, literal, matches
+from jsonquay.functions.sql import let, literal, matches, substitute
 
 # The types that a non-null value can have, in alphabetical order.
 VALUE_TYPES = ("array", "boolean", "number", "object", "string")
@@ -16,6 +16,10 @@ _UTC_TIME = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d{1,6})?Z\z"
 _QUOTED_INTEGER = r"\A-?\d++\z"
 _QUOTED_DECIMAL = r"\A-?\d++(?:\.\d++)?\z"
 
+# Spark sorts names as UTF-16, in which U+E000 to U+FFFF come after all higher code points. With
+# U+D7FF put in front of them, and of itself, they sort in their right place.
+_SORTED_TOO_LATE = r"[\x{D7FF}\x{E000}-\x{FFFF}]"
+
 
 def member(value: str, *path: str) -> str:
     """The member reached by following ``path``. Names match exactly and may hold any character."""
@@ -84,7 +88,22 @@ def type_list(bits: str) -> str:
 
 def as_text(value: str) -> str:
     """Strings decoded, numbers exact without trailing fraction zeros, the rest as compact JSON."""
-    return _release_wide_numbers(f"CAST({value} AS STRING)")
+    text = f"CAST({value} AS STRING)"
+    lowered = substitute(text, _SORTED_TOO_LATE, "\ud7ff$0")
+    in_order = substitute(f"CAST(try_parse_json({lowered}) AS STRING)", "\ud7ff(.)", "$1")
+    needs_sorting = f"{may_be_out_of_order(text)} AND schema_of_variant({value}) != 'STRING'"
+    return _release_wide_numbers(f"IF({needs_sorting}, {in_order}, {text})")
+
+
+def may_be_out_of_order(text: str) -> str:
+    """Whether Spark may have printed members in another order than by code point."""
+    return f"contains({text}, '{{') AND {matches(text, _SORTED_TOO_LATE)}"
+
+
+def may_be_rounded(text: str) -> str:
+    """Whether Spark may have printed a double, which has a fraction or is an infinity."""
+    has_fraction = f"contains({text}, '.') AND " + matches(text, r"\d\.\d")
+    return f"({has_fraction} OR contains({text}, 'Infinity'))"
 
 
 def as_json(value: str) -> str:
@@ -104,12 +123,12 @@ def as_boolean(value: str) -> str:
 
 def as_double(value: str) -> str:
     """A JSON number as the nearest double."""
-    return f"IF({json_type(value)} = 'number', try_cast({as_text(value)} AS DOUBLE), NULL)"
+    return f"IF({json_type(value)} = 'number', try_cast({_scalar_text(value)} AS DOUBLE), NULL)"
 
 
 def as_long(value: str) -> str:
     """A JSON number whose value is whole and fits 64 bits. Nothing is rounded."""
-    text = as_text(value)
+    text = _scalar_text(value)
     return (
         f"CASE WHEN {json_type(value)} != 'number' THEN NULL"
         f" WHEN {matches(text, '[eE]')} THEN {let('number', text, _whole_with_exponent('number'))}"
@@ -131,12 +150,16 @@ def coerce_long(value: str) -> str:
 
 def coerce_double(value: str) -> str:
     """A JSON number or a string of decimal digits, if it fits a finite double."""
-    text = as_text(value)
+    text = _scalar_text(value)
     numeric = f"{json_type(value)} = 'number' OR {matches(text, _QUOTED_DECIMAL)}"
     number = f"try_cast({text} AS DOUBLE)"
     return f"IF(({numeric}) AND abs({number}) < double('Infinity'), {number}, NULL)"
 
 
+def _scalar_text(value: str) -> str:
+    return _release_wide_numbers(f"CAST({value} AS STRING)")
+
+
 def _release_wide_numbers(text: str) -> str:
     for wrapping in (f'"{MARK}', f'{MARK}"', MARK):
         text = f"replace({text}, '{wrapping}', '')"

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 
 from jsonquay.functions import json_text, json_values
 from jsonquay.functions.json_text import MARK, WHOLE_RECORD, protect_wide_numbers, some_members
-from jsonquay.functions.json_values import member
-from jsonquay.functions.sql import identifier, let, literal, matches
+from jsonquay.functions.json_values import may_be_out_of_order, may_be_rounded, member
+from jsonquay.functions.sql import identifier, let, literal
 from jsonquay.session import allow_repeated_members
 
 # The column types that a field can have, with the conversion from a JSON value to each.
@@ -133,7 +133,7 @@ class _Reading:
         awkward = len(set(map(str.lower, names))) < len(names) or "${" in "".join(names)
         return WHOLE_RECORD if self.whole or awkward else some_members(names or [MARK])
 
-    def row(self, entry: str, entry_type: str) -> str:
+    def row(self, entry: str, entry_type: str, quick: bool) -> str:
         """The struct of ``record`` and ``fields`` for a record that was parsed as that type."""
         values, typed = {}, {}
         for field in self.fields:
@@ -142,12 +142,15 @@ class _Reading:
                 values[field.name] = member(entry, first, *rest)
             else:
                 values[field.name] = member(f"{entry}.{identifier(first)}", *rest)
-            typed[field.name] = field.convert(values[field.name])
+            if quick and field.type == "string":
+                typed[field.name] = f"string({values[field.name]})"
+            else:
+                typed[field.name] = field.convert(values[field.name])
         record = entry if self.whole else _struct(values)
         return _struct({"record": record, "fields": _struct(typed)})
 
     def doubt(self, row: str) -> str | None:
-        """Whether a field of the row may have lost digits, or None if none can."""
+        """Whether a field of the row may be inexact after the quick parse; None if none can."""
         spellings = []
         for field in self.fields:
             name = identifier(field.name)
@@ -159,10 +162,8 @@ class _Reading:
                 spellings.append(f"string({row}.record.{name})")
         if not spellings:
             return None
-        # A rounded number prints as a double does: with a fraction, or as an infinity.
         spelled = f"concat_ws(' ', {', '.join(spellings)})"
-        has_fraction = f"contains({spelled}, '.') AND " + matches(spelled, r"\d\.\d")
-        return f"{has_fraction} OR contains({spelled}, 'Infinity')"
+        return f"{may_be_rounded(spelled)} OR {may_be_out_of_order(spelled)}"
 
 
 def _line_rows(lines: DataFrame, reading: _Reading, all_exact: bool) -> tuple[DataFrame, str]:
@@ -174,24 +175,26 @@ def _line_rows(lines: DataFrame, reading: _Reading, all_exact: bool) -> tuple[Da
     steps = [
         f"{protected if all_exact else LINES.text_column} AS json_source",
         f"get({LINES.parse('json_source', reading.record_type)}, 0) AS quick_entry",
-        f"{reading.row('quick_entry', reading.record_type)} AS quick_row",
+        f"{reading.row('quick_entry', reading.record_type, quick=not all_exact)} AS quick_row",
     ]
     row = "quick_row"
     if not all_exact and (doubt := reading.doubt(row)):
         steps.append(f"IF({doubt}, try_parse_json({protected}), NULL) AS exact_entry")
-        row = f"IF(exact_entry IS NULL, quick_row, {reading.row('exact_entry', WHOLE_RECORD)})"
+        exact_row = reading.row("exact_entry", WHOLE_RECORD, quick=False)
+        row = f"IF(exact_entry IS NULL, quick_row, {exact_row})"
     return lines.selectExpr("*", *steps), f"IF(quick_entry IS NULL, NULL, array({row}))"
 
 
 def _document_rows(layout: Layout, reading: _Reading, all_exact: bool) -> str:
     """The rows of a text with any number of records, parsed again if one of them is in doubt."""
 
-    def rows_of(text: str) -> str:
+    def rows_of(text: str, quick: bool) -> str:
         entries = layout.parse(text, reading.record_type)
-        return f"transform({entries}, entry -> {reading.row('entry', reading.record_type)})"
+        return f"transform({entries}, entry -> {reading.row('entry', reading.record_type, quick)})"
 
-    quick = rows_of(layout.text_column)
-    exact = let("protected", protect_wide_numbers(layout.text_column), rows_of("protected"))
+    body = layout.text_column
+    quick = rows_of(body, quick=True)
+    exact = let("protected", protect_wide_numbers(body), rows_of("protected", quick=False))
     if all_exact:
         return exact
     if doubt := reading.doubt("found"):

@@ -17,6 +17,7 @@ VALUES = [
     *('[1e5, "1e5", ' + "3" * 40 + "]", '"caf\\u00e9"', '"café"', '"cafe\\u0301"', '"A.1"'),
     *('"\\ud83d\\ude00"', '"😀"', '"a\\/b"', '"}{ ]["', '"\\u0000"', '"' + "long " * 3000 + '"'),
     *('"\u2028\x7f"', '["x", 1, null, [2.0], {"k": true}]', '"9223372036854775808"'),
+    *('{"😀": 1, "\\uff5a": [{"😀": 2, "\\ue000": 3}], "\\ud7ff": 4, "z": 5}', '"{\\"ｚ\\": 1}"'),
 ]
 
 TIMES = [
