@@ -30,15 +30,16 @@ def observed(frame: DataFrame, /, **aggregates: str) -> tuple[DataFrame, Observa
     return frame.observe(observation, *named(**aggregates)), observation
 
 
-def materialize(frame: DataFrame) -> DataFrame:
+def materialize(frame: DataFrame, rows_per_file: int = 0) -> DataFrame:
     """Compute the frame once into a scratch table and return a scan of it.
 
     This cuts the lineage. It also shows Spark the true size, so that it broadcasts the result
     only if that is safe, and otherwise has a plain shuffle whose skewed partitions it can split.
+    ``rows_per_file`` keeps very large rows from being read thousands at a time.
     """
     spark = frame.sparkSession
     location = scratch_location(spark)
-    frame.write.parquet(location)
+    frame.write.option("maxRecordsPerFile", rows_per_file).parquet(location)
     return spark.read.schema(frame.schema).parquet(without_wildcards(location))
 
 
