@@ -5,8 +5,9 @@ from contextlib import AbstractContextManager
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from jsonquay.llm.arrays import portions
 from jsonquay.session import defaults
@@ -14,6 +15,7 @@ from jsonquay.session import defaults
 # So much text is worked on at once. Its arrays then stay in the processor's cache.
 _PORTION_BYTES = 1 << 19
 _ROW_BYTES = 64
+_BATCH_BYTES = 4 << 20
 
 
 def as_text(text: Column | str) -> Column:
@@ -26,17 +28,20 @@ def document_key(*more: Column) -> Column:
     return F.struct("doc_id", F.xxhash64(as_text("text"), *more).alias("content"))
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Bound the bytes that Spark hands Python at once, unless the user has chosen a bound.
+
+    Spark offers this only as a session setting and reads it when a query runs, so it stays set.
+    """
+    if spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch", None) is None:
+        spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(_BATCH_BYTES))
+
+
 def over_texts(
     function: Callable[..., pa.Array], returns: str, text: Column | str, *more: Column
 ) -> Column:
-    """The column that ``function`` computes from Arrow arrays of whole texts, a few at a time.
-
-    Spark hands Python 10,000 rows at once, however long. Unless the user has chosen a limit,
-    this sets ``spark.sql.execution.arrow.maxBytesPerBatch`` for the session.
-    """
-    settings = SparkSession.active().conf
-    if settings.get("spark.sql.execution.arrow.maxBytesPerBatch", None) is None:
-        settings.set("spark.sql.execution.arrow.maxBytesPerBatch", "4m")
+    """The column that ``function`` computes from Arrow arrays of whole texts, a few at a time."""
+    limit_batches(SparkSession.active())
 
     def in_portions(*columns: pa.Array) -> pa.Array:
         parts = text_portions(columns[0])
@@ -50,6 +55,26 @@ def text_portions(texts: pa.Array) -> Iterator[slice]:
     return portions(pc.binary_length(texts).to_numpy() + _ROW_BYTES, _PORTION_BYTES)
 
 
+def over_rows(
+    frame: DataFrame, function: Callable[[Iterator[dict]], Iterator[dict]], returns: pa.Schema
+) -> DataFrame:
+    """The rows that ``function`` makes of each partition's rows, for work such as file access."""
+    limit_batches(frame.sparkSession)
+    large = [field.name for field in returns if field.type == pa.binary()]
+
+    def in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows, size = [], 0
+        for row in function(row for batch in batches for row in batch.to_pylist()):
+            rows.append(row)
+            size += _ROW_BYTES * len(row) + sum(len(row[name] or b"") for name in large)
+            if size >= _BATCH_BYTES:
+                yield pa.RecordBatch.from_pylist(rows, returns)
+                rows, size = [], 0
+        yield pa.RecordBatch.from_pylist(rows, returns)
+
+    return frame.mapInArrow(in_batches, from_arrow_schema(returns))
+
+
 def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     """Inside the block, Spark frees the shuffle files of each action as soon as it ends."""
     return defaults(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
