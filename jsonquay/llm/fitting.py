@@ -45,18 +45,16 @@ def fit_logistic(features: np.ndarray, labels: np.ndarray, penalty: float) -> np
     return minimize(objective, features.shape[1])
 
 
-def fit_svm(features: np.ndarray, labels: np.ndarray, cost: float) -> tuple[np.ndarray, float]:
-    """The weights and the bias of a linear support vector machine with squared hinge loss."""
+def fit_svm(features: np.ndarray, labels: np.ndarray, cost: float, bias: float) -> np.ndarray:
+    """The weights of a linear support vector machine with squared hinge loss and a given bias."""
     signs = np.where(labels, 1.0, -1.0)
 
-    def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
-        margins = features @ point[1:].astype(features.dtype) + point[0]
-        short = np.maximum(1 - signs * margins, 0)
+    def objective(weights: np.ndarray) -> tuple[float, np.ndarray]:
+        short = np.maximum(1 - signs * (features @ weights.astype(features.dtype) + bias), 0)
         pull = (2 * cost * signs * short).astype(features.dtype)
-        return point @ point / 2 + cost * short @ short, point - np.r_[pull.sum(), pull @ features]
+        return weights @ weights / 2 + cost * short @ short, weights - pull @ features
 
-    point = minimize(objective, features.shape[1] + 1, steps=300)
-    return point[1:], float(point[0])
+    return minimize(objective, features.shape[1], steps=300)
 
 
 def _over_curvature(gradient: np.ndarray, history: deque) -> np.ndarray:
