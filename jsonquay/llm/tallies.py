@@ -29,6 +29,10 @@ _DOCUMENT_TOKENS = 8
 # A reader holds all rows of a small file at once.
 _CHUNKS_PER_FILE = 8
 
+# Nearly all counts fit a byte. The greatest value of a width says that the next one has the count.
+_WIDTHS = {"small": np.uint8, "medium": np.uint16, "large": np.int64}
+_COUNTS = ", ".join(f"{name} binary" for name in _WIDTHS)
+
 
 @dataclass(frozen=True)
 class Chunk:
@@ -63,7 +67,7 @@ class PackedCorpus:
 
     def tally(self, keys_of: Callable[[Chunk], np.ndarray], where: str | None = None) -> Tally:
         """Count a well-mixed key per token, in the documents whose column ``where`` is true."""
-        key_ranges, kind = self.size // self.chunk_tokens + 1, np.min_scalar_type(self.size)
+        key_ranges = self.size // self.chunk_tokens + 1
 
         def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for row in (batch.slice(place, 1) for batch in batches for place in range(len(batch))):
@@ -77,29 +81,29 @@ class PackedCorpus:
                         "chunk": np.full(len(cuts) - 1, row["chunk"][0].as_py()),
                         "key_range": key_range[cuts[:-1]],
                         "keys": _cut(keys, cuts),
-                        "counts": _cut(np.bincount(counted, None, len(keys)).astype(kind), cuts),
+                        **_cut_counts(np.bincount(counted, minlength=len(keys)), cuts),
                     }
                 )
 
         def answer(asked: pa.Table) -> pa.Table:
             keys, codes = factorize(_values(asked["keys"], np.uint64))
-            totals = np.bincount(codes, _values(asked["counts"], kind), len(keys)).astype(kind)
+            totals = np.bincount(codes, _counts_in(asked), len(keys)).astype(np.int64)
             cuts = offsets(pc.binary_length(asked["keys"]).to_numpy() // 8)
             first = np.arange(len(asked)) == 0
             return pa.table(
                 {
                     "chunk": asked["chunk"],
                     "key_range": asked["key_range"],
-                    "totals": _cut(totals[codes], cuts),
+                    **_cut_counts(totals[codes], cuts),
                     "seen": first * np.count_nonzero(totals),
                     "n": first * int(totals.sum()),
                 }
             )
 
         answers, measured = materialize_and_measure(
-            self.chunks.mapInArrow(ask, "chunk long, key_range long, keys binary, counts binary")
+            self.chunks.mapInArrow(ask, f"chunk long, key_range long, keys binary, {_COUNTS}")
             .groupBy("key_range")
-            .applyInArrow(answer, "chunk long, key_range long, totals binary, seen long, n long"),
+            .applyInArrow(answer, f"chunk long, key_range long, {_COUNTS}, seen long, n long"),
             seen="coalesce(sum(seen), 0)",
             n="coalesce(sum(n), 0)",
         )
@@ -112,14 +116,14 @@ class PackedCorpus:
         returns: str,
     ) -> DataFrame:
         """What ``function`` makes of each chunk and, for each tally, the total at every token."""
-        keys_of, kind = [tally.keys_of for tally in tallies], np.min_scalar_type(self.size)
+        keys_of = [tally.keys_of for tally in tallies]
 
         def resolve(row: pa.Table, answers: pa.Table) -> pa.Table:
             chunk, totals = _unpack(row), []
             for number, keys in enumerate(keys_of):
                 own = answers.filter(pc.equal(answers["tally"], number)).sort_by("key_range")
-                totals.append(_values(own["totals"], kind)[factorize(keys(chunk))[1]])
-            return function(chunk, [total.astype(np.int64) for total in totals])
+                totals.append(_counts_in(own)[factorize(keys(chunk))[1]])
+            return function(chunk, totals)
 
         answers = reduce(
             DataFrame.union,
@@ -179,6 +183,24 @@ def _values(column: pa.Array | pa.ChunkedArray, kind: np.dtype) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), kind)
 
 
+def _cut_counts(counts: np.ndarray, cuts: np.ndarray) -> dict[str, pa.Array]:
+    columns = {}
+    for name, kind in _WIDTHS.items():
+        greatest = np.iinfo(kind).max
+        columns[name] = _cut(np.minimum(counts, greatest).astype(kind), cuts)
+        wider = np.flatnonzero(counts >= greatest)
+        counts, cuts = counts[wider], np.searchsorted(wider, cuts)
+    return columns
+
+
+def _counts_in(rows: pa.Table) -> np.ndarray:
+    counts = np.zeros(0, np.int64)
+    for name, kind in reversed(_WIDTHS.items()):
+        wider, counts = counts, _values(rows[name], kind).astype(np.int64)
+        counts[counts == np.iinfo(kind).max] = wider
+    return counts
+
+
 def _packed(parts: list[Chunk], number: int) -> pa.RecordBatch:
     vocabulary, codes = factorize(np.concatenate([part.tokens for part in parts]))
     # With small codes for frequent tokens, and bytes sorted by significance, little is left.
