@@ -1,9 +1,10 @@
 """Helpers for the few texts that Spark's parser has rejected. They run inside tasks."""
 
-import json
 import re
 from collections.abc import Iterator
-from typing import NamedTuple, NoReturn
+from typing import NamedTuple
+
+from jsonquay.functions.deep_json import decode, decode_all, skip_space, well_formed
 
 _SPACE = " \t\r\n"
 _BEFORE_ELEMENT = re.compile(r"[ \t\r\n]*[\[,][ \t\r\n]*")
@@ -37,11 +38,6 @@ class RepairedRecord(NamedTuple):
     is_partial: bool
 
 
-def refuse_constant(word: str) -> NoReturn:
-    """Keep Python's parser from taking NaN and Infinity for JSON."""
-    raise ValueError(f"{word} is not JSON")
-
-
 def complete_elements_end(body: str) -> int | None:
     """Where the last complete element of a cut-off array ends; None for any other text."""
     if not _is_cut_off(body):
@@ -53,7 +49,7 @@ def repair_records(text: str) -> list[RepairedRecord]:
     """The records in nearly valid JSON. No value is guessed: a cut-off member is left out."""
     repairs: set[str] = set()
     while text.lstrip(_SPACE).startswith('"') and _is_valid(text):
-        text = json.loads(text).encode(errors="replace").decode()
+        text = well_formed(decode_all(text)[0])
         repairs.add("encoded")
 
     records: list[tuple[str, bool]] = []
@@ -131,20 +127,16 @@ def _strict_token(match: re.Match[str], repairs: set[str]) -> str:
     return token
 
 
-def _decoder() -> json.JSONDecoder:
-    return json.JSONDecoder(parse_int=str, parse_float=str, parse_constant=refuse_constant)
-
-
 def _is_valid(text: str) -> bool:
     return _first_error(text) is None
 
 
 def _first_error(text: str) -> int | None:
     try:
-        _decoder().decode(text)
-    except (ValueError, RecursionError) as error:
+        end = skip_space(text, decode(text, skip_space(text, 0))[1])
+    except ValueError as error:
         return getattr(error, "pos", 0)
-    return None
+    return end if end < len(text) else None
 
 
 def _is_cut_off(text: str) -> bool:
@@ -156,10 +148,10 @@ def _is_cut_off(text: str) -> bool:
 
 
 def _element_spans(array: str) -> Iterator[tuple[int, int]]:
-    decoder, end = _decoder(), 0
+    end = 0
     while gap := _BEFORE_ELEMENT.match(array, end):
         try:
-            _, end = decoder.raw_decode(array, gap.end())
+            _, end = decode(array, gap.end())
         except ValueError:
             return
         yield gap.end(), end

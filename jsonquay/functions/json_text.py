@@ -10,7 +10,8 @@ Spark's parser needs help in two places, and :data:`MARK` gives it in both.
   as numbers.
 
 A *layout* is a function here from a text to the array of its records, or to NULL if the text is
-not of that layout. A record is read whole, or as :func:`some_members`.
+not of that layout. A record is read whole, or as :func:`some_members`. The rare texts that
+:func:`may_exceed_limits` of the parser are left to ``deep_json``.
 """
 
 import secrets
@@ -23,8 +24,12 @@ MARK = f"<{secrets.token_hex(8)}>"
 
 WHOLE_RECORD = "VARIANT"
 
+# In a deep value that travels as a marked string, these stand for what JSON would escape.
+FOLDED = {'"': f"{MARK}(", "\\": f"{MARK})"}
+
 # Spark's own limit of 1,000 lets through values that overflow the stack when they are printed.
 MAX_DEPTH = 640
+_MAX_NAME_LENGTH = 50_000
 
 _STRICT = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',"
@@ -42,6 +47,14 @@ _NEXT_WIDE_NUMBER = (
     rf"(?={_SPACE}(?:[,\]}}]|\z))"
 )
 _NEXT_SEAM = rf'\G((?:[^"\]}}]++|{_STRING}|[\]}}](?!{_SPACE}[\[{{]))*+[\]}}])'
+_NEXT_LONE_SURROGATE = (
+    r"\G((?:[^\\]++|\\u[dD][89abAB]..\\u[dD][c-fC-F]|\\(?!u[dD][89a-fA-F]).)*+)\\u\p{XDigit}{4}"
+)
+_NEXT_SCALAR = (
+    rf'\G((?:[^"\d-]++|{_STRING}(?={_SPACE}:)|-?(?:9\d{{18}}|\d{{20}})\d*+(?![-.eE]))*+)'
+    r'(?:(")(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
+    r"|-?(?:0|[1-9]\d*+)(?=([.eE])?)(?:\.\d++)?(?:[eE][-+]?\d++)?(?=[\s,\]}]))"
+)
 
 
 def is_blank(text: str) -> str:
@@ -61,13 +74,36 @@ def is_object(value: str) -> str:
 
 
 def protect_wide_numbers(text: str) -> str:
-    """The text with each wide number as a marked string; invalid JSON stays invalid."""
+    """The text with each wide number as a marked string; invalid JSON stays invalid.
+
+    An escaped surrogate without a partner becomes U+FFFD, where Spark would make it a ``?``.
+    """
+    mended = substitute(text, _NEXT_LONE_SURROGATE, "$1\ufffd")
     # A wide number has a digit before an e, or 19 digits in a row. Most texts have neither, and
     # finding that out is several times faster than the regular expression.
     zeroed = f"mask({text}, NULL, NULL, '0')"
     suspect = f"contains(replace(replace({zeroed}, '0E', '0e'), '{'0' * 19}', '0e'), '0e')"
-    protected = substitute(text, _NEXT_WIDE_NUMBER, f'$1"{MARK}$2$3$4{MARK}"')
-    return f"IF({suspect}, {protected}, {text})"
+    escapes = " OR ".join(f"contains({text}, {literal(start)})" for start in (r"\ud", r"\uD"))
+    protected = substitute(mended, _NEXT_WIDE_NUMBER, f'$1"{MARK}$2$3$4{MARK}"')
+    return f"IF({suspect} OR {escapes}, {protected}, {text})"
+
+
+def may_exceed_limits(text: str) -> str:
+    """Whether the parser refuses a text that could be too deep for it, or have too long a name."""
+    size = f"octet_length({text})"
+    brackets = f"{size} - octet_length(replace(replace({text}, '['), '{{'))"
+    large = f"{size} > {MAX_DEPTH} AND ({size} > {_MAX_NAME_LENGTH} OR {brackets} > {MAX_DEPTH} - 8)"
+    # With a few more levels than any layout adds, and as a member that is checked but not built.
+    nested = f"""concat('{{"v":[[', {text}, ']]}}')"""
+    return f"({large} AND {_parse_all(nested, some_members([MARK]), 'true')} IS NULL)"
+
+
+def shape_of(text: str) -> str:
+    """The text with each string and number value made alike; invalid JSON stays invalid.
+
+    Integers that may not fit 64 bits stay, and other numbers keep their point or exponent.
+    """
+    return substitute(text, _NEXT_SCALAR, r"$1$2\1$3\1$2")
 
 
 def single_value(text: str) -> str:

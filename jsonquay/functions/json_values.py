@@ -6,7 +6,7 @@ type asked for gives NULL, never an error.
 
 import re
 
-from jsonquay.functions.json_text import MARK
+from jsonquay.functions.json_text import FOLDED, MARK
 from jsonquay.functions.sql import let, literal, matches, substitute
 
 # The types that a non-null value can have, in alphabetical order.
@@ -57,21 +57,6 @@ def json_type(value: str, protected: bool = True) -> str:
     return f"coalesce(try_element_at({words}, {code}), IF({is_wide}, 'number', 'string'))"
 
 
-def merged_type(record: str, text_bytes: str) -> str:
-    """An aggregate: the type that holds all the records, each from a text of ``text_bytes``.
-
-    Spark cannot pass on a type that is hundreds of levels deep, so a record whose type is long
-    enough to be one adds only its top level.
-    """
-    huge = f"{text_bytes} > 1500 AND octet_length(schema_of_variant({record})) > 3500"
-    emptied = (
-        f"CASE {json_type('value', protected=False)} WHEN 'object' THEN parse_json('{{}}')"
-        " WHEN 'array' THEN parse_json('[]') ELSE value END"
-    )
-    top = f"to_variant_object(transform_values({members(record)}, (key, value) -> {emptied}))"
-    return f"schema_of_variant_agg(IF({huge}, {top}, {record}))"
-
-
 def type_bit(type_word: str) -> str:
     """A bit per value type and 0 otherwise, so that ``bit_or`` gathers a set of types."""
     cases = " ".join(f"WHEN '{word}' THEN {1 << bit}" for bit, word in enumerate(VALUE_TYPES))
@@ -92,7 +77,7 @@ def as_text(value: str) -> str:
     lowered = substitute(text, _SORTED_TOO_LATE, "\ud7ff$0")
     in_order = substitute(f"CAST(try_parse_json({lowered}) AS STRING)", "\ud7ff(.)", "$1")
     needs_sorting = f"{may_be_out_of_order(text)} AND schema_of_variant({value}) != 'STRING'"
-    return _release_wide_numbers(f"IF({needs_sorting}, {in_order}, {text})")
+    return _release_wide_numbers(f"IF({needs_sorting}, coalesce({in_order}, {text}), {text})")
 
 
 def may_be_out_of_order(text: str) -> str:
@@ -161,8 +146,10 @@ def _scalar_text(value: str) -> str:
 
 
 def _release_wide_numbers(text: str) -> str:
-    for wrapping in (f'"{MARK}', f'{MARK}"', MARK):
-        text = f"replace({text}, '{wrapping}', '')"
+    """Undo the marking of wide numbers, and of deep values."""
+    folded = {stand_in: character for character, stand_in in FOLDED.items()}
+    for marked, plain in {f'"{MARK}': "", f'{MARK}"': "", **folded, MARK: ""}.items():
+        text = f"replace({text}, {literal(marked)}, {literal(plain)})"
     return text
 
 

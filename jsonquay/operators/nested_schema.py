@@ -1,12 +1,11 @@
 """The paths and types inside records, at any depth.
 
-SQL has no recursion over a value, and one Spark job per level would write and reread the data
-each time. So each task walks its own records in Python and emits only its tallies.
+Spark reduces each record to its *shape*, a text without the values, and counts the shapes. SQL has
+no recursion over a value, so tasks then walk each different shape once, in Python.
 """
 
-import json
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from typing import Any
 
@@ -15,24 +14,27 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from jsonquay.functions.damaged_json import refuse_constant
-from jsonquay.functions.paths import self_and_ancestors
-from jsonquay.functions.sql import named
-from jsonquay.scratch import materialize
+from jsonquay.functions.deep_json import Number, decode_all, well_formed
+from jsonquay.functions.json_text import array_layout, opens_with, shape_of
+from jsonquay.functions.paths import depth
+from jsonquay.functions.sql import let, named
+from jsonquay.operators.records import DOCUMENTS, LINES, Layout
+from jsonquay.scratch import materialize_and_measure
 
 _JSON_TYPES = {
     type(None): "null",
     bool: "boolean",
-    int: "number",
+    Number: "number",
     str: "string",
     list: "array",
     dict: "object",
 }
 
-# The column types for numbers, narrowest first. The walk reads each number as its index here.
+# The column types for numbers, narrowest first.
 _NUMBER_TYPES = ("bigint", "decimal", "double")
 _BIGINT, _DECIMAL, _DOUBLE = range(3)
 
+_ROWS_PER_BATCH = 1000
 _TALLY = pa.schema(
     {
         "field_path": pa.string(),
@@ -44,18 +46,40 @@ _TALLY = pa.schema(
 )
 
 
-def type_census(lines: DataFrame) -> DataFrame:
+def record_shapes(layout: Layout) -> str:
+    """SQL for the shapes of a text's records, or else for one shape of the whole text."""
+    shape = shape_of(layout.text_column)
+    if layout == LINES:
+        return f"array({shape})"
+    parts = f"IF({opens_with('shape', '[')}, {array_layout('shape', 'STRING')}, NULL)"
+    records = "IF(forall(parts, part -> startswith(part, '{')), parts, array(shape))"
+    return let("shape", shape, let("parts", parts, records))
+
+
+def type_census(texts: DataFrame, layout: Layout = LINES) -> DataFrame:
     """How many values and records have each JSON type at each path, and which paths are mixed.
 
     A path is a JSON Pointer with ``*`` for every array index.
     """
-    counts = (
-        _tallies(lines.select("line_text"), arrays_hold_records=False)
+    counts = census_of_shapes(texts.selectExpr(f"{record_shapes(layout)} AS shapes"), layout)
+    types = F.expr("count_if(json_type != 'null')").over(Window.partitionBy("field_path"))
+    return counts.drop("number_width").withColumn("is_mixed", types > 1)
+
+
+def census_of_shapes(rows: DataFrame, layout: Layout) -> DataFrame:
+    """The counts by ``field_path`` and ``json_type``, from a column of :func:`record_shapes`."""
+    shapes = rows.selectExpr("explode(shapes) AS shape").groupBy("shape").count()
+    return (
+        shapes.mapInArrow(partial(_tally, layout.records_in), from_arrow_schema(_TALLY))
         .groupBy("field_path", "json_type")
-        .agg(*named(value_count="sum(value_count)", record_count="sum(record_count)"))
+        .agg(
+            *named(
+                value_count="sum(value_count)",
+                record_count="sum(record_count)",
+                number_width="max(number_width)",
+            )
+        )
     )
-    types = F.expr("count_if(json_type != 'null')").over(Window.partitionBy("field_path"))
-    return counts.withColumn("is_mixed", types > 1)
 
 
 def merged_schema(files: DataFrame) -> DataFrame:
@@ -64,7 +88,7 @@ def merged_schema(files: DataFrame) -> DataFrame:
     A path of mixed types is a string, and nothing below it is listed.
     """
     found = (
-        _tallies(files.select("body"), arrays_hold_records=True)
+        census_of_shapes(files.selectExpr(f"{record_shapes(DOCUMENTS)} AS shapes"), DOCUMENTS)
         .groupBy("field_path")
         .agg(*named(types="collect_set(nullif(json_type, 'null'))", width="max(number_width)"))
     )
@@ -75,77 +99,64 @@ def merged_schema(files: DataFrame) -> DataFrame:
              WHEN 'array' THEN 'array'
              WHEN 'number' THEN array{_NUMBER_TYPES}[width]
              ELSE 'string' END"""
-    fields = materialize(
+    fields, mixed = materialize_and_measure(
         found.selectExpr(
             "field_path AS column_name",
             f"{data_type} AS data_type",
-            "array_size(types) > 1 AS mixed",
-        )
+            "array_size(types) > 1 AND arrays_overlap(types, array('array', 'object')) AS mixed",
+        ),
+        depths=f"collect_set(IF(mixed, {depth('column_name')}, NULL))",
     )
+    levels = ", ".join(map(str, [0, *mixed["depths"]]))
     below_mixed = (
-        fields.selectExpr("column_name", f"explode({self_and_ancestors('column_name')}) AS above")
-        .where("above != column_name")
+        fields.selectExpr("column_name", f"explode(array({levels})) AS level")
+        .where(f"level < {depth('column_name')}")
+        .selectExpr("column_name", "substring_index(column_name, '/', level + 1) AS above")
         .join(fields.where("mixed").selectExpr("column_name AS above"), "above", "semi")
     )
     return fields.join(below_mixed, "column_name", "anti").drop("mixed")
 
 
-def _tallies(texts: DataFrame, arrays_hold_records: bool) -> DataFrame:
-    return texts.mapInArrow(partial(_tally, arrays_hold_records), from_arrow_schema(_TALLY))
-
-
 def _tally(
-    arrays_hold_records: bool, batches: Iterator[pa.RecordBatch]
+    records_in: Callable[[list[Any]], list[Any] | None], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         values, records, widths = Counter(), Counter(), Counter()
-        for record in _records(batch.column(0), arrays_hold_records):
-            found = _walk(record, widths)
-            values.update(found)
-            records.update(set(found))
+        for shape, copies in zip(*batch.to_pydict().values()):
+            try:
+                found = records_in(decode_all(shape or ""))
+            except ValueError:
+                continue
+            for record in found or ():
+                for typed_path, count in Counter(_walk(record, widths)).items():
+                    values[typed_path] += count * copies
+                    records[typed_path] += copies
         rows = [
-            (path.encode(errors="replace"), kind, count, records[path, kind], widths[path])
+            (well_formed(path), kind, count, records[path, kind], widths[path])
             for (path, kind), count in values.items()
         ]
-        yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(_TALLY)))
+        for start in range(0, len(rows), _ROWS_PER_BATCH):
+            part = pa.array(rows[start : start + _ROWS_PER_BATCH], pa.struct(_TALLY))
+            yield pa.RecordBatch.from_struct_array(part)
 
 
-def _records(texts: pa.Array, arrays_hold_records: bool) -> Iterator[dict[str, Any]]:
-    decoder = json.JSONDecoder(
-        parse_int=_integer_width, parse_float=lambda _: _DOUBLE, parse_constant=refuse_constant
-    )
-    for text in texts.drop_null().to_pylist():
-        try:
-            value = decoder.decode(text)
-        except (ValueError, RecursionError):
-            continue
-        candidates = value if arrays_hold_records and type(value) is list else [value]
-        if all(type(candidate) is dict for candidate in candidates):
-            yield from candidates
-
-
-def _integer_width(spelling: str) -> int:
-    if len(spelling) < 19:
-        return _BIGINT
-    if len(spelling.removeprefix("-")) > 38:
+def _number_width(spelling: str) -> int:
+    digits = spelling.removeprefix("-")
+    if len(digits) > 38 or not digits.isdigit():
         return _DOUBLE
     return _BIGINT if -(2**63) <= int(spelling) < 2**63 else _DECIMAL
 
 
-def _walk(record: dict[str, Any], widths: Counter[str]) -> list[tuple[str, str]]:
+def _walk(record: dict[str, Any], widths: Counter[str]) -> Iterator[tuple[str, str]]:
     """The path and type of every value in the record. Widens ``widths`` to fit its numbers."""
-    found = []
     containers = [("", record)]
     for parent, container in containers:
         is_object = type(container) is dict
         for name, value in container.items() if is_object else (("*", each) for each in container):
-            if "/" in name or "~" in name:
-                name = name.replace("~", "~0").replace("/", "~1")
-            path, kind = f"{parent}/{name}", _JSON_TYPES[type(value)]
-            found.append((path, kind))
+            path = f"{parent}/{name.replace('~', '~0').replace('/', '~1')}"
+            kind = _JSON_TYPES[type(value)]
+            yield path, kind
             if kind == "number":
-                if value and value > widths[path]:
-                    widths[path] = value
-            elif kind == "object" or kind == "array":
+                widths[path] = max(widths[path], _number_width(value))
+            elif kind in ("object", "array"):
                 containers.append((path, value))
-    return found

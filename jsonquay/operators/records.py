@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import DataFrame
 
@@ -9,6 +10,7 @@ from jsonquay.functions import json_text, json_values
 from jsonquay.functions.json_text import MARK, WHOLE_RECORD, protect_wide_numbers, some_members
 from jsonquay.functions.json_values import may_be_out_of_order, may_be_rounded, member
 from jsonquay.functions.sql import identifier, let, literal
+from jsonquay.operators import oversized
 from jsonquay.session import allow_repeated_members
 
 # The column types that a field can have, with the conversion from a JSON value to each.
@@ -50,15 +52,16 @@ class Field:
 
 @dataclass(frozen=True)
 class Layout:
-    """Which column holds the JSON text, and how the records are laid out in it."""
+    """Which column holds the JSON text, and how its records are found: in SQL, and in Python."""
 
     text_column: str
     parse: Callable[[str, str], str]
+    records_in: Callable[[list[Any]], list[Any] | None]
 
 
-LINES = Layout("line_text", json_text.line_layout)
-DOCUMENTS = Layout("body", json_text.document_layout)
-MIXED = Layout("body", json_text.mixed_layout)
+LINES = Layout("line_text", json_text.line_layout, oversized.one_object)
+DOCUMENTS = Layout("body", json_text.document_layout, oversized.one_document)
+MIXED = Layout("body", json_text.mixed_layout, oversized.documents)
 
 ID = Field("id")
 ID_AND_NAME = (ID, Field("name"))
@@ -100,12 +103,16 @@ def parse_records(
     allow_repeated_members(texts.sparkSession)
     reading = _Reading(fields, whole)
     own_columns = [identifier(name) for name in texts.columns]
+    protected = all_exact or bool(fields)
+    texts = texts.withColumn(
+        "oversized", oversized.oversized_records(layout.text_column, layout.records_in, protected)
+    )
     if layout == LINES:
         texts, rows = _line_rows(texts, reading, all_exact)
     else:
         rows = _document_rows(layout, reading, all_exact)
-    if keep_rejected:
-        rows = f"coalesce({rows}, array(NULL))"
+    rare = f"transform(oversized, entry -> {reading.row('entry', WHOLE_RECORD, quick=False)})"
+    rows = f"coalesce({rows}, {rare}{', array(NULL)' if keep_rejected else ''})"
     # Filters cannot pass the generator, so Spark does not repeat the parsing in each of them.
     exploded = texts.selectExpr(*own_columns, f"posexplode({rows}) AS (found_at, found)")
     return exploded.selectExpr(*own_columns, "found_at + 1L AS record_no", "found.*")
@@ -115,7 +122,11 @@ def with_record_count(texts: DataFrame, layout: Layout) -> DataFrame:
     """Add ``record_count``, which is NULL for a text that is not of the layout."""
     allow_repeated_members(texts.sparkSession)
     records = layout.parse(layout.text_column, some_members([MARK]))
-    return texts.selectExpr("*", f"explode(array(bigint(array_size({records})))) AS record_count")
+    rare = oversized.oversized_records(layout.text_column, layout.records_in, protected=True)
+    count = f"bigint(coalesce(array_size({records}), array_size(oversized)))"
+    return texts.withColumn("oversized", rare).selectExpr(
+        "* EXCEPT (oversized)", f"explode(array({count})) AS record_count"
+    )
 
 
 @dataclass(frozen=True)
@@ -163,7 +174,8 @@ class _Reading:
         if not spellings:
             return None
         spelled = f"concat_ws(' ', {', '.join(spellings)})"
-        return f"{may_be_rounded(spelled)} OR {may_be_out_of_order(spelled)}"
+        lost_surrogate = f"contains({spelled}, '?')"
+        return f"{may_be_rounded(spelled)} OR {may_be_out_of_order(spelled)} OR {lost_surrogate}"
 
 
 def _line_rows(lines: DataFrame, reading: _Reading, all_exact: bool) -> tuple[DataFrame, str]:

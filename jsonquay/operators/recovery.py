@@ -13,6 +13,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 from jsonquay.functions.damaged_json import complete_elements_end, repair_records
 from jsonquay.functions.json_text import array_layout, is_blank, is_object, opens_with, single_value
 from jsonquay.functions.sql import let
+from jsonquay.operators.oversized import one_array
 from jsonquay.operators.records import (
     ID_AND_NAME,
     LINES,
@@ -54,7 +55,7 @@ def salvage_truncated(files: DataFrame, fields: Sequence[Field] = ID_AND_NAME) -
     unreadable = files.where(f"{opens_with('body', '[')} AND json_array_length(body) IS NULL")
     cut = unreadable.withColumn("sound_length", F.arrow_udf(_sound_lengths, "int")("body"))
     closed = cut.selectExpr("file_id", "concat(substr(body, 1, sound_length), ']') AS body")
-    elements = parse_records(closed, Layout("body", array_layout), fields, whole=True)
+    elements = parse_records(closed, Layout("body", array_layout, one_array), fields, whole=True)
     return elements.where(is_object("record")).select("file_id", "record_no", "fields.*")
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from jsonquay.functions.json_text import container_sequence, is_blank, single_value
 from jsonquay.functions.sql import identifier, literal
+from jsonquay.operators.oversized import oversized_value_count
 from jsonquay.operators.records import (
     DOCUMENTS,
     ID_AND_NAME,
@@ -16,22 +17,18 @@ from jsonquay.operators.records import (
 )
 
 
-def rejection_reason(body: str) -> str:
-    """SQL for why a body is not one document: the first of four reasons that fits."""
-    return f"""
-        CASE WHEN {is_blank(body)} THEN 'empty'
-             WHEN {single_value(body)} IS NOT NULL THEN 'wrong_shape'
-             WHEN {container_sequence(body)} IS NOT NULL THEN 'several_values'
-             ELSE 'malformed' END"""
-
-
 def rejected_files(files: DataFrame) -> DataFrame:
-    """The files that are not one document, with their ``size_bytes`` and the ``reason``."""
+    """The files that are not one document, with their ``size_bytes`` and the first ``reason``."""
+    reason = f"""
+        CASE WHEN {is_blank("body")} THEN 'empty'
+             WHEN large_values = 1 OR {single_value("body")} IS NOT NULL THEN 'wrong_shape'
+             WHEN large_values > 1 OR {container_sequence("body")} IS NOT NULL THEN 'several_values'
+             ELSE 'malformed' END"""
     rejected = with_record_count(files, DOCUMENTS).where("record_count IS NULL")
-    return rejected.selectExpr(
-        "* EXCEPT (record_count)",
+    return rejected.withColumn("large_values", oversized_value_count("body")).selectExpr(
+        "* EXCEPT (record_count, large_values)",
         "bigint(octet_length(body)) AS size_bytes",
-        f"{rejection_reason('body')} AS reason",
+        f"{reason} AS reason",
     )
 
 
@@ -42,11 +39,13 @@ def check_lines(lines: DataFrame, required: Sequence[Field] = ID_AND_NAME) -> Da
         for field in required
     )
     reason = f"""
-        CASE WHEN record IS NULL
+        CASE WHEN record IS NULL AND large_values = 1 THEN 'not_object'
+             WHEN record IS NULL
              THEN IF({single_value("line_text")} IS NULL, 'malformed', 'not_object')
              {missing} END"""
     filled = lines.where(f"{is_blank('line_text')} IS NOT TRUE")
-    checked = parse_records(filled, LINES, required, keep_rejected=True).selectExpr(
+    parsed = parse_records(filled, LINES, required, keep_rejected=True)
+    checked = parsed.withColumn("large_values", oversized_value_count("line_text")).selectExpr(
         "batch_id", "line_no", "fields", "line_text", f"{reason} AS reason"
     )
     # Dropping the sound lines' text first keeps it out of the shuffle.

@@ -2,17 +2,18 @@
 
 import json
 import random
+from collections import Counter
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from jsonquay.functions.json_text import MAX_DEPTH
-from jsonquay.operators.nested_schema import type_census
+from jsonquay.operators.nested_schema import merged_schema, type_census
 from jsonquay.operators.records import DOCUMENTS, LINES, MIXED, Field, select_fields
 from jsonquay.operators.recovery import salvage_truncated
 from jsonquay.operators.reshape import to_json_lines
-from jsonquay.operators.screening import rejected_files
+from jsonquay.operators.screening import check_lines, rejected_files
 from jsonquay.session import local_frame
 from tests import awkward, model
 from tests.helpers import bag, lines_frame
@@ -78,6 +79,15 @@ def test_corrupted_texts_give_the_same_records_as_in_python(spark, bodies, layou
     assert bag(whole) == bag((*key, model.compact(record)) for *key, record in expected)
 
 
+@pytest.mark.parametrize("layout", [LINES, DOCUMENTS, MIXED], ids=["lines", "documents", "mixed"])
+def test_the_shapes_of_corrupted_texts_are_as_sound_as_the_texts(spark, bodies, layout):
+    records = [record for body in bodies for record in python_records(body, layout)]
+    expected = Counter(model.kind(record["id"]) for record in records if "id" in record)
+    files = files_frame(spark, bodies).withColumnRenamed("body", layout.text_column)
+    ids = type_census(files, layout).where("field_path = '/id'")
+    assert dict(ids.select("json_type", "record_count").collect()) == expected
+
+
 def test_salvage_agrees_with_trying_to_finish_the_text(spark, bodies):
     expected = [
         (file_id, place, *model.pair(element))
@@ -149,8 +159,51 @@ def test_very_deep_and_very_long_records_are_read_whole(spark):
     assert type_census(lines).count() == 603
 
 
-@pytest.mark.parametrize("depth", [MAX_DEPTH, 990, 100_000])
-def test_a_record_that_could_overflow_the_stack_is_rejected(spark, depth):
-    files = files_frame(spark, ['{"id":' * depth + "1" + "}" * depth])
-    assert to_json_lines(files, DOCUMENTS).count() == 0
-    assert rejected_files(files).first().reason == "malformed"
+def nested(depth):
+    return '{"z":1,"a":[' * depth + '1.50,"q\\"\\\\"' + "]}" * depth
+
+
+def printed(depth):
+    return '{"a":[' * depth + '1.5,"q\\"\\\\"' + '],"z":1}' * depth
+
+
+DEPTHS = [MAX_DEPTH // 2 - 2, MAX_DEPTH // 2 - 1, 350, 6000, 50_000]
+LONG_NAME = "n" * 60_000
+OVERSIZED = [
+    *(f'{{"id": 7.0, "name": {nested(depth)}}}' for depth in DEPTHS),
+    f'{{"id": {"1" * 50}, "{LONG_NAME}": 1e400, "name": -2.50}}',
+]
+
+
+@pytest.mark.parametrize(
+    ("layout", "wrapping"), [(LINES, "{}"), (DOCUMENTS, "[{}]"), (MIXED, "[] {}")]
+)
+def test_records_of_any_depth_and_with_any_name_are_kept_whole(spark, layout, wrapping):
+    texts = [wrapping.format(text) for text in (*OVERSIZED, OVERSIZED[3][:-1], OVERSIZED[5] + "x")]
+    files = files_frame(spark, texts).withColumnRenamed("body", layout.text_column)
+    expected = [*(("7", printed(depth)) for depth in DEPTHS), ("1" * 50, "-2.5")]
+    assert bag(select_fields(files, layout)) == bag(expected)
+    whole = [f'{{"id":7,"name":{printed(depth)}}}' for depth in DEPTHS]
+    whole.append(f'{{"id":{"1" * 50},"name":-2.5,"{LONG_NAME}":1e400}}')
+    assert {row.line_text for row in to_json_lines(files, layout).collect()} == set(whole)
+
+
+def test_oversized_texts_are_quarantined_only_for_a_true_reason(spark):
+    texts = [*OVERSIZED, f"[{nested(6000)}, 1]", nested(6000) * 2, nested(6000)[:-1]]
+    reasons = rejected_files(files_frame(spark, texts)).select("file_id", "reason")
+    assert bag(reasons) == bag([(6, "wrong_shape"), (7, "several_values"), (8, "malformed")])
+    checked = check_lines(lines_frame(spark, texts).repartition(2)).orderBy("line_no").collect()
+    assert [row.reason for row in checked] == [None] * 6 + ["not_object", "malformed", "malformed"]
+    cut = files_frame(spark, [f'[{{"id": 1, "trace": {nested(50_000)}}}, {nested(50_000)[:-9]}'])
+    assert bag(salvage_truncated(cut)) == bag([(0, 1, "1", None)])
+
+
+def test_the_census_and_the_schema_count_oversized_records(spark):
+    texts = ['{"id": 1, "t": ' + "[" * 12_000 + "]" * 12_000 + "}", OVERSIZED[-1]]
+    assert type_census(lines_frame(spark, texts).repartition(2)).count() == 12_003
+    assert merged_schema(files_frame(spark, [f"[{OVERSIZED[2]}, {OVERSIZED[-1]}]"])).count() == 3
+
+
+def test_a_lone_surrogate_does_not_become_a_question_mark(spark):
+    lines = lines_frame(spark, [r'{"id": "?\ud800", "name": "\\ud800\ud83d\ude00\uDC00"}'])
+    assert bag(select_fields(lines, LINES)) == bag([("?\ufffd", "\\ud800😀\ufffd")])
