@@ -1,69 +1,158 @@
 """Read the files of a listing, which Spark's own readers can take only as a list in one process.
 
-The tasks only move bytes. Decoding and parsing stay in the JVM.
+Every batch load reads this way, whatever the number and size of its files. The tasks only move
+bytes; decoding and parsing stay in the JVM.
+
+A file is unpacked if its name ends in ``.gz``, ``.bz2`` or ``.deflate`` and it starts like such an
+archive, and a byte order mark before its first line is dropped. A ``strict`` read goes by the name
+alone and drops nothing. An archive that does not unpack completely gives one NULL text.
 """
 
-import io
+import bz2
 import posixpath
+import zlib
 from codecs import BOM_UTF8
 from collections.abc import Callable, Iterable, Iterator
 from functools import cache, partial
+from itertools import chain
+from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from jsonquay.functions.sql import utf8_text
 from jsonquay.session import parallelism
 from jsonquay.sources.listing import Listing, open_root
 
 # Files are shared out by size, with a surcharge for opening each.
-TASK_BYTES = 128 << 20
+_TASK_BYTES = 128 << 20
 _OPEN_COST_BYTES = 64 << 10
 _BATCH_BYTES = 4 << 20
+_CHUNK_BYTES = 1 << 20
+
+# Each ending's first bytes, and what unpacks one of its streams.
+_CODECS = {
+    ".gz": (b"\x1f\x8b", partial(zlib.decompressobj, wbits=31)),
+    ".bz2": (b"BZh", bz2.BZ2Decompressor),
+    ".deflate": (b"x", zlib.decompressobj),
+}
+
+_PIECE = pa.schema({"file_path": pa.string(), "content": pa.binary()})
+
+_Reader = Callable[[pa.NativeFile, dict[str, Any]], Iterable[bytes]]
+
 
-_Splitter = Callable[[pa.NativeFile], Iterable[bytes]]
+class _Damaged(Exception):
+    """An archive is cut off, corrupt, or not of its codec."""
 
 
-def fetch_documents(listing: Listing, decompress: bool = False) -> DataFrame:
+def fetch_documents(listing: Listing, strict: bool = False) -> DataFrame:
     """``file_path`` and ``body`` of each listed file."""
-    pieces = _fetch(listing, lambda stream: [stream.read()], "detect" if decompress else None)
-    return pieces.selectExpr("file_path", f"{utf8_text('content')} AS body")
+    return _fetch(listing, listing.entries, partial(_document, strict), "body")
 
 
-def fetch_lines(listing: Listing) -> DataFrame:
-    """``file_path`` and ``line_text`` of each line. No file is split between tasks."""
-    pieces = _fetch(listing, _lines, "detect")
-    return pieces.selectExpr("file_path", f"{utf8_text('content')} AS line_text")
+def fetch_lines(listing: Listing, strict: bool = False, split_bytes: int = 32 << 20) -> DataFrame:
+    """``file_path`` and ``line_text`` of each line.
 
+    A plain file is read in ranges of ``split_bytes``, and a line belongs to the one it starts in.
+    """
+    starts = f"sequence(0L, greatest(size_bytes - 1, 0), {split_bytes})"
+    ranges = listing.entries.selectExpr("*", f"explode({starts}) AS start")
+    return _fetch(listing, ranges, partial(_lines, strict, split_bytes), "line_text")
 
-def _fetch(listing: Listing, split: _Splitter, compression: str | None) -> DataFrame:
+
+def _fetch(listing: Listing, parts: DataFrame, read: _Reader, column: str) -> DataFrame:
     work = listing.size_bytes + listing.files * _OPEN_COST_BYTES
-    cores = parallelism(listing.entries.sparkSession)
-    tasks = max(1, work // TASK_BYTES, min(cores, work // _BATCH_BYTES))
-    shared = listing.entries.select("root", "file_path").repartition(tasks, "file_path")
-    return shared.mapInArrow(partial(_read, split, compression), "file_path string, content binary")
+    tasks = max(1, work // _TASK_BYTES, min(parallelism(parts.sparkSession), work // _CHUNK_BYTES))
+    return (
+        parts.repartition(tasks, *parts.columns)
+        .mapInArrow(partial(_in_batches, read), from_arrow_schema(_PIECE))
+        .selectExpr("file_path", f"{utf8_text('content')} AS {column}")
+    )
 
 
-def _read(
-    split: _Splitter, compression: str | None, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    opened = cache(open_root)
+def _in_batches(read: _Reader, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     paths, contents, held_bytes = [], [], 0
-    for file in (file for batch in batches for file in batch.to_pylist()):
-        filesystem, folder, _ = opened(file["root"])
-        path = file["file_path"]
-        with filesystem.open_input_stream(posixpath.join(folder, path), compression) as stream:
-            for content in split(stream):
-                paths.append(path)
-                contents.append(content)
-                held_bytes += len(path) + len(content)
-                if held_bytes >= _BATCH_BYTES:
-                    yield pa.record_batch({"file_path": paths, "content": contents})
-                    paths, contents, held_bytes = [], [], 0
-    if paths:
-        yield pa.record_batch({"file_path": paths, "content": contents})
-
-
-def _lines(stream: pa.NativeFile) -> Iterator[bytes]:
-    for index, line in enumerate(io.BufferedReader(stream)):
-        yield (line if index else line.removeprefix(BOM_UTF8)).removesuffix(b"\n")
+    for path, content in _pieces(read, (part for batch in batches for part in batch.to_pylist())):
+        paths.append(path)
+        contents.append(content)
+        held_bytes += len(path) + len(content or b"")
+        if held_bytes >= _BATCH_BYTES:
+            yield pa.record_batch([paths, contents], schema=_PIECE)
+            paths, contents, held_bytes = [], [], 0
+    yield pa.record_batch([paths, contents], schema=_PIECE)
+
+
+def _pieces(read: _Reader, parts: Iterator[dict[str, Any]]) -> Iterator[tuple[str, bytes | None]]:
+    opened = cache(open_root)
+    for part in parts:
+        filesystem, folder, _ = opened(part["root"])
+        path = part["file_path"]
+        with filesystem.open_input_file(posixpath.join(folder, path)) as file:
+            try:
+                yield from ((path, content) for content in read(file, part))
+            except _Damaged:
+                yield path, None
+
+
+def _document(strict: bool, file: pa.NativeFile, part: dict[str, Any]) -> list[bytes]:
+    codec = _codec(strict, file, part["file_path"])
+    return [b"".join(_unpacked(file, codec) if codec else _chunks(file))]
+
+
+def _lines(strict: bool, length: int, file: pa.NativeFile, part: dict[str, Any]) -> Iterator[bytes]:
+    start = part["start"]
+    if not (codec := _codec(strict, file, part["file_path"])):
+        place, end = max(start - 1, 0), start + length
+        chunks = _chunks(file, place)
+    elif start == 0:
+        # No line may leave before the last checksum is known to be right.
+        place, end = 0, sum(map(len, _unpacked(file, codec)))
+        chunks = _unpacked(file, codec)
+    else:
+        return
+    for line in _split(chunks):
+        if place >= end:
+            return
+        if place >= start:
+            yield line if place or strict else line.removeprefix(BOM_UTF8)
+        place += len(line) + 1
+
+
+def _split(chunks: Iterator[bytes]) -> Iterator[bytes]:
+    unfinished: list[bytes] = []
+    for chunk in chunks:
+        *lines, rest = chunk.split(b"\n")
+        if lines:
+            yield from chain([b"".join([*unfinished, lines[0]])], lines[1:])
+            unfinished = []
+        unfinished.append(rest)
+    if last := b"".join(unfinished):
+        yield last
+
+
+def _codec(strict: bool, file: pa.NativeFile, path: str) -> Callable[[], Any] | None:
+    magic, codec = _CODECS.get(posixpath.splitext(path)[1], (b"", None))
+    return codec if codec and (strict or file.read_at(len(magic), 0) == magic) else None
+
+
+def _chunks(file: pa.NativeFile, start: int = 0, length: int = _CHUNK_BYTES) -> Iterator[bytes]:
+    size = file.size()
+    return (file.read_at(min(length, size - place), place) for place in range(start, size, length))
+
+
+def _unpacked(file: pa.NativeFile, codec: Callable[[], Any]) -> Iterator[bytes]:
+    """The content of all the streams in an archive."""
+    stream = codec()
+    for chunk in _chunks(file, length=_CHUNK_BYTES // 4):
+        while chunk:
+            stream = codec() if stream.eof else stream
+            try:
+                content = stream.decompress(chunk)
+            except (zlib.error, OSError) as error:
+                raise _Damaged from error
+            yield content
+            chunk = stream.unused_data
+    if not stream.eof:
+        raise _Damaged

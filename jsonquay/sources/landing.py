@@ -10,57 +10,33 @@ from pyspark.sql import DataFrame, SparkSession
 
 from jsonquay.functions.paths import is_hidden
 from jsonquay.functions.sql import literal, utf8_text
-from jsonquay.sources.fetching import TASK_BYTES, fetch_documents, fetch_lines
-from jsonquay.sources.listing import list_files
+from jsonquay.sources.fetching import fetch_documents, fetch_lines
+from jsonquay.sources.listing import Listing, list_files
 from jsonquay.storage import Folder, without_wildcards
 
-# Spark's file source keeps its listing in one process and is slow to open a file. Beyond this
-# many files, the executors fetch them from the listing that they made themselves.
-_MOST_FILES_FOR_SPARK = 20_000
-
 # A stream ignores files much older than the newest it has seen. This age means "never".
 _ANY_FILE_AGE = "3650000d"
 
 
 def read_documents(
-    spark: SparkSession, source: str, *, where: str = "true", decompress: bool = False
+    spark: SparkSession, source: str, *, where: str = "true", strict: bool = False
 ) -> DataFrame:
-    """``file_path`` and ``body`` of each file, empty ones included.
+    """Each file as :func:`fetch_documents` gives it, empty ones included.
 
-    Only files whose ``file_path`` meets the SQL condition ``where`` are opened. With
-    ``decompress``, those with an extension such as ``.gz`` or ``.bz2`` are unpacked.
+    Only files whose ``file_path`` meets the SQL condition ``where`` are opened.
     """
-    listing = list_files(spark, source)
-    wanted = listing.entries.where(where)
-    if listing.files > _MOST_FILES_FOR_SPARK:
-        return fetch_documents(replace(listing, entries=wanted), decompress)
-
-    reader = spark.read.option("recursiveFileLookup", True)
-    if decompress:
-        scan = reader.text(without_wildcards(source), wholetext=True).toDF("content")
-    else:
-        scan = reader.format("binaryFile").load(without_wildcards(source))
-    # Spark's readers pass over files of zero bytes.
-    empty = wanted.where("size_bytes = 0").selectExpr("file_path", "'' AS body")
-    return _visible(scan, source, f"{utf8_text('content')} AS body").where(where).union(empty)
+    return fetch_documents(_listed(spark, source, where), strict)
 
 
-def read_lines(spark: SparkSession, source: str) -> DataFrame:
-    """``file_path`` and ``line_text`` of each line.
-
-    Compressed files are unpacked, and large plain ones are split between tasks.
-    """
-    listing = list_files(spark, source)
-    large = listing.entries.where(f"size_bytes > {TASK_BYTES}")
-    if listing.files > _MOST_FILES_FOR_SPARK and large.isEmpty():
-        return fetch_lines(listing)
-    reader = spark.read.option("recursiveFileLookup", True)
-    scan = reader.text(without_wildcards(source), lineSep="\n")
-    return _visible(scan, source, f"{utf8_text('value')} AS line_text")
+def read_lines(
+    spark: SparkSession, source: str, *, where: str = "true", strict: bool = False
+) -> DataFrame:
+    """Like :func:`read_documents`, each line as :func:`fetch_lines` gives it."""
+    return fetch_lines(_listed(spark, source, where), strict)
 
 
 def stream_lines(spark: SparkSession, source: str, bytes_per_batch: int | None = None) -> DataFrame:
-    """:func:`read_lines` as a stream in which each path comes once, however old the file is."""
+    """The lines through Spark's file stream, in which each path comes once however old it is."""
     reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge=_ANY_FILE_AGE)
     if bytes_per_batch:
         reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
@@ -78,6 +54,11 @@ def relative_path(spark: SparkSession, source: str) -> str:
     return f"substr(url_decode({uri}), {len(root.location) + 2})"
 
 
+def _listed(spark: SparkSession, source: str, where: str) -> Listing:
+    listing = list_files(spark, source)
+    return replace(listing, entries=listing.entries.where(where))
+
+
 def _visible(scan: DataFrame, source: str, text: str) -> DataFrame:
     path = relative_path(scan.sparkSession, source)
     return scan.selectExpr(f"{path} AS file_path", text).where(f"NOT {is_hidden('file_path')}")

@@ -36,12 +36,13 @@ SCHEMAS = {
         " timeout_minutes int, max_retries int"
     ),
     "catalog_partitions": "dt date, registered_at timestamp_ntz",
+    "packed_files": "file_id bigint, file_path string, landed_at timestamp_ntz, body binary",
+    "table_locations": (
+        "change_id bigint, table_id bigint, changed_at timestamp_ntz, dt date, location string"
+    ),
+    "warehouse_files": "file_id bigint, file_path string, size_bytes bigint",
 }
 
-# Spark gives a scan task at least 4 MB, but far less compressed JSON already keeps a core busy.
-_SMALLEST_SCAN_BYTES = 4 << 20
-_WORTH_A_TASK_BYTES = 300 << 10
-
 
 @dataclass(frozen=True)
 class Snapshot:
@@ -60,19 +61,10 @@ class Snapshot:
         return self.table(name).select("id", "name")
 
     def files(self, hidden_too: bool = False) -> DataFrame:
-        """The delivered documents, by default without the hidden ones, ready for parsing."""
+        """The delivered documents, by default without the hidden ones."""
         files = self.table("raw_files")
-        return self._spread(files.where(f"{hidden_too} OR NOT {is_hidden('file_path')}"))
+        return files.where(f"{hidden_too} OR NOT {is_hidden('file_path')}")
 
     def lines(self) -> DataFrame:
-        """The delivered lines, ready for parsing."""
-        return self._spread(self.table("raw_lines"))
-
-    def _spread(self, texts: DataFrame) -> DataFrame:
-        """Share out a table that is too small to be split. A larger one is never shuffled."""
-        cores = self.spark.sparkContext.defaultParallelism
-        size = int(texts._jdf.queryExecution().analyzed().stats().sizeInBytes())
-        tasks = min(cores, size // _WORTH_A_TASK_BYTES)
-        if tasks <= 2 or size >= cores * _SMALLEST_SCAN_BYTES:
-            return texts
-        return texts.repartition(tasks, "_metadata.row_index")
+        """The delivered lines."""
+        return self.table("raw_lines")

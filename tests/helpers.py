@@ -43,6 +43,7 @@ _ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),
     "string": pa.string(),
+    "binary": pa.binary(),
     "date": pa.date32(),
     "timestamp_ntz": pa.timestamp("us"),
     "array": pa.list_(pa.struct({"column_name": pa.string(), "column_type": pa.string()})),

@@ -6,9 +6,10 @@ from types import SimpleNamespace
 
 import pytest
 
+from jsonquay.functions.json_text import may_exceed_limits
 from jsonquay.operators.history import current_rows
 from jsonquay.operators.members import first_of_each_shape
-from jsonquay.operators.records import ID_AND_NAME
+from jsonquay.operators.records import DOCUMENTS, ID_AND_NAME, LINES, select_fields
 from jsonquay.queries import audits, scans
 from jsonquay.scratch import materialize, scratch_location
 from jsonquay.sources.snapshot import Snapshot
@@ -71,9 +72,17 @@ def test_spark_can_split_the_join_on_a_hot_key(cluster_like, skewed_dir, name):
 
 
 @pytest.mark.parametrize("name", ["project_columns", "resolve_types", "resolve_types_numeric"])
-def test_a_projection_needs_no_shuffle_and_no_python(spark, sample_dir, name):
-    plan = plan_of(QUERIES[name](spark, sample_dir))
-    assert not any(step in plan for step in ("Exchange", "Python", "Arrow"))
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_a_projection_needs_no_shuffle(spark, sample_dir, name, scale):
+    plan = plan_of(QUERIES[name](spark, str(local(sample_dir).with_name(scale))))
+    assert "Exchange" not in plan and plan.count("FileScan") == 1
+
+
+def test_no_sound_text_of_the_sample_is_left_to_python(spark, sample_dir):
+    snapshot = Snapshot(spark, sample_dir)
+    for texts, layout in ((snapshot.lines(), LINES), (snapshot.files(), DOCUMENTS)):
+        rare = texts.where(may_exceed_limits(layout.text_column))
+        assert select_fields(rare, layout).isEmpty()
 
 
 def test_a_filter_on_a_field_does_not_parse_again(spark, sample_dir):
