@@ -8,6 +8,8 @@ from jsonquay.operators.graph import connected_components
 from jsonquay.operators.records import LINES, parse_records
 from jsonquay.scratch import materialize
 
+_WIDEST_PAIRED = 100
+
 
 def group_feeds(lines: DataFrame, overlap_percent: int = 70) -> DataFrame:
     """Each feed's number of usual members, and the least feed and the size of its group.
@@ -57,22 +59,44 @@ def _usual_members(lines: DataFrame) -> DataFrame:
 def _similar(schemas: DataFrame, percent: int) -> DataFrame:
     """Enough of the links between schemas to connect all that are connected.
 
-    Linked schemas must share one of their few rarest names (prefix filtering), so they meet in
-    that name's bucket. There, each is first compared with the bucket's smallest schema. Those
-    that match it are thereby connected, and only the others are compared any further.
+    In each of its buckets, a schema is first compared with the smallest one. Those that match it
+    are thereby connected, and only the others are compared any further.
     """
-    rarest = f"slice(names, 1, int(array_size(names) * {100 - percent} DIV 100) + 1)"
-    buckets = schemas.selectExpr(
-        "node AS a", "array_size(names) AS width", f"explode({rarest}) AS bucket"
-    )
+    buckets = materialize(_buckets(schemas, percent))
     pivots = buckets.groupBy("bucket").agg(*named(b="min(struct(width, a)).a"))
     with_pivot = buckets.join(pivots, "bucket").where("a != b")
     settled = materialize(_linked(with_pivot, schemas, percent))
     unsettled = with_pivot.join(settled, ["a", "b"], "anti").drop("b")
-    candidates = unsettled.join(buckets.selectExpr("bucket", "a AS b"), "bucket").where("a != b")
+    others = buckets.selectExpr("bucket", "a AS b", "width AS b_width", "reach AS b_reach")
+    possible = f"{100 + percent} * least(reach, b_reach) >= {percent} * (width + b_width)"
+    candidates = unsettled.join(others, "bucket").where(f"a != b AND {possible}")
     return settled.union(_linked(candidates, schemas, percent))
 
 
+def _buckets(schemas: DataFrame, percent: int) -> DataFrame:
+    """Each schema ``a`` in every ``bucket`` where it may meet a linked one (prefix filtering).
+
+    The first two names that linked schemas share lie among the few rarest of both, so a bucket is
+    a pair of those. Very wide schemas would have too many pairs, and meet by their first name.
+    ``reach`` is the most names that ``a`` can share if the bucket holds the first of them.
+    """
+    spare = f"int(width * {100 - percent} DIV 100)"
+    firsts = schemas.selectExpr("node AS a", "names", "bigint(size(names)) AS width").selectExpr(
+        "*", f"posexplode(slice(names, 1, {spare} + 1)) AS (place, name)"
+    )
+    # Schemas that share only one name have no pair to meet by.
+    singles = firsts.where(f"width > {_WIDEST_PAIRED} OR width * {percent} <= 100").selectExpr(
+        "a", "width", "xxhash64(name) AS bucket", "width - place AS reach"
+    )
+    later = f"posexplode(slice(names, place + 2, {spare} + 1 - place)) AS (gap, second)"
+    pairs = (
+        firsts.where(f"width * {percent} <= {100 * _WIDEST_PAIRED}")
+        .selectExpr("*", later)
+        .selectExpr("a", "width", "xxhash64(name, second)", "width - place - gap")
+    )
+    return singles.union(pairs)
+
+
 def _linked(candidates: DataFrame, schemas: DataFrame, percent: int) -> DataFrame:
     """The different pairs of schemas ``a`` and ``b`` that share enough of their names."""
     shared = "array_size(array_intersect(a_names, b_names))"

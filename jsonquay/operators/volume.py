@@ -55,30 +55,30 @@ def check_daily_volume(lines: DataFrame) -> DataFrame:
     )
 
 
-def backtest_forecast(lines: DataFrame, weeks: int = 8) -> DataFrame:
+def backtest_forecast(lines: DataFrame) -> DataFrame:
     """Forecast each feed's last seven dates from the dates before, beside the actual counts."""
     tagged = daily_counts(lines.where("feed IS NOT NULL")).where("record_count > 0")
-    counts, span = materialize_and_measure(tagged, last="max(landing_date)")
+    counts, span = materialize_and_measure(
+        tagged, first="min(landing_date)", last="max(landing_date)"
+    )
     last = span["last"] or date.max
     start = last - timedelta(days=6)
-    recent = _on_every_date(counts, start - timedelta(weeks=weeks), last)
-    return forecast_week(recent, start, weeks)
+    return forecast_week(_on_every_date(counts, span["first"], last), start)
 
 
-def forecast_week(counts: DataFrame, start: date, weeks: int = 8) -> DataFrame:
+def forecast_week(counts: DataFrame, start: date) -> DataFrame:
     """``predicted_rows`` and ``actual_rows`` for the week from ``start``, from gapless counts.
 
-    Volume follows the weekday, so a date's forecast is the feed's median on that weekday in the
-    last ``weeks``. A median is not led astray by an outage or a burst. The dates before a feed's
+    Volume follows the weekday, so a date's forecast is the feed's median on that weekday in all
+    earlier weeks. A median is not led astray by an outage or a burst. The dates before a feed's
     first record are left out, and a weekday that it has not seen yet gets its overall median.
     """
     days = counts.selectExpr(
         "feed", "record_count AS n", f"datediff(landing_date, {_date(start)}) AS day"
     )
-    recent = f"IF(day BETWEEN {-7 * weeks} AND 6, struct(day, n), NULL)"
     feeds = (
         days.groupBy("feed")
-        .agg(*named(first_day="min(IF(n > 0, day, NULL))", days=f"collect_list({recent})"))
+        .agg(*named(first_day="min(IF(n > 0, day, NULL))", days="collect_list(struct(day, n))"))
         .where("first_day < 0")
         .selectExpr(
             "feed",

@@ -7,6 +7,7 @@ from itertools import groupby, pairwise
 
 import pytest
 
+from jsonquay.operators import feed_groups
 from jsonquay.operators.graph import connected_components, trace_roots
 from jsonquay.operators.stretches import _within_slices, stretches
 from jsonquay.queries.schemas import group_feeds_by_schema
@@ -60,6 +61,7 @@ def test_feed_groups_equal_those_from_comparing_all_pairs(spark, tmp_path):
     schemas = [chance.sample(range(14), chance.randrange(9)) for _ in range(150)]
     schemas += [range(100 + shift, 110 + shift) for shift in range(25)]
     schemas += [range(200, 210), range(200, 207), range(300, 310), range(300, 306)]
+    schemas += [range(1000, 1000 + width) for width in (80, 110, 150, 220)]
     chance.shuffle(schemas)
     lines = [
         (no, 1, f"feed {no}", datetime(2025, 3, 1), json.dumps(dict.fromkeys(names)))
@@ -69,3 +71,16 @@ def test_feed_groups_equal_those_from_comparing_all_pairs(spark, tmp_path):
     expected = Model(data_dir).group_feeds_by_schema()
     assert {1, 2, 25} < {size for *_, size in expected}
     assert bag(group_feeds_by_schema(spark, data_dir)) == bag(expected)
+
+
+def test_few_of_all_pairs_of_schemas_are_compared(spark, monkeypatch):
+    chance, compared, linked = random.Random(1), [], feed_groups._linked
+    rows = [(sorted(chance.sample(range(40), chance.randint(8, 14))), n) for n in range(2000)]
+
+    def counting(candidates, *arguments):
+        compared.append(candidates.count())
+        return linked(candidates, *arguments)
+
+    monkeypatch.setattr(feed_groups, "_linked", counting)
+    feed_groups._similar(local_frame(spark, rows, "names array<int>, node int"), 70)
+    assert sum(compared) < 2000 * 2000 / 10
