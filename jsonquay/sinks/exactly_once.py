@@ -1,78 +1,60 @@
 """Appends that can be repeated after any failure without losing or doubling rows."""
 
-import json
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from itertools import count
-from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from jsonquay.sinks.files import write_parquet
+from jsonquay.ledger import Ledger
 from jsonquay.sinks.table import Table
 from jsonquay.storage import Folder
 
 
-class Ledger:
-    """Small named notes in a folder, from which a new process learns what earlier ones did."""
-
-    def __init__(self, spark: SparkSession, location: str):
-        self._folder = Folder(spark, location)
-
-    def read(self, name: str) -> dict[str, Any] | None:
-        """The facts of a note, or None if there is no such note."""
-        if not self._folder.exists(f"{name}.json"):
-            return None
-        return json.loads(self._folder.read_text(f"{name}.json"))
-
-    def series(self, pattern: str, first: int = 0) -> Iterator[dict[str, Any]]:
-        """The notes whose names are ``pattern`` filled with consecutive numbers."""
-        for number in count(first):
-            if (note := self.read(pattern.format(number))) is None:
-                return
-            yield note
-
-    def write(self, name: str, **facts: Any) -> None:
-        """Add a note. If it exists already, the first one stands."""
-        if not self._folder.exists(f"{name}.json"):
-            self._folder.write_text(f"{name}.json", json.dumps(facts))
-
-
 def is_complete(ledger: Ledger, load_id: str) -> bool:
     """Whether :func:`append_once` has finished this load."""
     return ledger.read(f"{load_id}.complete") is not None
 
 
 def append_once(rows: DataFrame, table: Table, ledger: Ledger, load_id: str) -> bool:
-    """Append the rows to an unpartitioned Parquet table, or finish an earlier try at it.
+    """Append the rows to an unpartitioned table, or finish an earlier try at it.
 
-    The rows are written to a hidden folder in the table, noted as written, moved into view, and
-    noted as complete once the table is refreshed. Each step resumes from the last note. Returns
-    whether ``rows`` had to be computed. Tries at one load must not overlap in time.
+    The load is noted as complete once the table is refreshed. Returns whether ``rows`` had to be
+    computed. Tries at one load must not overlap in time. A table format with a log of its own
+    commits by itself, and is doubled only by a stop between that commit and its note.
     """
     if is_complete(ledger, load_id):
         return False
     storage = table.storage()
-    if storage.provider != "parquet" or storage.partition_types:
-        raise ValueError(f"{table.sql_name} is not an unpartitioned Parquet table")
-
-    written = ledger.read(f"{load_id}.written")
-    if written:
-        staging = written["staging"]
-    else:
-        staging = f"{storage.location}/_staging/{uuid.uuid4().hex}"
-        write_parquet(storage.fitted(rows), staging, storage.codec)
-        ledger.write(f"{load_id}.written", staging=staging)
-
-    _move_files(Folder(table.spark, staging), storage.location)
+    if storage.is_plain and storage.partition_types:
+        raise ValueError(f"{table.sql_name} is partitioned")
+    computed = ledger.read(f"{load_id}.written") is None
+    if storage.is_plain:
+        add_once(table.spark, lambda to: storage.write(rows, to), storage.location, ledger, load_id)
+    elif computed:
+        table.append(storage.fitted(rows))
+        ledger.write(f"{load_id}.written")
     table.refresh()
     ledger.write(f"{load_id}.complete")
-    return not written
+    return computed
+
+
+def add_once(
+    spark: SparkSession, write: Callable[[str], None], location: str, ledger: Ledger, load_id: str
+) -> None:
+    """Add to a folder the files that ``write`` makes, however often this is tried.
+
+    They are written to a hidden folder inside it, noted as written, and then moved into view.
+    """
+    if not ledger.read(f"{load_id}.written"):
+        staging = f"{location}/_staging/{uuid.uuid4().hex}"
+        write(staging)
+        ledger.write(f"{load_id}.written", staging=staging)
+    move_files(Folder(spark, ledger.read(f"{load_id}.written")["staging"]), location)
 
 
-def _move_files(staging: Folder, location: str) -> None:
-    # Spark's file names are unique to the write, so they cannot clash with the table's.
+def move_files(staging: Folder, location: str) -> None:
+    """Move the files of one write, whose names are unique to it, to their final folder."""
     names = [entry.name for entry in staging.entries()]
     with ThreadPoolExecutor(max_workers=min(32, 1 + len(names) // 32)) as pool:
         list(pool.map(lambda name: staging.move(name, f"{location}/{name}"), names))

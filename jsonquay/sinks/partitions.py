@@ -2,14 +2,17 @@
 
 from collections.abc import Collection
 from datetime import date
+from urllib.parse import quote, unquote
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 
-from jsonquay.sinks.files import write_parquet
+from jsonquay.functions.paths import folder_of
+from jsonquay.sinks.files import clustered
 from jsonquay.sinks.table import RefreshError, Storage, Table, home_of
 from jsonquay.sources.footers import describe_data_files
+from jsonquay.sources.listing import list_files
 from jsonquay.storage import Folder, without_wildcards
 
 
@@ -29,53 +32,81 @@ def repair_partitions(table: Table) -> list[str]:
 
 
 def replace_partitions(
-    table: Table, rows: DataFrame, dates: Collection[date], expected_rows: int | None = None
+    table: Table,
+    rows: DataFrame,
+    values: Collection[object],
+    expected_rows: int | None = None,
+    cluster: bool = True,
 ) -> None:
-    """Make ``rows`` the whole content of these dates, in a Parquet table partitioned by date.
+    """Make ``rows`` the whole content of the partitions with these values of the one key column.
 
-    Each partition switches atomically, and none does unless the new files hold ``expected_rows``.
-    One left without rows is pointed at an empty folder; if it were dropped, the next repair
-    would find its old folder and bring the rows back.
+    Nothing changes unless the new files hold ``expected_rows``. A partition left without rows is
+    pointed at an empty folder; if it were dropped, the next repair would find its old folder and
+    bring the rows back. Without ``cluster``, each task of ``rows`` writes its own files.
     """
     storage = table.storage()
-    column = date_column(storage)
-    if not column:
-        raise ValueError(f"{table.sql_name} is not a Parquet table partitioned by one date")
+    column = partition_column(table)
     generation = Folder(table.spark, storage.new_generation())
-    write_parquet(storage.fitted(rows), generation.location, storage.codec, partition_by=[column])
+    storage.write(clustered(rows, [column] * cluster), generation.location)
     if expected_rows is not None:
-        reader = table.spark.read.schema(rows.schema)
-        written = reader.parquet(without_wildcards(generation.location)).count()
+        reader = table.spark.read.schema(rows.schema).format(storage.provider)
+        written = reader.load(without_wildcards(generation.location)).count()
         if written != expected_rows:
             raise RuntimeError(f"wrote {written} rows instead of {expected_rows}")
-    table.add_partitions({column: day} for day in dates)
-    for day in dates:
-        generation.create(f"{column}={day}")
-        table.point_at(generation.child(f"{column}={day}"), {column: day})
+    folders = {unquote(entry.name.partition("=")[2]): entry.name for entry in generation.entries()}
+    for value in set(map(str, values)) - folders.keys():
+        folders[value] = f"{column}={quote(value, safe='')}"
+        generation.create(folders[value])
+    table.switch({value: generation.child(folders[value]) for value in map(str, values)})
     table.refresh()
 
 
+def partition_column(table: Table) -> str:
+    """The key column of a table that is partitioned by exactly one."""
+    storage = table.storage()
+    if not storage.is_plain or len(storage.partition_types) != 1:
+        raise ValueError(f"{table.sql_name} is not a table of files partitioned by one column")
+    return next(iter(storage.partition_types))
+
+
+def declare_by_folder(table: Table, location: str, columns: str) -> Table:
+    """Declare a table over a tree of files, in which each ``folder`` is a partition.
+
+    That lets jobs rewrite one folder at a time. Its value is its relative path after a slash.
+    """
+    root = Folder(table.spark, location)
+    table.declare(location, f"{columns}, folder string", partition_by=["folder"])
+    files = list_files(table.spark, root.location).entries
+    found = files.selectExpr(f"concat('/', {folder_of('file_path')})").distinct().collect()
+    if new := {row[0] for row in found}.difference(table.partition_values()):
+        table.switch({folder: root.location + folder.rstrip("/") for folder in new})
+    return table
+
+
 def unused_folders(table: Table) -> list[str]:
-    """The folders that rewrites have left behind. Ask only while no job writes to the table."""
+    """The folders that rewrites have left behind. Ask only while no job writes to the table.
+
+    The home folder's hidden ``_rewrites`` must stay even where the home folder is listed.
+    """
     spark, storage = table.spark, table.storage()
     parent = Folder(spark, storage.home.rpartition("/")[0] + "/")
     siblings = (parent.child(entry.name) for entry in parent.entries())
     generations = [path for path in siblings if home_of(path) == storage.home]
     if not storage.partition_types:
         return sorted(path for path in generations if path != storage.location)
-    if not (column := date_column(storage)):
+    if len(storage.partition_types) > 1:
         return []
+    (column,) = storage.partition_types
     in_use = {
-        name: table.partition_location({column: day})
-        for name in _known_partitions(table)
-        if (day := _date_of(name, column))
+        f"{column}={value}": table.partition_location({column: value})
+        for value in table.partition_values()
     }
-    # A folder of a date that is not registered is waiting for a repair, not left behind.
+    # A folder of a value that is not registered is waiting for a repair, not left behind.
     return sorted(
         f"{generation}/{entry.name}"
         for generation in generations
         for entry in Folder(spark, generation).entries()
-        if in_use.get(entry.name) not in (None, f"{generation}/{entry.name}")
+        if in_use.get(unquote(entry.name)) not in (None, f"{generation}/{entry.name}")
     )
 
 

@@ -1,8 +1,9 @@
 """External catalog tables.
 
 Content is never changed in place. A rewrite goes to a new *generation*, a folder beside the
-table's own, and takes effect when the catalog is pointed at it. A job that stops before that has
-changed nothing. Earlier generations are never deleted; ``partitions.unused_folders`` lists them.
+table's own. It takes effect with a note in the table's home folder, which the catalog follows, so
+a table that is declared again has the same rows. A job that stops before the note has changed
+nothing. Earlier generations are never deleted; ``partitions.unused_folders`` lists them.
 """
 
 import re
@@ -10,6 +11,7 @@ import uuid
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Self
+from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -17,10 +19,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jsonquay.functions.sql import identifier, literal
+from jsonquay.ledger import Ledger
 from jsonquay.sinks.files import check_codec, clustered
 from jsonquay.storage import Folder
 
 _GENERATION_SUFFIX = re.compile(r"\.gen-[0-9a-f]{12}\Z")
+_REWRITES = "rewrite-{}"
 
 
 class RefreshError(RuntimeError):
@@ -38,7 +42,11 @@ class Storage:
     partition_types: Mapping[str, str]
 
     def fitted(self, rows: DataFrame) -> DataFrame:
-        """The rows' declared columns. Files of other types would make the table unreadable."""
+        """The declared columns, NULL where the rows lack one. Other types are refused."""
+        given = {name.lower() for name in rows.columns}
+        for name, declared in self.column_types.items():
+            if name.lower() not in given:
+                rows = rows.withColumn(name, F.lit(None).cast(declared))
         rows = rows.selectExpr(*map(identifier, self.column_types))
         for (name, found), declared in zip(rows.dtypes, self.column_types.values()):
             if found != declared:
@@ -50,6 +58,16 @@ class Storage:
         """The location at which the table was declared, before any rewrite."""
         return home_of(self.location)
 
+    @property
+    def is_plain(self) -> bool:
+        """Whether the table is just its files, unlike a format with snapshots of its own."""
+        return self.provider in ("parquet", "orc")
+
+    def write(self, rows: DataFrame, location: str) -> None:
+        """Write the rows to a new folder as the table stores them."""
+        writer = self.fitted(rows).write.partitionBy(*self.partition_types)
+        writer.save(location, format=self.provider, compression=self.codec)
+
     def new_generation(self) -> str:
         """An unused location beside the current one."""
         return f"{self.home}.gen-{uuid.uuid4().hex[:12]}"
@@ -78,7 +96,10 @@ class Table:
         codec: str = "snappy",
         options: Mapping[str, str] | None = None,
     ) -> Self:
-        """Create the database and the table over ``location`` if missing. No data is copied."""
+        """Create the database and the table over ``location`` if missing. No data is copied.
+
+        If the table at that location was ever rewritten, the catalog is pointed at the result.
+        """
         check_codec(codec)
         settings = {"compression": codec, **(options or {})}
         listed = ", ".join(f"{literal(key)} = {literal(value)}" for key, value in settings.items())
@@ -92,6 +113,9 @@ class Table:
             + (f" PARTITIONED BY ({keys})" if keys else "")
             + f" LOCATION {literal(folder.location)}"
         )
+        rewrite = self._rewrites(folder.location).latest(_REWRITES)
+        if rewrite and self.storage().home == folder.location:
+            self._follow(folder.location, rewrite["column"], rewrite["folders"])
         return self
 
     def drop(self) -> None:
@@ -136,21 +160,31 @@ class Table:
         """Make ``rows``, which may be computed from the table itself, its whole content."""
         storage = self.storage()
         rows = storage.fitted(rows)
-        if storage.provider not in ("parquet", "orc"):
+        if not storage.is_plain:
             # Table formats with snapshots of their own overwrite atomically.
             rows.writeTo(self.sql_name).overwrite(F.lit(True))
         elif storage.partition_types:
             raise ValueError(f"{self.sql_name} is partitioned; replace its partitions instead")
         else:
             generation = storage.new_generation()
-            rows.write.save(generation, format=storage.provider, compression=storage.codec)
-            self.point_at(generation)
+            storage.write(rows, generation)
+            self.switch({"": generation})
         self.refresh()
 
-    def point_at(self, location: str, partition: Mapping[str, object] | None = None) -> None:
-        """Switch the table, or one partition that it has, to the files at ``location``."""
-        which = f" {_partition_clause(partition)}" if partition else ""
-        self.spark.sql(f"ALTER TABLE {self.sql_name}{which} SET LOCATION {literal(location)}")
+    def switch(self, locations: Mapping[str, str]) -> None:
+        """From now on, read the partitions with these values at these locations.
+
+        The table has one partition column, or none and then the one value is empty. Each
+        location lies in the table's home or in a generation.
+        """
+        storage = self.storage()
+        (column,) = storage.partition_types or [None]
+        changed = {value: to.removeprefix(storage.home) for value, to in locations.items()}
+        rewrites = self._rewrites(storage.home)
+        earlier = (rewrites.latest(_REWRITES) or {}).get("folders", {})
+        usual = dict.fromkeys(self.partition_values() if column else ())
+        rewrites.extend(_REWRITES, column=column, folders=usual | earlier | changed)
+        self._follow(storage.home, column, changed)
 
     def add_columns(self, columns: Mapping[str, str]) -> None:
         """Declare those of the named and typed columns that the table lacks. No file changes."""
@@ -172,6 +206,10 @@ class Table:
         """The registered partitions, as one column ``partition`` like ``dt=2025-01-05``."""
         return self.spark.sql(f"SHOW PARTITIONS {self.sql_name}")
 
+    def partition_values(self) -> list[str]:
+        """The registered values of the table's one partition column, as text."""
+        return [unquote(row.partition.partition("=")[2]) for row in self.partitions().collect()]
+
     def refresh(self) -> None:
         """Forget what Spark has cached about the table, so that new files show."""
         try:
@@ -179,6 +217,18 @@ class Table:
         except (PySparkException, Py4JJavaError) as error:
             raise RefreshError(f"could not refresh {self.sql_name}: {error}") from error
 
+    def _rewrites(self, home: str) -> Ledger:
+        return Ledger(self.spark, f"{home}/_rewrites")
+
+    def _follow(self, home: str, column: str | None, folders: Mapping[str, str | None]) -> None:
+        """Point the table, or the partitions with these values, at ``home`` plus each ending."""
+        self.add_partitions({column: value} for value in folders if column)
+        for value, ending in folders.items():
+            if ending is not None:
+                which = _partition_clause({column: value}) if column else ""
+                location = literal(home + ending)
+                self.spark.sql(f"ALTER TABLE {self.sql_name} {which} SET LOCATION {location}")
+
     def _describe(self, partition_clause: str = "") -> dict[str, dict[str, str]]:
         description = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.sql_name} {partition_clause}")
         sections, section = {}, {}

@@ -13,14 +13,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from jsonquay.functions.sql import named
+from jsonquay.ledger import Ledger
 from jsonquay.operators.records import ID_AND_NAME, LINES, Field, parse_records, select_fields
 from jsonquay.scratch import cached
-from jsonquay.sinks.exactly_once import Ledger, append_once
+from jsonquay.sinks.exactly_once import append_once
 from jsonquay.sinks.table import Table
 from jsonquay.streaming.runner import start
 
 log = logging.getLogger(__name__)
 
+_REJECTED = "rejected-in-{}-batches"
+
 
 def stream_to_tables(
     lines: DataFrame,
@@ -41,7 +44,8 @@ def stream_to_tables(
     def write_batch(batch: DataFrame, batch_no: int) -> None:
         with cached(batch):
             rejected = batch.agg(*named(lines="count_if(NOT is_record)")).first().lines
-            ledger.write(f"batch-{batch_no}.rejected", lines=rejected)
+            earlier = ledger.read(_REJECTED.format(batch_no)) or {"total": 0}
+            ledger.write(_REJECTED.format(batch_no + 1), total=earlier["total"] + rejected)
             log.info("micro-batch %d has %d rejected lines", batch_no, rejected)
             rows = batch.where("is_record").select("fields.*")
             for table in tables:
@@ -52,7 +56,7 @@ def stream_to_tables(
 
 def rejected_lines(spark: SparkSession, checkpoint: str) -> int:
     """How many lines :func:`stream_to_tables` has rejected with this checkpoint, over all runs."""
-    return sum(note["lines"] for note in _ledger(spark, checkpoint).series("batch-{}.rejected"))
+    return (_ledger(spark, checkpoint).latest(_REJECTED) or {"total": 0})["total"]
 
 
 def stream_distinct_lines(

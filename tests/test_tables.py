@@ -4,9 +4,10 @@ from datetime import date
 
 import pytest
 
+from jsonquay.ledger import Ledger
 from jsonquay.plans.retry import RetriesExhausted, load_with_retries
 from jsonquay.session import local_frame
-from jsonquay.sinks.exactly_once import Ledger, append_once, is_complete
+from jsonquay.sinks.exactly_once import append_once, is_complete
 from jsonquay.sinks.files import write_parquet
 from jsonquay.sinks.keyed import KeyedTable
 from jsonquay.sinks.partitions import repair_partitions, replace_partitions
@@ -49,6 +50,15 @@ def test_publishing_appends_by_column_name_in_any_format(spark, work, provider):
     assert bag(table.read()) == bag(set(PAIRS))
 
 
+def test_rewrites_and_later_appends_survive_a_new_catalog(spark, work):
+    table = work.table_of("t", pairs_frame(spark, PAIRS))
+    for _ in range(2):
+        table.replace(table.read().distinct())
+    table.append(pairs_frame(spark, [("2", "later")]))
+    table.drop()
+    assert bag(work.empty_table("t").read()) == bag([*set(PAIRS), ("2", "later")])
+
+
 def test_a_rewrite_that_fails_changes_nothing(spark, work):
     table = work.table_of("t", pairs_frame(spark, PAIRS))
     with pytest.raises(Exception, match="disk on fire"):
@@ -112,6 +122,8 @@ def test_a_cleared_partition_stays_clear_and_takes_appends(spark, work):
     table.append(rows(("4", "later", days[1])))
 
     assert bag(table.read().select("id", "dt")) == bag(zip("143", days))
+    table.drop()
+    assert bag(dated_table(work).read().select("id", "dt")) == bag(zip("143", days))
 
 
 def test_a_retried_load_shows_no_rows_of_failed_attempts(spark, work, monkeypatch):
@@ -132,7 +144,7 @@ def test_a_retried_load_shows_no_rows_of_failed_attempts(spark, work, monkeypatc
     for _ in range(2):
         reasons = load_with_retries(lambda: pairs_frame(spark, PAIRS), table, state, "load")
         assert bag(table.read()) == bag(PAIRS * 2)
-        assert len(reasons) == 2 and "disk on fire" in reasons[0] and "no catalog" in reasons[1]
+        assert len(reasons) == 3 and "disk on fire" in reasons[0] and "no catalog" in reasons[2]
 
 
 def test_an_append_that_stopped_between_two_files_is_finished(spark, work, monkeypatch):
@@ -170,3 +182,8 @@ def test_a_keyed_table_is_rewritten_only_when_it_has_doubled(spark, work):
     merge(1000, 2)
     assert bag(register.stored.read().select("version")) == {(3,): 10, (2,): 990}
     assert bag(register.view.read()) == bag(register.stored.read())
+
+    merge(1, 4)
+    register.stored.drop()
+    register.declare(work.path("t"), "id bigint, version int, name string")
+    assert bag(register.view.read().select("version")) == {(4,): 1, (3,): 9, (2,): 990}
