@@ -1,101 +1,76 @@
-"""Jobs on a table's Parquet files themselves. None of them changes a row.
-
-In :func:`compact` and :func:`rewrite_drifted`, Spark plans from the footers and shuffles only file
-names. Each task then streams its own files through Arrow, so every file keeps its own columns.
-"""
+"""Jobs on a table's Parquet files themselves. None of them changes a row."""
 
 import posixpath
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
-from datetime import date
+from collections.abc import Iterator, Sequence
 from functools import partial, reduce
-from itertools import chain, groupby
-from operator import itemgetter
+from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from jsonquay.functions.paths import folder_of
-from jsonquay.functions.sql import literal, named
+from jsonquay.functions.sql import identifier, literal, named
 from jsonquay.operators.validation import compare_columns
-from jsonquay.scratch import materialize, materialize_and_measure
-from jsonquay.session import in_parallel, run_tasks, shared_out
+from jsonquay.scratch import materialize
+from jsonquay.session import in_parallel, local_frame, many_small_files, run_tasks, shared_out
 from jsonquay.sinks.files import CODECS, write_parquet
-from jsonquay.sinks.partitions import date_column, replace_partitions
+from jsonquay.sinks.partitions import partition_column, replace_partitions
 from jsonquay.sinks.table import Table
 from jsonquay.sources.footers import describe_data_files
 from jsonquay.storage import Folder, task_filesystem, without_wildcards
 
-_ROW_GROUP_BYTES = 128 << 20
-
 
 class CompactionError(RuntimeError):
     """A compaction was abandoned, and the table still has its old files."""
 
 
-def compact(
-    table: Table, file_bytes: int = 128 << 20, least_file_rows: int = 100_000
-) -> DataFrame:
-    """Merge the small files of each folder of an unpartitioned table into Snappy files.
-
-    The new files are about ``file_bytes`` large, but not split below ``least_file_rows`` rows.
-    They form a new generation with the same folders, to which the table is switched only if every
-    folder's row count is unchanged. Returns each ``folder`` with its files before and after.
-    """
-    spark, storage = table.spark, table.storage()
-    if storage.provider != "parquet" or storage.partition_types:
-        raise ValueError(f"{table.sql_name} is not an unpartitioned Parquet table")
-    old, new = Folder(spark, storage.location), Folder(spark, storage.new_generation())
-    files, found = materialize_and_measure(
-        _with_folder(describe_data_files(spark, old.location)),
-        unreadable="min(IF(row_count IS NULL, file_path, NULL))",
-    )
-    if found["unreadable"]:
-        raise CompactionError(f"{old.child(found['unreadable'])} is not a Parquet file")
-
-    new.create()
-    plan = _merge_plan(files, file_bytes, least_file_rows)
-    run_tasks(plan, partial(_merge_files, old.location, new.location, _arrow_columns(table)))
-
-    merged = _with_folder(describe_data_files(spark, new.location))
-    both = files.selectExpr("*", "true AS is_old").union(merged.selectExpr("*", "false"))
-    folders, check = materialize_and_measure(
-        both.groupBy("folder").agg(
-            *named(
-                files_before="count_if(is_old)",
-                files_after="count_if(NOT is_old)",
-                rows_lost="sum(IF(is_old, row_count, -row_count))",
-            )
-        ),
-        wrong="count_if(rows_lost != 0)",
-    )
-    if check["wrong"]:
-        raise CompactionError(f"the row count changed in {check['wrong']} folders")
-    table.point_at(new.location)
-    table.refresh()
-    return folders.drop("rows_lost")
+class Fragmentation(NamedTuple):
+    """A partition before compaction. An unpartitioned table is one, whose value is empty."""
 
+    value: str
+    files: int
+    rows: int
+    compacted: bool
 
-def compact_dates(table: Table, least_file_bytes: int = 16 << 20) -> list[date]:
-    """Rewrite only the fragmented partitions of a table partitioned by date, and return them.
 
-    A partition is fragmented if it has more files than it needs at ``least_file_bytes`` each.
+def compact(
+    table: Table,
+    files_per_million_rows: int = 1,
+    file_bytes: int = 128 << 20,
+    least_file_rows: int = 100_000,
+) -> list[Fragmentation]:
+    """Merge the files of the partitions that have more than their allowance; leave all others.
+
+    The new files are about ``file_bytes`` large, within the allowance, and not split below
+    ``least_file_rows`` rows. The table switches to them only if they hold as many rows as the old.
     """
-    rows, column = table.read(), date_column(table.storage())
-    if not column:
-        raise ValueError(f"{table.sql_name} is not a Parquet table partitioned by one date")
-    files = rows.groupBy(column, "_metadata.file_path", "_metadata.file_size").count()
-    dates = files.groupBy(column).agg(
-        *named(rows="sum(count)", spare=f"count(*) - ceil(sum(file_size) / {least_file_bytes})")
-    )
-    fragmented = dict(dates.where("spare > 0").drop("spare").collect())
-    if fragmented:
-        chosen = rows.where(rows[column].isin(*fragmented))
-        replace_partitions(table, chosen, fragmented, expected_rows=sum(fragmented.values()))
-    return sorted(fragmented)
+    spark, storage = table.spark, table.storage()
+    key = f"string({identifier(partition_column(table))})" if storage.partition_types else "''"
+    allowance = f"{files_per_million_rows} * ceil(sum(count) / 1000000)"
+    needed = f"least(sum(file_size) / {file_bytes}, sum(count) / {least_file_rows})"
+    with many_small_files(spark):
+        rows = table.read() if storage.partition_types else _with_all_stored_columns(table)
+        files = rows.groupBy(*named(value=key), "_metadata.file_path", "_metadata.file_size")
+        measures = named(
+            files="count(*)",
+            rows="sum(count)",
+            compacted=f"count(*) > {allowance}",
+            parts=f"least(ceil({needed}), {allowance})",
+        )
+        found = files.count().groupBy("value").agg(*measures).collect()
+        if chosen := [partition for partition in found if partition.compacted]:
+            merged = _merged(rows, key, {partition.value: partition.parts for partition in chosen})
+            expected = sum(partition.rows for partition in chosen)
+            if storage.partition_types:
+                values = [partition.value for partition in chosen]
+                replace_partitions(table, merged, values, expected, cluster=False)
+            else:
+                _replace_files(table, merged, expected)
+    return sorted(Fragmentation(*partition[:4]) for partition in found)
 
 
 def rewrite_drifted(table: Table) -> DataFrame:
@@ -137,38 +112,41 @@ def compare_codecs(rows: DataFrame, location: str, codecs: Sequence[str] = CODEC
     return reduce(DataFrame.union, trials)
 
 
-def _with_folder(files: DataFrame) -> DataFrame:
-    return files.selectExpr("*", f"{folder_of('file_path')} AS folder")
-
-
-def _arrow_columns(table: Table) -> dict[str, pa.DataType]:
-    return {field.name.lower(): field.type for field in to_arrow_schema(table.read().schema)}
+def _with_all_stored_columns(table: Table) -> DataFrame:
+    """The rows of an unpartitioned table, also in the columns that it does not declare."""
+    location = table.storage().location
+    files = describe_data_files(table.spark, location)
+    if odd := files.where("row_count IS NULL OR contains(file_path, '/')").first():
+        problem = "is not a Parquet file" if odd.row_count is None else "lies in a subfolder"
+        raise CompactionError(f"{location}/{odd.file_path} {problem}")
+    if not table.read().inputFiles():
+        return table.read()
+    return table.spark.read.parquet(without_wildcards(location), mergeSchema=True)
+
+
+def _merged(rows: DataFrame, key: str, parts: dict[str, int]) -> DataFrame:
+    """The rows whose ``key`` is among ``parts``, each value's in at most that many tasks."""
+    plan = local_frame(rows.sparkSession, parts.items(), "_value string, _parts bigint")
+    placed = rows.selectExpr("*", f"{key} AS _value", "xxhash64(_metadata.file_path) AS _file")
+    return (
+        placed.where(F.col("_value").isin(*parts))
+        .join(F.broadcast(plan), "_value")
+        .repartitionByRange(sum(parts.values()), "_value", F.pmod("_file", "_parts"))
+        .drop("_value", "_parts", "_file")
+    )
 
 
-def _merge_plan(files: DataFrame, file_bytes: int, least_file_rows: int) -> DataFrame:
-    """Each old file with the ``destination`` that takes its rows, grouped by destination."""
-    filled = files.where("row_count > 0").selectExpr("*", "md5(to_json(stored_columns)) AS columns")
-    parts = filled.groupBy("folder", "columns").agg(
-        *named(
-            parts=f"ceil(least(sum(size_bytes) / {file_bytes}, sum(row_count) / {least_file_rows}))"
-        )
-    )
-    name = "concat('part-', pmod(xxhash64(file_path), parts), '-', columns, '.snappy.parquet')"
-    plan = filled.join(materialize(parts), ["folder", "columns"]).selectExpr(
-        "file_path", f"concat_ws('/', nullif(folder, ''), {name}) AS destination"
-    )
-    return shared_out(plan, "destination").sortWithinPartitions("destination", "file_path")
+def _replace_files(table: Table, rows: DataFrame, expected_rows: int) -> None:
+    generation = table.storage().new_generation()
+    write_parquet(rows, generation)
+    if table.spark.read.parquet(without_wildcards(generation)).count() != expected_rows:
+        raise CompactionError("the row count changed")
+    table.switch({"": generation})
+    table.refresh()
 
 
-def _merge_files(
-    old: str, new: str, declared: dict[str, pa.DataType], plan: Iterator[pa.RecordBatch]
-) -> None:
-    (filesystem, old_base), (_, new_base) = task_filesystem(old), task_filesystem(new)
-    moves = (move for batch in plan for move in batch.to_pylist())
-    for destination, group in groupby(moves, key=itemgetter("destination")):
-        sources = (f"{old_base}/{move['file_path']}" for move in group)
-        path = f"{new_base}/{destination}"
-        filesystem.move(_draft(filesystem, sources, path, declared, "snappy"), path)
+def _arrow_columns(table: Table) -> dict[str, pa.DataType]:
+    return {field.name.lower(): field.type for field in to_arrow_schema(table.read().schema)}
 
 
 def _retype_files(
@@ -185,7 +163,7 @@ def _retype_files(
         if stored.types == _retyped(stored, declared).types:
             # An earlier attempt at this task got this far.
             continue
-        draft = _draft(filesystem, [path], path, declared, codec)
+        draft = _draft(filesystem, path, _retyped(stored, declared), codec)
         filesystem.create_dir(posixpath.dirname(original))
         filesystem.copy_file(path, original)
         # Hadoop keeps a checksum beside each local file, and it belongs with the original.
@@ -202,30 +180,13 @@ def _retyped(stored: pa.Schema, declared: dict[str, pa.DataType]) -> pa.Schema:
     return pa.schema((field.name, declared.get(field.name.lower(), field.type)) for field in stored)
 
 
-def _draft(
-    filesystem: FileSystem,
-    sources: Iterable[str],
-    path: str,
-    declared: dict[str, pa.DataType],
-    codec: str,
-) -> str:
-    """Write the sources' rows, in the declared types, to a hidden file beside ``path``."""
-    folder = posixpath.dirname(path)
-    filesystem.create_dir(folder)
-    draft = f"{folder}/_{uuid.uuid4().hex}.draft"
-    sources = iter(sources)
-    first = next(sources)
-    schema = _retyped(pq.read_schema(first, filesystem=filesystem), declared)
-    with pq.ParquetWriter(draft, schema, filesystem=filesystem, compression=codec) as writer:
-        held, held_bytes = [], 0
-        for source in chain([first], sources):
-            with pq.ParquetFile(source, filesystem=filesystem) as file:
-                for batch in file.iter_batches(use_threads=False):
-                    held.append(batch if batch.schema == schema else batch.cast(schema))
-                    held_bytes += batch.nbytes
-                    if held_bytes >= _ROW_GROUP_BYTES:
-                        writer.write_table(pa.Table.from_batches(held, schema))
-                        held, held_bytes = [], 0
-        if held:
-            writer.write_table(pa.Table.from_batches(held, schema))
+def _draft(filesystem: FileSystem, path: str, schema: pa.Schema, codec: str) -> str:
+    """Write a file's rows in the types of ``schema`` to a hidden file beside it."""
+    draft = f"{posixpath.dirname(path)}/_{uuid.uuid4().hex}.draft"
+    with (
+        pq.ParquetFile(path, filesystem=filesystem) as file,
+        pq.ParquetWriter(draft, schema, filesystem=filesystem, compression=codec) as writer,
+    ):
+        for group in range(file.num_row_groups):
+            writer.write_table(file.read_row_group(group, use_threads=False).cast(schema))
     return draft

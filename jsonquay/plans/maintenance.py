@@ -1,17 +1,19 @@
 """Jobs that correct what a table holds. Running any of them again changes nothing more."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from jsonquay.functions.sql import identifier, named
 from jsonquay.operators.history import current_rows, rows_as_of
 from jsonquay.operators.profiling import count_copies, count_copies_in_both
 from jsonquay.operators.records import ID_AND_NAME, Field
 from jsonquay.operators.runs import ENDED_BADLY, SUCCEEDED, files_of_runs, rows_per_run
 from jsonquay.scratch import materialize
-from jsonquay.sinks.partitions import replace_partitions
+from jsonquay.sinks.partitions import partition_column, replace_partitions
 from jsonquay.sinks.table import Table
 
 log = logging.getLogger(__name__)
@@ -20,13 +22,27 @@ log = logging.getLogger(__name__)
 def upsert(table: Table, updates: DataFrame, key: str = "id") -> DataFrame:
     """Let each update, of which there is one per non-null key, replace all rows of its key.
 
-    Returns each key's ``outcome``: ``matched``, or ``inserted`` if the table lacked it.
+    Only the partitions in which a row changes are rewritten, so a large table should be
+    partitioned, for instance by a bucket of the key. Returns each key's ``outcome``: ``matched``,
+    or ``inserted`` if the table lacked it.
     """
     rows = table.read()
-    known = rows.select(key).distinct().selectExpr("*", "'matched' AS outcome")
-    changes = materialize(updates.join(known, key, "left").fillna({"outcome": "inserted"}))
-    table.replace(rows.join(changes, key, "anti").unionByName(changes.drop("outcome")))
-    return changes.select(key, "outcome")
+    whole = f"struct({', '.join(map(identifier, rows.columns))})"
+    held = rows.groupBy(key).agg(*named(copies="count(*)", stored=f"min({whole})"))
+    compared = materialize(
+        updates.join(held, key, "left").selectExpr(
+            "* EXCEPT (copies, stored)",
+            "IF(copies IS NULL, 'inserted', 'matched') AS outcome",
+            f"NOT (copies <=> 1 AND stored <=> {whole}) AS changes",
+        )
+    )
+    changes = compared.where("changes").drop("outcome", "changes")
+    _rewrite(
+        table,
+        rows.join(changes, key, "semi").unionByName(changes),
+        lambda old: old.join(changes, key, "anti").unionByName(changes),
+    )
+    return compared.select(key, "outcome")
 
 
 def append_missing_rows(table: Table, rows: DataFrame) -> DataFrame:
@@ -46,14 +62,16 @@ def drop_repeats(table: Table) -> DataFrame:
 
 
 def roll_back_failed_runs(table: Table, data_files: DataFrame, job_runs: DataFrame) -> int:
-    """Remove the rows that failed, timed-out or cancelled runs wrote, and return how many."""
-    rows = table.read()
+    """Remove the rows that failed, timed-out or cancelled runs wrote, and return how many.
+
+    Only the partitions that hold such rows are rewritten.
+    """
     doomed = materialize(files_of_runs(data_files, job_runs.where(ENDED_BADLY)))
-    removed = rows.join(doomed, "data_file_id", "semi").count()
-    if removed:
-        table.replace(rows.join(doomed, "data_file_id", "anti"))
-    else:
-        table.refresh()
+    removed = _rewrite(
+        table,
+        table.read().join(doomed, "data_file_id", "semi"),
+        lambda old: old.join(doomed, "data_file_id", "anti"),
+    )
     log.info("removed %d rows of failed runs from %s", removed, table.sql_name)
     return removed
 
@@ -97,3 +115,23 @@ def rebuild(
 ) -> None:
     """Replace the table's content by a full load of the source as it stood at ``moment``."""
     table.replace(rows_as_of(files, versions, fields, moment))
+
+
+def _rewrite(table: Table, affected: DataFrame, change: Callable[[DataFrame], DataFrame]) -> int:
+    """Apply ``change`` to the partitions of the ``affected`` rows, and return how many those are.
+
+    Finding the partitions reads only the key columns. An unpartitioned table is one partition.
+    """
+    storage = table.storage()
+    column = partition_column(table) if storage.is_plain and storage.partition_types else None
+    value = F.expr(f"string({identifier(column)})" if column else "''")
+    counts = dict(affected.groupBy(value).count().collect())
+    if not counts:
+        table.refresh()
+    elif column:
+        if None in counts:
+            raise ValueError(f"the partition of {table.sql_name} whose key is NULL is affected")
+        replace_partitions(table, change(table.read().where(value.isin(*counts))), counts)
+    else:
+        table.replace(change(table.read()))
+    return sum(counts.values())

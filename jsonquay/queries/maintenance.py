@@ -15,6 +15,9 @@ from jsonquay.sources.snapshot import Snapshot
 # The time to which the table is rebuilt unless another is given.
 REBUILD_AT = datetime(2025, 3, 20, 2)
 
+# A table that takes upserts has so many partitions, by a hash of the id.
+ID_BUCKETS = 16
+
 
 def _files_as_of_sql(moment: datetime) -> str:
     return f"""(
@@ -73,9 +76,11 @@ FILE_VERSION_CHANGES_SQL = f"""
 def upsert_latest_names(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Merge the lines into the second table, leaving each delivered id with its latest name."""
     snapshot = Snapshot(spark, sf_dir)
-    table = Workspace(spark).table_of("mirror", snapshot.pairs("mirror_rows"))
-    outcomes = maintenance.upsert(table, latest_names(snapshot.lines()))
-    return table.read().join(outcomes, "id", "left").fillna({"outcome": "kept"})
+    bucket = f"pmod(xxhash64(id), {ID_BUCKETS}) AS bucket"
+    rows = snapshot.pairs("mirror_rows").selectExpr("*", bucket)
+    table = Workspace(spark).partitioned_table_of("mirror", rows)
+    outcomes = maintenance.upsert(table, latest_names(snapshot.lines()).selectExpr("*", bucket))
+    return table.read().drop("bucket").join(outcomes, "id", "left").fillna({"outcome": "kept"})
 
 
 UPSERT_LATEST_NAMES_SQL = f"""
@@ -101,10 +106,13 @@ APPEND_NEW_PAIRS_SQL = f"""
 def rollback_failed_runs(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Remove the rows that failed runs left behind and that their retries load again."""
     snapshot = Snapshot(spark, sf_dir)
-    table = Workspace(spark).table_of("records", snapshot.table("stored_rows"))
     files, runs = snapshot.table("data_files"), snapshot.table("job_runs")
+    week = "coalesce(string(trunc(written_at, 'week')), 'unlisted') AS week"
+    dated = snapshot.table("stored_rows").join(files, "data_file_id", "left")
+    rows = dated.selectExpr("data_file_id", "id", "name", week)
+    table = Workspace(spark).partitioned_table_of("records", rows)
     maintenance.roll_back_failed_runs(table, files, runs)
-    return table.read()
+    return table.read().drop("week")
 
 
 ROLLBACK_FAILED_RUNS_SQL = """

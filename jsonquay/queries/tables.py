@@ -2,13 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from jsonquay.functions.paths import folder_of
 from jsonquay.functions.sql import named, substitute
 from jsonquay.plans.data_files import compact, compare_codecs
 from jsonquay.queries.workspace import Workspace
-from jsonquay.session import many_small_files
+from jsonquay.session import local_frame
 from jsonquay.sinks import files, partitions
-from jsonquay.sources.landing import relative_path
+from jsonquay.sinks.table import Table
 from jsonquay.sources.replay import original_path, restore_data_files, stored_path
 from jsonquay.sources.snapshot import Snapshot
 
@@ -80,17 +79,46 @@ def compact_small_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Merge the table's small files folder by folder, and measure each folder afterwards."""
     work = Workspace(spark)
     restore_data_files(_in_folders(Snapshot(spark, sf_dir), "data_file_id"), work.path("records"))
+    table = partitions.declare_by_folder(work.table("records"), work.path("records"), COLUMNS)
+    return _compacted(table, "folder", 1).selectExpr(
+        f"{original_path('substr(folder, 2)')} AS folder", "* EXCEPT (folder, compacted)"
+    )
+
+
+def compact_fragmented_partitions(
+    spark: SparkSession, sf_dir: str, files_per_million_rows: int = 5
+) -> DataFrame:
+    """Compact only the date partitions with more files than allowed, and measure them all."""
+    work = Workspace(spark)
+    restore_data_files(_in_folders(Snapshot(spark, sf_dir), "data_file_id"), work.path("records"))
     table = work.table("records")
-    with many_small_files(spark):
-        table.declare(work.path("records"), COLUMNS, options={"recursiveFileLookup": "true"})
-        folders = compact(table)
-        rows = table.read()
-
-    folder = folder_of(relative_path(spark, table.storage().location))
-    content = rows.selectExpr(f"{folder} AS folder", "id").groupBy("folder")
-    measured = content.agg(*named(row_count="count(*)", distinct_ids="count(DISTINCT id)"))
-    return folders.join(measured, "folder").selectExpr(
-        f"{original_path('folder')} AS folder", "* EXCEPT (folder)"
+    table.declare(work.path("records"), f"{COLUMNS}, dt date", partition_by=["dt"])
+    partitions.repair_partitions(table)
+    return _compacted(table, "dt", files_per_million_rows)
+
+
+COMPACT_FRAGMENTED_PARTITIONS_SQL = r"""
+    SELECT try_cast(regexp_extract(folder, '^dt=(\d{4}-\d\d-\d\d)$', 1) AS DATE) AS dt,
+        count(DISTINCT data_file_id) AS files_before, files_before > 5 AS compacted,
+        IF(compacted, 1, files_before) AS files_after, count(*) AS row_count,
+        count(DISTINCT id) AS distinct_ids
+    FROM stored_rows JOIN data_files USING (data_file_id) WHERE dt IS NOT NULL GROUP BY dt"""
+
+
+def _compacted(table: Table, key: str, files_per_million_rows: int) -> DataFrame:
+    """Compact the table, and measure each partition through it afterwards."""
+    found = compact(table, files_per_million_rows)
+    before = local_frame(table.spark, found, "value string, files long, n long, compacted boolean")
+    grouped = table.read().selectExpr(key, "id", "_metadata.file_name").groupBy(key)
+    after = grouped.agg(
+        *named(
+            files_after="count(DISTINCT file_name)",
+            row_count="count(*)",
+            distinct_ids="count(DISTINCT id)",
+        )
+    )
+    return after.join(before, after[key].cast("string") == before.value).selectExpr(
+        key, "files AS files_before", "compacted", *after.columns[1:]
     )
 
 

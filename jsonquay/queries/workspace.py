@@ -1,6 +1,5 @@
 """Private folders and databases in which a query can run a job for real."""
 
-import re
 import uuid
 from functools import cached_property
 
@@ -8,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from jsonquay.functions.sql import identifier, literal
+from jsonquay.plans.configured import catalog_name
 from jsonquay.scratch import scratch_location
 from jsonquay.sinks.table import Table, publish
 from jsonquay.sources.replay import restore_documents, with_stored_paths
@@ -29,7 +29,7 @@ class Workspace:
 
     def database_for(self, name: str) -> str:
         """Create, if missing, the database that stands in for the one called ``name``."""
-        database = f"{self._prefix}_{plain_name(name)}"
+        database = f"{self._prefix}_{catalog_name(name)}"
         location = literal(self.path(f"databases/{database}"))
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {identifier(database)} LOCATION {location}")
         return database
@@ -56,12 +56,14 @@ class Workspace:
         publish(rows, table, self.path(name))
         return table
 
+    def partitioned_table_of(self, name: str, rows: DataFrame) -> Table:
+        """A new table that holds the rows, partitioned by their last column."""
+        key, columns = rows.columns[-1:], rows.schema.toNullable().toDDL()
+        table = self.table(name).declare(self.path(name), columns, partition_by=key)
+        table.append(rows, key)
+        return table
+
     def landing_folder(self, files: DataFrame) -> str:
         """A new folder tree that holds the delivered files, hidden ones included."""
         restore_documents(with_stored_paths(files), self.path("landing"))
         return self.path("landing")
-
-
-def plain_name(name: str) -> str:
-    """A spelling that any catalog and file system takes. Ordinary names stay as they are."""
-    return re.sub(r"[^A-Za-z0-9_]", lambda other: f"_x{ord(other[0]):x}_", name)

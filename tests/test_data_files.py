@@ -41,9 +41,8 @@ def test_a_large_folder_is_shared_between_files_and_keeps_every_value(spark, wor
         "*", "timestamp_micros(bigint(id)) AS at", "array(named_struct('a', id)) AS nested"
     )
     table = work.table_of("t", rows)
-    (folder,) = jobs.compact(table, file_bytes=1, least_file_rows=1000).collect()
-    assert folder.files_before == 40 and 1 < folder.files_after <= 4
-    assert len(table.read().inputFiles()) == folder.files_after
+    (folder,) = jobs.compact(table, 5, file_bytes=1, least_file_rows=1000)
+    assert folder.files == 40 and 1 < len(table.read().inputFiles()) <= 4
     assert codecs_in(table.storage().location) == {"SNAPPY"}
     assert bag(table.read()) == bag(rows)
 
@@ -58,8 +57,8 @@ def test_compaction_keeps_undeclared_columns(spark, work):
 
 def test_compaction_keeps_the_old_files_if_rows_would_be_lost(spark, work, monkeypatch):
     table = work.table_of("t", numbered(spark, 100, 4))
-    location, plan = table.storage().location, jobs._merge_plan
-    monkeypatch.setattr(jobs, "_merge_plan", lambda *arguments: plan(*arguments).limit(3))
+    location, plan = table.storage().location, jobs._merged
+    monkeypatch.setattr(jobs, "_merged", lambda *arguments: plan(*arguments).limit(3))
     with pytest.raises(jobs.CompactionError, match="row count"):
         jobs.compact(table)
     assert table.storage().location == location and table.read().count() == 100
@@ -84,11 +83,13 @@ def test_only_fragmented_dates_are_compacted(spark, work):
     table.add_partitions({"dt": date(2025, 1, day)} for day in (1, 2))
     rows = bag(table.read())
 
-    assert jobs.compact_dates(table) == [date(2025, 1, 2)]
+    assert jobs.compact(table) == [("2025-01-01", 1, 50, False), ("2025-01-02", 5, 50, True)]
 
     assert bag(table.read()) == rows and len(table.read().inputFiles()) == 2
     assert unused_folders(table) == [f"{table.storage().location}/dt=2025-01-02"]
-    assert jobs.compact_dates(table) == []
+    written = data_files(work.path(""))
+    assert not any(partition.compacted for partition in jobs.compact(table))
+    assert data_files(work.path("")) == written
 
 
 def test_only_drifted_files_are_rewritten_and_their_originals_are_kept(spark, work):
