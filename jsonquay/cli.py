@@ -8,26 +8,27 @@ from collections.abc import Sequence
 from dataclasses import asdict, fields, replace
 from typing import Any
 
+from jsonquay.ledger import Ledger
 from jsonquay.operators.records import DOCUMENTS, ID_AND_NAME, LINES, MIXED, Field
 from jsonquay.operators.validation import validate_schemas
 from jsonquay.plans.configured import (
     ENVIRONMENTS,
     JobDefinition,
+    catalog_name,
     read_by_any,
     read_definitions,
     run_jobs,
 )
-from jsonquay.plans.data_files import compact, compact_dates
-from jsonquay.plans.incremental import load_new_documents
-from jsonquay.plans.load import declare_target, load_documents, load_lines
+from jsonquay.plans.data_files import compact
+from jsonquay.plans.incremental import ScheduledLoad
+from jsonquay.plans.load import declare_target
+from jsonquay.plans.retry import RetriesExhausted
 from jsonquay.session import build_session
-from jsonquay.sinks.exactly_once import Ledger
 from jsonquay.sinks.files import CODECS
 from jsonquay.sinks.partitions import repair_partitions, unused_folders
 from jsonquay.sinks.table import Table
 from jsonquay.sources.footers import describe_data_files
-from jsonquay.sources.landing import read_documents, stream_lines
-from jsonquay.streaming.loads import rejected_lines, stream_to_tables
+from jsonquay.sources.landing import read_documents
 
 EXIT_OK, EXIT_FAILED, EXIT_REFUSED = 0, 1, 2
 
@@ -50,47 +51,45 @@ def _load(arguments: argparse.Namespace) -> _Outcome:
     job = JobDefinition(*(getattr(arguments, field.name, 0) for field in fields(JobDefinition)))
     if job.problem:
         return EXIT_REFUSED, {"status": job.problem}
-    if arguments.bookmark and arguments.decompress:
-        return EXIT_REFUSED, {"status": "a bookmark cannot be combined with --decompress"}
-
-    table = Table(build_session(job.job_name), job.database_name, job.table_name)
-    run = uuid.uuid4().hex
-    if arguments.bookmark:
-        figures = _load_new(arguments, table)
+    if bool(arguments.second_table_name) != bool(arguments.second_target_path):
+        return EXIT_REFUSED, {"status": "missing_argument"}
+
+    spark, wanted = build_session(job.job_name), arguments.field or ID_AND_NAME
+    first = Table(spark, catalog_name(job.database_name), catalog_name(job.table_name))
+    tables = [declare_target(first, job.target_path, wanted, arguments.codec)]
+    if arguments.second_table_name:
+        second = replace(first, name=catalog_name(arguments.second_table_name))
+        place = (arguments.second_target_path, wanted, arguments.codec, arguments.second_format)
+        tables.append(declare_target(second, *place))
+    load = ScheduledLoad(
+        job.source_path,
+        tables,
+        arguments.bookmark or f"{job.results_path}/_state/{catalog_name(job.job_name)}",
+        fields=wanted,
+        layout=_LAYOUTS[arguments.layout],
+        only_new=bool(arguments.bookmark),
+        strict=arguments.strict,
+        describe=arguments.describe,
+        validate=arguments.validate,
+        reports=job.results_path,
+        max_retries=job.retries,
+    )
+    try:
+        run = load.run()
+    except RetriesExhausted as error:
+        report = {"status": "failed", "job_name": job.job_name, "reason": str(error)}
     else:
-        figures = _load_all(arguments, table, run)
-    report = {"status": "loaded", "job_name": job.job_name, **figures}
-    Ledger(table.spark, job.results_path).write(run, **report)
-    return EXIT_OK, report
-
-
-def _load_all(arguments: argparse.Namespace, table: Table, run: str) -> dict[str, Any]:
-    places = (table.spark, arguments.source_path, arguments.target_path, table.database, table.name)
-    options = {
-        "fields": arguments.field or ID_AND_NAME,
-        "codec": arguments.codec,
-        "describe": arguments.describe,
-    }
-    if arguments.layout == "lines":
-        return asdict(load_lines(*places, **options))
-    options |= {
-        "layout": _LAYOUTS[arguments.layout],
-        "decompress": arguments.decompress,
-        "rejects": f"{arguments.results_path.removesuffix('/')}/{run}-rejected",
-    }
-    return asdict(load_documents(*places, **options))
-
-
-def _load_new(arguments: argparse.Namespace, table: Table) -> dict[str, Any]:
-    source, bookmark = arguments.source_path, arguments.bookmark
-    wanted = arguments.field or ID_AND_NAME
-    declare_target(table, arguments.target_path, wanted, arguments.codec)
-    if arguments.layout == "lines":
-        lines = stream_lines(table.spark, source)
-        stream_to_tables(lines, [table], bookmark, fields=wanted).awaitTermination()
-        return {"rejected_in_all_runs": rejected_lines(table.spark, bookmark)}
-    layout = _LAYOUTS[arguments.layout]
-    return {"new_files": load_new_documents(source, table, bookmark, wanted, layout)}
+        checks = run.validation.checks if run.validation else ()
+        report = {
+            "status": "invalid" if checks and not run.validation.passed else "loaded",
+            "job_name": job.job_name,
+            "run_no": run.run_no,
+            "new_files": run.new_files,
+            **asdict(run.load),
+            "checks": [check._asdict() for check in checks],
+        }
+    Ledger(spark, job.results_path).write(uuid.uuid4().hex, **report)
+    return EXIT_OK if report["status"] == "loaded" else EXIT_FAILED, report
 
 
 def _run_jobs(arguments: argparse.Namespace) -> _Outcome:
@@ -107,6 +106,8 @@ def _run_jobs(arguments: argparse.Namespace) -> _Outcome:
     jobs = [job if job.problem else below_output(job) for job in read_definitions(definitions)]
     outcomes = run_jobs(jobs, read_documents(spark, arguments.landing, where=read_by_any(jobs)))
     status = EXIT_REFUSED if any(job.problem for job in jobs) else EXIT_OK
+    if any(outcome.status == "failed" for outcome in outcomes):
+        status = EXIT_FAILED
     return status, {"jobs": [outcome._asdict() for outcome in outcomes]}
 
 
@@ -124,10 +125,8 @@ def _repair(arguments: argparse.Namespace) -> _Outcome:
 
 
 def _compact(arguments: argparse.Namespace) -> _Outcome:
-    table = _named_table(arguments)
-    partitioned = table.storage().partition_types
-    folders = len(compact_dates(table)) if partitioned else compact(table).count()
-    return EXIT_OK, {"compacted_folders": folders}
+    found = compact(_named_table(arguments), arguments.files_per_million_rows)
+    return EXIT_OK, {"compacted_folders": sum(partition.compacted for partition in found)}
 
 
 def _unused(arguments: argparse.Namespace) -> _Outcome:
@@ -135,7 +134,8 @@ def _unused(arguments: argparse.Namespace) -> _Outcome:
 
 
 def _named_table(arguments: argparse.Namespace) -> Table:
-    return Table(build_session(), arguments.database_name, arguments.table_name)
+    names = map(catalog_name, (arguments.database_name, arguments.table_name))
+    return Table(build_session(), *names)
 
 
 def _field(text: str) -> Field:
@@ -177,13 +177,16 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--layout", choices=list(_LAYOUTS), default="documents")
     load.add_argument("--codec", choices=CODECS, default="snappy", help="of a new table")
     load.add_argument("--bookmark", help="a folder that remembers which files are loaded")
-    load.add_argument("--decompress", action="store_true", help="unpack .gz and similar documents")
-    load.add_argument(
-        "--describe",
-        action=argparse.BooleanOptionalAction,
-        default=True,
-        help="report the schema of the source",
-    )
+    load.add_argument("--strict", action="store_true", help="a name like .gz must be an archive")
+    load.add_argument("--max-retries", type=int, help="after a failed attempt; by default 1")
+    load.add_argument("--second-table-name", help="another table that gets the same rows")
+    load.add_argument("--second-target-path", help="where that table is created")
+    load.add_argument("--second-format", default="parquet", help="any that Spark can write")
+    for switch, purpose in (
+        ("--describe", "report the schema of the source"),
+        ("--validate", "check each table's row count and stored columns afterwards"),
+    ):
+        load.add_argument(switch, action=argparse.BooleanOptionalAction, default=True, help=purpose)
 
     jobs = commands.add_parser("run-jobs", help="run every sound job of a table of definitions")
     jobs.set_defaults(command=_run_jobs)
@@ -197,9 +200,12 @@ def _parser() -> argparse.ArgumentParser:
     check.add_argument("--location", required=True)
     check.add_argument("--expected-rows", type=int)
 
+    merge = commands.add_parser("compact", parents=[table], help="merge small files")
+    merge.set_defaults(command=_compact)
+    merge.add_argument("--files-per-million-rows", type=int, default=1, help="that may stay")
+
     for name, command, purpose in (
         ("repair", _repair, "register new partitions"),
-        ("compact", _compact, "merge small files"),
         ("unused", _unused, "list the folders that rewrites have left behind"),
     ):
         commands.add_parser(name, parents=[table], help=purpose).set_defaults(command=command)

@@ -38,7 +38,9 @@ def select_with_extras(
     )
 
 
-def select_ignoring_case(texts: DataFrame, layout: Layout, names: Sequence[str]) -> DataFrame:
+def select_ignoring_case(
+    texts: DataFrame, layout: Layout, names: Sequence[str], keep: Sequence[str] = ()
+) -> DataFrame:
     """Each lower-case name's member however it is capitalised, and as ``<name>_member`` how it was.
 
     Of several spellings in one record the greatest wins, which favours lower case.
@@ -59,7 +61,7 @@ def select_ignoring_case(texts: DataFrame, layout: Layout, names: Sequence[str])
         )
     fields = [Field(name) for name in names]
     records = parse_records(texts, layout, fields, whole=True, all_exact=True)
-    return records.selectExpr("record", "fields", *spellings).selectExpr(
+    return records.selectExpr("record", "fields", *spellings, *keep).selectExpr(
         *values, "* EXCEPT (record, fields)"
     )
 

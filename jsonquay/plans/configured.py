@@ -1,21 +1,25 @@
 """Run loads from their definitions, refusing the incomplete ones."""
 
 import logging
-import uuid
+import re
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, fields
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from jsonquay.functions.paths import lies_in
-from jsonquay.operators.records import DOCUMENTS, select_fields
-from jsonquay.scratch import cached, observed
-from jsonquay.session import in_parallel, many_small_files
-from jsonquay.sinks.exactly_once import Ledger
-from jsonquay.sinks.table import Table, publish
+from jsonquay.ledger import Ledger
+from jsonquay.operators.records import DOCUMENTS, ID_AND_NAME, declared_columns, select_fields
+from jsonquay.plans.retry import RetriesExhausted, with_retries
+from jsonquay.scratch import materialize_and_measure
+from jsonquay.session import in_parallel
+from jsonquay.sinks.exactly_once import add_once, append_once
+from jsonquay.sinks.files import write_parquet
+from jsonquay.sinks.table import Table
+from jsonquay.storage import Folder
 
 log = logging.getLogger(__name__)
 
@@ -35,6 +39,12 @@ class JobDefinition:
     database_name: str | None
     table_name: str | None
     results_path: str | None
+    max_retries: int | None = None
+
+    @property
+    def retries(self) -> int:
+        """How often a failed attempt is repeated: once, unless the definition says otherwise."""
+        return 1 if self.max_retries is None else max(self.max_retries, 0)
 
     @property
     def problem(self) -> str | None:
@@ -53,17 +63,24 @@ class JobDefinition:
 
 
 class JobOutcome(NamedTuple):
-    """A job's ``status``, which is ``loaded`` or its problem, and the rows that it appended."""
+    """A job's ``status``, which is ``loaded``, ``failed`` or its problem, and what it did."""
 
     job_id: int
     status: str
     loaded_rows: int | None = None
+    attempts: int = 0
+
+
+def catalog_name(name: str) -> str:
+    """The name itself, with an escape such as ``_x2d_`` for each character that catalogs refuse."""
+    return re.sub(r"[^A-Za-z0-9_]", lambda other: f"_x{ord(other[0]):x}_", name)
 
 
 def read_definitions(load_jobs: DataFrame) -> list[JobDefinition]:
     """Collect a table of definitions, which is configuration and does not grow with the data."""
-    rows = load_jobs.select(*(field.name for field in fields(JobDefinition))).collect()
-    return sorted((JobDefinition(*row) for row in rows), key=lambda job: job.job_id)
+    names = [field.name for field in fields(JobDefinition)]
+    jobs = (JobDefinition(*map(row.asDict().get, names)) for row in load_jobs.collect())
+    return sorted(jobs, key=lambda job: job.job_id)
 
 
 def read_by_any(jobs: Sequence[JobDefinition]) -> str:
@@ -72,11 +89,17 @@ def read_by_any(jobs: Sequence[JobDefinition]) -> str:
     return " OR ".join(lies_in("file_path", source) for source in sources) or "false"
 
 
-def run_jobs(jobs: Sequence[JobDefinition], files: DataFrame) -> list[JobOutcome]:
-    """Append to each sound job's table the records of the ``files`` in its source file or folder.
+def run_jobs(
+    jobs: Sequence[JobDefinition],
+    files: DataFrame,
+    open_table: Callable[[SparkSession, str, str], Table] = Table,
+) -> list[JobOutcome]:
+    """Append the records of the ``files`` in each sound job's source to its target and its table.
 
-    A file is parsed once however many jobs read it. Each job leaves a note of its outcome in its
-    results folder.
+    A missing table is created at the job's target. One that lies elsewhere, because jobs share
+    it, gets the rows too. A file is parsed once however many jobs read it. A job that fails after
+    its retries stops no other, and its next start finishes that load, from the notes in its
+    results folder, without doubling rows.
     """
     spark = files.sparkSession
     outcomes = [JobOutcome(job.job_id, job.problem) for job in jobs if job.problem]
@@ -86,38 +109,45 @@ def run_jobs(jobs: Sequence[JobDefinition], files: DataFrame) -> list[JobOutcome
     if not sound:
         return outcomes
 
-    wanted = files.where(read_by_any(jobs))
-    with (
-        many_small_files(spark),
-        cached(select_fields(wanted, DOCUMENTS, keep=["file_path"])) as records,
-    ):
-        records.count()
-        lanes = [partial(_run_in_turn, lane, records) for lane in _lanes(sound)]
-        for finished in in_parallel(spark, *lanes):
-            outcomes += finished
+    reads = {job: lies_in("file_path", job.source_path) for job in sound}
+    records, counts = materialize_and_measure(
+        select_fields(files.where(read_by_any(jobs)), DOCUMENTS, keep=["file_path"]),
+        **{str(job.job_id): f"count_if({own})" for job, own in reads.items()},
+    )
+
+    def run_in_turn(table: Table, lane: Sequence[JobDefinition]) -> list[JobOutcome]:
+        rows = {job: records.where(reads[job]).drop("file_path") for job in lane}
+        return [_run_job(job, table, rows[job], counts[str(job.job_id)]) for job in lane]
+
+    # Jobs that share a table run in turn, so that the first of them decides where it lies.
+    lanes = defaultdict(list)
+    for job in sound:
+        names = catalog_name(job.database_name).lower(), catalog_name(job.table_name).lower()
+        lanes[names].append(job)
+    runs = (partial(run_in_turn, open_table(spark, *names), lane) for names, lane in lanes.items())
+    for finished in in_parallel(spark, *runs):
+        outcomes += finished
     return sorted(outcomes, key=lambda outcome: outcome.job_id)
 
 
-def _lanes(jobs: Sequence[JobDefinition]) -> list[list[JobDefinition]]:
-    """Groups of jobs that may run side by side. Two writes into one folder must not overlap."""
-    by_target = defaultdict(list)
-    first_target = {}
-    for job in jobs:
-        table = (job.database_name.lower(), job.table_name.lower())
-        by_target[first_target.setdefault(table, job.target_path.rstrip("/"))].append(job)
-    return list(by_target.values())
-
-
-def _run_in_turn(jobs: Sequence[JobDefinition], records: DataFrame) -> list[JobOutcome]:
-    return [_run_job(job, records) for job in jobs]
-
-
-def _run_job(job: JobDefinition, records: DataFrame) -> JobOutcome:
-    spark = records.sparkSession
-    own = records.where(lies_in("file_path", job.source_path)).drop("file_path")
-    rows, written = observed(own, rows="count(*)")
-    publish(rows, Table(spark, job.database_name, job.table_name), job.target_path)
-    outcome = JobOutcome(job.job_id, "loaded", written.get["rows"])
-    Ledger(spark, job.results_path).write(uuid.uuid4().hex, **outcome._asdict())
-    log.info("job %s: %s", job.job_name, outcome)
+def _run_job(job: JobDefinition, table: Table, rows: DataFrame, row_count: int) -> JobOutcome:
+    spark = table.spark
+    ledger, finished = Ledger(spark, job.results_path), f"job-{job.job_id}.outcome-{{}}"
+    load_id = f"_job-{job.job_id}.load-{ledger.length(finished) + 1}"
+
+    def attempt() -> None:
+        target = Folder(spark, job.target_path).location
+        storage = table.declare(target, declared_columns(ID_AND_NAME)).storage()
+        if target not in (storage.home, storage.location):
+            add_once(spark, partial(write_parquet, rows), target, ledger, f"{load_id}.target")
+        append_once(rows, table, ledger, load_id)
+
+    try:
+        attempts = with_retries(attempt, ledger, load_id, job.retries)
+    except RetriesExhausted as error:
+        log.error("job %s gave up: %s", job.job_name, str(error).splitlines()[0])
+        return JobOutcome(job.job_id, "failed", attempts=job.retries + 1)
+    outcome = JobOutcome(job.job_id, "loaded", row_count, attempts)
+    ledger.extend(finished, table=table.sql_name, **outcome._asdict())
+    log.info("job %s loaded %s: %s", job.job_name, table.sql_name, outcome)
     return outcome

@@ -1,74 +1,149 @@
-"""The scheduled load with a bookmark: each run takes only the files that no earlier run took.
+"""The scheduled run: load the source into every table exactly once, and report on it.
 
-The bookmark is a Parquet list of paths per run, and the new files are an anti-join away. Spark's
-file stream would instead hold every path that it has ever seen in the memory of one process.
+With a bookmark, each run takes only the files that no earlier run took. The bookmark is one
+Parquet table of paths, and the new files are an anti-join away. Spark's file stream would instead
+hold every path that it has ever seen in the memory of one process.
 """
 
 import logging
 import uuid
 from collections.abc import Sequence
+from dataclasses import asdict, dataclass
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from jsonquay.operators.records import DOCUMENTS, ID_AND_NAME, Field, Layout, select_fields
+from jsonquay.ledger import Ledger
+from jsonquay.operators.records import (
+    DOCUMENTS,
+    ID_AND_NAME,
+    LINES,
+    Field,
+    Layout,
+    declared_columns,
+)
+from jsonquay.plans.load import LoadReport, deliver
+from jsonquay.plans.nightly import NightlyReport, check_tables, count_rows
+from jsonquay.plans.retry import with_retries
 from jsonquay.scratch import observed
-from jsonquay.sinks.exactly_once import Ledger, append_once
+from jsonquay.session import in_parallel
+from jsonquay.sinks.exactly_once import append_once, move_files
 from jsonquay.sinks.table import Table
-from jsonquay.sources.fetching import fetch_documents
+from jsonquay.sources.fetching import fetch_documents, fetch_lines
 from jsonquay.sources.listing import LISTING_COLUMNS, LISTING_TOTALS, Listing, list_files
 from jsonquay.storage import Folder, without_wildcards
 
 log = logging.getLogger(__name__)
 
+_PLANS = "run-{}.planned"
 
-def load_new_documents(
-    source: str,
-    table: Table,
-    bookmark: str,
-    fields: Sequence[Field] = ID_AND_NAME,
-    layout: Layout = DOCUMENTS,
-) -> int:
-    """Append the records of the new files at ``source``, and return how many files were new.
 
-    The bookmark goes by path, so a file that lands late is loaded and a rewritten one is not. A
-    run fixes its files before it writes, and the next run completes one that was cut short. If
-    the table declares ``run_no`` or ``file_path``, they say where each row came from.
+@dataclass(frozen=True)
+class RunReport:
+    """A run's number, how many files it took, its load, and the validation if there was one."""
+
+    run_no: int
+    new_files: int
+    load: LoadReport
+    validation: NightlyReport | None
+
+
+@dataclass(frozen=True)
+class ScheduledLoad:
+    """A load of ``source`` into unpartitioned ``tables`` that remembers its runs in ``state``.
+
+    The bookmark goes by path, so a file that lands late is loaded and a rewritten one is not.
+    Without ``only_new`` every run takes all files. If the first table declares ``run_no`` or
+    ``file_path``, they say where each row came from. Rejected files are named below ``reports``,
+    by default in ``state``, and with ``describe`` the source's schema is kept there too.
     """
-    spark = table.spark
-    ledger = Ledger(spark, bookmark)
-    earlier = list(ledger.series("run-{}.planned", first=1))
-
-    def complete(run: dict[str, Any]) -> None:
-        if run["files"]:
-            listing = Listing(_files_of(spark, [run]), run["files"], run["size_bytes"])
-            origin = [f"{run['run_no']} AS run_no", "file_path"]
-            rows = select_fields(fetch_documents(listing), layout, fields, origin)
-            append_once(rows, table, ledger, f"run-{run['run_no']}")
-
-    if earlier:
-        complete(earlier[-1])
-    run = _plan_run(spark, source, bookmark, earlier)
-    ledger.write(f"run-{run['run_no']}.planned", **run)
-    complete(run)
-    if not run["files"]:
-        table.refresh()
-    log.info("run %d loaded %d new files into %s", run["run_no"], run["files"], table.sql_name)
-    return run["files"]
-
-
-def _plan_run(
-    spark: SparkSession, source: str, bookmark: str, earlier: Sequence[dict[str, Any]]
-) -> dict[str, Any]:
-    new = list_files(spark, source).entries
-    if any(run["files"] for run in earlier):
-        new = new.join(_files_of(spark, earlier), "file_path", "anti")
-    new, totals = observed(new, **LISTING_TOTALS)
-    location = Folder(spark, bookmark).child(f"files-{uuid.uuid4().hex}")
-    new.write.parquet(location)
-    return {"run_no": len(earlier) + 1, "location": location, **totals.get}
-
-
-def _files_of(spark: SparkSession, runs: Sequence[dict[str, Any]]) -> DataFrame:
-    locations = [without_wildcards(run["location"]) for run in runs if run["files"]]
-    return spark.read.schema(LISTING_COLUMNS).parquet(*locations)
+
+    source: str
+    tables: Sequence[Table]
+    state: str
+    fields: Sequence[Field] = ID_AND_NAME
+    layout: Layout = DOCUMENTS
+    only_new: bool = True
+    strict: bool = False
+    describe: bool = True
+    validate: bool = True
+    reports: str | None = None
+    max_retries: int = 0
+
+    @property
+    def spark(self) -> SparkSession:
+        return self.tables[0].spark
+
+    def run(self) -> RunReport:
+        """Make one run, first completing one that was cut short or gave up.
+
+        A run fixes its files before it writes, and the bookmark advances only when every table
+        is refreshed. Without a bookmark, completing the earlier run is all that this one does.
+        """
+        ledger = Ledger(self.spark, self.state)
+        last = ledger.latest(_PLANS) or {"run_no": 0}
+        if last["run_no"] and ledger.read(f"run-{last['run_no']}.done") is None:
+            report = self._complete(ledger, last)
+            if not self.only_new:
+                return report
+        plan = self._plan(last["run_no"] + 1)
+        ledger.write(_PLANS.format(plan["run_no"]), **plan)
+        return self._complete(ledger, plan)
+
+    def _plan(self, run_no: int) -> dict[str, Any]:
+        state = Folder(self.spark, self.state)
+        new = list_files(self.spark, self.source).entries
+        if self.only_new and state.exists("bookmark"):
+            new = new.join(self._listing(state.child("bookmark")), "file_path", "anti")
+        new, totals = observed(new, **LISTING_TOTALS)
+        location = state.child(f"files/{uuid.uuid4().hex}")
+        new.write.parquet(location)
+        rows_before = count_rows(self.tables) if self.validate else None
+        return {"run_no": run_no, "location": location, "rows_before": rows_before, **totals.get}
+
+    def _complete(self, ledger: Ledger, plan: dict[str, Any]) -> RunReport:
+        run = f"run-{plan['run_no']}"
+        if not ledger.read(f"{run}.loaded"):
+            with_retries(partial(self._load, ledger, plan, run), ledger, run, self.max_retries)
+        if self.only_new and plan["files"]:
+            bookmark = Folder(self.spark, f"{self.state}/bookmark")
+            bookmark.create()
+            move_files(Folder(self.spark, plan["location"]), bookmark.location)
+        ledger.write(f"{run}.done")
+
+        load = LoadReport(**ledger.read(f"{run}.loaded"))
+        before = plan["rows_before"]
+        validation = before and check_tables(self.tables, before, load.source_rows, self.fields)
+        report = RunReport(plan["run_no"], plan["files"], load, validation)
+        log.info("%s", report)
+        return report
+
+    def _load(self, ledger: Ledger, plan: dict[str, Any], run: str) -> None:
+        def append_everywhere(rows: DataFrame) -> None:
+            appends = (
+                partial(append_once, rows, table, ledger, f"{run}.table-{number}")
+                for number, table in enumerate(self.tables, 1)
+            )
+            in_parallel(self.spark, *appends)
+
+        if plan["files"]:
+            listing = Listing(self._listing(plan["location"]), plan["files"], plan["size_bytes"])
+            texts = (fetch_lines if self.layout == LINES else fetch_documents)(listing, self.strict)
+            spare = set(self.tables[0].read().columns) - {field.name for field in self.fields}
+            origins = {"run_no": f"{plan['run_no']} AS run_no", "file_path": "file_path"}
+            keep = [sql for name, sql in origins.items() if name in spare]
+            reports = self.reports or f"{self.state}/reports"
+            report = deliver(
+                texts, self.layout, self.fields, append_everywhere, self.describe, reports, keep
+            )
+        else:
+            for table in self.tables:
+                table.refresh()
+            columns = StructType.fromDDL(declared_columns(self.fields)).simpleString()
+            report = LoadReport(0, 0 if self.describe else None, None, 0, columns, 0, None)
+        ledger.write(f"{run}.loaded", **asdict(report))
+
+    def _listing(self, location: str) -> DataFrame:
+        return self.spark.read.schema(LISTING_COLUMNS).parquet(without_wildcards(location))

@@ -1,18 +1,18 @@
 """The batch load: from JSON files below a folder to an external Parquet table.
 
-The source is read and parsed once, without a shuffle. The counts and the schema in the report
-are gathered during that pass.
+The source is read and parsed once, and its rows are never shuffled. A load with several outputs
+writes that pass to a shared scratch table, and takes each output from there.
 """
 
 import logging
 import uuid
-from collections.abc import Sequence
-from contextlib import nullcontext
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from jsonquay.functions.json_values import merged_type
+from jsonquay.functions.sql import named
+from jsonquay.operators.nested_schema import census_of_shapes, record_shapes
 from jsonquay.operators.records import (
     DOCUMENTS,
     ID_AND_NAME,
@@ -23,8 +23,8 @@ from jsonquay.operators.records import (
     parse_records,
     select_fields,
 )
-from jsonquay.scratch import cached, observed
-from jsonquay.session import many_small_files
+from jsonquay.scratch import materialize, observed
+from jsonquay.session import in_parallel
 from jsonquay.sinks.files import write_parquet
 from jsonquay.sinks.partitions import repair_partitions
 from jsonquay.sinks.table import Table
@@ -36,9 +36,15 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class LoadReport:
-    """What a load read and wrote. ``rejects`` is a Parquet folder that names the rejected files."""
+    """What a load read and wrote.
+
+    ``source_schema`` is a Parquet folder with the ``json_types`` and ``value_count`` of each of
+    the ``source_fields``, by ``field_path``. ``rejects`` is one with the ``file_path`` of each
+    file that has ``rejected`` texts. Either is None if it was not asked for or would be empty.
+    """
 
     source_rows: int
+    source_fields: int | None
     source_schema: str | None
     selected_rows: int
     selected_schema: str
@@ -57,19 +63,18 @@ def load_documents(
     layout: Layout = DOCUMENTS,
     codec: str = "snappy",
     describe: bool = True,
-    decompress: bool = False,
-    rejects: str | None = None,
+    strict: bool = False,
+    reports: str | None = None,
 ) -> LoadReport:
     """Append the records of the JSON documents at ``source`` to a table.
 
     The table is created at ``target`` if it is missing. A file that is not of the ``layout``
-    loads nothing and is named in ``rejects``, by default a hidden folder of the target.
+    loads nothing and is named below ``reports``, by default a hidden folder of the target.
     """
-    rejects = rejects or f"{target.removesuffix('/')}/_rejected/{uuid.uuid4().hex}"
-    with many_small_files(spark):
-        files = read_documents(spark, source, decompress=decompress)
-        into = declare_target(Table(spark, database, table), target, fields, codec)
-        return append_records(files, layout, into, fields, describe=describe, rejects=rejects)
+    files = read_documents(spark, source, strict=strict)
+    into = declare_target(Table(spark, database, table), target, fields, codec)
+    reports = reports or f"{target.removesuffix('/')}/_reports"
+    return append_records(files, layout, into, fields, describe=describe, reports=reports)
 
 
 def load_lines(
@@ -82,17 +87,22 @@ def load_lines(
     fields: Sequence[Field] = ID_AND_NAME,
     codec: str = "snappy",
     describe: bool = True,
+    strict: bool = False,
+    reports: str | None = None,
 ) -> LoadReport:
-    """Like :func:`load_documents` for JSON Lines. A line that is not one object is only counted."""
-    with many_small_files(spark):
-        lines = read_lines(spark, source)
-        into = declare_target(Table(spark, database, table), target, fields, codec)
-        return append_records(lines, LINES, into, fields, describe=describe)
+    """Like :func:`load_documents` for JSON Lines. A line that is not one object is rejected."""
+    lines = read_lines(spark, source, strict=strict)
+    into = declare_target(Table(spark, database, table), target, fields, codec)
+    reports = reports or f"{target.removesuffix('/')}/_reports"
+    return append_records(lines, LINES, into, fields, describe=describe, reports=reports)
 
 
-def declare_target(table: Table, target: str, fields: Sequence[Field], codec: str) -> Table:
+def declare_target(
+    table: Table, target: str, fields: Sequence[Field], codec: str, provider: str = "parquet"
+) -> Table:
     """Create the table at ``target`` if it is missing, and refuse one that lies elsewhere."""
-    storage = table.declare(target, declared_columns(fields), codec=codec).storage()
+    columns = declared_columns(fields)
+    storage = table.declare(target, columns, provider=provider, codec=codec).storage()
     if Folder(table.spark, target).location not in (storage.home, storage.location):
         raise ValueError(f"{table.sql_name} is stored at {storage.location}, not at {target}")
     return table
@@ -105,41 +115,71 @@ def append_records(
     fields: Sequence[Field] = ID_AND_NAME,
     *,
     describe: bool = False,
-    rejects: str | None = None,
+    reports: str | None = None,
+    keep: Sequence[str] = (),
+) -> LoadReport:
+    """Append the texts' records to an existing table by :func:`deliver`, and refresh it."""
+    report = deliver(texts, layout, fields, table.append, describe, reports, keep)
+    repair_partitions(table)
+    log.info("loaded %s: %s", table.sql_name, report)
+    return report
+
+
+def deliver(
+    texts: DataFrame,
+    layout: Layout,
+    fields: Sequence[Field],
+    write: Callable[[DataFrame], object],
+    describe: bool = False,
+    reports: str | None = None,
+    keep: Sequence[str] = (),
 ) -> LoadReport:
-    """Append the fields of the texts' records to an existing table, and refresh it.
+    """Hand ``write`` the ``keep`` expressions and the fields of every record, and report on them.
 
-    ``describe`` also merges the schema of all source records. With ``rejects``, the
-    ``file_path`` of each rejected text is written there.
+    With ``reports``, the rejected texts' ``file_path`` goes to a new folder there, and so does the
+    whole nested schema of the records if ``describe`` is set. ``write`` may then use the rows any
+    number of times; otherwise it must use them once.
     """
-    sized = texts.selectExpr("*", f"octet_length({layout.text_column}) AS text_bytes")
-    records = parse_records(sized, layout, fields, whole=describe, keep_rejected=True)
+    if describe and not reports:
+        raise ValueError("the source's schema needs a folder for reports")
+    columns = [f"struct({', '.join([*keep, 'fields.*'])}) AS row", "record IS NULL AS rejected"]
+    if reports:
+        columns.append("IF(record IS NULL, file_path, NULL) AS file_path")
     if describe:
-        records, described = observed(records, schema=merged_type("record", "text_bytes"))
-    names = ["IF(record IS NULL, file_path, NULL) AS file_path"] if rejects else []
-    outcomes = records.selectExpr("record IS NOT NULL AS is_record", "fields", *names)
-
-    # Two outputs share the one pass through a cache of these few columns.
-    with cached(outcomes) if rejects else nullcontext():
-        counted, read = observed(outcomes, records="count_if(is_record)", texts="count(*)")
-        rows, written = observed(counted.where("is_record").select("fields.*"), rows="count(*)")
-        table.append(rows)
-        if rejects:
-            rejected = outcomes.where("NOT is_record").select("file_path")
-            write_parquet(rejected.hint("rebalance"), rejects)
-    repair_partitions(table)
-
-    counts = read.get
-    report = LoadReport(
-        source_rows=counts["records"],
-        source_schema=described.get["schema"] if describe else None,
-        selected_rows=written.get["rows"],
+        first = "record_no = 1 AND record IS NOT NULL"
+        columns.append(f"IF({first}, {record_shapes(layout)}, NULL) AS shapes")
+    records, read = observed(
+        parse_records(texts, layout, fields, keep_rejected=True).selectExpr(*columns),
+        records="count_if(NOT rejected)",
+        rejected="count_if(rejected)",
+    )
+    outcomes = materialize(records) if reports else records
+    rows = outcomes.where("NOT rejected").select("row.*")
+    schema = rejects = source_fields = None
+    if reports:
+        folder = f"{reports.removesuffix('/')}/{uuid.uuid4().hex}"
+        schema = f"{folder}/schema" if describe else None
+        rejects = f"{folder}/rejected" if read.get["rejected"] else None
+        _, selected_rows, source_fields, _ = in_parallel(
+            texts.sparkSession,
+            lambda: write(rows),
+            rows.count,
+            lambda: schema and _write_schema(outcomes, layout, schema),
+            lambda: rejects and _write_rejects(outcomes, rejects),
+        )
+    else:
+        counted, written = observed(rows, rows="count(*)")
+        write(counted)
+        selected_rows = written.get["rows"]
+    return LoadReport(
+        source_rows=read.get["records"],
+        source_fields=source_fields,
+        source_schema=schema,
+        selected_rows=selected_rows,
         selected_schema=rows.schema.simpleString(),
-        rejected=counts["texts"] - counts["records"],
+        rejected=read.get["rejected"],
         rejects=rejects,
     )
-    log.info("loaded %s: %s", table.sql_name, report)
-    return report
 
 
 def widen_and_load(
@@ -161,3 +201,16 @@ def load_by_landing_date(
     table.declare(location, f"{declared_columns(fields)}, dt date", partition_by=["dt"])
     table.append(select_fields(texts, layout, fields, ["date(landed_at) AS dt"]), ["dt"])
     table.refresh()
+
+
+def _write_schema(outcomes: DataFrame, layout: Layout, location: str) -> int:
+    paths = census_of_shapes(outcomes, layout).groupBy("field_path")
+    summary = named(json_types="sort_array(collect_set(json_type))", value_count="sum(value_count)")
+    schema, written = observed(paths.agg(*summary), fields="count(*)")
+    write_parquet(schema, location)
+    return written.get["fields"]
+
+
+def _write_rejects(outcomes: DataFrame, location: str) -> None:
+    files = outcomes.where("rejected").groupBy("file_path").agg(*named(rejected="count(*)"))
+    write_parquet(files, location)

@@ -10,12 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from jsonquay.operators.records import DOCUMENTS, ID_AND_NAME, Field, select_fields
 from jsonquay.operators.validation import validate_schemas
-from jsonquay.scratch import cached
-from jsonquay.session import in_parallel, many_small_files
+from jsonquay.scratch import materialize_and_measure
+from jsonquay.session import in_parallel
 from jsonquay.sinks.table import Table
 from jsonquay.sources.footers import describe_data_files
 from jsonquay.sources.landing import read_documents
-from jsonquay.storage import Folder
+from jsonquay.storage import without_wildcards
 
 log = logging.getLogger(__name__)
 
@@ -51,37 +51,57 @@ class NightlyReport:
 def run_nightly(
     spark: SparkSession, source: str, tables: Sequence[Table], fields: Sequence[Field] = ID_AND_NAME
 ) -> NightlyReport:
-    """Append the documents at ``source``, parsed once, to each Parquet table and validate it."""
-    with (
-        many_small_files(spark),
-        cached(select_fields(read_documents(spark, source), DOCUMENTS, fields)) as rows,
-    ):
-        source_rows = rows.count()
-        sizes = in_parallel(spark, *(partial(_append_and_count, rows, table) for table in tables))
-
-    locations = [Folder(spark, table.storage().location).location for table in tables]
-    files = describe_data_files(spark, *locations).withColumnRenamed("root", "table_name")
-    faults = validate_schemas(files, {field.name: field.type for field in fields}).failures
+    """Append the documents at ``source``, parsed once, to each table and validate it."""
+    before, (rows, read) = in_parallel(
+        spark,
+        partial(count_rows, tables),
+        lambda: materialize_and_measure(
+            select_fields(read_documents(spark, source), DOCUMENTS, fields), records="count(*)"
+        ),
+    )
+    in_parallel(spark, *(partial(table.append, rows) for table in tables))
+    for table in tables:
+        table.refresh()
+    return check_tables(tables, before, read["records"], fields)
+
+
+def count_rows(tables: Sequence[Table]) -> list[int]:
+    """How many rows each table has now, whatever Spark remembers of its files."""
+
+    def count(table: Table) -> int:
+        table.spark.catalog.refreshTable(table.sql_name)
+        return table.read().count()
+
+    return in_parallel(tables[0].spark, *(partial(count, table) for table in tables))
+
+
+def check_tables(
+    tables: Sequence[Table], rows_before: Sequence[int], source_rows: int, fields: Sequence[Field]
+) -> NightlyReport:
+    """Check that each table grew by ``source_rows``, and that its files store just its columns."""
+    rows_after, *schemas_ok = in_parallel(
+        tables[0].spark,
+        partial(count_rows, tables),
+        *(partial(_stores_its_columns, table, fields) for table in tables),
+    )
     report = NightlyReport(
         [
-            TableCheck(
-                table_name=table.name,
-                rows_before=before,
-                source_rows=source_rows,
-                rows_after=after,
-                count_ok=after == before + source_rows,
-                schema_ok=not faults.get(location),
-            )
-            for table, location, (before, after) in zip(tables, locations, sizes)
+            TableCheck(table.name, before, source_rows, after, after == before + source_rows, ok)
+            for table, before, after, ok in zip(tables, rows_before, rows_after, schemas_ok)
         ]
     )
-    log.info("nightly run %s: %s", "PASSED" if report.passed else "FAILED", report.checks)
+    log.info("validation %s: %s", "PASSED" if report.passed else "FAILED", report.checks)
     return report
 
 
-def _append_and_count(rows: DataFrame, table: Table) -> tuple[int, int]:
-    table.refresh()
-    before = table.read().count()
-    table.append(rows)
-    table.refresh()
-    return before, table.read().count()
+def _stores_its_columns(table: Table, fields: Sequence[Field]) -> bool:
+    storage = table.storage()
+    expected = {**storage.column_types, **{field.name: field.type for field in fields}}
+    if storage.provider == "parquet":
+        files = describe_data_files(table.spark, storage.location)
+        return validate_schemas(files.withColumnRenamed("root", "table_name"), expected).passed
+    stored = table.read()
+    if storage.is_plain and not stored.isEmpty():
+        location = without_wildcards(storage.location)
+        stored = table.spark.read.load(location, storage.provider, mergeSchema=True)
+    return dict(stored.dtypes) == expected

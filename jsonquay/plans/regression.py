@@ -8,7 +8,8 @@ from jsonquay.functions.paths import lies_in
 from jsonquay.functions.sql import named
 from jsonquay.operators.profiling import count_copies_in_both
 from jsonquay.operators.records import DOCUMENTS, MIXED, select_fields
-from jsonquay.plans.configured import JobDefinition
+from jsonquay.operators.reshape import select_ignoring_case
+from jsonquay.plans.configured import JobDefinition, read_by_any
 from jsonquay.session import in_parallel, local_frame
 from jsonquay.sinks.table import Table
 
@@ -21,9 +22,10 @@ def one_document_per_file(files: DataFrame) -> DataFrame:
     return select_fields(files, DOCUMENTS, keep=["file_path"])
 
 
-def any_layout(files: DataFrame) -> DataFrame:
-    """The next version, which also takes JSON Lines and concatenated documents."""
-    return select_fields(files, MIXED, keep=["file_path"])
+def any_layout_and_case(files: DataFrame) -> DataFrame:
+    """The next version, which takes any layout, and id and name however they are capitalised."""
+    rows = select_ignoring_case(files, MIXED, ["id", "name"], keep=["file_path"])
+    return rows.select("file_path", "id", "name")
 
 
 def compare_versions(
@@ -32,14 +34,18 @@ def compare_versions(
     database: str,
     location: str,
     production: Version = one_document_per_file,
-    candidate: Version = any_layout,
+    candidate: Version = any_layout_and_case,
 ) -> DataFrame:
-    """Load the files with both versions into a trial ``database``, and compare them per sound job.
+    """Load the regression data with both versions into a trial ``database``, and compare by job.
 
-    No job's own table is touched. The candidate may load files that production rejects, but
-    ``can_promote`` is false if it changes the rows of any file that production loads.
+    The regression data is what the sound non-production jobs read; no other file is parsed, and
+    no job's own table is touched. The candidate may load files that production rejects. But
+    ``can_promote`` is false if it changes the rows of a file that production loads, or if
+    production loads nothing to compare with.
     """
     spark = files.sparkSession
+    sound = [job for job in jobs if not job.problem and job.environment == "non-prod"]
+    files = files.where(read_by_any(sound))
 
     def trial(name: str, version: Version) -> DataFrame:
         table, rows = Table(spark, database, name), version(files)
@@ -60,7 +66,6 @@ def compare_versions(
             )
         )
     )
-    sound = [job for job in jobs if not job.problem]
     readers = "".join(
         f", IF({lies_in('file_path', job.source_path)}, {job.job_id}L, NULL)" for job in sound
     )
@@ -84,4 +89,4 @@ def compare_versions(
         "job_id bigint, job_name string, environment string",
     )
     report = listed.join(per_job, "job_id", "left").fillna(0)
-    return report.selectExpr("*", "files_changed = 0 AS can_promote")
+    return report.selectExpr("*", "files_changed = 0 AND production_rows > 0 AS can_promote")

@@ -5,7 +5,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from jsonquay.sinks.exactly_once import Ledger, append_once, is_complete
+from jsonquay.ledger import Ledger
+from jsonquay.sinks.exactly_once import append_once
 from jsonquay.sinks.table import Table
 
 log = logging.getLogger(__name__)
@@ -15,6 +16,22 @@ class RetriesExhausted(RuntimeError):
     """Every allowed attempt at a load has failed. The message gives the last reason."""
 
 
+def with_retries(attempt: Callable[[], object], ledger: Ledger, load_id: str, retries: int) -> int:
+    """Call ``attempt`` until it succeeds or the retries are spent, and return how often.
+
+    The reason of each failure is noted. A later start has as many retries again.
+    """
+    for attempts in range(1, max(retries, 0) + 2):
+        try:
+            attempt()
+            return attempts
+        except Exception as error:
+            failure, reason = error, f"{type(error).__name__}: {error}"
+            log.warning("attempt %d at %s failed: %s", attempts, load_id, reason.splitlines()[0])
+            ledger.extend(load_id + ".failure-{}", reason=reason)
+    raise RetriesExhausted(f"{load_id} failed {attempts} times: {reason}") from failure
+
+
 def load_with_retries(
     read_rows: Callable[[], DataFrame],
     table: Table,
@@ -22,26 +39,15 @@ def load_with_retries(
     load_id: str,
     max_retries: int = 2,
 ) -> list[str]:
-    """Append the rows exactly once, and return the reason of each attempt that failed.
+    """Append the rows exactly once, and return the reason of each attempt that ever failed.
 
-    An attempt knows only what the folder ``state`` holds, the count of attempts included. So a
-    new process that is given the same ``load_id`` carries on where a lost one stopped.
+    An attempt knows only what the folder ``state`` holds. So a new process that is given the
+    same ``load_id`` carries on where a lost one, or one that gave up, stopped.
     """
     ledger = Ledger(table.spark, state)
-    while not is_complete(ledger, load_id):
-        failures = failed_attempts(ledger, load_id)
-        if len(failures) > max_retries:
-            raise RetriesExhausted(f"{load_id} failed {len(failures)} times: {failures[-1]}")
-        attempt = len(failures) + 1
-        try:
-            append_once(read_rows(), table, ledger, load_id)
-        except Exception as error:
-            reason = f"{type(error).__name__}: {error}"
-            log.warning("attempt %d at %s failed: %s", attempt, load_id, reason.splitlines()[0])
-            ledger.write(f"{load_id}.failure-{attempt}", reason=reason)
-    return failed_attempts(ledger, load_id)
 
+    def attempt() -> None:
+        append_once(read_rows(), table, ledger, load_id)
 
-def failed_attempts(ledger: Ledger, load_id: str) -> list[str]:
-    """The reasons of the load's failed attempts so far, in order."""
-    return [note["reason"] for note in ledger.series(load_id + ".failure-{}", first=1)]
+    with_retries(attempt, ledger, load_id, max_retries)
+    return [note["reason"] for note in ledger.series(load_id + ".failure-{}")]

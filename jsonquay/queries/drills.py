@@ -1,17 +1,20 @@
 """Failure drills: interrupt a job on purpose, and show that it recovers without losing rows."""
 
 import logging
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
 from jsonquay.operators.profiling import count_copies
 from jsonquay.operators.records import DOCUMENTS, select_fields
+from jsonquay.plans.configured import read_definitions, run_jobs
+from jsonquay.plans.nightly import count_rows
 from jsonquay.plans.retry import load_with_retries
 from jsonquay.queries import duckdb_sql as duck
 from jsonquay.queries.streams import arriving_lines
 from jsonquay.queries.workspace import Workspace
+from jsonquay.session import local_frame
 from jsonquay.sinks.table import RefreshError, Table
 from jsonquay.sources.snapshot import Snapshot
 from jsonquay.streaming.loads import rejected_lines, stream_to_tables
@@ -23,7 +26,7 @@ _OUTAGE = "drill: the catalog is unavailable"
 
 @dataclass(frozen=True)
 class _TableWithOutage(Table):
-    """A table whose first refresh fails."""
+    """A table whose first refreshes fail, one for each outage."""
 
     outages: list[str] = field(default_factory=lambda: [_OUTAGE])
 
@@ -55,6 +58,33 @@ RETRY_FAILED_LOAD_SQL = f"""
     GROUP BY id, name"""
 
 
+def enforce_retry_limits(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Fail each job's first two refreshes, and start again the jobs whose retries ran out."""
+    snapshot, work = Snapshot(spark, sf_dir), Workspace(spark)
+    jobs = [
+        replace(
+            job,
+            target_path=work.path(f"job{place}"),
+            database_name=work.database,
+            table_name=f"job{place}",
+            results_path=work.path("results"),
+        )
+        for place, job in enumerate(read_definitions(snapshot.table("load_jobs")))
+        if not job.problem
+    ]
+    files = snapshot.files()
+    outcomes = run_jobs(jobs, files, lambda *names: _TableWithOutage(*names, [_OUTAGE] * 2))
+    run_jobs([job for job, first in zip(jobs, outcomes) if first.status == "failed"], files)
+
+    states = {"loaded": "SUCCEEDED", "failed": "FAILED"}
+    sizes = count_rows([work.table(job.table_name) for job in jobs]) if jobs else []
+    return local_frame(
+        spark,
+        [(run.job_id, run.attempts, states[run.status], n) for run, n in zip(outcomes, sizes)],
+        "job_id bigint, attempts int, run_state string, final_rows bigint",
+    )
+
+
 def stream_to_both_tables(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stream the lines into two tables, stopping once with the first ahead of the second."""
     work = Workspace(spark)

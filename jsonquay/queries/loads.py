@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from jsonquay.operators.records import DOCUMENTS, ID_AND_NAME, LINES, MIXED, Field, select_fields
 from jsonquay.operators.reshape import select_ignoring_case
-from jsonquay.plans.configured import JobDefinition, read_definitions, run_jobs
-from jsonquay.plans.incremental import load_new_documents
+from jsonquay.plans.configured import JobDefinition, catalog_name, read_definitions, run_jobs
+from jsonquay.plans.incremental import ScheduledLoad
 from jsonquay.plans.load import (
     append_records,
     load_by_landing_date,
@@ -19,16 +19,23 @@ from jsonquay.plans.load import (
 from jsonquay.plans.nightly import run_nightly
 from jsonquay.plans.regression import compare_versions
 from jsonquay.queries import duckdb_sql as duck
-from jsonquay.queries.workspace import Workspace, plain_name
+from jsonquay.queries.workspace import Workspace
 from jsonquay.session import in_parallel, local_frame
 from jsonquay.sinks.files import write_json_lines
 from jsonquay.sinks.table import publish
-from jsonquay.sources.landing import read_documents
-from jsonquay.sources.replay import one_line, original_path, restore_documents, with_stored_paths
+from jsonquay.sources.landing import read_documents, read_lines
+from jsonquay.sources.replay import (
+    one_line,
+    original_path,
+    restore_documents,
+    stored_path,
+    with_stored_paths,
+)
 from jsonquay.sources.snapshot import Snapshot
 
-# The first of the bookmarked runs starts at this time.
+# The first of the bookmarked runs start at these times.
 FIRST_RUN_AT = "2025-03-15 02:00:00"
+SECOND_RUN_AT = "2025-03-16 02:00:00"
 
 
 def json_to_table(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -62,9 +69,8 @@ def run_configured_jobs(spark: SparkSession, sf_dir: str) -> DataFrame:
     def confined(job: JobDefinition) -> JobDefinition:
         return replace(
             job,
-            target_path=work.path(f"targets/{plain_name(job.target_path.rstrip('/'))}.data"),
+            target_path=work.path(f"targets/{catalog_name(job.target_path.rstrip('/'))}.data"),
             database_name=work.database_for(job.database_name),
-            table_name=plain_name(job.table_name),
             results_path=work.path("results"),
         )
 
@@ -74,7 +80,8 @@ def run_configured_jobs(spark: SparkSession, sf_dir: str) -> DataFrame:
         [job if job.problem else confined(job) for job in definitions],
         documents.selectExpr(f"{original_path('file_path')} AS file_path", "body"),
     )
-    return local_frame(spark, outcomes, "job_id bigint, status string, loaded_rows bigint")
+    columns = "job_id bigint, status string, loaded_rows bigint, attempts int"
+    return local_frame(spark, outcomes, columns).drop("attempts")
 
 
 RUN_CONFIGURED_JOBS_SQL = f"""
@@ -97,10 +104,12 @@ def incremental_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
     table = work.empty_table("records", "run_no int, id string, name string")
     files = with_stored_paths(Snapshot(spark, sf_dir).files(hidden_too=True))
     early = f"landed_at < TIMESTAMP_NTZ '{FIRST_RUN_AT}'"
+    source = work.path("landing")
+    load = ScheduledLoad(source, [table], work.path("state"), describe=False, validate=False)
     for arrivals in (early, f"NOT {early}", None):
         if arrivals:
-            restore_documents(files.where(arrivals), work.path("landing"))
-        load_new_documents(work.path("landing"), table, work.path("bookmark"))
+            restore_documents(files.where(arrivals), source)
+        load.run()
     return table.read()
 
 
@@ -109,6 +118,48 @@ INCREMENTAL_INGEST_SQL = f"""
     FROM {duck.file_records()}"""
 
 
+def run_scheduled_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Make three bookmarked runs into both tables, and report and validate each."""
+    snapshot, work = Snapshot(spark, sf_dir), Workspace(spark)
+    tables = [work.table_of(name, snapshot.pairs(name)) for name in ("stored_rows", "mirror_rows")]
+    load = ScheduledLoad(work.path("landing"), tables, work.path("state"))
+    files, rows = with_stored_paths(snapshot.files(hidden_too=True)), []
+    starts = (FIRST_RUN_AT, SECOND_RUN_AT)
+    missed_runs = " + ".join(f"int(landed_at >= TIMESTAMP_NTZ '{start}')" for start in starts)
+    for run_no in (1, 2, 3):
+        restore_documents(files.where(f"1 + {missed_runs} = {run_no}"), load.source)
+        run = load.run()
+        counts = (run.load.rejected, run.load.source_rows, run.load.selected_rows)
+        checked = (*(check.rows_after for check in run.validation.checks), run.validation.passed)
+        rows.append((run.run_no, run.new_files, *counts, run.load.source_fields, *checked))
+    return local_frame(
+        spark,
+        rows,
+        "run_no int, new_files bigint, rejected_files bigint, source_rows bigint,"
+        " selected_rows bigint, source_fields bigint, stored_after bigint, mirror_after bigint,"
+        " passed boolean",
+    )
+
+
+def load_compressed_files(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Load packed and plain documents and JSON Lines into one table, and no damaged archive."""
+    work = Workspace(spark)
+    packed = Snapshot(spark, sf_dir).table("packed_files")
+    # Each file lands in a folder named for its id, by which its rows are traced back to it.
+    destination = f"concat(file_id, '/', {stored_path('file_path')}) AS destination"
+    source = work.path("landing")
+    restore_documents(packed.selectExpr("body", "landed_at AS modified_at", destination), source)
+    table = work.empty_table("records", "file_id bigint, id string, name string")
+    origin, reports = ["bigint(split_part(file_path, '/', 1)) AS file_id"], work.path("reports")
+    has_lines = "file_path RLIKE '^[^/]+/lines/'"
+    for layout, texts in (
+        (LINES, read_lines(spark, source, where=has_lines, strict=True)),
+        (DOCUMENTS, read_documents(spark, source, where=f"NOT {has_lines}", strict=True)),
+    ):
+        append_records(texts, layout, table, reports=reports, keep=origin)
+    return table.read()
+
+
 def publish_table(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Create the second table from its present rows, then append the documents to it by name."""
     snapshot, work = Snapshot(spark, sf_dir), Workspace(spark)
@@ -149,7 +200,7 @@ LOAD_AND_VALIDATE_SQL = f"""
 
 
 def regression_run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Compare, job by job, the production load with its next version, which takes any layout."""
+    """Compare the production load with its next version on each non-production job's data."""
     snapshot, work = Snapshot(spark, sf_dir), Workspace(spark)
     jobs = read_definitions(snapshot.table("load_jobs"))
     return compare_versions(jobs, snapshot.files(), work.database_for("trial"), work.path("trial"))

@@ -6,6 +6,7 @@ import pytest
 
 from jsonquay.cli import main
 from jsonquay.sinks.files import write_parquet
+from jsonquay.sinks.table import RefreshError, Table
 from tests.helpers import bag, data_files, pairs_frame, write_tree
 
 
@@ -65,11 +66,49 @@ def test_run_jobs_goes_on_after_a_refused_job(run, job, work, tmp_path):
     folders = {"landing": job["source_path"], "output": tmp_path}
     status, report = run("run-jobs", definitions=definitions, format="json", **folders)
     outcomes = [tuple(outcome.values()) for outcome in report["jobs"]]
-    assert (status, outcomes) == (2, [(1, "bad_environment", None), (2, "loaded", 1)])
+    assert (status, outcomes) == (2, [(1, "bad_environment", None, 0), (2, "loaded", 1, 1)])
     assert bag(work.table("t").read()) == bag([("1", "a")])
     assert data_files(tmp_path / "t") and len(data_files(tmp_path / "r")) == 1
 
 
+def test_every_job_fills_its_own_target_whatever_its_names(run, job, work, tmp_path):
+    shared = job | {"source_path": "a", "results_path": "r", "table_name": "my-table"}
+    jobs = [shared | {"job_id": n, "target_path": f"t{n}"} for n in (1, 2)]
+    definitions = write_tree(tmp_path / "jobs", {"all.json": "\n".join(map(json.dumps, jobs))})
+    folders = {"landing": job["source_path"], "output": tmp_path}
+    assert run("run-jobs", definitions=definitions, format="json", **folders)[0] == 0
+    assert bag(work.table("my_x2d_table").read()) == bag([("1", "a")] * 2)
+    assert bag(work.spark.read.parquet(str(tmp_path / "t2"))) == bag([("1", "a")])
+
+
+def test_one_command_loads_reports_and_validates_both_tables(run, job, work, tmp_path):
+    # The cut-off upload is made up for the test.
+    write_tree(tmp_path / "in", {"cut.json": '[{"id": 2'})
+    second = {"second_table_name": "u", "second_target_path": tmp_path / "u"}
+    status, report = run("load", bookmark=tmp_path / "b", second_format="orc", **job, **second)
+    counts = [report[name] for name in ("new_files", "source_rows", "source_fields")]
+    assert (status, counts) == (0, [3, 1, 4])
+    assert bag(work.spark.read.parquet(report["rejects"])) == bag([("cut.json", 1)])
+    assert [check["count_ok"] and check["schema_ok"] for check in report["checks"]] == [True, True]
+    assert bag(work.table("u").read()) == bag(work.table("t").read()) == bag([("1", "a")])
+    assert all(name.endswith(".orc") for name in data_files(tmp_path / "u"))
+
+
+def test_a_load_that_gave_up_is_finished_by_the_next_start(run, job, work, monkeypatch):
+    refreshes = []
+
+    def refuse(table):
+        refreshes.append(table)
+        raise RefreshError("no catalog")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(Table, "refresh", refuse)
+        status, report = run("load", max_retries=2, **job)
+    assert (status, report["status"], len(refreshes)) == (1, "failed", 3)
+    assert run("load", **job)[0] == 0
+    assert bag(work.table("t").read()) == bag([("1", "a")])
+
+
 def test_validate_fails_on_a_wrong_count_or_type(run, spark, tmp_path):
     write_parquet(pairs_frame(spark, [("1", "a")]), str(tmp_path))
     assert run("validate", location=tmp_path, expected_rows=1)[0] == 0

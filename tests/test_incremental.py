@@ -4,12 +4,18 @@ import os
 
 import pytest
 
-from jsonquay.plans.incremental import load_new_documents
-from jsonquay.sinks import exactly_once
-from jsonquay.sinks.table import Table
+from jsonquay.ledger import Ledger
+from jsonquay.plans.incremental import ScheduledLoad
+from jsonquay.plans.retry import RetriesExhausted
+from jsonquay.sinks.table import Storage, Table
+from jsonquay.storage import Folder
 from tests.helpers import bag, codecs_in, data_files, pairs_frame, write_tree
 
 
+def load_new_documents(source, table, state):
+    return ScheduledLoad(source, [table], state, describe=False, validate=False).run().new_files
+
+
 def test_each_path_is_loaded_once_however_old_the_file(spark, work, tmp_path):
     table, source = work.empty_table("t"), tmp_path / "in put"
 
@@ -34,7 +40,7 @@ def test_each_path_is_loaded_once_however_old_the_file(spark, work, tmp_path):
     assert codecs_in(work.path("t")) == {"SNAPPY"}
 
 
-@pytest.mark.parametrize("step", [(exactly_once, "write_parquet"), (Table, "refresh")])
+@pytest.mark.parametrize("step", [(Storage, "write"), (Table, "refresh")])
 def test_the_next_run_completes_one_that_was_cut_short(work, tmp_path, monkeypatch, step):
     table = work.empty_table("t", "run_no int, file_path string, id string")
     arguments = write_tree(tmp_path, {"a": '{"id": 1}'}), table, work.path("bookmark")
@@ -42,7 +48,7 @@ def test_the_next_run_completes_one_that_was_cut_short(work, tmp_path, monkeypat
     def fail(*_):
         raise OSError("connection lost")
 
-    with monkeypatch.context() as patch, pytest.raises(OSError):
+    with monkeypatch.context() as patch, pytest.raises(RetriesExhausted, match="connection lost"):
         patch.setattr(*step, fail)
         load_new_documents(*arguments)
     write_tree(tmp_path, {"b": '{"id": 2}'})
@@ -60,5 +66,13 @@ def test_the_source_may_be_one_file(work, tmp_path):
 
 def test_rows_of_another_type_than_declared_are_refused(work, tmp_path):
     table = work.empty_table("t", "id bigint")
-    with pytest.raises(TypeError, match="declares bigint"):
+    with pytest.raises(RetriesExhausted, match="declares bigint"):
         load_new_documents(write_tree(tmp_path, {"a": '{"id": 1}'}), table, work.path("bookmark"))
+
+
+def test_the_last_of_many_notes_is_found_by_reading_only_that_one(spark, tmp_path, monkeypatch):
+    notes = {f"run-{n}.json": f'{{"no": {n}}}' for n in range(1, 301)}
+    ledger, read, read_text = Ledger(spark, write_tree(tmp_path, notes)), [], Folder.read_text
+    monkeypatch.setattr(Folder, "read_text", lambda *at: read.append(at[1]) or read_text(*at))
+    assert ledger.latest("run-{}") == {"no": 300} and read == ["run-300.json"]
+    assert ledger.latest("other-{}") is None

@@ -1,6 +1,9 @@
 """The batch load and the sources, on real folders."""
 
+import bz2
 import gzip
+import json
+import zlib
 
 import pytest
 
@@ -9,7 +12,7 @@ from jsonquay.plans.load import append_records, load_documents, load_lines, wide
 from jsonquay.plans.nightly import run_nightly
 from jsonquay.sinks.files import write_parquet
 from jsonquay.sinks.table import Table
-from jsonquay.sources import landing
+from jsonquay.sources.fetching import fetch_lines
 from jsonquay.sources.landing import read_documents
 from jsonquay.sources.listing import list_files
 from tests.helpers import bag, codecs_in, data_files, lines_frame, pairs_frame, write_tree
@@ -30,12 +33,6 @@ TREE = {
 LOADED = [("1", "a"), ("2.5", None), ("007", "true")]
 
 
-@pytest.fixture(params=[20_000, 0], ids=["read by Spark", "fetched by tasks"])
-def either_reader(request, monkeypatch):
-    monkeypatch.setattr(landing, "_MOST_FILES_FOR_SPARK", request.param)
-
-
-@pytest.mark.usefixtures("either_reader")
 def test_a_load_reports_what_it_read_and_names_what_it_rejected(spark, tmp_path):
     source, target = write_tree(tmp_path / "in [1] a+b%20", TREE), str(tmp_path / "o'ut put%20")
     table = Table(spark, "select", "order")
@@ -48,7 +45,12 @@ def test_a_load_reports_what_it_read_and_names_what_it_rejected(spark, tmp_path)
     assert table.storage().location == f"file:{target}"
     assert codecs_in(target) == {"SNAPPY"}
     assert (report.source_rows, report.selected_rows, report.rejected) == (3, 3, 4)
-    assert report.source_schema == "OBJECT<id: VARIANT, name: VARIANT, site: OBJECT<code: BIGINT>>"
+    assert sorted(map(tuple, spark.read.parquet(report.source_schema).collect())) == [
+        ("/id", ["number", "string"], 3),
+        ("/name", ["boolean", "string"], 2),
+        ("/site", ["object"], 1),
+        ("/site/code", ["number"], 1),
+    ]
     assert report.selected_schema == "struct<id:string,name:string>"
     named = {row.file_path for row in spark.read.parquet(report.rejects).collect()}
     assert named == {"lines.json", "cut.json", "empty.json", "latin.json"}
@@ -67,11 +69,10 @@ def test_a_second_load_adds_to_the_first(spark, work, tmp_path):
 
 
 @pytest.mark.parametrize(("codec", "stored"), [("gzip", "GZIP"), ("none", "UNCOMPRESSED")])
-@pytest.mark.usefixtures("either_reader")
 def test_one_compressed_file_loads_with_a_chosen_codec(spark, work, tmp_path, codec, stored):
     write_tree(tmp_path, {"a.json.gz": gzip.compress(TREE["a.json"].encode()), **TREE})
     source, target = str(tmp_path / "a.json.gz"), work.path("t")
-    load_documents(spark, source, target, work.database, "t", codec=codec, decompress=True)
+    load_documents(spark, source, target, work.database, "t", codec=codec)
     assert bag(work.table("t").read()) == bag(LOADED[:2])
     assert codecs_in(target) == {stored}
 
@@ -96,7 +97,6 @@ def test_a_table_that_lies_elsewhere_than_the_target_is_refused(spark, work, tmp
     assert bag(table.read()) == bag([("0", "rewritten"), *LOADED])
 
 
-@pytest.mark.usefixtures("either_reader")
 def test_bad_lines_are_counted_and_never_stop_the_load(spark, work, tmp_path):
     bodies = {
         "a": '\ufeff{"id": 1}\r\n\n[{"id": 2}]\n{"id"\n\ufeff{}\n{}',
@@ -108,12 +108,40 @@ def test_bad_lines_are_counted_and_never_stop_the_load(spark, work, tmp_path):
     assert bag(work.table("t").read()) == bag([("1", None), (None, None), ("3", None)])
 
 
-def test_a_very_deep_record_is_loaded_and_described_by_its_top_level(spark, work):
-    deep = '{"id": 1, "trace": ' + '{"via":' * 600 + "1" + "}" * 601
-    lines = lines_frame(spark, [deep, '{"site": {"code": "a"}}']).repartition(2)
-    report = append_records(lines, LINES, work.empty_table("t"), describe=True)
-    assert report.selected_rows == 2
-    assert report.source_schema == "OBJECT<id: BIGINT, site: OBJECT<code: STRING>, trace: OBJECT<>>"
+def test_deep_and_wide_records_are_described_to_their_last_field(spark, work, tmp_path):
+    deep = '{"id": 1, "trace": ' + '{"via":' * 700 + "1" + "}" * 701
+    wide = {f"member{n}": n for n in range(250)} | {"site": {"geo": {"lat": 1.5}}, "tags": ["a"]}
+    keyed = [json.dumps({"attrs": {f"k{n}": 1}}) for n in range(5000)]
+    source = write_tree(tmp_path, {"a": "\n".join([deep, json.dumps(wide), *keyed])})
+    report = load_lines(spark, source, work.path("t"), work.database, "t")
+    assert (report.selected_rows, report.source_fields) == (5002, 702 + 255 + 5001)
+    paths = {row.field_path for row in spark.read.parquet(report.source_schema).collect()}
+    assert {"/site/geo/lat", "/tags/*", "/trace" + "/via" * 700} <= paths
+
+
+@pytest.mark.parametrize("load", [load_documents, load_lines])
+def test_any_file_name_and_codec_loads_but_no_damaged_archive(spark, work, tmp_path, load):
+    bodies = {
+        "a.jsonl.deflate": zlib.compress(b'{"id"') + zlib.compress(b": 1}"),
+        "b.bz2": bz2.compress(b'{"id"') + bz2.compress(b": 2}"),
+        "c.json._COPYING_": '{"id": 3}',
+        "2025-03-01T02:00:00.json": '{"id": 4}',
+        "plain.gz": '{"id": 5}',
+        "cut.gz": gzip.compress(b'{"id": 6}\n')[:-1],
+        "checksum.gz": gzip.compress(b'{"id": 7}\n')[:-8] + bytes(8),
+    }
+    report = load(spark, write_tree(tmp_path, bodies), work.path("t"), work.database, "t")
+    assert sorted(row.id for row in work.table("t").read().collect()) == list("12345")
+    assert bag(spark.read.parquet(report.rejects)) == bag([("cut.gz", 1), ("checksum.gz", 1)])
+
+
+@pytest.mark.parametrize("split_bytes", [1, 7, 1000])
+def test_each_line_is_read_once_wherever_its_file_is_split(spark, tmp_path, split_bytes):
+    lines = ["", *("é" * (n % 9) for n in range(30)), "last"]
+    text = "\n".join(lines)
+    root = write_tree(tmp_path, {"a": text, "b": text + "\n", "c.gz": gzip.compress(text.encode())})
+    found = fetch_lines(list_files(spark, root), split_bytes=split_bytes)
+    assert bag(found) == bag((path, line) for path in ("a", "b", "c.gz") for line in lines)
 
 
 def test_a_load_leaves_the_tuning_of_the_session_as_it_was(spark, work, tmp_path):
@@ -121,7 +149,6 @@ def test_a_load_leaves_the_tuning_of_the_session_as_it_was(spark, work, tmp_path
     assert spark.conf.get("spark.sql.files.openCostInBytes", None) is None
 
 
-@pytest.mark.usefixtures("either_reader")
 def test_a_single_file_is_named_by_its_own_name(spark, tmp_path):
     write_tree(tmp_path, TREE)
     for name in ("a.json", "empty.json"):
