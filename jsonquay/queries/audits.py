@@ -7,6 +7,7 @@ from jsonquay.operators import validation
 from jsonquay.operators.history import name_periods
 from jsonquay.operators.profiling import duplicate_ids, profile_text_columns, reconcile
 from jsonquay.operators.runs import failures_by_cause, limit_breaches, orphan_files, trace_retries
+from jsonquay.operators.retention import superseded_folders
 from jsonquay.operators.screening import missed_by_modification_time
 from jsonquay.operators.volume import check_daily_volume
 from jsonquay.queries import duckdb_sql as duck
@@ -245,3 +246,25 @@ RUN_LIMIT_BREACHES_SQL = f"""
     FROM runs WHERE attempt_no - 1 > max_retries
     UNION ALL SELECT run_id, job_id, 'over_time', 60 * timeout_minutes, seconds
     FROM runs WHERE seconds > 60 * timeout_minutes"""
+
+
+def list_unused_folders(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """List the warehouse's folders that rewrites have superseded and that no table still reads."""
+    snapshot = Snapshot(spark, sf_dir)
+    return superseded_folders(snapshot.table("table_locations"), snapshot.table("warehouse_files"))
+
+
+LIST_UNUSED_FOLDERS_SQL = """
+    WITH steps AS (
+        SELECT rtrim(location, '/') AS folder, lead(changed_at)
+            OVER (PARTITION BY table_id, dt ORDER BY changed_at, change_id) AS ended_at
+        FROM table_locations QUALIFY folder != ''),
+    unused AS (
+        SELECT folder, max(ended_at) AS superseded_at FROM steps AS old
+        WHERE NOT EXISTS (
+            FROM steps AS live WHERE live.ended_at IS NULL AND (
+                starts_with(live.folder || '/', old.folder || '/')
+                OR starts_with(old.folder, live.folder || '/')))
+        GROUP BY folder)
+    SELECT folder, superseded_at, count(*) AS file_count, sum(size_bytes)::BIGINT AS size_bytes
+    FROM unused JOIN warehouse_files ON starts_with(file_path, folder || '/') GROUP BY ALL"""

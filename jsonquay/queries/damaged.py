@@ -2,14 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from jsonquay.operators.records import DOCUMENTS, LINES
+from jsonquay.operators.records import DOCUMENTS, LINES, select_fields
 from jsonquay.operators.recovery import repair_rejected, salvage_truncated, unwrap_encoded
+from jsonquay.operators.screening import rejected_files
 from jsonquay.plans.gates import (
     load_checked_lines,
     load_first_deliveries,
     load_sound_batches,
     quarantine_files,
 )
+from jsonquay.plans.quarantine import replay_quarantine
 from jsonquay.queries import duckdb_sql as duck
 from jsonquay.queries.workspace import Workspace
 from jsonquay.sources.snapshot import Snapshot
@@ -23,6 +25,14 @@ def quarantine_bad_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     return work.read("quarantine", columns)
 
 
+def replay_quarantined_files(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Load the quarantined files that were since corrected, and release the withdrawn ones."""
+    snapshot, work = Snapshot(spark, sf_dir), Workspace(spark)
+    table = work.table_of("records", select_fields(snapshot.files(), DOCUMENTS))
+    quarantine = work.table_of("quarantine", rejected_files(snapshot.files()))
+    return replay_quarantine(quarantine, snapshot.table("file_versions"), table, work.path("state"))
+
+
 def quarantine_bad_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load the records with an id and a name, and set the other lines aside with the reason."""
     work = Workspace(spark)

@@ -1,9 +1,13 @@
 """What each JSON query should return, worked out row by row in plain Python."""
 
+import bz2
+import gzip
 import json
 import math
 import re
 import statistics
+import zlib
+from bisect import bisect
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 from fractions import Fraction
@@ -197,13 +201,24 @@ class Model:
             yield job.job_id, status, rows
 
     def regression_run(self):
-        for job, _, files in self._jobs():
-            if files is not None:
-                old = sum(len(file.records or ()) for file in files)
-                rejected = [sequence(file.body) or () for file in files if not file.records]
-                gains = [len(found) for values in rejected if (found := records_in(*values))]
-                counts = (old, old + sum(gains), 0, sum(gains), len(gains), 0)
-                yield job.job_id, job.job_name, job.environment, *counts, True
+        def any_case(record, name):
+            spellings = [key for key in record if key.isascii() and key.lower() == name]
+            return text(record[max(spellings)]) if spellings else None
+
+        sound = {job_id for job_id, status, _ in self.run_configured_jobs() if status == "loaded"}
+        for job in self.load_jobs:
+            if job.job_id not in sound or job.environment != "non-prod":
+                continue
+            folder, figures = job.source_path.removesuffix("/") + "/", [[0] * 6]
+            for file in (file for file in self.files if f"{file.file_path}/".startswith(folder)):
+                old = Counter(map(pair, file.records or ()))
+                records = records_in(*sequence(file.body) or ()) or ()
+                new = Counter((any_case(own, "id"), any_case(own, "name")) for own in records)
+                sizes = [rows.total() for rows in (old, new, old - new, new - old)]
+                figures.append([*sizes, bool(new and not old), bool(old and new != old)])
+            totals = [sum(column) for column in zip(*figures)]
+            promoted = totals[0] > 0 and totals[-1] == 0
+            yield job.job_id, job.job_name, job.environment, *totals, promoted
 
     def incremental_ingest(self):
         for file, record in self.file_records:
@@ -524,3 +539,66 @@ class Model:
                     joined = groups[a] | groups[b]
                     groups |= dict.fromkeys(joined, joined)
         return [(feed, len(usual[feed]), min(group), len(group)) for feed, group in groups.items()]
+
+    def run_scheduled_job(self):
+        starts, loaded = [datetime(2025, 3, 15, 2), datetime(2025, 3, 16, 2)], 0
+        for run in range(3):
+            new = [file for file in self.files if bisect(starts, file.landed_at) == run]
+            records = [record for file in new for record in file.records or ()]
+            paths = {path for record in records for path in _pointers(record)}
+            rejected, loaded = sum(file.records is None for file in new), loaded + len(records)
+            sizes = len(self.stored) + loaded, len(self.mirror) + loaded
+            yield run + 1, len(new), rejected, len(records), len(records), len(paths), *sizes, True
+
+    def enforce_retry_limits(self):
+        limits = {job.job_id: job.max_retries for job in self.load_jobs}
+        for job_id, status, rows in self.run_configured_jobs():
+            if status == "loaded":
+                attempts = 2 if limits[job_id] is None else min(max(limits[job_id], 0) + 1, 3)
+                yield job_id, attempts, "SUCCEEDED" if attempts == 3 else "FAILED", rows
+
+    def load_compressed_files(self):
+        for file in self.packed_files:
+            if not re.search(r"(^|/)[_.]", file.file_path):
+                content, has_lines = _unpacked(file), file.file_path.startswith("lines/")
+                for piece in content.split(b"\n") if has_lines else [content]:
+                    decoded = piece.decode(errors="ignore")
+                    value = parse(decoded) if decoded.encode() == piece else INVALID
+                    for record in records_in([value] if has_lines else value) or ():
+                        yield file.file_id, *pair(record)
+
+    def replay_quarantined_files(self):
+        in_order = sorted(self.file_versions, key=lambda row: (row.changed_at, row.version_id))
+        latest = {version.file_id: version for version in in_order}
+        for file in (file for file in self.files if file.records is None):
+            if not (version := latest.get(file.file_id)):
+                yield file.file_id, None, "held", 0
+            elif (records := records_in(parse(version.body))) is not None:
+                yield file.file_id, version.version_id, "loaded", len(records)
+            else:
+                outcome = "withdrawn" if version.body is None else "held"
+                yield file.file_id, version.version_id, outcome, 0
+
+
+def _pointers(value, path=""):
+    if kind(value) in ("object", "array"):
+        named = value.items() if kind(value) == "object" else (("*", item) for item in value)
+        for name, item in named:
+            own = f"{path}/{name.replace('~', '~0').replace('/', '~1')}"
+            yield from (own, *_pointers(item, own))
+
+
+def _inflated(body):
+    stream = zlib.decompressobj()
+    content = stream.decompress(body)
+    if not stream.eof:
+        raise EOFError
+    return content + (stream.unused_data and _inflated(stream.unused_data))
+
+
+def _unpacked(file):
+    codecs = {"gz": gzip.decompress, "bz2": bz2.decompress, "deflate": _inflated}
+    try:
+        return codecs.get(file.file_path.rpartition(".")[2], bytes)(file.body)
+    except (OSError, EOFError, ValueError, zlib.error):
+        return b""

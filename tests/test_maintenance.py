@@ -9,10 +9,12 @@ from jsonquay.operators.validation import validate_row_counts, validate_schemas
 from jsonquay.plans import gates, maintenance
 from jsonquay.plans.configured import JobDefinition
 from jsonquay.plans.load import load_by_landing_date
+from jsonquay.plans.quarantine import replay_quarantine
 from jsonquay.plans.regression import compare_versions, one_document_per_file
+from jsonquay.queries.loads import regression_run
 from jsonquay.session import local_frame
 from jsonquay.sources.snapshot import SCHEMAS, Snapshot
-from tests.helpers import bag, codecs_in, data_files, pairs_frame
+from tests.helpers import bag, codecs_in, data_files, pairs_frame, write_snapshot
 from tests.model import Model, pair
 
 
@@ -34,6 +36,41 @@ def test_upserting_again_changes_no_row(spark, work):
     assert bag(table.read()) == bag([("1", None), ("2", "d"), (None, "c")])
 
 
+def test_an_upsert_rewrites_only_the_partitions_in_which_a_row_changes(spark, work):
+    columns = "id string, name string, bucket int"
+    rows = [("1", "a", 1), ("2", "b", 2), ("3", "c", 3)]
+    table = work.partitioned_table_of("t", local_frame(spark, rows, columns))
+    before = set(table.read().inputFiles())
+    updates = local_frame(spark, [rows[0], ("2", "new", 2)], columns)
+    maintenance.upsert(table, updates)
+    after = set(table.read().inputFiles())
+    assert ["bucket=2" in path for path in before - after] == [True]
+    maintenance.upsert(table, updates)
+    assert set(table.read().inputFiles()) == after
+    assert bag(table.read()) == bag([rows[0], ("2", "new", 2), rows[2]])
+
+
+def test_a_rollback_rewrites_only_the_partitions_of_failed_runs(spark, work):
+    rows = local_frame(spark, [(1, 1), (2, 2), (3, 2)], "data_file_id bigint, week int")
+    table = work.partitioned_table_of("t", rows)
+    before = set(table.read().inputFiles())
+    files = local_frame(spark, [(2, 7)], "data_file_id bigint, run_id bigint")
+    runs = local_frame(spark, [(7, "FAILED")], "run_id bigint, run_state string")
+    assert maintenance.roll_back_failed_runs(table, files, runs) == 1
+    assert ["week=1" in path for path in before & set(table.read().inputFiles())] == [True]
+    assert bag(table.read()) == bag([(1, 1), (3, 2)])
+
+
+def test_a_second_replay_appends_nothing(spark, work):
+    table = work.empty_table("t")
+    quarantine = work.table_of("q", spark.range(3).toDF("file_id"))
+    changes = [(1, 0, datetime(2025, 3, 1), '{"id": 1}'), (2, 1, datetime(2025, 3, 1), None)]
+    versions = local_frame(spark, changes, SCHEMAS["file_versions"])
+    for _ in range(2):
+        replay_quarantine(quarantine, versions, table, work.path("state"))
+        assert (bag(table.read()), bag(quarantine.read())) == (bag([("1", None)]), bag([(2,)]))
+
+
 def test_missing_rows_are_appended_only_once(spark, work):
     table = work.table_of("t", pairs_frame(spark, [(None, "a"), (None, "a")]))
     old_files = data_files(work.path("t"))
@@ -131,7 +168,7 @@ def test_validation_gives_a_verdict_per_table(snapshot):
 
 def test_a_version_that_changes_rows_is_not_promoted(spark, work):
     bodies = [("a/1", '{"id": 1, "name": " padded "}'), ("b/1", '{"id": 2, "name": "plain"}')]
-    jobs = [JobDefinition(ord(name), name, "prod", name, "t", "d", "t", "r") for name in "ab"]
+    jobs = [JobDefinition(ord(name), name, "non-prod", name, "t", "d", "t", "r") for name in "ab"]
 
     def trimming(files):
         return one_document_per_file(files).selectExpr("file_path", "id", "trim(name) AS name")
@@ -140,3 +177,14 @@ def test_a_version_that_changes_rows_is_not_promoted(spark, work):
     report = compare_versions(jobs, files, work.database, work.path("trial"), candidate=trimming)
     verdicts = report.select("job_name", "rows_lost", "rows_gained", "can_promote")
     assert bag(verdicts) == bag([("a", 1, 1, False), ("b", 0, 0, True)])
+
+
+def test_the_next_version_is_refused_where_it_would_change_production_rows(spark, tmp_path):
+    day = datetime(2025, 3, 1)
+    bodies = {"a/1": '{"ID": 1}', "b/1": '{"id": 2}', "b/2": "{}{}", "p/1": '{"ID": 3}'}
+    files = [(n, path, day, day, body) for n, (path, body) in enumerate(bodies.items())]
+    places = {"a": "non-prod", "b": "non-prod", "c": "non-prod", "p": "prod"}
+    jobs = [(ord(name), name, place, name, "t", "d", "t", "r") for name, place in places.items()]
+    report = regression_run(spark, write_snapshot(tmp_path, raw_files=files, load_jobs=jobs))
+    verdicts = report.select("job_name", "files_gained", "files_changed", "can_promote")
+    assert bag(verdicts) == bag([("a", 0, 1, False), ("b", 1, 0, True), ("c", 0, 0, False)])
