@@ -26,6 +26,8 @@ from jsonquay.scratch import materialize, materialize_and_measure
 
 # Towards the size of a tile, a set counts as one row, or one for every so many shingles.
 _SHINGLES_PER_ROW = 512
+# A bitmap of documents has at most so many 64-bit words, so it is safe to broadcast.
+_FILTER_WORDS = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -96,12 +98,24 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row, with all its columns, of each of the :func:`near_duplicate_groups`."""
-    # Only the exceptions are listed. They are usually few enough that no text is shuffled.
     groups = _groups(docs, similarity).where("NOT kept OR repeats > 1")
     exceptions = materialize(groups.select("document", "kept"))
     keyed = docs.select(F.struct("*").alias("row"), document_key().alias("document"))
-    repeated = keyed.join(exceptions.where("kept"), "document", "semi").dropDuplicates(["document"])
-    return keyed.join(exceptions, "document", "anti").union(repeated).select("row.*")
+    screened = _screened(keyed, exceptions)
+    checked = screened.where("listed").join(exceptions, "document", "left")
+    staying = checked.where("kept IS NOT FALSE").dropDuplicates(["document"])
+    return screened.where("NOT listed").select("row.*").union(staying.select("row.*"))
+
+
+def _screened(rows: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Add ``listed``, which is true for every ``document`` of ``chosen`` and for few others.
+
+    A join with ``chosen`` then need not shuffle the other rows' texts.
+    """
+    word, bit = f"pmod(xxhash64(document), {_FILTER_WORDS}) AS word", "hash(document) & 63"
+    words = chosen.groupBy(F.expr(word)).agg(*named(bits=f"bit_or(shiftleft(1L, {bit}))"))
+    marked = rows.selectExpr("*", word).join(F.broadcast(words), "word", "left")
+    return marked.selectExpr("* EXCEPT (word, bits)", f"bit_get(bits, {bit}) <=> 1 AS listed")
 
 
 def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
@@ -117,9 +131,11 @@ def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
         )
         classes = materialize(sketches.groupBy("class").agg(*named(node="min(node)")))
         members = _bucket_members(sketches.join(classes, "node", "semi"))
-        wanted = sketches.join(members.select("node").distinct(), "node").select("node", "document")
+        wanted = materialize(sketches.join(members, "node", "semi").select("node", "document"))
         sets = materialize(
-            texts.join(wanted, "document")
+            _screened(texts, wanted)
+            .where("listed")
+            .join(wanted, "document")
             .dropDuplicates(["document"])
             .select("node", similarity.shingles().alias("tokens"))
             .withColumn("size", F.expr("length(tokens) DIV 8"))
