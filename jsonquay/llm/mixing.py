@@ -145,7 +145,8 @@ def mix_sources(
         ),
         "name string, source_no bigint, source_size bigint, target double, lanes bigint",
     )
-    slots = _slots(spark, sizes, targets, block_words, shard_blocks, seed)
+    # Unless they are stored, Spark takes the slots to be as few as the shards and broadcasts them.
+    slots = materialize(_slots(spark, sizes, targets, block_words, shard_blocks, seed))
     return Mixture(docs, materialize(_lay_out(sized, plan, seed)), slots, block_words)
 
 
