@@ -96,6 +96,7 @@ def train_scanner(docs: DataFrame, examples: int = 2500, seed: int = 0) -> Secre
     place = f"1 + int(pmod(chance, greatest(length(text) - {_PASSAGE_CHARS}, 1)))"
     sample = (
         docs.select(chance, as_text("text").alias("text"))
+        .where(f"pmod(xxhash64(chance), {docs.count() + 1}) < {2 * examples}")
         .selectExpr("chance", f"substr(text, {place}, {_PASSAGE_CHARS}) AS passage")
         .orderBy("chance")
         .limit(examples)
