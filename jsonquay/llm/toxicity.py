@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from jsonquay.functions.sql import named
 from jsonquay.llm import arrays
@@ -41,6 +42,13 @@ _DISGUISES_PER_INSULT = 24
 _WORDS_AT_ONCE = 512
 _CACHE_BITS = 21
 
+# The calibration under which every text scores 0.
+_NEVER = (-np.inf, 0, 0)
+
+_SAMPLE = pa.schema({"chance": pa.int64(), "text": pa.string(), "toxic": pa.bool_()})
+_NUMBERS = pa.list_(pa.float64())
+_MODEL = pa.schema({"words": pa.list_(pa.string()), "weights": _NUMBERS, "calibration": _NUMBERS})
+
 
 @dataclass(frozen=True)
 class Sentences:
@@ -123,8 +131,17 @@ def train_toxicity(
         "xxhash64(text) AS chance", f"sum(octet_length(text)) {in_turn} AS so_far"
     ).where(F.col("so_far") <= sample_bytes)
     sample = chosen.join(F.broadcast(fitting), F.expr("chance = xxhash64(text)"))
-    table = sample.toArrow().sort_by("chance")
-    return fit_toxicity(table["text"].combine_chunks(), table["toxic"].to_numpy(), landmarks)
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = pa.Table.from_batches((batch.cast(_SAMPLE) for batch in batches), _SAMPLE)
+        table = table.sort_by("chance")
+        model = fit_toxicity(table["text"].combine_chunks(), table["toxic"].to_numpy(), landmarks)
+        parts = (model.landmarks.words, model.coefficients, model.calibration)
+        yield pa.record_batch([[list(part)] for part in parts], schema=_MODEL)
+
+    fitted = sample.select(*_SAMPLE.names).coalesce(1).mapInArrow(fit, from_arrow_schema(_MODEL))
+    ((words, coefficients, calibration),) = fitted.collect() or [([], [], _NEVER)]
+    return ToxicityModel(Landmarks.of(words), np.array(coefficients), np.array(calibration))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
@@ -143,7 +160,7 @@ def fit_toxicity(texts: pa.Array, toxic: np.ndarray, landmarks: int = 192) -> To
     in_toxic_text = np.repeat(toxic, sentences.counts)
     insults = _telling_words(sentences, toxic, len(vocabulary), landmarks // 2)
     if not len(insults):
-        return ToxicityModel(Landmarks.of([]), np.zeros(0), np.array([-np.inf, 0, 0]))
+        return ToxicityModel(Landmarks.of([]), np.zeros(0), np.array(_NEVER))
     has_insult = arrays.sums(np.isin(sentences.codes, insults), sentences.lengths) > 0
     random = np.random.default_rng(0)
     positive = random.permutation(np.flatnonzero(has_insult & in_toxic_text))
