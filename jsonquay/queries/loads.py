@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from jsonquay.operators.records import DOCUMENTS, ID_AND_NAME, LINES, MIXED, Field, select_fields
 from jsonquay.operators.reshape import select_ignoring_case
 from jsonquay.plans.configured import JobDefinition, catalog_name, read_definitions, run_jobs
+from jsonquay.plans.conversion import convert_documents
 from jsonquay.plans.incremental import ScheduledLoad
 from jsonquay.plans.load import (
     append_records,
@@ -160,6 +161,12 @@ def load_compressed_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     return table.read()
 
 
+def convert_all_fields(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Store whole records as typed, nested Parquet, and total each field of the new table."""
+    work, files = Workspace(spark), Snapshot(spark, sf_dir).files()
+    return convert_documents(files, work.table("records"), work.path("records"))
+
+
 def publish_table(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Create the second table from its present rows, then append the documents to it by name."""
     snapshot, work = Snapshot(spark, sf_dir), Workspace(spark)

@@ -274,6 +274,17 @@ class Model:
         strings = tuple(f"{path}/" for path, data_type in types.items() if data_type == "string")
         return [entry for entry in types.items() if not entry[0].startswith(strings)]
 
+    def convert_all_fields(self):
+        found = _grouped(entry for _, record in self.file_records for entry in _walk(record))
+        for path, data_type in self.infer_schema():
+            values = [value for value in found[path] if value is not None]
+            if not values or data_type in ("struct", "array"):
+                continue
+            if data_type == "string":
+                yield path, "text", len(values), float(len("".join(map(text, values)).encode()))
+            else:
+                yield path, kind(values[0]), len(values), math.fsum(map(abs, map(float, values)))
+
     def project_columns(self):
         for line in self.records:
             code, center = get(get(line.value, "site"), "code"), get(line.value, "cost.center")
