@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from jsonquay.functions.sql import named
 from jsonquay.llm import arrays
+from jsonquay.llm.bitmap import screened
 from jsonquay.llm.tasks import as_text, document_key, over_texts
 from jsonquay.llm.words import ALPHANUMERIC, Words, encoded, split_words
 from jsonquay.llm.wu_manber import Matcher
@@ -70,11 +71,17 @@ def find_overlaps(
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, window: int = 10, shard_bytes: int = 4 << 20
 ) -> DataFrame:
-    """The rows, with all their columns, in which :func:`find_overlaps` hits no word."""
+    """The rows, with all their columns, in which :func:`find_overlaps` hits no word.
+
+    Only the texts that a bitmap of the hit documents points to are shuffled.
+    """
     scans = _scans(docs, benchmark, window, shard_bytes, "size(starts) > 0")
     hit = reduce(DataFrame.union, scans).select("document").distinct()
     keyed = docs.select(F.struct("*").alias("row"), document_key().alias("document"))
-    return keyed.join(hit, "document", "anti").select("row.*")
+    marked = screened(keyed, hit)
+    checked = marked.where("listed").join(hit.selectExpr("*", "true AS hit"), "document", "left")
+    cleared = checked.where("hit IS NULL")
+    return marked.where("NOT listed").select("row.*").union(cleared.select("row.*"))
 
 
 def _scans(

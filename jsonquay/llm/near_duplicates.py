@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from jsonquay.functions.sql import named
 from jsonquay.llm import arrays, sketching
+from jsonquay.llm.bitmap import screened
 from jsonquay.llm.tallies import Chunk, pack, token_lists, tokens_in
 from jsonquay.llm.tasks import document_key, over_texts, releasing_shuffles
 from jsonquay.operators.graph import connected_components
@@ -26,8 +27,6 @@ from jsonquay.scratch import materialize, materialize_and_measure
 
 # Towards the size of a tile, a set counts as one row, or one for every so many shingles.
 _SHINGLES_PER_ROW = 512
-# A bitmap of documents has at most so many 64-bit words, so it is safe to broadcast.
-_FILTER_WORDS = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -101,21 +100,10 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     groups = _groups(docs, similarity).where("NOT kept OR repeats > 1")
     exceptions = materialize(groups.select("document", "kept"))
     keyed = docs.select(F.struct("*").alias("row"), document_key().alias("document"))
-    screened = _screened(keyed, exceptions)
-    checked = screened.where("listed").join(exceptions, "document", "left")
+    marked = screened(keyed, exceptions)
+    checked = marked.where("listed").join(exceptions, "document", "left")
     staying = checked.where("kept IS NOT FALSE").dropDuplicates(["document"])
-    return screened.where("NOT listed").select("row.*").union(staying.select("row.*"))
-
-
-def _screened(rows: DataFrame, chosen: DataFrame) -> DataFrame:
-    """Add ``listed``, which is true for every ``document`` of ``chosen`` and for few others.
-
-    A join with ``chosen`` then need not shuffle the other rows' texts.
-    """
-    word, bit = f"pmod(xxhash64(document), {_FILTER_WORDS}) AS word", "hash(document) & 63"
-    words = chosen.groupBy(F.expr(word)).agg(*named(bits=f"bit_or(shiftleft(1L, {bit}))"))
-    marked = rows.selectExpr("*", word).join(F.broadcast(words), "word", "left")
-    return marked.selectExpr("* EXCEPT (word, bits)", f"bit_get(bits, {bit}) <=> 1 AS listed")
+    return marked.where("NOT listed").select("row.*").union(staying.select("row.*"))
 
 
 def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
@@ -133,7 +121,7 @@ def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
         members = _bucket_members(sketches.join(classes, "node", "semi"))
         wanted = materialize(sketches.join(members, "node", "semi").select("node", "document"))
         sets = materialize(
-            _screened(texts, wanted)
+            screened(texts, wanted)
             .where("listed")
             .join(wanted, "document")
             .dropDuplicates(["document"])

@@ -6,10 +6,12 @@ from hashlib import sha256
 
 import numpy as np
 
+from jsonquay.llm import bitmap
 from jsonquay.llm.arrays import mix
 from jsonquay.llm.decontamination import drop_contaminated, find_overlaps
 from jsonquay.llm.queries import benchmark_overlaps
 from jsonquay.llm.wu_manber import Matcher
+from jsonquay.session import defaults
 from tests.helpers import bag
 from tests.llm.corpora import ODD_DOCUMENTS, frame, lowered, prose, sample_table, sample_texts
 
@@ -77,3 +79,21 @@ def test_only_contaminated_rows_go(spark):
     assert bag(kept) == bag(frame(spark, clean))
     assert bag(drop_contaminated(docs, frame(spark, [], ITEMS))) == bag(docs)
     assert not find_overlaps(frame(spark, []), frame(spark, [(1, "a")], ITEMS)).collect()
+
+
+def test_clean_texts_are_not_shuffled_when_the_hits_are_too_many_to_broadcast(spark, capsys):
+    docs = frame(spark, [(n, prose(n, 20), "a") for n in range(2000)])
+    benchmark = frame(spark, [(n, prose(n, 12)) for n in range(20)], ITEMS)
+    with defaults(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        kept = drop_contaminated(docs, benchmark)
+        assert sorted(row.doc_id for row in kept.collect()) == list(range(20, 2000))
+    kept.explain("formatted")
+    shuffled = re.findall(r"ShuffleQueryStage .*rowCount=([\d.E+]+)", capsys.readouterr().out)
+    assert 20 <= max(map(float, shuffled)) < 40
+
+
+def test_a_full_bitmap_drops_no_clean_row(spark, monkeypatch):
+    monkeypatch.setattr(bitmap, "_FILTER_WORDS", 1)
+    rows = [(n, prose(n, 20), "a") for n in range(600)] + ODD_DOCUMENTS
+    benchmark = frame(spark, [(n, prose(n, 12)) for n in range(500)], ITEMS)
+    assert bag(drop_contaminated(frame(spark, rows), benchmark)) == bag(frame(spark, rows[500:]))
