@@ -58,25 +58,26 @@ class SecretScanner:
     def spans(self, text: Column | str = "text") -> Column:
         """Each secret's ``kind``, ``start`` and ``end`` in code points, by start and kind.
 
-        Every match of a pattern is listed, and each ``tagged`` span that is not inside one.
+        Every match of a pattern is listed whole, so an assignment starts at its name. So is each
+        ``tagged`` span that is not inside one.
         """
         returns = "array<struct<kind string, start bigint, end bigint>>"
         return over_texts(lambda texts: pa.array(self.find(texts), _SPANS), returns, text)
 
     def masked(self, text: Column | str = "text", mask: str = "<SECRET>") -> Column:
-        """The text with ``mask`` for each stretch of secrets. NULL stays NULL."""
+        """The text with ``mask`` for each stretch of secrets. Their names stay, as does NULL."""
 
         def hide(texts: pa.Array) -> pa.Array:
-            found = self.find(texts)
+            found = self.find(texts, with_names=False)
             changed = [_masked(texts[row].as_py(), at, mask) for row, at in enumerate(found) if at]
             rows = pa.array(map(bool, found), pa.bool_())
             return pc.replace_with_mask(texts, rows, pa.array(changed, texts.type))
 
         return F.when(F.isnotnull(text), over_texts(hide, "string", text))
 
-    def find(self, texts: pa.Array) -> list[list[tuple[str, int, int]]]:
-        """:meth:`spans` of texts in memory."""
-        found = _matches(texts)
+    def find(self, texts: pa.Array, with_names: bool = True) -> list[list[tuple[str, int, int]]]:
+        """:meth:`spans` of texts in memory. Without names, an assignment is only its value."""
+        found = _matches(texts, with_names)
         tokens, features = _features(encoded(texts))
         counts = tokens.counts
         tags = self.tagger.tag(features, counts)
@@ -112,7 +113,8 @@ def fit_scanner(examples: Iterable[tuple[str, list[tuple[int, int]]]]) -> Secret
         _code_points(tokens, places) for places in (tokens.bounds, tokens.starts, tokens.ends)
     )
     tags = np.full(len(starts), OUTSIDE)
-    for origin, spans, matched in zip(origins, labelled, _matches(pa.array(texts))):
+    secrets = _matches(pa.array(texts), with_names=False)
+    for origin, spans, matched in zip(origins, labelled, secrets):
         for start, *_, end in [*matched, *spans]:
             first = np.searchsorted(ends, origin + start, "right")
             tags[first : np.searchsorted(starts, origin + end)] = INSIDE
@@ -120,15 +122,17 @@ def fit_scanner(examples: Iterable[tuple[str, list[tuple[int, int]]]]) -> Secret
     return SecretScanner(fit_tagger(features, _TEMPLATE_SIZES, tags, tokens.counts))
 
 
-def _matches(texts: pa.Array) -> list[list[tuple[int, int, int]]]:
+def _matches(texts: pa.Array, with_names: bool) -> list[list[tuple[int, int, int]]]:
     """The start, the number of the kind and the end of each text's matches."""
     found: list[list[tuple[int, int, int]]] = [[] for _ in range(len(texts))]
     anything = "|".join(f"(?:{pattern})" for pattern, _ in PATTERNS.values())
     for row in pc.indices_nonzero(pc.match_substring_regex(texts, anything)).to_pylist():
         text = texts[row].as_py()
         for kind, (pattern, shortest) in enumerate(PATTERNS.values()):
-            spans = (match.span(match.lastindex) for match in re.finditer(pattern, text, re.ASCII))
-            found[row] += [(start, kind, end) for start, end in spans if end - start >= shortest]
+            for match in re.finditer(pattern, text, re.ASCII):
+                start, end = match.span(match.lastindex)
+                if end - start >= shortest:
+                    found[row].append((match.start() if with_names else start, kind, end))
     return found
 
 
