@@ -2,14 +2,15 @@
 
 import posixpath
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from functools import partial, reduce
+from itertools import accumulate
 from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -21,8 +22,11 @@ from jsonquay.sinks.files import CODECS, write_parquet
 from jsonquay.sinks.partitions import partition_column, replace_partitions
 from jsonquay.sinks.table import Table
 from jsonquay.sources.footers import describe_data_files
+from jsonquay.sources.partition_files import inspect_partitions, read_files
 from jsonquay.storage import Folder, task_filesystem, without_wildcards
 
+_NULL_PARTITION = literal("__HIVE_DEFAULT_PARTITION__")
+
 
 class CompactionError(RuntimeError):
     """A compaction was abandoned, and the table still has its old files."""
@@ -43,34 +47,49 @@ def compact(
     file_bytes: int = 128 << 20,
     least_file_rows: int = 100_000,
 ) -> list[Fragmentation]:
-    """Merge the files of the partitions that have more than their allowance; leave all others.
+    """Merge the files of the partitions that have more than their allowance.
 
     The new files are about ``file_bytes`` large, within the allowance, and not split below
     ``least_file_rows`` rows. The table switches to them only if they hold as many rows as the old.
+
+    Other partitions are left alone, unless their folder encloses a compacted one's. Those move
+    too, or Spark would list all the replaced files below them whenever the table is read.
     """
     spark, storage = table.spark, table.storage()
-    key = f"string({identifier(partition_column(table))})" if storage.partition_types else "''"
-    allowance = f"{files_per_million_rows} * ceil(sum(count) / 1000000)"
-    needed = f"least(sum(file_size) / {file_bytes}, sum(count) / {least_file_rows})"
+    column = partition_column(table) if storage.partition_types else None
+    values = table.partition_values() if column else []
+    locations = {value: table.partition_location({column: value}) for value in values}
+    allowance = f"{files_per_million_rows} * ceil(sum(row_count) / 1000000)"
+    needed = f"least(sum(size_bytes) / {file_bytes}, sum(row_count) / {least_file_rows})"
     with many_small_files(spark):
-        rows = table.read() if storage.partition_types else _with_all_stored_columns(table)
-        files = rows.groupBy(*named(value=key), "_metadata.file_path", "_metadata.file_size")
+        rows = table.read() if column else _with_all_stored_columns(table)
+        if column and storage.provider == "parquet":
+            files = inspect_partitions(spark, locations, rows.drop(column).schema)
+            files = files.where("row_count IS DISTINCT FROM 0")
+        else:
+            files = _scanned_files(rows, column)
         measures = named(
             files="count(*)",
-            rows="sum(count)",
-            compacted=f"count(*) > {allowance}",
+            rows="sum(row_count)",
+            fragmented=f"count(*) > {allowance}",
             parts=f"least(ceil({needed}), {allowance})",
+            as_declared="bool_and(as_declared)",
+            unreadable="min(IF(row_count IS NULL, path, NULL))",
         )
-        found = files.count().groupBy("value").agg(*measures).collect()
-        if chosen := [partition for partition in found if partition.compacted]:
-            merged = _merged(rows, key, {partition.value: partition.parts for partition in chosen})
+        found = files.groupBy("value").agg(*measures).collect()
+        if unreadable := [partition.unreadable for partition in found if partition.unreadable]:
+            raise CompactionError(f"{min(unreadable)} is not a Parquet file")
+        moving = {partition.value for partition in found if partition.fragmented}
+        moving |= _enclosing(locations, moving)
+        if chosen := [partition for partition in found if partition.value in moving]:
+            parts = {partition.value: partition.parts for partition in chosen}
+            merged = _merged(_rows_of(chosen, rows, files, column), parts)
             expected = sum(partition.rows for partition in chosen)
-            if storage.partition_types:
-                values = [partition.value for partition in chosen]
-                replace_partitions(table, merged, values, expected, cluster=False)
+            if column:
+                replace_partitions(table, merged, list(parts), expected, cluster=False)
             else:
                 _replace_files(table, merged, expected)
-    return sorted(Fragmentation(*partition[:4]) for partition in found)
+    return sorted(Fragmentation(*partition[:3], partition.value in moving) for partition in found)
 
 
 def rewrite_drifted(table: Table) -> DataFrame:
@@ -124,13 +143,46 @@ def _with_all_stored_columns(table: Table) -> DataFrame:
     return table.spark.read.parquet(without_wildcards(location), mergeSchema=True)
 
 
-def _merged(rows: DataFrame, key: str, parts: dict[str, int]) -> DataFrame:
-    """The rows whose ``key`` is among ``parts``, each value's in at most that many tasks."""
+def _value_of(column: str | None) -> str:
+    """SQL for a row's partition as the catalog spells it."""
+    return f"coalesce(string({identifier(column)}), {_NULL_PARTITION})" if column else "''"
+
+
+def _scanned_files(rows: DataFrame, column: str | None) -> DataFrame:
+    """What ``inspect_partitions`` tells of each file, for tables that only Spark's reader takes."""
+    file = named(
+        value=_value_of(column), path="_metadata.file_path", size_bytes="_metadata.file_size"
+    )
+    return rows.groupBy(*file).agg(*named(row_count="count(*)", as_declared="false"))
+
+
+def _enclosing(locations: Mapping[str, str], values: Collection[str]) -> set[str]:
+    """The partitions whose folder lies above that of a partition with one of these values."""
+    inner = (location for value, location in locations.items() if value in values)
+    above = {path for at in inner for path in accumulate(at.split("/")[:-1], "{}/{}".format)}
+    return {value for value, location in locations.items() if location in above}
+
+
+def _rows_of(chosen: list[Row], rows: DataFrame, files: DataFrame, column: str | None) -> DataFrame:
+    """The rows of the chosen partitions, with their ``_value`` and a hash of their ``_file``.
+
+    Spark's reader takes only the partitions in which it has values to convert.
+    """
+    converted = rows.selectExpr(
+        "*", f"{_value_of(column)} AS _value", "xxhash64(_metadata.file_path) AS _file"
+    ).where(F.col("_value").isin([each.value for each in chosen if not each.as_declared]))
+    if not (plain := [each.value for each in chosen if each.as_declared]):
+        return converted
+    copied = read_files(files.where(F.col("value").isin(plain)), rows.drop(column).schema)
+    key = F.expr(f"nullif(_value, {_NULL_PARTITION})").cast(rows.schema[column].dataType)
+    return converted.unionByName(copied.withColumn(column, key))
+
+
+def _merged(rows: DataFrame, parts: dict[str, int]) -> DataFrame:
+    """The rows of each ``_value`` in at most as many tasks as ``parts`` gives for it."""
     plan = local_frame(rows.sparkSession, parts.items(), "_value string, _parts bigint")
-    placed = rows.selectExpr("*", f"{key} AS _value", "xxhash64(_metadata.file_path) AS _file")
     return (
-        placed.where(F.col("_value").isin(*parts))
-        .join(F.broadcast(plan), "_value")
+        rows.join(F.broadcast(plan), "_value")
         .repartitionByRange(sum(parts.values()), "_value", F.pmod("_file", "_parts"))
         .drop("_value", "_parts", "_file")
     )

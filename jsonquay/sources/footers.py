@@ -56,13 +56,13 @@ def _read_footer(filesystem: FileSystem, path: str) -> dict[str, Any]:
         "row_count": footer.num_rows,
         "codec": "none" if codec == "uncompressed" else codec,
         "stored_columns": [
-            {"column_name": field.name, "column_type": _type_name(field.type)}
+            {"column_name": field.name, "column_type": type_name(field.type)}
             for field in footer.schema.to_arrow_schema()
         ],
     }
 
 
-def _type_name(stored: pa.DataType) -> str:
+def type_name(stored: pa.DataType) -> str:
     """Spark's name for the type, or Arrow's where Spark has none."""
     # Arrow shows Spark's zoned INT96 timestamps as nanoseconds without a zone.
     zoneless = "timestamp[ns]" not in str(stored)

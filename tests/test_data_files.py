@@ -7,9 +7,9 @@ import pytest
 
 from jsonquay.plans import data_files as jobs
 from jsonquay.queries.tables import compact_small_files, parquet_codecs
-from jsonquay.session import run_tasks
+from jsonquay.session import defaults, parallelism, run_tasks
 from jsonquay.sinks.files import write_parquet
-from jsonquay.sinks.partitions import unused_folders
+from jsonquay.sinks.partitions import declare_by_folder, repair_partitions, unused_folders
 from jsonquay.sources.footers import describe_data_files
 from tests.helpers import bag, codecs_in, data_files, local, pairs_frame, write_tree
 from tests.model import Model
@@ -21,6 +21,17 @@ def numbered(spark, count, files):
     return spark.range(count, numPartitions=files).selectExpr("string(id) AS id", "'x' AS name")
 
 
+def files_listed_by_spark(spark):
+    metrics = getattr(spark._jvm, "org.apache.spark.metrics.source.HiveCatalogMetrics")
+    return metrics.METRIC_FILES_DISCOVERED().getCount()
+
+
+def dated_table(work, columns="id string, name string"):
+    table = work.table("t").declare(work.path("t"), f"{columns}, dt date", partition_by=["dt"])
+    repair_partitions(table)
+    return table
+
+
 @pytest.mark.parametrize("snapshot", SNAPSHOTS)
 def test_each_small_folder_becomes_one_file(spark, request, snapshot):
     data_dir = request.getfixturevalue(snapshot)
@@ -92,6 +103,72 @@ def test_only_fragmented_dates_are_compacted(spark, work):
     assert data_files(work.path("")) == written
 
 
+@pytest.mark.parametrize("top_files", [1, 3])
+def test_the_small_files_are_never_listed_on_one_machine(spark, work, top_files):
+    write_parquet(numbered(spark, 2, 1), work.path("one"))
+    (body,) = data_files(work.path("one")).values()
+    write_tree(local(work.path("t")), {f"f{n}": body for n in range(top_files)})
+    write_tree(local(work.path("t/a/b")), {f"f{n}": body for n in range(500)})
+    listed = files_listed_by_spark(spark)
+    table = declare_by_folder(work.table("t"), work.path("t"), "id string, name string")
+
+    assert [found[:2] for found in jobs.compact(table)] == [("/", top_files), ("/a/b", 500)]
+
+    assert bag(table.read().select("folder")) == {("/",): 2 * top_files, ("/a/b",): 1000}
+    # Spark still lists the merged files, and a scratch file for each task.
+    assert files_listed_by_spark(spark) - listed < 10 + parallelism(spark)
+    assert not any(partition.compacted for partition in jobs.compact(table))
+
+
+@pytest.mark.parametrize(
+    ("stored", "declared", "calendar"),
+    [
+        ("id AS other", "string", "CORRECTED"),
+        ("id AS other", "int DEFAULT 7", "CORRECTED"),
+        ("id AS V", "bigint", "CORRECTED"),
+        ("int(id) AS v", "bigint", "CORRECTED"),
+        ("named_struct('a', id) AS v", "struct<b int, a bigint>", "CORRECTED"),
+        ("map(id, array(1.25, NULL)) AS v", "map<bigint, array<decimal(3, 2)>>", "CORRECTED"),
+        ("array(TIMESTAMP '1000-01-01 01:02:03.000004') AS v", "array<timestamp>", "CORRECTED"),
+        ("TIMESTAMP_NTZ '2025-03-09 02:30:00' AS v", "timestamp_ntz", "CORRECTED"),
+        ("DATE '1000-01-01' AS v", "date", "LEGACY"),
+    ],
+)
+def test_a_compacted_partition_reads_as_it_did_before(spark, work, stored, declared, calendar):
+    rows = spark.range(4, numPartitions=2).selectExpr(stored)
+    with defaults(spark, {"spark.sql.parquet.datetimeRebaseModeInWrite": calendar}):
+        write_parquet(rows, work.path("t/dt=2025-01-01"))
+    table = dated_table(work, f"v {declared}")
+    before = bag(table.read().selectExpr("string(v)", "dt"))
+    assert jobs.compact(table) == [("2025-01-01", 2, 4, True)]
+    assert bag(table.read().selectExpr("string(v)", "dt")) == before
+
+
+@pytest.mark.parametrize("provider", ["parquet", "orc"])
+def test_partitions_with_odd_values_are_compacted(spark, work, provider):
+    table = work.table("t")
+    table.declare(work.path("t"), "id bigint, k string", partition_by=["k"], provider=provider)
+    rows = spark.range(4, numPartitions=2).selectExpr("id", "explode(array('a/%41 é', NULL)) AS k")
+    table.append(rows)
+    assert [found[1:] for found in jobs.compact(table)] == [(2, 4, True)] * 2
+    assert bag(table.read()) == bag(rows) and len(table.read().inputFiles()) == 2
+
+
+def test_compaction_takes_just_the_files_that_a_partition_reads(spark, work):
+    write_parquet(numbered(spark, 5, 1), work.path("one"))
+    (body,) = data_files(work.path("one")).values()
+    names = ("a", "_b=c", "_hidden", ".hidden", "d._COPYING_", "below/e")
+    write_tree(local(work.path("t/dt=2025-01-01")), dict.fromkeys(names, body) | {"empty": ""})
+    table = dated_table(work)
+    rows = bag(table.read())
+    assert jobs.compact(table) == [("2025-01-01", 2, 10, True)]
+    assert bag(table.read()) == rows
+
+    write_tree(local(table.partition_location({"dt": "2025-01-01"})), {"notes.txt": "not parquet"})
+    with pytest.raises(jobs.CompactionError, match="notes.txt is not a Parquet file"):
+        jobs.compact(table)
+
+
 def test_only_drifted_files_are_rewritten_and_their_originals_are_kept(spark, work):
     table = work.table_of("t", pairs_frame(spark, [("007", "sound")]))
     sound = data_files(work.path("t"))
