@@ -179,12 +179,16 @@ def _rows_of(chosen: list[Row], rows: DataFrame, files: DataFrame, column: str |
 
 
 def _merged(rows: DataFrame, parts: dict[str, int]) -> DataFrame:
-    """The rows of each ``_value`` in at most as many tasks as ``parts`` gives for it."""
-    plan = local_frame(rows.sparkSession, parts.items(), "_value string, _parts bigint")
+    """The rows of each ``_value`` in at most as many tasks as ``parts`` gives for it.
+
+    The tasks are numbered outright, because sampling for ranges would read every file twice.
+    """
+    shares = zip(parts, parts.values(), accumulate(parts.values(), initial=0))
+    plan = local_frame(rows.sparkSession, shares, "_value string, _parts bigint, _first bigint")
     return (
         rows.join(F.broadcast(plan), "_value")
-        .repartitionByRange(sum(parts.values()), "_value", F.pmod("_file", "_parts"))
-        .drop("_value", "_parts", "_file")
+        .repartitionById(sum(parts.values()), F.expr("int(_first + pmod(_file, _parts))"))
+        .drop("_value", "_parts", "_first", "_file")
     )
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from jsonquay.functions.paths import folder_of
 from jsonquay.sinks.files import clustered
 from jsonquay.sinks.table import RefreshError, Storage, Table, home_of
-from jsonquay.sources.footers import describe_data_files
+from jsonquay.sources.footers import folders_with_rows
 from jsonquay.sources.listing import list_files
 from jsonquay.storage import Folder, without_wildcards
 
@@ -133,9 +133,7 @@ def _register_new_folders(table: Table, storage: Storage) -> list[str]:
     }
     if not candidates:
         return []
-    files = describe_data_files(table.spark, *candidates)
-    filled = files.where("row_count > 0 AND NOT contains(file_path, '/')").select("root")
-    days = sorted(candidates[row.root] for row in filled.distinct().collect())
+    days = sorted(candidates[folder] for folder in folders_with_rows(table.spark, candidates))
     table.add_partitions({column: day} for day in days)
     return [f"{column}={day}" for day in days]
 

@@ -1,15 +1,15 @@
 """What Parquet files say about themselves, read from their footers on the executors."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import Any
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
-from jsonquay.session import shared_out
+from jsonquay.session import local_frame, shared_out
 from jsonquay.sources.listing import list_files
 from jsonquay.storage import task_filesystem
 
@@ -36,6 +36,26 @@ def describe_data_files(spark: SparkSession, *locations: str) -> DataFrame:
     return listing.mapInArrow(_describe, from_arrow_schema(_DESCRIPTION))
 
 
+def folders_with_rows(spark: SparkSession, locations: Iterable[str]) -> list[str]:
+    """The folders that directly hold a Parquet file with rows. The first such file settles it."""
+    folders = shared_out(local_frame(spark, zip(locations), "root string"), "root")
+    return [row.root for row in folders.mapInArrow(_with_rows, folders.schema).collect()]
+
+
+def _with_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield batch.filter(pa.array(map(_holds_rows, batch["root"].to_pylist()), pa.bool_()))
+
+
+def _holds_rows(location: str) -> bool:
+    filesystem, base = task_filesystem(location)
+    return any(
+        _read_footer(filesystem, info.path).get("row_count")
+        for info in filesystem.get_file_info(FileSelector(base))
+        if info.is_file and not info.base_name.startswith(("_", "."))
+    )
+
+
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         files = batch.to_pylist()

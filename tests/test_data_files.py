@@ -10,6 +10,7 @@ from jsonquay.queries.tables import compact_small_files, parquet_codecs
 from jsonquay.session import defaults, parallelism, run_tasks
 from jsonquay.sinks.files import write_parquet
 from jsonquay.sinks.partitions import declare_by_folder, repair_partitions, unused_folders
+from jsonquay.sources import footers, partition_files
 from jsonquay.sources.footers import describe_data_files
 from tests.helpers import bag, codecs_in, data_files, local, pairs_frame, write_tree
 from tests.model import Model
@@ -120,6 +121,32 @@ def test_the_small_files_are_never_listed_on_one_machine(spark, work, top_files)
     assert not any(partition.compacted for partition in jobs.compact(table))
 
 
+def test_repair_opens_one_file_a_folder_and_compaction_reads_rows_once(spark, work, monkeypatch):
+    opened, read = (spark.sparkContext.accumulator(0) for _ in range(2))
+    read_footer, pieces = footers._read_footer, partition_files._pieces
+
+    def counted_footer(*arguments):
+        opened.add(1)
+        return read_footer(*arguments)
+
+    def counted_pieces(*arguments):
+        for rows in pieces(*arguments):
+            read.add(len(rows))
+            yield rows
+
+    monkeypatch.setattr(footers, "_read_footer", counted_footer)
+    monkeypatch.setattr(partition_files, "_pieces", counted_pieces)
+    for day in (1, 2):
+        write_parquet(numbered(spark, 60, 30), work.path(f"t/dt=2025-01-0{day}"))
+    table = dated_table(work)
+
+    jobs.compact(table, 3, file_bytes=1, least_file_rows=1)
+
+    assert (opened.value, read.value) == (2, 120)
+    files = table.read().select("dt", "_metadata.file_path").distinct()
+    assert set(bag(files.select("dt")).values()) <= {2, 3} and table.read().count() == 120
+
+
 @pytest.mark.parametrize(
     ("stored", "declared", "calendar"),
     [
