@@ -60,16 +60,17 @@ def _similar(schemas: DataFrame, percent: int) -> DataFrame:
     """Enough of the links between schemas to connect all that are connected.
 
     In each of its buckets, a schema is first compared with the smallest one. Those that match it
-    are thereby connected, and only the others are compared any further.
+    are thereby connected, and only the others are compared any further, each pair in one order.
     """
     buckets = materialize(_buckets(schemas, percent))
     pivots = buckets.groupBy("bucket").agg(*named(b="min(struct(width, a)).a"))
     with_pivot = buckets.join(pivots, "bucket").where("a != b")
     settled = materialize(_linked(with_pivot, schemas, percent))
-    unsettled = with_pivot.join(settled, ["a", "b"], "anti").drop("b")
-    others = buckets.selectExpr("bucket", "a AS b", "width AS b_width", "reach AS b_reach")
+    tried = with_pivot.join(settled.selectExpr("*", "true AS settled"), ["a", "b"], "left")
+    unsettled = tried.where("settled IS NULL").drop("b", "settled")
+    others = tried.selectExpr("bucket", "a AS b", "width AS b_width", "reach AS b_reach", "settled")
     possible = f"{100 + percent} * least(reach, b_reach) >= {percent} * (width + b_width)"
-    candidates = unsettled.join(others, "bucket").where(f"a != b AND {possible}")
+    candidates = unsettled.join(others, "bucket").where(f"(settled OR a < b) AND {possible}")
     return settled.union(_linked(candidates, schemas, percent))
 
 

@@ -95,8 +95,8 @@ def _comparable(value):
 def run_sql(sql, data_dir):
     """The columns and the multiset of rows that DuckDB returns on a snapshot."""
     with duckdb.connect() as database:
-        for name in SCHEMAS:
-            database.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+        for table in Path(data_dir).glob("*.parquet"):
+            database.read_parquet(str(table)).create_view(table.stem)
         result = database.sql(sql)
         return result.columns, bag(result.fetchall())
 
