Parse each streamed micro-batch once, also across a restart

Symptom: stream_to_both_tables read and parsed a whole micro-batch again when it resumed with one table ahead, and ran a separate job per batch to count rejected lines.
Evidence: On 865,016 lines in two batches there were 3 parsing scans of about 432,000 lines, 7 scans of the cached batch and 3 exchanges, in 15 stages.
Fix: Write a batch's hidden files for every table before any table shows them, counting rejected lines during the first write, so a restart only moves files. A stream with state upstream still gets its pass.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 367 -> 306 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.42 -> 1.83 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 1247 -> 922 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 20.69 -> 11.06 GB, longest task 24 -> 22 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 373 -> 336 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.42 -> 1.83 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -39,6 +39,17 @@ def append_once(rows: DataFrame, table: Table, ledger: Ledger, load_id: str) ->
     return computed
 
 
+def stage_once(rows: DataFrame, table: Table, ledger: Ledger, load_id: str) -> bool:
+    """Write a load's files out of view, so that :func:`append_once` only has to move them.
+
+    Returns whether ``rows`` had to be computed. Only unpartitioned tables of files are staged.
+    """
+    storage = table.storage()
+    if not storage.is_plain or storage.partition_types:
+        return False
+    return _stage(lambda to: storage.write(rows, to), storage.location, ledger, load_id)
+
+
 def add_once(
     spark: SparkSession, write: Callable[[str], None], location: str, ledger: Ledger, load_id: str
 ) -> None:
@@ -46,10 +57,7 @@ def add_once(
 
     They are written to a hidden folder inside it, noted as written, and then moved into view.
     """
-    if not ledger.read(f"{load_id}.written"):
-        staging = f"{location}/_staging/{uuid.uuid4().hex}"
-        write(staging)
-        ledger.write(f"{load_id}.written", staging=staging)
+    _stage(write, location, ledger, load_id)
     move_files(Folder(spark, ledger.read(f"{load_id}.written")["staging"]), location)
 
 
@@ -58,3 +66,12 @@ def move_files(staging: Folder, location: str) -> None:
     names = [entry.name for entry in staging.entries()]
     with ThreadPoolExecutor(max_workers=min(32, 1 + len(names) // 32)) as pool:
         list(pool.map(lambda name: staging.move(name, f"{location}/{name}"), names))
+
+
+def _stage(write: Callable[[str], None], location: str, ledger: Ledger, load_id: str) -> bool:
+    if ledger.read(f"{load_id}.written"):
+        return False
+    staging = f"{location}/_staging/{uuid.uuid4().hex}"
+    write(staging)
+    ledger.write(f"{load_id}.written", staging=staging)
+    return True

@@ -12,12 +12,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from jsonquay.functions.sql import named
 from jsonquay.ledger import Ledger
 from jsonquay.operators.records import ID_AND_NAME, LINES, Field, parse_records, select_fields
-from jsonquay.scratch import cached
-from jsonquay.sinks.exactly_once import append_once
+from jsonquay.scratch import cached, observed
+from jsonquay.sinks.exactly_once import append_once, stage_once
 from jsonquay.sinks.table import Table
+from jsonquay.storage import Folder
 from jsonquay.streaming.runner import start
 
 log = logging.getLogger(__name__)
@@ -34,22 +34,29 @@ def stream_to_tables(
 ) -> StreamingQuery:
     """Append each arriving record, parsed once, to all the tables.
 
-    If the stream stops with one table ahead, the restart completes only the others.
+    A micro-batch's files are written for every table before any table shows them. If the stream
+    stops with one table ahead, the restart completes the others without reading the lines again.
     """
     ledger = _ledger(lines.sparkSession, checkpoint)
+    state = Folder(lines.sparkSession, f"{checkpoint}/state")
     outcomes = parse_records(lines, LINES, fields, keep_rejected=True).selectExpr(
         "record IS NOT NULL AS is_record", "fields"
     )
 
     def write_batch(batch: DataFrame, batch_no: int) -> None:
+        loads = {f"batch-{batch_no}.{table.database}.{table.name}": table for table in tables}
+        is_counted = ledger.read(_REJECTED.format(batch_no + 1)) is not None
         with cached(batch):
-            rejected = batch.agg(*named(lines="count_if(NOT is_record)")).first().lines
-            earlier = ledger.read(_REJECTED.format(batch_no)) or {"total": 0}
-            ledger.write(_REJECTED.format(batch_no + 1), total=earlier["total"] + rejected)
-            log.info("micro-batch %d has %d rejected lines", batch_no, rejected)
-            rows = batch.where("is_record").select("fields.*")
-            for table in tables:
-                append_once(rows, table, ledger, f"batch-{batch_no}.{table.database}.{table.name}")
+            parsed, measured = observed(batch, rejected="count_if(NOT is_record)")
+            rows = parsed.where("is_record").select("fields.*")
+            computed = [stage_once(rows, table, ledger, load) for load, table in loads.items()]
+            if not any(computed) and (not is_counted or state.exists()):
+                # No write has read the lines, but the count or a step with state still needs them.
+                rows.write.format("noop").mode("append").save()
+            if not is_counted:
+                _note_rejected(ledger, batch_no, measured.get["rejected"])
+            for load, table in loads.items():
+                append_once(rows, table, ledger, load)
 
     return start(outcomes, write_batch, checkpoint, every)
 
@@ -93,5 +100,11 @@ def _first_in_each_batch(
         yield batch.take(firsts["place_min"].combine_chunks())
 
 
+def _note_rejected(ledger: Ledger, batch_no: int, rejected: int) -> None:
+    earlier = ledger.read(_REJECTED.format(batch_no)) or {"total": 0}
+    ledger.write(_REJECTED.format(batch_no + 1), total=earlier["total"] + rejected)
+    log.info("micro-batch %d has %d rejected lines", batch_no, rejected)
+
+
 def _ledger(spark: SparkSession, checkpoint: str) -> Ledger:
     return Ledger(spark, f"{checkpoint}/ledger")

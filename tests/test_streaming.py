@@ -3,6 +3,10 @@
 import os
 from datetime import datetime
 
+import pytest
+from pyspark.errors import StreamingQueryException
+
+from jsonquay.ledger import Ledger
 from jsonquay.queries import drills
 from jsonquay.session import local_frame
 from jsonquay.sinks.files import write_parquet
@@ -79,6 +83,64 @@ def test_a_running_stream_fills_both_tables_and_counts_rejected_lines(spark, wor
     assert loads.rejected_lines(spark, checkpoint) == 2
 
 
+def test_a_restart_with_one_table_ahead_reads_no_line_again(spark, work):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    # The damaged lines are made up for the test.
+    texts = ['{"id": 1}', '{"id": 1}', '{"id": null, "name": ""}', "{}", '{"id":', "", None]
+    lines = deliver(work, *((1, 1, text) for text in texts))
+    lines = lines.mapInArrow(counted, lines.schema)
+    first, second, checkpoint = work.empty_table("a"), work.empty_table("b"), work.path("progress")
+    tables = [drills._TableWithOutage(spark, first.database, first.name), second]
+    expected = {("1", None): 2, (None, ""): 1, (None, None): 1}
+
+    with pytest.raises(StreamingQueryException, match="catalog is unavailable"):
+        loads.stream_to_tables(lines, tables, checkpoint).awaitTermination()
+    assert [bag(work.read(name, "id string, name string")) for name in "ab"] == [expected, {}]
+    loads.stream_to_tables(lines, tables, checkpoint).awaitTermination()
+
+    assert bag(first.read()) == bag(second.read()) == expected
+    assert loads.rejected_lines(spark, checkpoint) == 3
+    assert read.value == len(texts)
+
+
+@pytest.mark.parametrize("note", [".a.written", ".b.written", "rejected-in-1-batches"])
+def test_a_stop_before_any_note_loses_no_row_and_no_count(spark, work, monkeypatch, note):
+    tables, checkpoint = [work.empty_table("a"), work.empty_table("b")], work.path("checkpoint")
+    lines, write = deliver(work, (1, 1, '{"id": 1}'), (2, 1, "[]")), Ledger.write
+
+    def stopping(ledger, name, **facts):
+        if name.endswith(note):
+            raise OSError("the ledger is unavailable")
+        write(ledger, name, **facts)
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="ledger is"):
+        patch.setattr(Ledger, "write", stopping)
+        loads.stream_to_tables(lines, tables, checkpoint).awaitTermination()
+    loads.stream_to_tables(deliver(work), tables, checkpoint).awaitTermination()
+
+    assert [bag(table.read()) for table in tables] == [{("1", None): 1}] * 2
+    assert loads.rejected_lines(spark, checkpoint) == 1
+
+
+def test_a_replayed_batch_still_reaches_an_earlier_step_with_state(work):
+    table, checkpoint = work.empty_table("t"), work.path("checkpoint")
+
+    def run(*lines):
+        distinct = deliver(work, *lines).dropDuplicates(["line_no"])
+        loads.stream_to_tables(distinct, [table], checkpoint).awaitTermination()
+
+    run((1, 1, '{"id": 1}'))
+    forget_last_commit(checkpoint)
+    run((1, 1, '{"id": 1}'), (2, 1, '{"id": 2}'))
+    assert bag(table.read().select("id")) == {("1",): 1, ("2",): 1}
+
+
 def test_the_drills_really_fail_before_they_recover(spark, awkward_dir, caplog):
     drills.retry_failed_load(spark, awkward_dir)
     drills.stream_to_both_tables(spark, awkward_dir)
