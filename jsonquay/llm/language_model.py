@@ -58,7 +58,7 @@ def score_corpus(
         "doc_id", F.coalesce(train, F.lit(False)).alias("train"), as_text("text").alias("text")
     )
     with releasing_shuffles(docs.sparkSession):
-        corpus = pack(documents, "text", _tokens, chunk_tokens)
+        corpus = pack(documents, "text", _tokens, chunk_tokens, bucketed=True)
         tallies = [corpus.tally(partial(_ngrams, n), "train") for n in range(1, order + 1)]
         trained = corpus.chunks.selectExpr("inline(documents)").where("train").count()
         sizes = _Sizes(trained, tallies[0].total, tallies[0].distinct)

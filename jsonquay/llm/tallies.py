@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 
 from jsonquay.llm.arrays import factorize, offsets, opens_run
 from jsonquay.llm.tasks import limit_batches, text_portions
-from jsonquay.scratch import materialize, materialize_and_measure, observed
+from jsonquay.scratch import Buckets, materialize, materialize_and_measure, observed
+from jsonquay.session import defaults
 
 CHUNK_TOKENS = 1 << 19
 
@@ -64,6 +65,7 @@ class PackedCorpus:
     chunks: DataFrame
     size: int
     chunk_tokens: int
+    buckets: Buckets | None = None
 
     def tally(self, keys_of: Callable[[Chunk], np.ndarray], where: str | None = None) -> Tally:
         """Count a well-mixed key per token, in the documents whose column ``where`` is true."""
@@ -100,12 +102,16 @@ class PackedCorpus:
                 }
             )
 
-        answers, measured = materialize_and_measure(
+        answers = (
             self.chunks.mapInArrow(ask, f"chunk long, key_range long, keys binary, {_COUNTS}")
             .groupBy("key_range")
-            .applyInArrow(answer, f"chunk long, key_range long, {_COUNTS}, seen long, n long"),
-            seen="coalesce(sum(seen), 0)",
-            n="coalesce(sum(n), 0)",
+            .applyInArrow(answer, f"chunk long, key_range long, {_COUNTS}, seen long, n long")
+        )
+        if self.buckets:
+            # Otherwise every task would write a file for every bucket.
+            answers = answers.repartition(self.buckets.number, self.buckets.key)
+        answers, measured = materialize_and_measure(
+            answers, self.buckets, seen="coalesce(sum(seen), 0)", n="coalesce(sum(n), 0)"
         )
         return Tally(keys_of, answers.drop("seen", "n"), measured["seen"], measured["n"])
 
@@ -125,11 +131,12 @@ class PackedCorpus:
                 totals.append(_counts_in(own)[factorize(keys(chunk))[1]])
             return function(chunk, totals)
 
+        # In a union, Spark loses track of the buckets if the key keeps its name from the table.
+        renamed = (tally.answers.withColumnRenamed("chunk", "asker") for tally in tallies)
         answers = reduce(
-            DataFrame.union,
-            (tally.answers.withColumn("tally", F.lit(no)) for no, tally in enumerate(tallies)),
+            DataFrame.union, (own.withColumn("tally", F.lit(no)) for no, own in enumerate(renamed))
         )
-        together = self.chunks.groupBy("chunk").cogroup(answers.groupBy("chunk"))
+        together = self.chunks.groupBy("chunk").cogroup(answers.groupBy("asker"))
         return together.applyInArrow(resolve, returns)
 
 
@@ -138,9 +145,15 @@ def pack(
     column: str,
     tokens_of: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]],
     chunk_tokens: int = CHUNK_TOKENS,
+    bucketed: bool = False,
 ) -> PackedCorpus:
-    """Pack each row's other columns with the hashes that ``tokens_of`` finds in ``column``."""
+    """Pack each row's other columns with the hashes that ``tokens_of`` finds in ``column``.
+
+    With ``bucketed``, the chunks and their tallies are stored as a shuffle by chunk would deal
+    them out, so that ``with_totals`` needs none, however often it is used.
+    """
     limit_batches(documents.sparkSession)
+    buckets = _buckets_for(documents) if bucketed else None
 
     def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbers = count(TaskContext.get().partitionId() << 32)
@@ -160,8 +173,8 @@ def pack(
         " counts binary, vocabulary binary, codes binary"
     )
     packed, measured = observed(documents.mapInArrow(chunks, returns), size="sum(size)")
-    stored = materialize(packed, _CHUNKS_PER_FILE)
-    return PackedCorpus(stored, measured.get["size"] or 0, chunk_tokens)
+    stored = materialize(packed, _CHUNKS_PER_FILE, buckets)
+    return PackedCorpus(stored, measured.get["size"] or 0, chunk_tokens, buckets)
 
 
 def token_lists(tokens: np.ndarray, counts: np.ndarray) -> pa.Array:
@@ -174,6 +187,15 @@ def tokens_in(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray
     return _values(lists, np.uint64), pc.binary_length(lists).to_numpy().astype(np.int64) // 8
 
 
+def _buckets_for(documents: DataFrame) -> Buckets:
+    """A bucket for each partition of the input, and no fewer than a shuffle has partitions."""
+    spark = documents.sparkSession
+    # An adaptive plan would run its shuffles just to tell how many partitions it has.
+    with defaults(spark, {"spark.sql.adaptive.enabled": "false"}):
+        partitions = documents.select("*").rdd.getNumPartitions()
+    return Buckets(max(partitions, int(spark.conf.get("spark.sql.shuffle.partitions"))), "chunk")
+
+
 def _cut(values: np.ndarray, cuts: np.ndarray) -> pa.Array:
     buffers = [None, pa.py_buffer(cuts * values.itemsize), pa.py_buffer(values)]
     return pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).cast(pa.binary())

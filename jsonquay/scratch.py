@@ -5,6 +5,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass
 from functools import cache
 from typing import Any
 
@@ -14,6 +15,14 @@ from jsonquay.functions.sql import named
 from jsonquay.storage import without_wildcards
 
 
+@dataclass(frozen=True)
+class Buckets:
+    """A layout in which scratch tables can be grouped and joined by ``key`` without a shuffle."""
+
+    number: int
+    key: str
+
+
 def scratch_location(spark: SparkSession) -> str:
     """An unused location in the shared folder that ``spark.checkpoint.dir`` names."""
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
@@ -30,7 +39,9 @@ def observed(frame: DataFrame, /, **aggregates: str) -> tuple[DataFrame, Observa
     return frame.observe(observation, *named(**aggregates)), observation
 
 
-def materialize(frame: DataFrame, rows_per_file: int = 0) -> DataFrame:
+def materialize(
+    frame: DataFrame, rows_per_file: int = 0, buckets: Buckets | None = None
+) -> DataFrame:
     """Compute the frame once into a scratch table and return a scan of it.
 
     This cuts the lineage. It also shows Spark the true size, so that it broadcasts the result
@@ -39,16 +50,26 @@ def materialize(frame: DataFrame, rows_per_file: int = 0) -> DataFrame:
     """
     spark = frame.sparkSession
     location = scratch_location(spark)
-    frame.write.option("maxRecordsPerFile", rows_per_file).parquet(location)
-    return spark.read.schema(frame.schema).parquet(without_wildcards(location))
+    writer = frame.write.option("maxRecordsPerFile", rows_per_file)
+    if not buckets:
+        writer.parquet(location)
+        return spark.read.schema(frame.schema).parquet(without_wildcards(location))
+    # Spark learns of buckets only from the catalog. The scan and its files outlast the entry.
+    name = f"jsonquay_{uuid.uuid4().hex}"
+    writer = writer.bucketBy(buckets.number, buckets.key).option("__globPaths__", False)
+    writer.saveAsTable(name, "parquet", path=location)
+    try:
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
 
 
 def materialize_and_measure(
-    frame: DataFrame, /, **aggregates: str
+    frame: DataFrame, buckets: Buckets | None = None, /, **aggregates: str
 ) -> tuple[DataFrame, dict[str, Any]]:
     """Like :func:`materialize`, with SQL aggregates over the rows from the same pass."""
     frame, observation = observed(frame, **aggregates)
-    return materialize(frame), observation.get
+    return materialize(frame, buckets=buckets), observation.get
 
 
 @contextmanager

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from jsonquay.llm.language_model import mixture_weights, score_corpus
 from jsonquay.llm.queries import language_scores
+from tests.helpers import plan_of
 from tests.llm.corpora import ODD_DOCUMENTS, frame, lowered, prose, sample_texts, words_of
 
 
@@ -66,6 +67,15 @@ def test_weights_and_scores_over_many_chunks(spark):
     assert sorted(row.score for row in scored.scores.collect()) == pytest.approx(sorted(expected))
 
 
+def test_scoring_shuffles_nothing_and_keeps_odd_and_repeated_rows(spark):
+    tables = spark.catalog.listTables()
+    scores = score_corpus(frame(spark, ODD_DOCUMENTS), F.lit(True), chunk_tokens=20_000).scores
+    found = Counter((row.doc_id, row.n_known) for row in scores.collect())
+    assert found == Counter((doc_id, len(trigrams(text))) for doc_id, text, _ in ODD_DOCUMENTS)
+    assert "Exchange" not in plan_of(scores)
+    assert spark.catalog.listTables() == tables
+
+
 def test_the_sample(spark, sample_dir):
     texts = dict(sample_texts(sample_dir))
     held_out = {doc_id for doc_id in texts if crc32(str(doc_id).encode()) % 7 == 2}

@@ -4,18 +4,21 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from jsonquay.llm.arrays import mix, sums
 from jsonquay.llm.tallies import pack, tokens_in
 from jsonquay.session import local_frame
 
 
-def test_totals_of_every_size_come_back_to_their_tokens(spark):
+@pytest.mark.parametrize("bucketed", [False, True])
+def test_totals_of_every_size_come_back_to_their_tokens(spark, bucketed):
     repeats = [1, 254, 255, 256, 65_534, 65_535, 200_000] + [2] * 1000
     keys = np.random.default_rng(0).permutation(np.repeat(np.arange(len(repeats)), repeats))
     lists = [*np.array_split(keys, 20), keys[:0]]
     rows = [(number, mix(own).tobytes()) for number, own in enumerate(lists)]
-    corpus = pack(local_frame(spark, rows, "id bigint, keys binary"), "keys", tokens_in, 30_000)
+    documents = local_frame(spark, rows, "id bigint, keys binary")
+    corpus = pack(documents, "keys", tokens_in, 30_000, bucketed)
     tally = corpus.tally(lambda chunk: chunk.tokens)
 
     def summed(chunk, totals):
@@ -26,3 +29,16 @@ def test_totals_of_every_size_come_back_to_their_tokens(spark):
     assert (tally.distinct, tally.total) == (len(repeats), len(keys))
     per_range = Counter(row.key_range for row in tally.answers.collect())
     assert max(per_range.values()) <= corpus.chunks.count() < 10
+
+
+def test_the_buckets_grow_with_the_input_which_is_read_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    rows = spark.range(50, numPartitions=1).mapInArrow(counted, "id bigint").repartition(20)
+    corpus = pack(rows.selectExpr("id", "binary('') AS keys"), "keys", tokens_in, bucketed=True)
+    assert (corpus.buckets.number, read.value) == (20, 50)

@@ -11,7 +11,7 @@ from jsonquay.operators.history import current_rows
 from jsonquay.operators.members import first_of_each_shape
 from jsonquay.operators.records import DOCUMENTS, ID_AND_NAME, LINES, select_fields
 from jsonquay.queries import audits, scans
-from jsonquay.scratch import materialize, scratch_location
+from jsonquay.scratch import Buckets, materialize, scratch_location
 from jsonquay.sources.snapshot import Snapshot
 from tests.helpers import QUERIES, local, plan_of
 
@@ -120,6 +120,14 @@ def test_scratch_tables_go_to_the_shared_folder(spark):
     assert scratch_location(spark) != scratch_location(spark)
 
 
+def test_a_bucketed_scratch_table_is_grouped_without_a_shuffle(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("jsonquay.scratch.scratch_location", lambda _: f"{tmp_path}/odd [1]%41/t")
+    rows = spark.range(9, numPartitions=2).selectExpr("nullif(id % 3, 0) AS k")
+    counts = materialize(rows, buckets=Buckets(4, "k")).groupBy("k").count()
+    assert dict(counts.collect()) == {None: 3, 1: 3, 2: 3}
+    assert "Exchange" not in plan_of(counts)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(
         conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
